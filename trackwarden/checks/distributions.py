@@ -33,7 +33,7 @@ def statistics_by_genre(raw: DataFrame, checks: Sequence[Check]) -> DataFrame:
     ranked = {name: check.quantile for name, check in named.items() if check.kind != "mean"}
     if ranked:
         quantiles = exact_quantiles(values.where(values.statistic.isin(*ranked)), keys, "x", ranked)
-        statistics = join_on(statistics, quantiles, keys)
+        statistics = join_on(statistics, quantiles.drop("value_count"), keys)
     value = " ".join(f"WHEN {literal(name)} THEN {quoted(name) if name in ranked else 'mean'}" for name in named)
     missed = " ".join(
         f"WHEN {literal(name)} THEN {check.bounds.excludes('round(value, 6)')}" for name, check in named.items()

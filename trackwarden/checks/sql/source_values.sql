@@ -1,7 +1,10 @@
 -- The raw tracks with NaN as null.
 SELECT * REPLACE (
-    nullif(energy, 'NaN') AS energy, nullif(danceability, 'NaN') AS danceability,
-    nullif(instrumentalness, 'NaN') AS instrumentalness, nullif(tempo, 'NaN') AS tempo,
-    nullif(loudness, 'NaN') AS loudness, nullif(popularity, 'NaN') AS popularity
+    if(isnan(energy), NULL, energy) AS energy,
+    if(isnan(danceability), NULL, danceability) AS danceability,
+    if(isnan(instrumentalness), NULL, instrumentalness) AS instrumentalness,
+    if(isnan(tempo), NULL, tempo) AS tempo,
+    if(isnan(loudness), NULL, loudness) AS loudness,
+    if(isnan(popularity), NULL, popularity) AS popularity
 )
 FROM tracks_raw

@@ -1,9 +1,9 @@
 WITH versions AS (
     SELECT DISTINCT ON (track_id, loaded_at) track_id, loaded_at AS valid_from, track_name, artist_name,
-        album_name, genre, country, label, nullif(popularity, 'NaN') AS popularity, stream_count
+        album_name, genre, country, label, if(isnan(popularity), NULL, popularity) AS popularity, stream_count
     FROM delivered_rows
     WHERE track_id IS NOT NULL
-    ORDER BY stream_count DESC, nullif(popularity, 'NaN') DESC,
+    ORDER BY stream_count DESC, if(isnan(popularity), NULL, popularity) DESC,
         track_name, artist_name, album_name, genre, country, label
 )
 SELECT *, (row_number() OVER in_order)::INTEGER AS version, lead(valid_from) OVER in_order AS valid_to,
