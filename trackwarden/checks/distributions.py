@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from trackwarden.checks.spec import Check
 from trackwarden.functions.numbers import finite
 from trackwarden.functions.sql import as_rows, derive, literal, quoted
-from trackwarden.operators.frames import with_null_row
+from trackwarden.operators.frames import one_task_per_core, with_null_row
 from trackwarden.operators.joins import join_on
 from trackwarden.operators.quantiles import exact_quantiles
 
@@ -44,7 +44,8 @@ def statistics_by_genre(raw: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def estimated_distinct_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate the distinct values of columns, overall and per genre. Only fixed-size sketches are shuffled."""
-    hashes = {f"hash_{index}": f"nvl2({name}, xxhash64({name}), NULL)" for index, name in enumerate(map(quoted, columns))}
+    names = [quoted(column) for column in columns]
+    hashes = {f"hash_{index}": f"nvl2({name}, xxhash64({name}), NULL)" for index, name in enumerate(names)}
     counts = {f"{name}_rows": f"count({name})" for name in hashes}
     sketches = {f"{name}_sketch": f"hll_sketch_agg({name}, {SKETCH_BITS})" for name in hashes}
     hashed = with_null_row(raw.select(*derive(genre="trim(genre)", **hashes)))
@@ -67,10 +68,9 @@ def estimated_quantiles(table: DataFrame, columns: Sequence[str], percents: Sequ
         for name in columns
         for value in [finite(quoted(name))]
     )
-    # One task merges the sketches, so there should be one per core and not one per file.
-    per_core = table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
     return (
-        per_core.agg(*derive(summaries=f"array({summaries})"))
+        one_task_per_core(table)
+        .agg(*derive(summaries=f"array({summaries})"))
         .selectExpr("inline(summaries) AS (column_name, value_count, estimates)")
         .selectExpr("*", f"posexplode(array({', '.join(map(literal, percents))})) AS (index, quantile_percent)")
         .selectExpr("column_name", "quantile_percent", "value_count", "estimates[index] AS estimate")

@@ -66,7 +66,9 @@ class FailureStore:
         results = verdicts.collect()
         observed = {result.check_name: result.observed for result in results if result.failures}
 
-        failed = defaultdict(list, {model: [] for model in self._area.tables() if model in suite.tables})
+        only_parents = {check.parent for check in suite.checks} - {check.model for check in suite.checks}
+        cleared = set(self._area.tables()) & set(suite.tables) - only_parents
+        failed = defaultdict(list, {model: [] for model in cleared})
         for check in suite.checks:
             if check.name in observed:
                 failed[check.model].append(check)
@@ -137,10 +139,13 @@ class FailureStore:
             fields = {"check_model": model, "check_kind": kind, "check_column": column, "check_severity": severity}
             return record(**{name: f"string({literal(value)})" for name, value in fields.items()})
 
-        cases = [f"{literal(check.name)}, {about(check.reported_kind, check.subject, check.severity)}" for check in checks]
+        cases = [
+            f"{literal(check.name)}, {about(check.reported_kind, check.subject, check.severity)}" for check in checks
+        ]
         described = f"map({', '.join(cases)})[check_name]" if cases else about(None, None, None)
-        rows = evidence.selectExpr(f"{described} AS _about", "*").selectExpr("_about.*", "* EXCEPT (_about)")
-        return self._area.replace(model, rows, partition_by=["check_name"])
+        # Rebalancing gives each check files of a good size, however few or many of its rows each task found.
+        rows = evidence.hint("rebalance", "check_name").selectExpr(f"{described} AS _about", "*")
+        return self._area.replace(model, rows.selectExpr("_about.*", "* EXCEPT (_about)"), partition_by=["check_name"])
 
 
 def _row_evidence(table: DataFrame, checks: Sequence[Check]) -> DataFrame:

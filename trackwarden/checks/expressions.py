@@ -86,14 +86,15 @@ def breaches(check: Check, schema: StructType) -> list[Breach]:
 
 def probe(check: Check, schemas: Schemas) -> Probe:
     """What to count for a check of a value kind, or for `distinct`."""
-    values = {column: _value(column, schemas[check.model]) for column in check.columns}
-    first = values[check.columns[0]]
-    text = f"string({first})" if len(values) == 1 else f"to_json({record(**values)})"
+    schema = schemas[check.model]
+    texts = {column: _text(column, schema) for column in check.columns}
+    text = texts[check.columns[0]] if len(texts) == 1 else f"to_json({record(**texts)})"
     if check.kind == "accepted_values":
-        return Probe(check.model, _limited(check, f"NOT {one_of(first, check.values)}"), text)
+        accepted = one_of(_value(check.columns[0], schema), check.values)
+        return Probe(check.model, _limited(check, f"NOT {accepted}"), text)
     if check.kind == "relationships":
-        key = _value(check.parent_column or check.columns[0], schemas[check.parent])
-        return Probe(check.model, _limited(check, "true"), text, check.parent, f"string({key})")
+        key = _text(check.parent_column or check.columns[0], schemas[check.parent])
+        return Probe(check.model, _limited(check, "true"), text, check.parent, key)
     return Probe(check.model, _limited(check, "true"), text)
 
 
@@ -159,5 +160,12 @@ def _value(column: str, schema: StructType) -> str:
     return quoted(column)
 
 
+def _text(column: str, schema: StructType) -> str:
+    """A value as a text that no other value has. A time names its offset, as a clock can show it twice."""
+    if isinstance(schema[column].dataType, TimestampType):
+        return f"date_format({quoted(column)}, 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
+    return f"string({_value(column, schema)})"
+
+
 def _limited(check: Check, condition: str) -> str:
     return f"(({check.where}) AND {condition})" if check.where else condition

@@ -1,8 +1,8 @@
 """What a check is, and how checks are read from TOML."""
 
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, fields
 from importlib.resources import files
 from typing import Any
 
@@ -82,31 +82,39 @@ def catalog_checks(*layers: str, overrides: str = "") -> list[Check]:
     """
     declared = tomllib.loads(files(__package__).joinpath("catalog_checks.toml").read_text())
     changes = tomllib.loads(overrides)
+    _refuse_unknown("sections", changes, ("bounds", "check", "layer"))
+    _refuse_unknown("bounds", changes.get("bounds", {}), BOUNDS)
     named_bounds = BOUNDS | {name: _bounds(ends) for name, ends in changes.get("bounds", {}).items()}
-    unused = dict(changes.get("check", {}))
+    changed = changes.get("check", {})
 
-    checks = []
+    checks, names = [], []
     for layer, models in [*declared["layer"].items(), *changes.get("layer", {}).items()]:
         for model, entries in models.items():
             for entry in entries:
-                entry = entry | unused.pop(_check(model, entry, named_bounds).name, {})
+                names.append(_check(model, entry, named_bounds).name)
+                entry = entry | changed.get(names[-1], {})
                 if entry.get("enabled", True) and (not layers or layer in layers):
                     checks.append(_check(model, entry, named_bounds))
-    if unused:
-        raise ValueError(f"overrides name unknown checks: {', '.join(unused)}")
+    _refuse_unknown("checks", changed, names)
     return checks
 
 
 def _check(model: str, entry: Mapping[str, Any], named_bounds: Mapping[str, Bounds]) -> Check:
-    fields = {
+    settings = {
         key: tuple(value) if isinstance(value, list) else value
         for key, value in entry.items()
         if key not in ("column", "bounds", "min", "max", "enabled")
     }
+    _refuse_unknown("settings", settings, (field.name for field in fields(Check)))
     if "column" in entry:
-        fields["columns"] = (entry["column"],)
+        settings["columns"] = (entry["column"],)
     base = named_bounds[entry["bounds"]] if "bounds" in entry else Bounds()
-    return Check(model, bounds=_bounds(entry, base), **fields)
+    return Check(model, bounds=_bounds(entry, base), **settings)
+
+
+def _refuse_unknown(what: str, names: Iterable[str], known: Iterable[str]) -> None:
+    if unknown := set(names) - set(known):
+        raise ValueError(f"unknown {what}: {', '.join(sorted(unknown))}")
 
 
 def _bounds(ends: Mapping[str, Any], base: Bounds = Bounds()) -> Bounds:

@@ -6,9 +6,11 @@ of all models then share one pre-aggregated shuffle, which also finds orphans wi
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import batched
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from trackwarden.checks import expressions
@@ -18,6 +20,9 @@ from trackwarden.operators.frames import local_frame, union_all
 
 VERDICT_COLUMNS = ["model", "kind", "column_name", "severity", "failures", "status"]
 
+# Testing more than this in one scan makes a generated method that the JVM cannot compile well, or at all.
+BREACHES_PER_SCAN = 32
+
 
 class Suite:
     """Checks together with the tables that they run on."""
@@ -25,12 +30,14 @@ class Suite:
     def __init__(self, checks: Sequence[Check], tables: Mapping[str, DataFrame], run_at: datetime):
         if repeated := [name for name, count in Counter(check.name for check in checks).items() if count > 1]:
             raise ValueError(f"checks need distinct names; give an alias to {', '.join(repeated)}")
+        if not tables:
+            raise LookupError("none of the tables that the checks name exists")
         self.checks = list(checks)
         self.tables = tables
         self.spark = next(iter(tables.values())).sparkSession
         self._run_at = run_at
         self._schemas = {model: table.schema for model, table in tables.items()}
-        self._problems = {check.name: expressions.problem(check, self._schemas) for check in checks}
+        self._problems = {check.name: self._problem(check) for check in checks}
         self._runnable = [check for check in checks if not self._problems[check.name]]
 
     def results(self) -> DataFrame:
@@ -88,6 +95,15 @@ class Suite:
         judged = self._declarations().join(totals, "check_name", "left")
         return judged.select("check_name", "model", "kind", "column_name", "severity", *verdict, "observed", "problem")
 
+    def _problem(self, check: Check) -> str | None:
+        problem = expressions.problem(check, self._schemas)
+        if check.where and not problem:
+            try:
+                self.tables[check.model].where(check.where)
+            except AnalysisException as error:
+                return f"invalid condition {check.where}: {error.getCondition()}"
+        return problem
+
     def _declarations(self) -> DataFrame:
         rows = [
             (
@@ -117,29 +133,29 @@ class Suite:
 
 
 def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Every row of a table once for each way in which it fails one of the row checks, found in one scan.
+    """Every row of a table once for each way in which it fails one of the row checks, which share their scans.
 
     The row's own columns are led by `check_name`, `tested_column`, `tested_value` and `failure_reason`.
     """
-    schema = table.schema
-    found = [
-        (check, breach)
-        for check in checks
-        if check.kind in ROW_KINDS
-        for breach in expressions.breaches(check, schema)
-    ]
-    if not found:
+    row_checks = [check for check in checks if check.kind in ROW_KINDS]
+    if not row_checks:
         raise ValueError("none of the checks judges single rows")
-    evidence = as_rows(
-        [
-            {
-                "check_name": f"IF({breach.condition}, {literal(check.name)}, NULL)",
-                "tested_column": literal(breach.column),
-                "tested_value": breach.tested_value,
-                "failure_reason": breach.reason,
-            }
-            for check, breach in found
-        ]
+    schema = table.schema
+    found = [(check, breach) for check in row_checks for breach in expressions.breaches(check, schema)]
+    return union_all(_breaching_rows(table, some) for some in batched(found, BREACHES_PER_SCAN))
+
+
+def _breaching_rows(table: DataFrame, found: Sequence[tuple[Check, expressions.Breach]]) -> DataFrame:
+    def of_breach(values: Iterable[str]) -> str:
+        return f"CASE _breach {' '.join(f'WHEN {index} THEN {value}' for index, value in enumerate(values))} END"
+
+    conditions = [breach.condition for _, breach in found]
+    evidence = derive(
+        check_name=of_breach(literal(check.name) for check, _ in found),
+        tested_column=of_breach(literal(breach.column) for _, breach in found),
+        tested_value=of_breach(breach.tested_value for _, breach in found),
+        failure_reason=of_breach(breach.reason for _, breach in found),
     )
-    suspects = table.where(" OR ".join(breach.condition for _, breach in found))
-    return suspects.select(evidence, "*").where("check_name IS NOT NULL")
+    suspects = table.where(" OR ".join(conditions))
+    tested = suspects.selectExpr("*", f"posexplode(array({', '.join(conditions)})) AS (_breach, _fails)")
+    return tested.where("_fails").select(*evidence, "*").drop("_breach", "_fails")

@@ -20,7 +20,9 @@ IDENTITY = {
 TRACK_COLUMNS = ["track_key", "track_name", "artists", "album_name"]
 
 _SCORES = ["popularity_score", "streaming_counts"]
-_TIE_BREAKERS = [name for name in STAGED_COLUMNS if name not in DERIVED and name not in _SCORES]
+_NAMES = ["track_name", "artists", "album_name"]
+# Rows of one track with the same key have the same names, so names never break a tie; nor do derived columns.
+_TIE_BREAKERS = [name for name in STAGED_COLUMNS if name not in {*DERIVED, *_SCORES, *_NAMES}]
 
 
 def deduplicate(staged: DataFrame) -> DataFrame:
@@ -41,9 +43,11 @@ def best_rows(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     breakers that come after the last wanted column cannot change the answer and stay out of the shuffle.
     """
     needed = {source for name in columns for source in (DERIVED[name][1] if name in DERIVED else [name])}
-    used = max((index + 1 for index, name in enumerate(_TIE_BREAKERS) if name in needed), default=0)
+    names = [name for name in _NAMES if name in needed]
+    deciding = needed | {"track_key"} if names else needed
+    used = max((index + 1 for index, name in enumerate(_TIE_BREAKERS) if name in deciding), default=0)
     tie_breakers = _TIE_BREAKERS[:used]
-    candidates = staged.select(*derive(**IDENTITY), *_SCORES, *tie_breakers)
+    candidates = staged.select(*derive(**IDENTITY), *_SCORES, *tie_breakers, *names)
     order = [*(f"{score} DESC" for score in _SCORES), *tie_breakers]
     return select_staged(keep_first(candidates, list(IDENTITY), order, {"duplicate_count": "count(*)"}), columns)
 

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trackwarden.functions.ladders import at_least, first_match
-from trackwarden.functions.numbers import exact_ratio, exact_total
+from trackwarden.functions.numbers import exact_total
 from trackwarden.functions.sql import derive
 from trackwarden.operators.frames import run_together
-from trackwarden.operators.joins import join_on
-from trackwarden.operators.ranking import Ranking
+from trackwarden.operators.joins import join_on, lookup
+from trackwarden.operators.ranking import estimated_steps, exact_steps, percentile, step_function
 from trackwarden.storage.scratch import materialize
 
 # A track is a hit from this rank within its genre.
@@ -66,38 +66,42 @@ def classify(tracks: DataFrame) -> DataFrame:
     return tracks.select("*", *derive(**LABELS))
 
 
-def with_genre_standing(tracks: DataFrame) -> DataFrame:
-    """Add the means of a track's genre, its popularity percentile there and whether it is a hit.
+def with_standing(tracks: DataFrame) -> DataFrame:
+    """Add the genre standing and the exact `streaming_percentile` to stored, deduplicated tracks."""
+    jobs = [partial(materialize, genre_standings(tracks)), partial(materialize, stream_steps(tracks))]
+    return with_stored_standing(tracks, *run_together(tracks.sparkSession, jobs))
+
+
+def with_stored_standing(tracks: DataFrame, standings: DataFrame, steps: DataFrame) -> DataFrame:
+    """The same as `with_standing`, given the stored `genre_standings` and `stream_steps` of the tracks.
 
-    The tracks are read twice, so they should be stored. They are not shuffled by genre.
+    The tracks are only looked up in those two, neither sorted nor ranked, so the result need not be stored.
     """
-    return join_on(tracks, _genre_standings(tracks), _STANDING_KEYS)
+    ranked = derive(streaming_percentile=step_function("streaming_counts", steps))
+    return join_on(tracks, standings, _STANDING_KEYS).select("*", *ranked)
 
 
-def with_standing(tracks: DataFrame) -> DataFrame:
-    """Add the genre standing and the exact `streaming_percentile` among all of the stored tracks."""
-    ranking, standings = run_together(
-        tracks.sparkSession, [partial(Ranking, tracks, "streaming_counts"), partial(_genre_standings, tracks)]
-    )
-    ranked = ranking.with_rows_below("_lower", spread_by="track_key").selectExpr(
-        "* EXCEPT (_lower)", f"{_percentile('_lower', f'{ranking.size}L')} AS streaming_percentile"
-    )
-    return join_on(ranked, standings, _STANDING_KEYS)
+def with_genre_standing(tracks: DataFrame) -> DataFrame:
+    """Add only the columns of `genre_standings`. The tracks are read twice, so they should be stored."""
+    return lookup(tracks, genre_standings(tracks), _STANDING_KEYS)
+
+
+def with_estimated_streaming_percentile(tracks: DataFrame) -> DataFrame:
+    """Add a `percentile_estimate` within half a point of the exact one, without any shuffle of the stored tracks."""
+    estimate = step_function("streaming_counts", estimated_steps(tracks, "streaming_counts"))
+    return tracks.select("*", *derive(percentile_estimate=estimate))
+
 
+def stream_steps(tracks: DataFrame) -> DataFrame:
+    """The stream counts up to which each catalogue-wide percentile applies."""
+    return exact_steps(tracks, "streaming_counts")
 
-def with_estimated_streaming_percentile(tracks: DataFrame, tolerance: float = 0.5) -> DataFrame:
-    """Add a `percentile_estimate` within `tolerance` points of the exact one, without shuffling the tracks."""
-    ranking = Ranking(tracks, "streaming_counts", cuts=round(125 / tolerance))
-    others = max(ranking.size - 1, 1)
-    if 100 * ranking.estimate_error < tolerance * others:
-        ranked = ranking.with_estimated_rows_below("_lower")
-    else:
-        ranked = ranking.with_rows_below("_lower", spread_by="track_key")
-    return ranked.selectExpr("* EXCEPT (_lower)", f"100D * _lower / {others}L AS percentile_estimate")
 
+def genre_standings(tracks: DataFrame) -> DataFrame:
+    """For each genre and score: the genre's means, the score's percentile there and whether it makes a hit.
 
-def _genre_standings(tracks: DataFrame) -> DataFrame:
-    """One row per genre and score. All tracks with both in common stand alike, and scores are few."""
+    All tracks with genre and score in common stand alike, and scores are few, so a large genre costs nothing.
+    """
     scores = tracks.groupBy(*_STANDING_KEYS).agg(
         *derive(tracks="count(*)", counted="count(streaming_counts)", streams=exact_total("streaming_counts"))
     )
@@ -125,12 +129,7 @@ def _genre_standings(tracks: DataFrame) -> DataFrame:
             },
             "Below Average",
         ),
-        popularity_percentile_in_genre=_percentile("lower", "size"),
+        popularity_percentile_in_genre=percentile("lower", "size"),
         is_genre_hit=f"lower >= {HIT_RANK} * greatest(size - 1, 1)",
     )
-    return materialize(totals.select(*_STANDING_KEYS, *standing))
-
-
-def _percentile(lower: str, size: str) -> str:
-    """The share of the other members of a group that are lower, in percent; 0 for a lone member."""
-    return exact_ratio(f"100 * {lower}", f"greatest({size} - 1, 1)", 5, 2)
+    return totals.select(*_STANDING_KEYS, *standing)

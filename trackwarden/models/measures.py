@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame
 from trackwarden.functions.numbers import exact_mean, exact_total, rounded_stddev, share
 from trackwarden.operators.profiles import Distinct, Measure, MostFrequent, profile
 
+# The staged columns that the measures read, directly or through a label.
+MEASURED_COLUMNS = """
+    artists genre country record_label release_year energy danceability instrumentalness valence mood_score
+    tempo_bpm loudness_db popularity_score streaming_counts popularity_tier energy_category
+""".split()
+
 # Types in which staged decimals are added up: wide enough for trillions of rows, yet still 64-bit sums.
 FEATURE_SUM = "DECIMAL(8, 4)"
 LEVEL_SUM = "DECIMAL(8, 2)"

@@ -10,7 +10,7 @@ from trackwarden.config import DEFAULT_RUN, STAMP_COLUMNS, Run
 from trackwarden.models import artists, dedup, dimensions, enrichment, facts
 from trackwarden.models.dedup import TRACK_COLUMNS
 from trackwarden.models.inputs import spread_staged_tracks, staged_tracks, unique_tracks
-from trackwarden.models.measures import measure
+from trackwarden.models.measures import MEASURED_COLUMNS, measure
 from trackwarden.models.publishing import publish
 from trackwarden.models.staging import expose_staged
 from trackwarden.sources.tables import read_table
@@ -91,8 +91,8 @@ def dim_labels(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> Da
 
 def dim_countries(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The country dimension, with names and regions from the lookup."""
-    lookup = read_table(spark, data_dir, "valid_countries")
-    return _published("dim_countries", dimensions.country_dimension(unique_tracks(spark, data_dir), lookup), run)
+    tracks, lookup = unique_tracks(spark, data_dir, MEASURED_COLUMNS), read_table(spark, data_dir, "valid_countries")
+    return _published("dim_countries", dimensions.country_dimension(tracks, lookup), run)
 
 
 def release_calendar(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -116,7 +116,7 @@ def fct_streaming_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
 
 def _tracks_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment.with_genre_standing(materialize(unique_tracks(spark, data_dir)))
+    return enrichment.with_genre_standing(materialize(unique_tracks(spark, data_dir, MEASURED_COLUMNS)))
 
 
 def _published(name: str, mart: DataFrame, run: Run) -> DataFrame:

@@ -19,7 +19,8 @@ SELECT
     max(popularity_score) AS max_popularity,
     min(popularity_score) AS min_popularity,
     sum(streaming_counts)::DECIMAL(38, 0) AS total_streams,
-    round(avg(streaming_counts))::DECIMAL(19, 0) AS avg_streams_per_track,
+    ((2 * sum(streaming_counts) + sign(sum(streaming_counts)) * count(streaming_counts))
+        // (2 * count(streaming_counts)))::DECIMAL(19, 0) AS avg_streams_per_track,
     max(streaming_counts) AS max_streams,
     min(streaming_counts) AS min_streams,
     round(avg(COLUMNS('^(danceability|energy|valence|instrumentalness|mood_score)$'))::DECIMAL(30, 12), 4)

@@ -32,11 +32,20 @@ def current_alerts(check_results: DataFrame, sla_status: DataFrame, metrics: Dat
     )
 
 
-def run_report(alerts: DataFrame, failure_summary: DataFrame, run: Run) -> DataFrame:
-    """The one-row report of a monitor run: its alerts, those of checks with sample values, or an all-clear."""
-    samples = failure_summary.where("samples != ''").selectExpr("check_name AS subject", "samples")
-    line = r"concat_ws('\n    Samples: ', message, samples)"
-    return run.stamp(alerts.join(samples, "subject", "left").agg(*derive(**_report("kind, subject", line))))
+def monitor_report(alerts: DataFrame, failure_summary: DataFrame, run: Run) -> DataFrame:
+    """The one-row report of a monitor run: its alerts or an all-clear.
+
+    The alert of a check comes with sample values and the statement that shows all its failures.
+    """
+    details = failure_summary.select(
+        *derive(
+            subject="check_name",
+            samples="'Samples: ' || nullif(samples, '')",
+            statement="format_string('See: SELECT * FROM `%s`', check_name)",
+        )
+    )
+    line = r"concat_ws('\n    ', message, samples, statement)"
+    return run.stamp(alerts.join(details, "subject", "left").agg(*derive(**_report("kind, subject", line))))
 
 
 def reports_by_run(metric_history: DataFrame) -> DataFrame:

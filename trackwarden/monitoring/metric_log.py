@@ -6,14 +6,14 @@ from trackwarden.functions.numbers import deviation_percent, finite
 from trackwarden.functions.sql import derive
 from trackwarden.functions.times import DAY, HOUR, period_number, period_start
 from trackwarden.monitoring.ratios import is_alarming, is_ratio
-from trackwarden.monitoring.summary import TIMELINESS
+from trackwarden.monitoring.summary import TIMELINESS, status_listing
 from trackwarden.operators.selection import keep_first
 from trackwarden.operators.series import Series, last_values, previous
 
 SERIES_KEYS = ["table_name", "metric_name"]
 MONITOR_PERIOD = 4 * HOUR
 
-_SERIES = Series.by_time(SERIES_KEYS, "run_timestamp", "id")
+_IN_TIME = ["run_timestamp", "id"]
 _MEASURED = f"{finite('metric_value')} IS NOT NULL"
 
 
@@ -29,19 +29,7 @@ def status_report(log: DataFrame) -> DataFrame:
     judged = log.where("threshold_value IS NOT NULL").select(
         *keys, "run_timestamp", "id", "metric_value", "threshold_value", "passed"
     )
-    listing = "PARTITION BY table_name ORDER BY dimension, metric_name"
-    failed_first = "PARTITION BY table_name ORDER BY passed, dimension, metric_name"
-    return keep_first(judged, keys, ["run_timestamp DESC", "id DESC"]).select(
-        *keys,
-        *derive(
-            dimension_label=f"IF(dimension = lag(dimension) OVER ({listing}), '', dimension)",
-            score="metric_value",
-            threshold="threshold_value",
-            status="IF(passed, 'PASS', 'FAIL')",
-            position=f"row_number() OVER ({listing})",
-            failed_first_position=f"row_number() OVER ({failed_first})",
-        ),
-    )
+    return status_listing(keep_first(judged, keys, ["run_timestamp DESC", "id DESC"]))
 
 
 def daily_trend(log: DataFrame) -> DataFrame:
@@ -89,7 +77,7 @@ def drifting_values(log: DataFrame, baseline_runs: int = 5, tolerance: float = 0
     """Values further than `tolerance` from the median of the runs just before. Timeliness swings by nature."""
     values = latest_attempts(log, "dimension", "run_timestamp", "metric_value")
     values = values.where(f"{_MEASURED} AND dimension != '{TIMELINESS}'").drop("dimension", "run_id")
-    recent = _SERIES.scan(values, recent=last_values("metric_value", baseline_runs))
+    recent = Series(log, SERIES_KEYS, _IN_TIME).scan(values, recent=last_values("metric_value", baseline_runs))
 
     lower, upper = (f"get(sort_array(recent), {middle})" for middle in ((baseline_runs - 1) // 2, baseline_runs // 2))
     compared = recent.where(f"size(recent) = {baseline_runs}").select(
@@ -130,5 +118,6 @@ def ratio_values(log: DataFrame) -> DataFrame:
 def alert_transitions(ratios: DataFrame) -> DataFrame:
     """The `ratio_values` at which a series crosses its limit (`raised`) or comes back (`cleared`)."""
     judged = ratios.select("*", *derive(alarming=is_alarming("metric_name", "metric_value")))
-    changes = _SERIES.scan(judged, before=previous("alarming")).where("alarming != coalesce(before, false)")
+    steps = Series(ratios, SERIES_KEYS, _IN_TIME).scan(judged, before=previous("alarming"))
+    changes = steps.where("alarming != coalesce(before, false)")
     return changes.select(*ratios.columns, *derive(transition="IF(alarming, 'raised', 'cleared')"))

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trackwarden.config import DEFAULT_RUN, STAMP_COLUMNS, Run
 from trackwarden.functions.sql import derive
 from trackwarden.models.dedup import TRACK_COLUMNS
-from trackwarden.models.facts import with_keys
 from trackwarden.models.inputs import unique_tracks
 from trackwarden.models.publishing import publish
 from trackwarden.monitoring import alerts, anomalies, check_log, metric_log, ratios, recording, sla, summary
-from trackwarden.sources.tables import read_table
+from trackwarden.sources.tables import read_spread, read_table
 from trackwarden.storage.logs import last_id
 from trackwarden.storage.scratch import materialize
 from trackwarden.storage.warehouse import Warehouse
@@ -34,6 +33,11 @@ def metric_status_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     return summary.status_counts(_metric_summary(spark, data_dir, run))
 
 
+def quality_overview(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The thirteen quality metrics as a pass or fail report, in reading order and with failures first."""
+    return summary.status_listing(_metric_summary(spark, data_dir, run))
+
+
 def collect_monitor_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The monitor's measurements of completeness, uniqueness and accuracy, which it also logs."""
     columns = ["track_key", "track_name", "genre", "country", "popularity_score", "danceability", "energy"]
@@ -116,7 +120,7 @@ def append_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     warehouse.replace(check_log.CHECK_LOG, read_table(spark, data_dir, "check_history"))
     is_new = derive(is_new=f"id > {last_id(warehouse, check_log.CHECK_LOG)}")
-    check_log.append_archived_results(warehouse, read_table(spark, data_dir, "run_results"))
+    check_log.append_archived_results(warehouse, read_spread(spark, data_dir, "run_results"))
     return warehouse.read(check_log.CHECK_LOG).select(
         "invocation_id", "test_name", "status", "rows_affected", "execution_time_seconds", "created_at", *is_new
     )
@@ -156,6 +160,12 @@ def anomaly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _metric_summary(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
     """The summary needs only the keys of the fact and of two dimensions, so no more of them is built."""
-    fact = with_keys(materialize(unique_tracks(spark, data_dir)))
+    columns = """
+        track_key track_name genre country release_year danceability energy valence tempo_bpm
+        popularity_score popularity_tier streaming_counts loaded_at
+    """.split()
+    # A member's text identifies it as well as the hash of that text does.
+    names = derive(genre_sk="genre", country_sk="country", source_loaded_at="loaded_at")
+    fact = materialize(unique_tracks(spark, data_dir, columns)).select("*", *names)
     genres, countries = (fact.select(key).distinct() for key in ("genre_sk", "country_sk"))
     return summary.metric_summary(fact, genres, countries, run.run_at)

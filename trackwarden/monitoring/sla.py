@@ -59,6 +59,6 @@ def compliance(observations: DataFrame) -> DataFrame:
 def _longest_breaches(observations: DataFrame) -> DataFrame:
     """Missed observations belong to one breach if equally many met ones came before them."""
     judged = observations.where("sla_met IS NOT NULL").select("job_name", "created_at", "id", "sla_met")
-    numbered = Series.by_time(["job_name"], "created_at", "id").scan(judged, breach=count_before("sla_met"))
+    numbered = Series(observations, ["job_name"], ["created_at", "id"]).scan(judged, breach=count_before("sla_met"))
     breaches = numbered.where("NOT sla_met").groupBy("job_name", "breach").count()
     return breaches.groupBy("job_name").agg(*derive(longest_breach="max(count)"))

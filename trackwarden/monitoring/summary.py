@@ -125,6 +125,28 @@ def mean_value() -> str:
     return exact_mean("metric_value", 14, 4, "DECIMAL(14, 4)")
 
 
+def status_listing(metrics: DataFrame) -> DataFrame:
+    """Pass or fail for each metric, numbered within its table by dimension and with failures first.
+
+    `dimension_label` names a dimension only in its first row, as a printed report does.
+    """
+    listing = "PARTITION BY table_name ORDER BY dimension, metric_name"
+    failed_first = "PARTITION BY table_name ORDER BY passed IS TRUE, dimension, metric_name"
+    return metrics.select(
+        "table_name",
+        "dimension",
+        "metric_name",
+        *derive(
+            dimension_label=f"IF(dimension = lag(dimension) OVER ({listing}), '', dimension)",
+            score="metric_value",
+            threshold="threshold_value",
+            status="IF(passed, 'PASS', 'FAIL')",
+            position=f"row_number() OVER ({listing})",
+            failed_first_position=f"row_number() OVER ({failed_first})",
+        ),
+    )
+
+
 def status_counts(summary: DataFrame) -> DataFrame:
     """One row with the numbers of passing, failing and all metrics."""
     return summary.agg(*derive(passing="count_if(passed)", failing="count_if(NOT passed)", total="count(*)"))

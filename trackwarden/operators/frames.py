@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trackwarden.functions.sql import derive, literal, quoted
+from trackwarden.functions.sql import as_rows, derive, literal, quoted
 
 MAX_PARALLEL_JOBS = 8
 
@@ -34,6 +34,20 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *by)
 
 
+def one_task_per_core(frame: DataFrame) -> DataFrame:
+    """For sketches of a whole table: one task merges them, so there should be one per core and not one per file."""
+    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def with_costly(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns that are computed only once per row.
+
+    Spark copies the expression of a plain column into every later filter that mentions it. The output of a
+    generator is left alone.
+    """
+    return frame.select("*", as_rows([expressions]))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

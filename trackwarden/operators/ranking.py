@@ -1,80 +1,83 @@
-"""Ranks over a whole table, without sorting it in one task.
+"""Percentiles over a whole table, without sorting or shuffling its rows.
 
-The value range is cut at sampled quantiles. Rows between two cuts form one bucket, and the rows that equal
-a cut form a bucket of their own, as do the nulls. Exact bucket sizes give the number of rows before each
-bucket. A very common value always becomes a cut, and its rows all tie, so they can be spread freely.
-The sample decides only how evenly the work is spread, never a result.
+A row's percentile is the share of the other rows that have a strictly lower value; nulls tie and count as
+highest. Rounded to two places it has only 10,001 possible results, so it is a step function of the value with
+no more steps than that, however large the table is. The steps are worked out from the one column, and each
+row then looks up its own.
 """
 
-from itertools import accumulate
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trackwarden.functions.sql import derive
+from trackwarden.functions.arrays import constant_array, points_below
+from trackwarden.functions.numbers import exact_ratio
+from trackwarden.functions.sql import derive, literal
+from trackwarden.operators.frames import one_task_per_core
+from trackwarden.operators.joins import join_on
 
-BUCKETS_PER_PARTITION = 4
-MAX_CUTS = 100_000
-SAMPLED_ROWS_PER_CUT = 200
+ESTIMATED_STEPS = 512
 
+# Values are added up in blocks of 2^16, and those in blocks of 2^24, of which 64-bit integers have 2^24.
+# No window therefore sees more counts than that, whatever the values are.
+_BLOCK_BITS = (16, 24)
 
-class Ranking:
-    """The order of a stored table by an integer column, in which nulls tie and count as highest.
 
-    The table is read several times, so it should be a stored or materialised one.
-    """
+def percentile(lower: str, size: str) -> str:
+    """The percentile, to two places, of a row with `lower` rows under it in a group; 0 for a lone row."""
+    return exact_ratio(f"100 * {lower}", f"greatest({size} - 1, 1)", 5, 2)
+
+
+def exact_steps(frame: DataFrame, column: str) -> DataFrame:
+    """Each `percentile` of an integer column with the highest `value` that has it. Null has a step of its own."""
+    counts = frame.groupBy(*derive(value=f"bigint({column})")).agg(*derive(size="count(*)"))
+    step = derive(percentile=percentile("lower", "total"), missing="value IS NULL")
+    steps = _with_lower(counts, _BLOCK_BITS).groupBy(*step).agg(*derive(value="max(value)"))
+    return steps.select("value", "percentile")
 
-    def __init__(self, frame: DataFrame, column: str, cuts: int | None = None):
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.size = frame.count()
-        self._column = column
-        points = self._cut_points(frame, min(cuts or BUCKETS_PER_PARTITION * partitions, MAX_CUTS))
-        self._bucketed = self._with_bucket(frame, points)
-        sizes = dict(self._bucketed.groupBy("_bucket").count().collect())
-        self._sizes = [sizes.get(bucket, 0) for bucket in range(2 * len(points) + 2)]
-        self._starts = [0, *accumulate(self._sizes[:-1])]
-
-    def with_rows_below(self, name: str, spread_by: str) -> DataFrame:
-        """Add the exact number of rows with a strictly lower value.
-
-        `spread_by` is a column with many distinct values, by which tied rows are dealt over tasks.
-        """
-        salt = f"IF(_bucket % 2 = 1, pmod(xxhash64({spread_by}), {len(self._sizes)}), 0)"
-        window = f"PARTITION BY _bucket, {salt} ORDER BY {self._column}"
-        return self._finish(name, f"{_long_array(self._starts)}[_bucket] + rank() OVER ({window}) - 1")
-
-    def with_estimated_rows_below(self, name: str) -> DataFrame:
-        """Add the same number to within `estimate_error` rows, without a shuffle: the middle of the bucket."""
-        middles = [start + reach for start, reach in zip(self._starts, self._reaches(), strict=True)]
-        return self._finish(name, f"{_long_array(middles)}[_bucket]")
-
-    @property
-    def estimate_error(self) -> int:
-        """The most by which any estimate is off. It comes from exact counts, so it is a guarantee."""
-        return max(self._reaches())
-
-    def _reaches(self) -> list[int]:
-        return [0 if bucket % 2 else size // 2 for bucket, size in enumerate(self._sizes)]
-
-    def _finish(self, name: str, expression: str) -> DataFrame:
-        return self._bucketed.select("*", *derive(**{name: expression})).drop("_bucket")
-
-    def _cut_points(self, frame: DataFrame, cuts: int) -> list[int]:
-        fraction = min(1.0, cuts * SAMPLED_ROWS_PER_CUT / max(self.size, 1))
-        quantiles = ", ".join(f"{step / cuts}D" for step in range(cuts + 1))
-        points = derive(points=f"percentile_approx({self._column}, array({quantiles}), {10 * cuts})")
-        return sorted(set(frame.sample(fraction, seed=0).agg(*points).collect()[0].points or []))
-
-    def _with_bucket(self, frame: DataFrame, points: list[int]) -> DataFrame:
-        """Number the buckets in value order by binary search. Odd numbers hold rows that all tie."""
-        frame = frame.select("*", *derive(_points=_long_array(points), _passed="0"))
-        for power in reversed(range(len(points).bit_length())):
-            step = 2**power
-            passed = f"_passed + IF(get(_points, _passed + {step - 1}) < {self._column}, {step}, 0)"
-            frame = frame.selectExpr("* EXCEPT (_passed)", f"{passed} AS _passed")
-        bucket = f"2 * _passed + IF(get(_points, _passed) = {self._column}, 1, 0)"
-        bucket = f"IF({self._column} IS NULL, {2 * len(points) + 1}, {bucket})"
-        return frame.selectExpr("* EXCEPT (_points, _passed)", f"{bucket} AS _bucket")
-
-
-def _long_array(values: list[int]) -> str:
-    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"
+
+def estimated_steps(frame: DataFrame, column: str) -> DataFrame:
+    """Steps that put every row within 0.3 points of its exact percentile, from one scan into a sketch.
+
+    The sketch guarantees the rank of each quantile to a tenth of a point, and two quantiles are a fifth of a
+    point apart. That also holds at values that very many rows share. It does not hold beyond 2^53, where the
+    sketch's doubles cannot tell integers apart; if quantiles lie there, the exact steps are returned.
+    """
+    quantiles = constant_array([step / ESTIMATED_STEPS for step in range(1, ESTIMATED_STEPS)], "DOUBLE")
+    sketch = derive(
+        ends=f"coalesce(percentile_approx(bigint({column}), {quantiles}, {2 * ESTIMATED_STEPS}), array())",
+        filled=f"count({column})",
+        others="greatest(count(*) - 1, 1)",
+    )
+    ends, filled, others = one_task_per_core(frame).agg(*sketch).first()
+    if any(abs(end) >= 2**53 for end in ends):
+        return exact_steps(frame, column)
+
+    lower = [(end, math.ceil(step * filled / ESTIMATED_STEPS)) for step, end in enumerate([*ends, 2**63 - 1])]
+    steps = [(end, min(100.0, 100 * rows / others)) for end, rows in [*lower, (None, filled)]]
+    return local_frame(frame.sparkSession, steps, "value bigint, percentile double")
+
+
+def step_function(column: str, steps: DataFrame) -> str:
+    """The expression that gives each row of the table that the steps were made from its percentile."""
+    data_type = steps.schema["percentile"].dataType.simpleString()
+    rows = steps.collect()
+    rising = sorted(row for row in rows if row.value is not None)
+    of_null = next((row.percentile for row in rows if row.value is None), 0)
+    percentiles = constant_array([row.percentile for row in rising], data_type)
+    step = points_below(column, [row.value for row in rising], "BIGINT")
+    return f"IF({column} IS NULL, CAST({literal(of_null)} AS {data_type}), get({percentiles}, {step}))"
+
+
+def _with_lower(counts: DataFrame, block_bits: Sequence[int]) -> DataFrame:
+    """Turn the `size` of each `value` into the number of `lower` rows and the `total` of all rows."""
+    if not block_bits:
+        running = "sum(size) OVER (ORDER BY value NULLS LAST)"
+        return counts.select("value", *derive(lower=f"{running} - size", total="sum(size) OVER ()"))
+
+    counts = counts.select("*", *derive(block=f"shiftright(value, {block_bits[0]})"))
+    blocks = counts.groupBy(*derive(value="block")).agg(*derive(size="sum(size)"))
+    earlier = _with_lower(blocks, block_bits[1:]).withColumnRenamed("value", "block")
+    inside = counts.select("*", *derive(inside="sum(size) OVER (PARTITION BY block ORDER BY value) - size"))
+    return join_on(inside, earlier, ["block"]).select("value", *derive(lower="lower + inside"), "total")

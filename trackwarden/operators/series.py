@@ -1,43 +1,58 @@
 """Looking back and ahead along ordered series, however long a single series is.
 
-A plain window sends a whole series to one task. Here each series is cut into segments, such as its minutes,
-and the window runs inside a segment. What a segment has to know about its neighbours comes from a second
-window over one summary row per segment.
+A plain window sends a whole series to one task, which is right until one series holds a large share of a
+table. Such a series is cut into segments at sampled rows, and the window runs inside each segment. What a
+segment has to know about its neighbours comes from a second window over one summary row per segment.
+The sample decides only how the work is spread, never a result.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple, Self
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from trackwarden.functions.sql import derive
-from trackwarden.functions.times import MINUTE, period_number
+from trackwarden.functions.arrays import points_below
+from trackwarden.functions.sql import derive, one_of
+
+SEGMENTS_PER_PARTITION = 4
+MIN_SEGMENT_ROWS = 50_000
+MAX_SEGMENTS = 20_000
+SAMPLED_ROWS_PER_SEGMENT = 10
 
 
 class Look(NamedTuple):
-    """A window function in three parts: a segment's summary, what reaches a segment, and a row's result."""
+    """A window function, split so that it can reach across segments. Each part takes a window's definition.
+
+    Attributes:
+        state: What a row knows of its own segment. The state at a segment's edge is the segment's summary.
+        carry: Given the summary column, what reaches a segment from the others.
+        result: Given that carry, the value for a row.
+        edge: The aggregate that picks the edge: `max_by` for the last row, `min_by` for the first.
+    """
 
-    summary: Callable[[str], str]
+    state: Callable[[str], str]
     carry: Callable[[str, str], str]
     result: Callable[[str, str], str]
+    edge: str = "max_by"
 
 
 def previous(value: str) -> Look:
     """The value of the row before; null for the first row."""
     return Look(
-        summary=lambda order: f"max_by({value}, {order})",
-        carry=lambda summary, window: f"lag({summary}) OVER ({window})",
-        result=lambda carry, window: f"lag({value}, 1, {carry}) OVER ({window})",
+        state=lambda window: value,
+        carry=lambda window, summary: f"lag({summary}) OVER ({window})",
+        result=lambda window, carry: f"lag({value}, 1, {carry}) OVER ({window})",
     )
 
 
 def following(value: str) -> Look:
     """The value of the row after; null for the last row."""
     return Look(
-        summary=lambda order: f"min_by({value}, {order})",
-        carry=lambda summary, window: f"lead({summary}) OVER ({window})",
-        result=lambda carry, window: f"lead({value}, 1, {carry}) OVER ({window})",
+        state=lambda window: value,
+        carry=lambda window, summary: f"lead({summary}) OVER ({window})",
+        result=lambda window, carry: f"lead({value}, 1, {carry}) OVER ({window})",
+        edge="min_by",
     )
 
 
@@ -45,66 +60,89 @@ def count_before(condition: str = "true") -> Look:
     """The number of earlier rows that meet a condition."""
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return Look(
-        summary=lambda order: f"count_if({condition})",
-        carry=lambda summary, window: f"sum({summary}) OVER ({window} {earlier})",
-        result=lambda carry, window: f"coalesce({carry}, 0) + count_if({condition}) OVER ({window} {earlier})",
+        state=lambda window: f"count_if({condition}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
+        carry=lambda window, summary: f"sum({summary}) OVER ({window} {earlier})",
+        result=lambda window, carry: f"coalesce({carry}, 0) + count_if({condition}) OVER ({window} {earlier})",
     )
 
 
 def last_values(value: str, count: int) -> Look:
     """An array of the values of up to `count` rows just before, latest first. The value is never null."""
 
-    def lags(expression: str, window: str) -> str:
-        steps = ", ".join(f"lag({expression}, {step}) OVER ({window})" for step in range(1, count + 1))
+    def lags(expression: str, window: str, nearest: int = 1) -> str:
+        steps = ", ".join(f"lag({expression}, {step}) OVER ({window})" for step in range(nearest, nearest + count))
         return f"array_compact(array({steps}))"
 
     def latest(array: str) -> str:
         return f"slice({array}, 1, {count})"
 
     return Look(
-        summary=lambda order: latest(f"sort_array(collect_list(struct({order}, {value} AS value)), false).value"),
-        carry=lambda summary, window: latest(f"flatten({lags(summary, window)})"),
-        result=lambda carry, window: latest(f"concat({lags(value, window)}, {carry})"),
+        state=lambda window: lags(value, window, nearest=0),
+        carry=lambda window, summary: latest(f"flatten({lags(summary, window)})"),
+        result=lambda window, carry: latest(f"concat({lags(value, window)}, coalesce({carry}, array()))"),
     )
 
 
-@dataclass(frozen=True)
 class Series:
-    """Rows that share `keys`, in ascending `order`. None of these columns is null, and the order has no ties.
+    """Rows that share `keys`, in ascending `order` of some integer or timestamp columns.
 
-    `segment` is an expression that never falls along the order.
-    """
+    In the frames that are scanned none of these columns is null, and the order has no ties.
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    segment: str
+    Args:
+        source: Where to look for long series. It is read twice, so pass the stored table that the scanned
+            frames are derived from.
+        segment_rows: The length from which a series is cut; by default a quarter of a task's fair share.
+    """
 
-    @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> Self:
-        """Series in time order, cut into minutes."""
-        return cls(keys, [time, *tie_breakers], period_number(time, MINUTE))
+    def __init__(self, source: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int | None = None):
+        self._keys = list(keys)
+        self._order = ", ".join(order)
+        types = dict(source.dtypes)
+        numbers = [f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order]
+        self._series = f"xxhash64({', '.join(keys)})"
+        self._position = f"array({self._series}, {', '.join(numbers)})"
+        self._cuts = self._find_cuts(source.select(*keys, *order), segment_rows)
 
-    @classmethod
-    def by_id(cls, keys: Sequence[str], row_id: str) -> Self:
-        """Series in the order of a unique integer, cut into segments of about a million ids."""
-        return cls(keys, [row_id], f"shiftright({row_id}, 20)")
+    @property
+    def is_cut(self) -> bool:
+        """Whether any series is long enough to be worked on in segments."""
+        return bool(self._cuts)
 
     def scan(self, frame: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per named look."""
-        keys, order = ", ".join(self.keys), ", ".join(self.order)
-        position = order if len(self.order) == 1 else f"struct({order})"
+        keys = ", ".join(self._keys)
+        if not self.is_cut:
+            whole = f"PARTITION BY {keys} ORDER BY {self._order}"
+            return frame.select("*", *derive(**{name: look.result(whole, "NULL") for name, look in looks.items()}))
+
+        within = f"PARTITION BY {keys}, _segment ORDER BY {self._order}"
         across = f"PARTITION BY {keys} ORDER BY _segment"
-        within = f"PARTITION BY {keys}, _segment ORDER BY {order}"
-        summaries = {f"_summary_{name}": look.summary(position) for name, look in looks.items()}
-        carries = {f"_carry_{name}": look.carry(f"_summary_{name}", across) for name, look in looks.items()}
-        results = {name: look.result(f"_carry_{name}", within) for name, look in looks.items()}
+        states = {f"_{name}": look.state(within) for name, look in looks.items()}
+        summaries = {f"_{name}": f"{look.edge}(_{name}, _position)" for name, look in looks.items()}
+        carries = {f"_{name}": look.carry(across, f"_{name}") for name, look in looks.items()}
+        results = {name: look.result(within, f"_{name}") for name, look in looks.items()}
 
-        segment = [*self.keys, "_segment"]
-        rows = frame.select("*", *derive(_segment=self.segment))
+        segment = [*self._keys, "_segment"]
+        rows = frame.select("*", *derive(_segment=points_below(self._position, self._cuts, "ARRAY<BIGINT>")))
         carried = (
-            rows.groupBy(*segment)
+            rows.where(one_of(self._series, sorted({series for series, *_ in self._cuts})))
+            .select(*segment, *derive(_position=self._position, **states))
+            .groupBy(*segment)
             .agg(*derive(**summaries))
             .select(*segment, *derive(**carries))
-            .where(" OR ".join(f"{carry} IS NOT NULL" for carry in carries))
         )
-        return rows.join(carried, segment, "left").select(*frame.columns, *derive(**results))
+        # One row per segment of a long series, so the number of cuts bounds the size.
+        return rows.join(carried.hint("broadcast"), segment, "left").select(*frame.columns, *derive(**results))
+
+    def _find_cuts(self, source: DataFrame, segment_rows: int | None) -> list[list[int]]:
+        """The positions at which long series are cut. The size of the sample does not grow with the table."""
+        rows = source.count()
+        segments = SEGMENTS_PER_PARTITION * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        segment_rows = max(segment_rows or max(MIN_SEGMENT_ROWS, rows // segments), rows // MAX_SEGMENTS)
+        if rows <= segment_rows:
+            return []
+
+        step = min(SAMPLED_ROWS_PER_SEGMENT, segment_rows)
+        sample = source.sample(step / segment_rows, seed=0).dropna().selectExpr(self._position).collect()
+        by_series = groupby(sorted(position for (position,) in sample), key=lambda position: position[0])
+        return [cut for _, positions in by_series for cut in list(positions)[step::step]]

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame
 
 from trackwarden.checks.evidence import FailureStore
 from trackwarden.functions.sql import quoted
-from trackwarden.models.staging import STAGED_VIEW, stage
-from trackwarden.operators.frames import row_counts
-from trackwarden.sources.deliveries import RAW_TABLE
+from trackwarden.operators.frames import local_frame
+from trackwarden.plans.layers import model_names, read_model
 from trackwarden.storage.warehouse import Warehouse
 
-
-def queryable_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The stored tables, the staged view, `failure_summary`, and each failing check's evidence by its name."""
-    tables = {name: warehouse.read(name) for name in warehouse.tables()}
-    if RAW_TABLE in tables:
-        tables[STAGED_VIEW] = stage(tables[RAW_TABLE])
-    failures = FailureStore(warehouse)
-    return {**tables, "failure_summary": failures.summary(), **failures.tables()}
+FAILURES_VIEW = "failure_summary"
 
 
 def list_tables(warehouse: Warehouse) -> DataFrame:
-    """The name and size of every table that `run_sql` offers."""
-    return row_counts(queryable_tables(warehouse))
+    """The name of everything that `run_sql` offers, and whether it is a table, a view or a check's failures."""
+    stored = warehouse.tables()
+    models = [(name, "table" if name in stored else "view") for name in [*model_names(warehouse), FAILURES_VIEW]]
+    failures = [(name, "failures") for name in FailureStore(warehouse).tables()]
+    return local_frame(warehouse.spark, [*models, *failures], "table_name string, kind string")
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run Spark SQL with the warehouse's tables as temporary views. Put the name of a check in backticks."""
-    for name, table in queryable_tables(warehouse).items():
+    """Run Spark SQL over the models, `failure_summary` and the evidence of each failing check.
+
+    All become temporary views of the session. Put the name of a check in backticks.
+    """
+    failures = FailureStore(warehouse)
+    models = {name: read_model(warehouse, name) for name in model_names(warehouse)}
+    for name, table in {**models, FAILURES_VIEW: failures.summary(), **failures.tables()}.items():
         table.createOrReplaceTempView(quoted(name))
     return warehouse.spark.sql(statement)

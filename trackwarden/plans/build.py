@@ -1,7 +1,7 @@
 """Building the warehouse layer by layer, and checking what was built."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,167 +10,141 @@ from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.checks.suite import Suite
 from trackwarden.config import Run
-from trackwarden.functions.numbers import exact_total
-from trackwarden.functions.sql import derive
-from trackwarden.models import dimensions, facts
+from trackwarden.models import dimensions, enrichment, facts
 from trackwarden.models.artists import artist_careers
 from trackwarden.models.dedup import deduplicate
-from trackwarden.models.enrichment import classify, with_standing
 from trackwarden.models.publishing import publish
 from trackwarden.models.staging import STAGED_VIEW, expose_staged, stage
+from trackwarden.monitoring.check_log import quality_gate
 from trackwarden.monitoring.recording import log_check_results
 from trackwarden.monitoring.summary import metric_summary
-from trackwarden.operators.frames import labelled, run_together, spread
+from trackwarden.operators.frames import run_together, spread
+from trackwarden.plans.layers import ENRICHED_VIEW, LAYERS, SUMMARY_TABLE, model_names, read_model
 from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-DIMENSIONS = ("dim_artists", "dim_genres", "dim_labels", "dim_countries", "dim_date")
-STAR = (*DIMENSIONS, "fct_tracks", "fct_streaming_metrics")
-SUMMARY_TABLE = "dq_metrics_summary"
 RESULTS_TABLE = "check_results"
+GATE_TABLE = "quality_gate"
 
-# The layers in the order in which they are built, each with its models.
-LAYERS = {
-    "staging": (STAGED_VIEW,),
-    "intermediate": ("dedup_tracks", "enrich_tracks", "parse_artists"),
-    "marts": (*STAR, SUMMARY_TABLE),
-}
+type Recipes = Mapping[str, Callable[[], DataFrame]]
 
 
 class Build:
     """One run's work on a warehouse. Each layer reads the stored tables of the layer before.
 
-    Args:
-        raw: The raw tracks, if they are not the warehouse's own `tracks_raw`.
-        resume: Skip the tables that an earlier attempt under this run id has finished, up to the first
-            step that it has not. Everything after that step is built again.
+    With `resume`, the tables that an earlier attempt under this run id has finished are skipped, up to the
+    first step that it has not. Everything after that step is built again.
     """
 
-    def __init__(self, warehouse: Warehouse, run: Run, raw: DataFrame | None = None, resume: bool = False):
+    def __init__(self, warehouse: Warehouse, run: Run, resume: bool = False):
         self._warehouse = warehouse
         self._run = run
-        self._given_raw = raw
         self._resuming = resume
 
-    def step(self, tables: Sequence[str], write: Callable[[], object]) -> None:
+    def step(self, tables: Collection[str], write: Callable[[], object]) -> None:
         """Call a function that replaces some tables under the run's id, unless a resumed run is past it."""
         if self._unfinished(tables):
             write()
 
     def lookups(self, lookups: Mapping[str, DataFrame]) -> None:
         """Replace the stored lookups."""
-        self._store({name: partial(lambda frame: frame, lookup) for name, lookup in lookups.items()})
+        self._each(lookups, lambda name: self._warehouse.replace(name, lookups[name], self._run.run_id))
 
-    def layers(self, names: Sequence[str] = tuple(LAYERS)) -> None:
+    def layers(self, names: Collection[str] = tuple(LAYERS)) -> None:
         """Build the named layers, in their natural order."""
         if unknown := set(names) - set(LAYERS):
             raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
         if "staging" in names:
-            expose_staged(self._raw(), self._run)
+            expose_staged(self._read(RAW_TABLE), self._run)
         if "intermediate" in names:
             self.intermediate()
         if "marts" in names:
             self.star()
-            self.step([SUMMARY_TABLE], self.refresh_summary)
+            self.summary()
 
     def intermediate(self) -> None:
         """Store the deduplicated tracks once, so that every later table sees the same row of each track."""
-        self._store({"dedup_tracks": lambda: deduplicate(stage(spread(self._raw())))})
-        tracks = self._warehouse.read("dedup_tracks")
+        self._store({"dedup_tracks": lambda: deduplicate(stage(spread(self._read(RAW_TABLE))))})
+        tracks = self._read("dedup_tracks")
         self._store(
-            {"enrich_tracks": lambda: classify(with_standing(tracks)), "parse_artists": partial(artist_careers, tracks)}
+            {
+                "parse_artists": lambda: artist_careers(tracks),
+                "genre_standings": lambda: enrichment.genre_standings(tracks),
+                "stream_steps": lambda: enrichment.stream_steps(tracks),
+            }
         )
 
     def star(self) -> None:
         """Publish the dimensions, and then the facts that refer to them."""
-        read = self._warehouse.read
-        tracks = read("enrich_tracks")
-        self._publish(
+        tracks = self._read(ENRICHED_VIEW)
+        self.publish(
             {
-                "dim_artists": lambda: dimensions.artist_dimension(read("parse_artists")),
+                "dim_artists": lambda: dimensions.artist_dimension(self._read("parse_artists")),
                 "dim_genres": lambda: dimensions.genre_dimension(tracks),
                 "dim_labels": lambda: dimensions.label_dimension(tracks),
-                "dim_countries": lambda: dimensions.country_dimension(tracks, read("valid_countries")),
+                "dim_countries": lambda: dimensions.country_dimension(tracks, self._read("valid_countries")),
                 "dim_date": lambda: dimensions.date_dimension(self._warehouse.spark, self._run.run_at),
             }
         )
-        self._publish(
+        self.publish(
             {
                 "fct_tracks": lambda: facts.track_fact(tracks),
                 "fct_streaming_metrics": lambda: facts.segment_fact(tracks),
             }
         )
 
-    def refresh_summary(self) -> DataFrame:
+    def summary(self) -> None:
         """Measure the stored track fact and replace the metric summary."""
-        tables = [self._warehouse.read(name) for name in ("fct_tracks", "dim_genres", "dim_countries")]
-        return publish(self._warehouse, SUMMARY_TABLE, metric_summary(*tables, self._run.run_at), self._run)
+        measured = ("fct_tracks", "dim_genres", "dim_countries")
+        self.publish({SUMMARY_TABLE: lambda: metric_summary(*map(self._read, measured), self._run.run_at)})
 
     def suite(self, checks: Sequence[Check]) -> Suite:
         """The checks, bound to the current state of the models that they name."""
-        raw = self._raw()
         named = {check.model for check in checks} | {check.parent for check in checks}
-        stored = {name: self._warehouse.read(name) for name in self._warehouse.tables() if name in named}
-        staged = {STAGED_VIEW: self._run.stamp(stage(raw))} if STAGED_VIEW in named else {}
-        return Suite(checks, {**stored, **staged, RAW_TABLE: raw}, self._run.run_at)
+        tables = {name: self._read(name) for name in model_names(self._warehouse) if name in named}
+        if STAGED_VIEW in tables:
+            tables[STAGED_VIEW] = self._run.stamp(tables[STAGED_VIEW])
+        return Suite(checks, tables, self._run.run_at)
 
     def check(self, checks: Sequence[Check] | None = None) -> DataFrame:
-        """Run checks, by default all, keep their evidence, log their results and return them as stored."""
+        """Run checks, by default all, and return their results as stored.
+
+        Their evidence is kept and their results are logged. The table `quality_gate` gets the numbers of
+        passed, warned and failed checks and the decision that follows.
+        """
+        checks = catalog_checks() if checks is None else checks
 
         def run_and_record() -> None:
-            results = FailureStore(self._warehouse).run(self.suite(catalog_checks() if checks is None else checks))
-            log_check_results(self._warehouse, results, self._run)
-            publish(self._warehouse, RESULTS_TABLE, results, self._run)
+            results = FailureStore(self._warehouse).run(self.suite(checks))
+            log_check_results(self._warehouse, results, self._run, {check.model for check in checks})
+            self.publish({RESULTS_TABLE: lambda: results, GATE_TABLE: lambda: quality_gate(results)})
 
-        self.step([RESULTS_TABLE], run_and_record)
-        return self._warehouse.read(RESULTS_TABLE)
+        self.step([RESULTS_TABLE, GATE_TABLE], run_and_record)
+        return self._read(RESULTS_TABLE)
 
-    def _raw(self) -> DataFrame:
-        return self._warehouse.read(RAW_TABLE) if self._given_raw is None else self._given_raw
+    def publish(self, marts: Recipes) -> None:
+        """Replace independent tables at the same time, each stamped with the run."""
+        self._each(marts, lambda name: publish(self._warehouse, name, marts[name](), self._run))
 
-    def _store(self, models: Mapping[str, Callable[[], DataFrame]]) -> None:
+    def _store(self, models: Recipes) -> None:
         self._each(models, lambda name: self._warehouse.replace(name, models[name](), self._run.run_id))
 
-    def _publish(self, marts: Mapping[str, Callable[[], DataFrame]]) -> None:
-        self._each(marts, lambda name: publish(self._warehouse, name, marts[name](), self._run))
+    def _read(self, name: str) -> DataFrame:
+        return read_model(self._warehouse, name)
 
-    def _each(self, tables: Sequence[str], write: Callable[[str], object]) -> None:
+    def _each(self, tables: Collection[str], write: Callable[[str], object]) -> None:
         run_together(self._warehouse.spark, [partial(write, name) for name in self._unfinished(tables)])
 
-    def _unfinished(self, tables: Sequence[str]) -> list[str]:
-        names = [name for name in tables if not (self._resuming and self._warehouse.is_current(name, self._run.run_id))]
-        if names:
-            self._resuming = False
-            logger.info("run %s: writing %s", self._run.run_id, ", ".join(names))
-        return names
-
-
-def refresh_warehouse(
-    warehouse: Warehouse,
-    run: Run,
-    lookups: Mapping[str, DataFrame],
-    raw: DataFrame | None = None,
-    layers: Sequence[str] = tuple(LAYERS),
-    checks: Sequence[Check] | None = None,
-) -> DataFrame:
-    """Reload the lookups, rebuild layers from the raw table, check them and return the sizes of the marts."""
-    build = Build(warehouse, run, raw)
-    build.lookups(lookups)
-    build.layers(layers)
-    built = {RAW_TABLE, *(model for layer in layers for model in LAYERS[layer])}
-    build.check([check for check in (catalog_checks() if checks is None else checks) if check.model in built])
-    return mart_sizes(warehouse)
-
-
-def mart_sizes(warehouse: Warehouse) -> DataFrame:
-    """The rows of each stored mart, and the streams that it accounts for."""
-
-    def size(mart: DataFrame) -> DataFrame:
-        totals = {"total_streams": "sum(total_streams)", "streaming_counts": exact_total("streaming_counts")}
-        streams = next((total for name, total in totals.items() if name in mart.columns), "NULL")
-        return mart.agg(*derive(row_count="count(*)", total_streams=f"CAST({streams} AS DECIMAL(38, 0))"))
-
-    sizes = {name: size(warehouse.read(name)) for name in LAYERS["marts"] if warehouse.exists(name)}
-    return labelled("table_name", sizes or {"": size(warehouse.spark.range(0)).limit(0)})
+    def _unfinished(self, tables: Collection[str]) -> list[str]:
+        finished = [name for name in tables if self._resuming and self._warehouse.is_current(name, self._run.run_id)]
+        if finished:
+            logger.info("run %s has already written %s", self._run.run_id, ", ".join(finished))
+        self._resuming &= len(finished) == len(tables)
+        return [name for name in tables if name not in finished]
+
+
+def gate_passed(warehouse: Warehouse) -> bool:
+    """Whether the checks that ran last on a warehouse left its quality gate open."""
+    return warehouse.read(GATE_TABLE).first().gate == "passed"

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trackwarden.checks.spec import Check
 from trackwarden.config import Run
 from trackwarden.functions.sql import derive, literal
-from trackwarden.models.publishing import publish
-from trackwarden.monitoring.check_log import quality_gate
+from trackwarden.monitoring.recording import log_metrics
 from trackwarden.monitoring.summary import dimension_scores
 from trackwarden.operators.frames import row_counts
-from trackwarden.plans.build import LAYERS, SUMMARY_TABLE, Build
+from trackwarden.plans.build import Build, gate_passed
+from trackwarden.plans.layers import LAYERS, SUMMARY_TABLE
 from trackwarden.sources.deliveries import QUARANTINE_TABLE, RAW_TABLE, load_delivery, read_delivery
-from trackwarden.sources.tables import LOOKUPS, read_lookup_csv
+from trackwarden.sources.tables import LOOKUPS, read_lookups
 from trackwarden.storage.warehouse import Warehouse
 
 REPORT_TABLE = "quality_report"
@@ -40,20 +40,16 @@ def run_daily(
     def load_tracks() -> None:
         load_delivery(read_delivery(spark, f"{input_folder}/tracks", run.run_at, manifest), warehouse, run)
 
-    def load_lookups() -> None:
-        build.lookups({name: read_lookup_csv(spark, f"{input_folder}/lookups", name) for name in LOOKUPS})
-
-    def refresh_report() -> None:
-        publish(warehouse, REPORT_TABLE, dimension_scores(warehouse.read(SUMMARY_TABLE)), run)
-
     build.step([RAW_TABLE, QUARANTINE_TABLE], load_tracks)
-    build.step(LOOKUPS, load_lookups)
+    build.lookups(read_lookups(spark, f"{input_folder}/lookups"))
     build.layers()
+    summary = warehouse.read(SUMMARY_TABLE)
+    log_metrics(warehouse, summary, run, "summary")
     results = build.check(checks)
-    gate = quality_gate(results).collect()[0].gate
-    if gate == "passed":
-        build.step([REPORT_TABLE], refresh_report)
-    return _outcome(warehouse, results).select("*", *derive(gate=literal(gate)))
+    passed = gate_passed(warehouse)
+    if passed:
+        build.publish({REPORT_TABLE: lambda: dimension_scores(summary)})
+    return _outcome(warehouse, results).select("*", *derive(gate=literal("passed" if passed else "failed")))
 
 
 def _outcome(warehouse: Warehouse, results: DataFrame) -> DataFrame:

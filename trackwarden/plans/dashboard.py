@@ -8,7 +8,7 @@ from trackwarden.functions.ladders import at_least
 from trackwarden.functions.sql import derive
 from trackwarden.monitoring.summary import TIMELINESS, mean_value
 from trackwarden.operators.frames import labelled, row_counts
-from trackwarden.plans.build import SUMMARY_TABLE
+from trackwarden.plans.layers import SUMMARY_TABLE
 from trackwarden.reports.rankings import top_segments
 from trackwarden.storage.warehouse import Warehouse
 

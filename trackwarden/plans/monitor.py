@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check
 from trackwarden.config import Run
-from trackwarden.monitoring.alerts import current_alerts, run_report
+from trackwarden.monitoring.alerts import current_alerts, monitor_report
 from trackwarden.monitoring.ratios import monitor_metrics
 from trackwarden.monitoring.recording import log_metrics, log_sla_status
 from trackwarden.monitoring.sla import sla_status
@@ -21,15 +21,13 @@ ALERTS_TABLE = "alerts"
 REPORTS_TABLE = "monitor_reports"
 
 
-def run_monitor(
-    warehouse: Warehouse, run: Run, raw: DataFrame | None = None, checks: Sequence[Check] | None = None
-) -> DataFrame:
+def run_monitor(warehouse: Warehouse, run: Run, checks: Sequence[Check] | None = None) -> DataFrame:
     """Measure the stored marts, test their freshness, run the checks and return the alerts that follow.
 
     Measurements and results are appended to their logs, and one report to `monitor_reports`; nothing is
     sent. The metric summary is refreshed last. A retry with the same run id logs nothing twice.
     """
-    build = Build(warehouse, run, raw)
+    build = Build(warehouse, run)
     fact = warehouse.read("fct_tracks")
 
     def measure() -> DataFrame:
@@ -44,6 +42,6 @@ def run_monitor(
 
     results, freshness, metrics = run_together(warehouse.spark, [partial(build.check, checks), test_freshness, measure])
     alerts = warehouse.replace(ALERTS_TABLE, current_alerts(results, freshness, metrics), run.run_id)
-    warehouse.append(REPORTS_TABLE, run_report(alerts, FailureStore(warehouse).summary(), run), run.run_id)
-    build.refresh_summary()
+    warehouse.append(REPORTS_TABLE, monitor_report(alerts, FailureStore(warehouse).summary(), run), run.run_id)
+    build.summary()
     return alerts

@@ -6,10 +6,11 @@ from trackwarden.checks.spec import catalog_checks
 from trackwarden.checks.suite import VERDICT_COLUMNS
 from trackwarden.config import DEFAULT_RUN, Run
 from trackwarden.plans.adhoc import run_sql
-from trackwarden.plans.build import Build, refresh_warehouse
+from trackwarden.plans.build import Build
 from trackwarden.plans.dashboard import refresh_dashboard
 from trackwarden.plans.monitor import run_monitor
-from trackwarden.sources.tables import LOOKUPS, read_table, read_tables
+from trackwarden.plans.refresh import refresh_warehouse
+from trackwarden.sources.tables import LOOKUPS, read_tables
 from trackwarden.storage.warehouse import Warehouse
 
 # A question over the marts and the stored failures: how much of each mart do its failing checks affect?
@@ -26,39 +27,39 @@ EXAMPLE_STATEMENT = """
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Rebuild and check all lookups and marts from the raw table, and report the size of each mart."""
-    raw = read_table(spark, data_dir, "tracks_raw")
-    return refresh_warehouse(Warehouse.temporary(spark), run, read_tables(spark, data_dir, *LOOKUPS), raw)
+    warehouse = Warehouse.temporary(spark, read_tables(spark, data_dir, "tracks_raw"))
+    return refresh_warehouse(warehouse, run, read_tables(spark, data_dir, *LOOKUPS))
 
 
 def intermediate_check_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The verdicts on the deduplicated tracks, the enriched tracks and the parsed artists."""
-    build = Build(Warehouse.temporary(spark), run, read_table(spark, data_dir, "tracks_raw"))
+    build = Build(Warehouse.temporary(spark, read_tables(spark, data_dir, "tracks_raw")), run)
     build.intermediate()
     return build.suite(catalog_checks("intermediate")).results().select(*VERDICT_COLUMNS)
 
 
 def mart_check_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The verdicts on the star schema: keys, relationships, row counts, ranges and labels."""
-    build = _build_star(Warehouse.temporary(spark), data_dir, run)
+    build = Build(_empty_warehouse(spark, data_dir), run)
+    build.intermediate()
+    build.star()
     return build.suite(catalog_checks("marts")).results().select(*VERDICT_COLUMNS)
 
 
 def full_check_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The verdicts of all checks on all layers. Their evidence is stored and their results are logged."""
-    return _build_marts(Warehouse.temporary(spark), data_dir, run).check().select(*VERDICT_COLUMNS)
+    return Build(_built_warehouse(spark, data_dir, run), run).check().select(*VERDICT_COLUMNS)
 
 
 def quality_monitor_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The alerts that the monitor raises about the marts."""
-    warehouse = Warehouse.temporary(spark)
-    _build_marts(warehouse, data_dir, run)
-    return run_monitor(warehouse, run, read_table(spark, data_dir, "tracks_raw"))
+    return run_monitor(_built_warehouse(spark, data_dir, run), run)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The data of all panels of the quality dashboard."""
-    warehouse = Warehouse.temporary(spark)
-    _build_marts(warehouse, data_dir, run).check()
+    warehouse = _built_warehouse(spark, data_dir, run)
+    Build(warehouse, run).check()
     return refresh_dashboard(warehouse)
 
 
@@ -66,20 +67,16 @@ def adhoc_warehouse_sql(
     spark: SparkSession, data_dir: str, statement: str = EXAMPLE_STATEMENT, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """The answer to a SQL statement over the marts and the stored failures."""
-    warehouse = Warehouse.temporary(spark)
-    _build_marts(warehouse, data_dir, run).check()
+    warehouse = _built_warehouse(spark, data_dir, run)
+    Build(warehouse, run).check()
     return run_sql(warehouse, statement)
 
 
-def _build_star(warehouse: Warehouse, data_dir: str, run: Run) -> Build:
-    build = Build(warehouse, run, read_table(warehouse.spark, data_dir, "tracks_raw"))
-    build.lookups(read_tables(warehouse.spark, data_dir, "valid_countries"))
-    build.intermediate()
-    build.star()
-    return build
+def _empty_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse.temporary(spark, read_tables(spark, data_dir, "tracks_raw", "valid_countries"))
 
 
-def _build_marts(warehouse: Warehouse, data_dir: str, run: Run) -> Build:
-    build = _build_star(warehouse, data_dir, run)
-    build.refresh_summary()
-    return build
+def _built_warehouse(spark: SparkSession, data_dir: str, run: Run) -> Warehouse:
+    warehouse = _empty_warehouse(spark, data_dir)
+    Build(warehouse, run).layers(["intermediate", "marts"])
+    return warehouse

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame
 from trackwarden.functions.sql import derive, literal, quoted
 from trackwarden.operators.frames import with_null_row
 
+CORRELATED_COLUMNS = "danceability energy valence tempo_bpm loudness_db popularity_score streaming_counts".split()
+
+
+def feature_correlations(tracks: DataFrame) -> DataFrame:
+    """The matrix of audio features, popularity and streams, over all tracks that have a danceability."""
+    return correlation_matrix(tracks.where("danceability IS NOT NULL"), CORRELATED_COLUMNS)
+
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's `correlation` for every ordered pair of columns `x` and `y`, in one scan.

@@ -1,7 +1,7 @@
 """Catalogue reports, computed from a folder of input tables.
 
-Each builds only the columns of the marts that it shows. On a built warehouse, pass the stored marts to the
-functions of `rankings`, `rollups` and `correlations` instead.
+Each builds only the columns of the marts that it shows. `plans.reporting` runs the same reports on the
+stored marts of a warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,7 @@ from trackwarden.models.enrichment import with_genre_standing
 from trackwarden.models.facts import SEGMENT, segment_totals, with_keys
 from trackwarden.models.inputs import staged_tracks, unique_tracks
 from trackwarden.models.measures import measure
-from trackwarden.reports import rankings, rollups
-from trackwarden.reports.correlations import correlation_matrix
+from trackwarden.reports import correlations, rankings, rollups
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
 
@@ -41,6 +40,11 @@ def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_tracks(unique_tracks(spark, data_dir, rankings.TOP_TRACK_COLUMNS))
 
 
+def sample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fair and repeatable sample of 20 tracks."""
+    return rankings.sample_tracks(unique_tracks(spark, data_dir, rankings.SAMPLE_COLUMNS))
+
+
 def popularity_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tracks spread over the five popularity tiers."""
     return rankings.popularity_tiers(unique_tracks(spark, data_dir, ["popularity_tier"]))
@@ -70,8 +74,7 @@ def label_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of audio features, popularity and streams, over all tracks with a danceability."""
-    features = ["danceability", "energy", "valence", "tempo_bpm", "loudness_db", *_SCORES]
-    return correlation_matrix(unique_tracks(spark, data_dir, features).where("danceability IS NOT NULL"), features)
+    return correlations.feature_correlations(unique_tracks(spark, data_dir, correlations.CORRELATED_COLUMNS))
 
 
 def regional_release_trends(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

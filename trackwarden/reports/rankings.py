@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from trackwarden.config import BOUNDS
 from trackwarden.functions.numbers import exact_mean, exact_ratio, exact_total
 from trackwarden.functions.sql import derive
+from trackwarden.models.dedup import TRACK_COLUMNS
 from trackwarden.models.facts import SEGMENT
 from trackwarden.models.measures import FEATURE_SUM, LEVEL_SUM
 from trackwarden.operators.frames import labelled
@@ -13,6 +14,10 @@ from trackwarden.reports.rollups import roll_up
 
 LISTING_MEASURES = ["track_count", "avg_popularity", "total_streams"]
 TOP_TRACK_COLUMNS = ["track_name", "artists", "album_name", "genre", "streaming_counts", "popularity_score"]
+SAMPLE_COLUMNS = """
+    track_key track_name artists album_name genre country popularity_score popularity_tier streaming_counts
+    danceability energy valence tempo_bpm
+""".split()
 
 
 def top_segments(segments: DataFrame, count: int = 20) -> DataFrame:
@@ -34,6 +39,11 @@ def top_tracks(tracks: DataFrame, count: int = 10) -> DataFrame:
     return top_k(streamed, ["streaming_counts DESC", "track_name", "artists", "album_name"], count)
 
 
+def sample_tracks(tracks: DataFrame, count: int = 20) -> DataFrame:
+    """A few tracks to look at. They are chosen by their hash key, so the sample is fair and repeatable."""
+    return top_k(tracks.select(*SAMPLE_COLUMNS), TRACK_COLUMNS, count)
+
+
 def popularity_tiers(tracks: DataFrame) -> DataFrame:
     """The popularity tiers that occur, the most common first."""
     tiers = tracks.groupBy("popularity_tier").agg(*derive(track_count="count(*)"))

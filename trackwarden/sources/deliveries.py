@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.config import Run
 from trackwarden.functions.numbers import finite
-from trackwarden.functions.sql import as_rows, derive, literal
-from trackwarden.operators.frames import run_together
+from trackwarden.functions.sql import derive, literal
+from trackwarden.operators.frames import run_together, with_costly
 from trackwarden.operators.joins import lookup
 from trackwarden.sources.schemas import SOURCE_COLUMNS
 from trackwarden.storage.files import Files
@@ -24,15 +24,19 @@ QUARANTINE_TABLE = "quarantined_lines"
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes. The quantifiers are possessive, so
 # a field of any length is matched without backtracking.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_WELL_SHAPED = rf"^{_FIELD}(?:,{_FIELD}){{{len(SOURCE_COLUMNS) - 1}}}\z"
+_FIELD_TEXT = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
 _INTEGER = r"^-?\d++\z"
 _DOUBLE = r"^-?\d++(\.\d++)?([eE][-+]?\d++)?\z"
 
 # Inferred types, from the narrowest to the widest.
 _INFERRED_TYPES = ["empty", "bigint", "double", "string"]
 
-# The text of each source column in the array `fields`, with its declared type.
-_FIELDS = {name: (f"fields[{index}]", kind) for index, (name, kind) in enumerate(SOURCE_COLUMNS.items())}
+# The text of each source column in the array `fields`, and the type of those that are numbers.
+_FIELDS = {name: f"get(fields, {index})" for index, name in enumerate(SOURCE_COLUMNS)}
+_NUMBERS = {name: kind for name, kind in SOURCE_COLUMNS.items() if kind != "string"}
 
 
 def read_delivery(
@@ -43,15 +47,10 @@ def read_delivery(
     If the delivery comes with a `manifest`, that names its files instead. For each `path` under the folder
     it gives the `source_file` that the file is, or is a part of, its `first_line` and its `delivered_at`.
     """
-    files = Files(spark, folder)
-    if not files.glob(folder):
-        raise FileNotFoundError(f"no CSV file in {folder}: the folder does not exist")
     pattern = "*.csv" if manifest is None else "*"
+    require_files(spark, folder, pattern)
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    if text.isEmpty():
-        raise FileNotFoundError(f"no CSV file in {folder}")
-
-    lines = _numbered_lines(text, path=f"substring(_metadata.file_path, {len(files.uri(folder)) + 2})")
+    lines = _numbered_lines(text, path_below(spark, folder))
     if manifest is None:
         return lines.selectExpr("path AS source_file", "line_no", "line", f"{literal(delivered_at)} AS delivered_at")
     return lookup(lines, manifest, ["path"], "inner").selectExpr(
@@ -59,16 +58,31 @@ def read_delivery(
     )
 
 
+def require_files(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Fail unless some file under a folder has a matching name, so that a lost delivery never empties a table."""
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    if not Files(spark, folder).glob(folder) or listing.load(folder).where("length > 0").isEmpty():
+        raise FileNotFoundError(f"no CSV file in {folder}")
+
+
+def path_below(spark: SparkSession, folder: str) -> str:
+    """The expression for the path, below a folder, of the file that a row was read from."""
+    encoded = f"substring(_metadata.file_path, {len(Files(spark, folder).uri(folder)) + 2})"
+    return f"url_decode(replace({encoded}, '+', '%2B'))"
+
+
 def loaded_tracks(lines: DataFrame) -> DataFrame:
     """One typed row per line that is well shaped and whose numbers all read. Ranges are not judged."""
-    columns = {name: _typed(field, kind) for name, (field, kind) in _FIELDS.items()}
-    readable = _judged(lines).where("reason IS NULL")
+    columns = {name: name if name in _NUMBERS else _text(field) for name, field in _FIELDS.items()}
+    readable = _judged(lines).where("well_shaped AND bad_number IS NULL")
     return readable.select(*derive(**columns, loaded_at="delivered_at"), "source_file", "line_no")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with the reason and, for a bad number, the first such column."""
-    return _judged(lines).where("reason IS NOT NULL").drop("fields", "delivered_at")
+    rejected = _judged(lines).where("NOT well_shaped OR bad_number IS NOT NULL")
+    why = derive(reason="IF(well_shaped, 'bad_number', 'bad_shape')", column_name="IF(well_shaped, bad_number, NULL)")
+    return rejected.select("source_file", "line_no", "line", *why)
 
 
 def load_delivery(lines: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -89,13 +103,13 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     """For each file and column, the narrowest type that holds all values, and whether it is too wide."""
     headers = lines.where("line_no = 1").select("source_file", "line")
     records = _with_fields(lookup(lines, headers, ["source_file", "line"], "left_anti")).where("well_shaped")
-    values = records.selectExpr("source_file", "posexplode(fields) AS (index, field)").select(
-        "source_file", "index", *derive(text=_unquoted("field"))
-    )
-    width = f"""CASE WHEN text IS NULL THEN 0
+    values = records.selectExpr("source_file", "posexplode(fields) AS (index, text)")
+    width = f"""CASE WHEN text = '' THEN 0
         WHEN {_number("text", "bigint")} IS NOT NULL THEN 1
         WHEN {_number("text", "double")} IS NOT NULL THEN 2 ELSE 3 END"""
-    widest = values.groupBy("source_file", "index").agg(*derive(value_count="count(text)", width=f"max({width})"))
+    widest = values.groupBy("source_file", "index").agg(
+        *derive(value_count="count_if(text != '')", width=f"max({width})")
+    )
 
     types = _array(_INFERRED_TYPES)
     declared = ["bigint" if kind == "int" else kind for kind in SOURCE_COLUMNS.values()]
@@ -120,7 +134,7 @@ def _numbered_lines(text: DataFrame, path: str) -> DataFrame:
     tagged = materialize(
         text.select(
             *derive(
-                path=f"url_decode(replace({path}, '+', '%2B'))",
+                path=path,
                 split="_metadata.file_block_start",
                 row_id="monotonically_increasing_id()",
                 line=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
@@ -133,41 +147,24 @@ def _numbered_lines(text: DataFrame, path: str) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array `fields`, still quoted, and whether the line is `well_shaped`.
-
-    Each match must start where the last one ended, so the fields spell the whole line only if all are sound.
-    """
-    quoted_fields = rf"regexp_extract_all(concat(line, ','), r'\G({_FIELD}),', 1)"
-    fields = f"""IF(contains(line, '"'), {quoted_fields}, split(line, ','))"""
-    # A generator keeps later filters from being pushed below it, where each would split the line again.
-    return lines.selectExpr("*", f"explode(array({fields})) AS fields").selectExpr(
-        "*", f"size(fields) = {len(SOURCE_COLUMNS)} AND array_join(fields, ',') = line AS well_shaped"
-    )
+    """Add whether a line is `well_shaped` and, if so, the array of its `fields` without their outer quotes."""
+    fields = f"""CASE WHEN NOT contains(line, '"') THEN split(line, ',')
+        WHEN line RLIKE r'{_WELL_SHAPED}' THEN regexp_extract_all(line || ',', r'{_FIELD_TEXT}', 1) END"""
+    shape = derive(well_shaped=f"array_size(fields) <=> {len(SOURCE_COLUMNS)}")
+    return with_costly(lines, fields=fields).select("*", *shape)
 
 
 def _judged(lines: DataFrame) -> DataFrame:
-    """The lines that should hold a record, with the `reason` and `column_name` of any that does not."""
-    unreadable = " ".join(
-        f"WHEN {_unquoted(field)} IS NOT NULL AND {_typed(field, kind)} IS NULL THEN '{name}'"
-        for name, (field, kind) in _FIELDS.items()
-        if kind != "string"
-    )
+    """The lines that should hold a record, with their numbers and the first `bad_number` that does not read."""
     records = _with_fields(lines.where("line_no != 1 AND line != ''"))
-    return records.selectExpr("*", f"CASE WHEN NOT well_shaped THEN NULL {unreadable} END AS bad_column").selectExpr(
-        "* EXCEPT (well_shaped, bad_column)",
-        "CASE WHEN NOT well_shaped THEN 'bad_shape' WHEN bad_column IS NOT NULL THEN 'bad_number' END AS reason",
-        "bad_column AS column_name",
-    )
-
-
-def _unquoted(field: str) -> str:
-    """The text of a field; null if it is empty."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+    numbers = {name: _number(_FIELDS[name], kind) for name, kind in _NUMBERS.items()}
+    unreadable = " ".join(f"WHEN {name} IS NULL AND {_FIELDS[name]} != '' THEN '{name}'" for name in numbers)
+    return with_costly(with_costly(records, **numbers), bad_number=f"CASE {unreadable} END")
 
 
-def _typed(field: str, kind: str) -> str:
-    return _unquoted(field) if kind == "string" else _number(_unquoted(field), kind)
+def _text(field: str) -> str:
+    """The text of a field with its inner quotes single again; null if it is empty."""
+    return f"""IF({field} = '', NULL, replace({field}, '""', '"'))"""
 
 
 def _number(text: str, kind: str) -> str:

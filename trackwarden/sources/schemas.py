@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from trackwarden.functions.sql import quoted
+
 # The fields that suppliers deliver, in the order of their CSV files.
 SOURCE_COLUMNS = {
     "track_id": "string",
@@ -108,4 +110,4 @@ TABLES = {
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns in the form that Spark's readers take as a schema."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

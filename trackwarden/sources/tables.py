@@ -10,7 +10,12 @@ LOOKUPS = ("valid_countries", "valid_genres")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), name)
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read any Parquet file or folder with the declared schema of a table."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -32,17 +37,10 @@ def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: in
     return reader.parquet(f"{parent}/{{{last}}}" if parent else path)
 
 
-def read_lookup_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the hand-kept lookup `<folder>/<name>.csv`. A wrong header or a broken row is an error."""
-    return spark.read.csv(
-        f"{folder}/{name}.csv",
-        schema=ddl(TABLES[name]),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=True,
-        mode="FAILFAST",
-    )
+def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read the hand-kept lookups `<folder>/<name>.csv`. A wrong header or a broken row is an error."""
+    options = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+    return {name: spark.read.csv(f"{folder}/{name}.csv", ddl(TABLES[name]), **options) for name in LOOKUPS}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwarden.storage.files import TemporaryFolder
+from trackwarden.storage.files import PARQUET_OPTIONS, TemporaryFolder
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
@@ -40,5 +40,5 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
 
 def _written(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/rows"
-    frame.write.parquet(path)
+    frame.write.options(**PARQUET_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -7,7 +7,8 @@ and a running query keeps the state that it started with. Each table expects one
 
 import hashlib
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -18,9 +19,11 @@ from trackwarden.functions.sql import derive, literal, quoted
 from trackwarden.operators.frames import local_frame, union_all
 from trackwarden.operators.joins import join_on
 from trackwarden.operators.selection import keep_first
-from trackwarden.storage.files import Files
+from trackwarden.storage.files import PARQUET_OPTIONS, Files
 from trackwarden.storage.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 
 # Upserts that may pile up on a table before they are folded into one full copy.
@@ -44,27 +47,30 @@ class Warehouse:
     """The tables under one root folder.
 
     A write can carry a `label`, such as a run id or a micro-batch number, by which a retry recognises it.
+    `sources` are tables that are kept elsewhere; they are read like the others and never written.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sources: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._sources = dict(sources or {})
         self._files = Files(spark, self.root)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Self:
+    def temporary(cls, spark: SparkSession, sources: Mapping[str, DataFrame] | None = None) -> Self:
         """An empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).path)
+        return cls(spark, scratch_folder(spark).path, sources)
 
     def area(self, name: str) -> "Warehouse":
         """A separate set of tables inside this warehouse."""
         return Warehouse(self.spark, f"{self.root}/{name}")
 
     def tables(self) -> list[str]:
-        return sorted({marker.split("/")[-3] for marker in self._files.glob(f"{self.root}/*/*/{_MARKER}")})
+        stored = {marker.split("/")[-3] for marker in self._files.glob(f"{self.root}/*/*/{_MARKER}")}
+        return sorted({*stored, *self._sources})
 
     def exists(self, name: str) -> bool:
-        return bool(self._writes(name))
+        return name in self._sources or bool(self._writes(name))
 
     def is_current(self, name: str, label: str) -> bool:
         """Whether the latest write to a table carries this label."""
@@ -72,7 +78,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
-        return self._read(self._live_writes(name))
+        return self._sources[name] if name in self._sources else self._read(self._live_writes(name))
 
     def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables that one run wrote. It is an error if a later run has replaced only some of them so far."""
@@ -162,12 +168,15 @@ class Warehouse:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> str:
+        if name in self._sources:
+            raise ValueError(f"{name} is a source and cannot be written")
         number = max((write.number for write in self._writes(name)), default=0) + 1
         folder = f"{self.root}/{name}/{number:09d}-{mode}-{_digest(label or '')}-{uuid4().hex[:8]}"
-        frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+        frame.write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=list(partition_by) or None)
         schema = StructType([field for field in frame.schema.toNullable() if field.name != "_removed"])
         marker = {"label": label, "keys": list(keys), "schema": schema.jsonValue()}
         self._files.write_text(f"{folder}/{_MARKER}", json.dumps(marker))
+        logger.info("wrote %s", folder)
         return folder
 
     def _read(self, writes: Sequence[_Write]) -> DataFrame:
@@ -185,8 +194,7 @@ class Warehouse:
     def _apply_upserts(self, rows: DataFrame, upserts: Sequence[_Write], keys: Sequence[str]) -> DataFrame:
         schema = StructType(list(rows.schema)).add("_removed", "boolean")
         changes = union_all(
-            self._scan([write.folder], schema).select("*", *derive(_number=literal(write.number)))
-            for write in upserts
+            self._scan([write.folder], schema).selectExpr("*", f"{write.number} AS _number") for write in upserts
         )
         untouched = join_on(rows, changes.select(*keys), keys, "left_anti")
         latest = changes if len(upserts) == 1 else keep_first(changes, keys, ["_number DESC", "_removed"])

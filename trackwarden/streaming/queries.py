@@ -1,58 +1,45 @@
 """Each stream run to the end of an input table, into a temporary warehouse, with its result read back."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from trackwarden.functions.numbers import exact_total
-from trackwarden.functions.sql import derive
-from trackwarden.operators.frames import union_all
-from trackwarden.sources.tables import read_arrivals, table_path
+from trackwarden.sources.tables import table_path
 from trackwarden.storage.warehouse import Warehouse
 from trackwarden.streaming import quality, tracks
+from trackwarden.streaming.jobs import STREAMS, open_stream
 from trackwarden.streaming.sink import catch_up
 
 
 def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reloaded rows of each batch were accepted, and how many quarantined for each reason."""
-    return ingest_outcomes(_streamed(spark, data_dir, "track_reloads", tracks.validated_ingest))
+    return tracks.ingest_outcomes(_streamed(spark, data_dir, "validated_ingest"))
 
 
 def stream_dedup_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best row of every reloaded track."""
-    best = _streamed(spark, data_dir, "track_reloads", tracks.best_tracks).read(tracks.BEST_TRACKS_TABLE)
-    return best.select(
-        *("track_key", "source_id", "track_name", "artists", "album_name", "genre", "country", "record_label"),
-        *("popularity_score", "streaming_counts", "loaded_at", "duplicate_count"),
-    )
+    columns = """
+        track_key source_id track_name artists album_name genre country record_label
+        popularity_score streaming_counts loaded_at duplicate_count
+    """.split()
+    return _streamed(spark, data_dir, "best_tracks").read(tracks.BEST_TRACKS_TABLE).select(columns)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness and accuracy of the reloads in four-hour windows."""
-    return _streamed(spark, data_dir, "track_reloads", quality.quality_windows).read(quality.WINDOWS_TABLE)
+    return _streamed(spark, data_dir, "quality_windows").read(quality.WINDOWS_TABLE)
 
 
 def stream_freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of a supplier feed that is longer than the freshness limit."""
-    return _streamed(spark, data_dir, "track_reloads", quality.freshness_gaps).read(quality.GAPS_TABLE)
+    return _streamed(spark, data_dir, "freshness_gaps").read(quality.GAPS_TABLE)
 
 
 def stream_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a logged ratio raised or cleared an alert."""
-    return _streamed(spark, data_dir, "metric_history", quality.metric_alerts).read(quality.TRANSITIONS_TABLE)
-
-
-def ingest_outcomes(warehouse: Warehouse) -> DataFrame:
-    """Rows and streams in the two tables of the validated ingest, by batch and outcome."""
-    rows = union_all(warehouse.read(table) for table in (tracks.ACCEPTED_TABLE, tracks.QUARANTINE_TABLE))
-    outcomes = rows.groupBy("batch_no", *derive(outcome="coalesce(reason, 'accepted')"))
-    return outcomes.agg(*derive(row_count="count(*)", total_streams=exact_total("stream_count")))
+    return _streamed(spark, data_dir, "metric_alerts").read(quality.TRANSITIONS_TABLE)
 
 
-def _streamed(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Warehouse], DataStreamWriter]
-) -> Warehouse:
+def _streamed(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    catch_up(job(read_arrivals(spark, table_path(data_dir, table), table), warehouse))
+    _, table = STREAMS[name]
+    catch_up(open_stream(name, table_path(data_dir, table), warehouse))
     return warehouse

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trackwarden.checks.expressions import breaches
 from trackwarden.checks.spec import ROW_KINDS, catalog_checks
+from trackwarden.functions.numbers import exact_total
 from trackwarden.functions.sql import derive, literal
 from trackwarden.models.dedup import IDENTITY, best_rows
 from trackwarden.models.staging import STAGED_COLUMNS, stage
-from trackwarden.operators.frames import run_together
+from trackwarden.operators.frames import run_together, union_all
 from trackwarden.storage.warehouse import Warehouse
 from trackwarden.streaming.sink import into_warehouse
 
@@ -42,6 +43,13 @@ def validated_ingest(reloads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return into_warehouse(judged, warehouse, "validated_ingest", write_batch)
 
 
+def ingest_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Rows and streams in the two tables of the validated ingest, by batch and outcome."""
+    rows = union_all(map(warehouse.read, (ACCEPTED_TABLE, QUARANTINE_TABLE)))
+    outcomes = rows.groupBy("batch_no", *derive(outcome="coalesce(reason, 'accepted')"))
+    return outcomes.agg(*derive(row_count="count(*)", total_streams=exact_total("stream_count")))
+
+
 def best_tracks(reloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the best row and the number of copies of every track up to date.
 
