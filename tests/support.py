@@ -1,17 +1,23 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.operators.frames import local_frame
-from trackwarden.sources.schemas import TABLES, ddl
+from trackwarden.sources.schemas import SOURCE_COLUMNS, TABLES, ddl
+from trackwarden.storage.files import Files
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -58,6 +64,10 @@ def frame_of(spark: SparkSession, table: str, records: Iterable[Mapping]) -> Dat
     return local_frame(spark, [[record.get(name) for name in columns] for record in records], ddl(columns))
 
 
+def raw_frame(spark: SparkSession, *tracks: Mapping) -> DataFrame:
+    return frame_of(spark, "tracks_raw", tracks)
+
+
 def write_parquet(path: Path, table: str, records: Iterable[Mapping]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -73,7 +83,7 @@ def write_tables(folder: Path, **records: Iterable[Mapping]) -> str:
 
 def records(frame: DataFrame) -> list[dict]:
     """The rows of a frame, with times as UTC without a zone."""
-    return _without_zones(frame.toArrow()).to_pylist()
+    return _as_table(frame).to_pylist()
 
 
 def values(frame: DataFrame, *columns: str) -> list:
@@ -82,6 +92,57 @@ def values(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """One column, or a tuple of several, by a key that must not repeat."""
+    rows = values(frame, key, *columns)
+    mapping = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(mapping) == len(rows), f"{key} repeats"
+    return mapping
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def components_of(edges: Iterable[tuple]) -> dict:
+    """The set of nodes that each node is connected to, found the slow way."""
+    groups = {}
+    for a, b in edges:
+        larger, smaller = sorted((groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len, reverse=True)
+        if larger is not smaller:
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return groups
+
+
+def csv_text(tracks: Iterable[Mapping], columns: Sequence[str] = tuple(SOURCE_COLUMNS)) -> str:
+    text = StringIO()
+    writer = csv.DictWriter(text, columns, extrasaction="ignore", lineterminator="\n")
+    writer.writeheader()
+    writer.writerows(tracks)
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Kill the job inside the block when it has written the files of a table but not yet committed them."""
+    commit = Files.write_text
+
+    def stop_or_commit(files: Files, path: str, text: str) -> None:
+        if path.split("/")[-3] == table:
+            raise Stopped(f"stopped at {table}")
+        commit(files, path, text)
+
+    with patch.object(Files, "write_text", stop_or_commit), pytest.raises(Exception, match=f"stopped at {table}"):
+        yield
+
+
 def run_plain_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
@@ -89,10 +150,9 @@ def run_plain_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(frame: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows, in any order. Only doubles may differ, in their last digits."""
-    actual = _without_zones(frame.toArrow())
-    expected = _without_zones(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    actual, expected = _as_table(actual), _as_table(expected)
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
 
     doubles_last = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
@@ -106,7 +166,8 @@ def assert_same_rows(frame: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
-def _without_zones(table: pa.Table) -> pa.Table:
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
