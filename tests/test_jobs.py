@@ -46,7 +46,8 @@ class Shell:
     def __call__(self, *arguments, at: datetime | None = None):
         output = self._folder / f"result {len(list(self._folder.iterdir()))}"
         run = ["--run-at", at.isoformat()] if at else []
-        self.status = cli.main([*map(str, arguments), *run, "--warehouse", self.warehouse.root, "--output", str(output)])
+        places = ["--warehouse", self.warehouse.root, "--output", str(output)]
+        self.status = cli.main([*map(str, arguments), *run, *places])
         return self.warehouse.spark.read.parquet(str(output))
 
 

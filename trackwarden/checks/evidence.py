@@ -88,9 +88,12 @@ class FailureStore:
 
     def tables(self) -> dict[str, DataFrame]:
         """The evidence that exists, by the name of its check."""
-        found = self._all_rows().select("check_name", "check_model").distinct().collect()
-        models = {model: self._area.read(model) for model in {model for _, model in found}}
-        return {name: models[model].where(f"check_name = {literal(name)}") for name, model in sorted(found)}
+        models = {model: self._area.read(model) for model in self._area.tables()}
+        return {
+            name: evidence.where(f"check_name = {literal(name)}")
+            for model, evidence in models.items()
+            for name in self._area.partitions(model, "check_name")
+        }
 
     def sizes(self) -> DataFrame:
         """One row per check that has evidence, with its `failed_records`."""

@@ -6,23 +6,19 @@ of all models then share one pre-aggregated shuffle, which also finds orphans wi
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from itertools import batched
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from trackwarden.checks import expressions
 from trackwarden.checks.spec import ROW_KINDS, TABLE_KINDS, VALUE_KINDS, Check
-from trackwarden.functions.sql import as_rows, derive, literal
-from trackwarden.operators.frames import local_frame, union_all
+from trackwarden.functions.sql import as_rows, derive, literal, record
+from trackwarden.operators.frames import local_frame, union_all, where_any
 
 VERDICT_COLUMNS = ["model", "kind", "column_name", "severity", "failures", "status"]
 
-# Testing more than this in one scan makes a generated method that the JVM cannot compile well, or at all.
-BREACHES_PER_SCAN = 32
-
 
 class Suite:
     """Checks together with the tables that they run on."""
@@ -133,7 +129,7 @@ class Suite:
 
 
 def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Every row of a table once for each way in which it fails one of the row checks, which share their scans.
+    """Every row of a table once for each way in which it fails one of the row checks, found in one scan.
 
     The row's own columns are led by `check_name`, `tested_column`, `tested_value` and `failure_reason`.
     """
@@ -142,20 +138,16 @@ def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
         raise ValueError("none of the checks judges single rows")
     schema = table.schema
     found = [(check, breach) for check in row_checks for breach in expressions.breaches(check, schema)]
-    return union_all(_breaching_rows(table, some) for some in batched(found, BREACHES_PER_SCAN))
-
+    suspects = where_any(table, [breach.condition for _, breach in found])
+    findings = ", ".join(_finding(check, breach) for check, breach in found)
+    return suspects.selectExpr(f"inline(array_compact(array({findings})))", "*")
 
-def _breaching_rows(table: DataFrame, found: Sequence[tuple[Check, expressions.Breach]]) -> DataFrame:
-    def of_breach(values: Iterable[str]) -> str:
-        return f"CASE _breach {' '.join(f'WHEN {index} THEN {value}' for index, value in enumerate(values))} END"
 
-    conditions = [breach.condition for _, breach in found]
-    evidence = derive(
-        check_name=of_breach(literal(check.name) for check, _ in found),
-        tested_column=of_breach(literal(breach.column) for _, breach in found),
-        tested_value=of_breach(breach.tested_value for _, breach in found),
-        failure_reason=of_breach(breach.reason for _, breach in found),
+def _finding(check: Check, breach: expressions.Breach) -> str:
+    evidence = record(
+        check_name=literal(check.name),
+        tested_column=literal(breach.column),
+        tested_value=breach.tested_value,
+        failure_reason=breach.reason,
     )
-    suspects = table.where(" OR ".join(conditions))
-    tested = suspects.selectExpr("*", f"posexplode(array({', '.join(conditions)})) AS (_breach, _fails)")
-    return tested.where("_fails").select(*evidence, "*").drop("_breach", "_fails")
+    return f"IF({breach.condition}, {evidence}, NULL)"

@@ -1,6 +1,7 @@
 """Single artists, read from the credits of deduplicated tracks."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from trackwarden.functions.sql import derive
 from trackwarden.functions.text import credited_names
 from trackwarden.models.measures import measure
 from trackwarden.operators.components import connected_components
+from trackwarden.operators.frames import run_together
 from trackwarden.operators.joins import lookup
 from trackwarden.operators.profiles import Distinct
 from trackwarden.operators.selection import keep_first
@@ -83,10 +85,13 @@ def collaboration_groups(tracks: DataFrame) -> DataFrame:
     members = f"sort_array(array_distinct(transform({credited_names('artists')}, name -> lower(name))))"
     lineups = materialize(tracks.select(*derive(members=members)).distinct())
     shared = lineups.where("size(members) > 1")
-    groups = connected_components(shared.selectExpr("members[0] AS a", "explode(members) AS b"))
+    edges = shared.selectExpr("members[0] AS a", "explode(members) AS b")
+    groups, collaborators = run_together(
+        tracks.sparkSession, [partial(connected_components, edges), partial(_collaborator_counts, shared)]
+    )
     artists = lineups.selectExpr("explode(members) AS node").distinct()
     return (
-        artists.join(_collaborator_counts(shared), "node", "left")
+        artists.join(collaborators, "node", "left")
         .join(groups, "node", "left")
         .select(
             *derive(

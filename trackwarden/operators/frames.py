@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from trackwarden.functions.sql import as_rows, derive, literal, quoted
 
 MAX_PARALLEL_JOBS = 8
+CONDITIONS_PER_STEP = 6
 
 # A Parquet table of up to 128 MiB can be a single row group, which only one task can read.
 # Under 1 MiB that task is done sooner than a shuffle would be.
@@ -48,6 +50,20 @@ def with_costly(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.select("*", as_rows([expressions]))
 
 
+def where_any(frame: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """The rows that meet at least one condition.
+
+    A few conditions make a plain filter, which reaches the scan. Many are tested in steps: as one filter they
+    would each recompute the columns of a view, in a method too long for the JVM to optimise.
+    """
+    steps = {f"_met_{index}": " OR ".join(some) for index, some in enumerate(batched(conditions, CONDITIONS_PER_STEP))}
+    if len(steps) == 1:
+        return frame.where(*steps.values())
+    for name, condition in steps.items():
+        frame = with_costly(frame, **{name: condition})
+    return frame.where(" OR ".join(steps)).drop(*steps)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

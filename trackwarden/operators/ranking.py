@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from trackwarden.functions.arrays import constant_array, points_below
 from trackwarden.functions.numbers import exact_ratio
 from trackwarden.functions.sql import derive, literal
-from trackwarden.operators.frames import one_task_per_core
+from trackwarden.operators.frames import local_frame, one_task_per_core
 from trackwarden.operators.joins import join_on
 
 ESTIMATED_STEPS = 512

@@ -10,6 +10,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,11 @@ class Warehouse:
             raise RuntimeError(f"{', '.join(names)} come from different runs; finish the build first")
         return {name: self._read(live) for name, live in writes.items()}
 
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values that a replaced table has in the column by which it is partitioned. No data is read."""
+        folders = self._files.glob(f"{self._live_writes(name)[0].folder}/{column}=*")
+        return [unquote(folder.rpartition("=")[2]) for folder in folders]
+
     def replace(
         self, name: str, frame: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
