@@ -130,14 +130,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(table: str) -> Iterator[None]:
-    """Kill the job inside the block when it has written the files of a table but not yet committed them."""
+def stopping_at(table: str, committed: bool = False) -> Iterator[None]:
+    """Kill the job inside the block when it has written the files of a table, just before or after their commit."""
     commit = Files.write_text
 
     def stop_or_commit(files: Files, path: str, text: str) -> None:
-        if path.split("/")[-3] == table:
+        is_last = path.split("/")[-3] == table
+        if committed or not is_last:
+            commit(files, path, text)
+        if is_last:
             raise Stopped(f"stopped at {table}")
-        commit(files, path, text)
 
     with patch.object(Files, "write_text", stop_or_commit), pytest.raises(Exception, match=f"stopped at {table}"):
         yield

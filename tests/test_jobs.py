@@ -1,5 +1,6 @@
 """The life of a warehouse, from the command line: daily loads, monitoring, reports and rebuilds."""
 
+import json
 import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -133,6 +134,27 @@ def test_an_override_can_turn_a_warning_into_an_error(shell, tmp_path):
     assert values(shell("failures"), "severity", "samples") == [("ERROR", "T1")]
 
 
+def test_the_evidence_of_a_users_rule_can_be_queried(shell, tmp_path):
+    rule = {"rule_id": 7, "table_name": "fct_tracks", "column_name": "popularity_score", "kind": "between"}
+    write_parquet(tmp_path / "rules.parquet", "check_rules", [rule | {"max_value": 98.0}])
+    assert values(shell("rules", tmp_path / "rules.parquet"), "failures", "status") == [(1, "warn")]
+    assert values(shell("sql", "SELECT track_name FROM rule_7")) == [("Title 99",)]
+    assert values(shell("outliers")) == []
+
+
+def test_archived_files_join_the_check_history_which_survives_compaction(shell, tmp_path):
+    document = {"metadata": {"invocation_id": "old"}, "results": [{"unique_id": "test.feed.t", "status": "fail"}]}
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "results.json").write_text(json.dumps(document, indent=2))
+    assert values(shell("archive", tmp_path / "archive"), "check_name", "status") == [("t", "FAIL")]
+
+    superseded = values(shell("compact"))
+    assert [table for table, _ in superseded] == ["check_history"] * 2
+    history = shell.warehouse.read("check_history")
+    assert history.count() == 141
+    assert not any(Path(folder).name in path for _, folder in superseded for path in history.inputFiles())
+
+
 def test_reloads_are_folded_into_the_latest_rows_the_history_and_the_anomaly_log(shell, tmp_path):
     batch = [CATALOG[5] | {"stream_count": 9000, "loaded_at": TUESDAY}, track(track_id="new", genre="rock")]
     write_parquet(tmp_path / "arrivals" / "batch.parquet", "track_reloads", batch)

@@ -15,6 +15,7 @@ from trackwarden.config import DEFAULT_RUN
 from trackwarden.models import artists, dimensions, enrichment, facts, queries
 from trackwarden.models.dedup import best_rows, deduplicate
 from trackwarden.models.inputs import unique_tracks
+from trackwarden.models.publishing import publish, publish_together
 from trackwarden.models.staging import expose_staged, stage
 from trackwarden.operators.frames import local_frame
 from trackwarden.storage.scratch import materialize
@@ -116,6 +117,11 @@ class TestArtists:
         assert careers == {"Ann": (2, 1020), "ANN": (2, 1020), "Bob": (1, 1000)}
         canonical = values(artists.canonical_names(tracks), "artist_name", "spelling_count", "credit_count")
         assert canonical == [("Ann", 2, 3), ("Bob", 1, 1)]
+        assert values(artists.artist_careers(tracks, canonical=True), "artist_name") == ["Ann", "Bob"]
+
+    def test_further_separators_can_be_asked_for(self, spark):
+        tracks = local_frame(spark, [("A & B+C, D",)], "artists string")
+        assert values(artists.split_credits(tracks, [" & ", "+"]), "artist_name") == ["A", "B", "C, D"]
 
     def test_a_credit_of_many_thousand_names_is_counted_without_listing_its_pairs(self, spark):
         choir = ";".join(f"singer {number}" for number in range(20_000))
@@ -153,6 +159,13 @@ class TestLinking:
 
 
 class TestStarSchema:
+    def test_no_mart_is_replaced_unless_all_could_be_built(self, spark, warehouse):
+        publish(warehouse, "sound", spark.range(1), DEFAULT_RUN)
+        marts = {"sound": lambda: spark.range(2), "broken": lambda: spark.range(1).where("1 / id > 0")}
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            publish_together(warehouse, marts, DEFAULT_RUN)
+        assert warehouse.read("sound").count() == 1
+
     def test_the_calendar_has_every_month_of_the_valid_years(self, spark):
         months = records(dimensions.date_dimension(spark, DEFAULT_RUN.run_at))
         starts = [month["date_month_start"] for month in months]

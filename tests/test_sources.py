@@ -58,9 +58,14 @@ class TestDeliveries:
         (tmp_path / "part-2").write_text("c\n")
         parts = [("part-1", "whole.csv", 1, NOON), ("part-2", "whole.csv", 3, NOON)]
         schema = "path string, source_file string, first_line bigint, delivered_at timestamp"
-        lines = deliveries.read_delivery(spark, str(tmp_path), DEFAULT_RUN.run_at, local_frame(spark, parts, schema))
+        manifest = local_frame(spark, parts, schema)
+        lines = deliveries.read_delivery(spark, str(tmp_path), DEFAULT_RUN.run_at, manifest)
         assert values(lines) == [("whole.csv", no, text, NOON) for no, text in enumerate("abc", start=1)]
 
+        (tmp_path / "stray").write_text("d\n")
+        with pytest.raises(Exception, match="stray is not in the manifest"):
+            values(deliveries.read_delivery(spark, str(tmp_path), NOON, manifest))
+
     @pytest.mark.parametrize("folder", ["", "missing"])
     def test_a_folder_without_csv_files_is_an_error(self, spark, tmp_path, folder):
         (tmp_path / "notes.txt").write_text("no tracks today")

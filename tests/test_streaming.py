@@ -43,7 +43,8 @@ def test_arrival_order_and_restarts_do_not_matter(warehouse, tmp_path, odd_dir,
     Random(5).shuffle(rows)
     arrivals = Arrivals(stream, tmp_path, warehouse)
     arrivals.add(rows[0::3])
-    arrivals.catch_up()
+    with stopping_at(last_table, committed=True):
+        arrivals.catch_up()
     arrivals.add(rows[1::3])
     with stopping_at(last_table):
         arrivals.catch_up()

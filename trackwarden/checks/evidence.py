@@ -1,7 +1,6 @@
 """Keeping what failed, so that someone can look into it."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,9 +8,10 @@ from pyspark.sql import DataFrame
 from trackwarden.checks.spec import ROW_KINDS, TABLE_KINDS, VALUE_KINDS, Check
 from trackwarden.checks.suite import Suite, failing_rows
 from trackwarden.functions.ladders import first_match
-from trackwarden.functions.sql import derive, literal, one_of, quoted, record
-from trackwarden.operators.frames import local_frame, run_together, union_all
+from trackwarden.functions.sql import derive, literal, one_of, quoted
+from trackwarden.operators.frames import local_frame, run_together, settings_table, union_all
 from trackwarden.operators.selection import numbered, top_k_per_group
+from trackwarden.sources.schemas import ddl
 from trackwarden.storage.scratch import materialize
 from trackwarden.storage.warehouse import Warehouse
 
@@ -19,15 +19,8 @@ SAMPLES = 3
 SAMPLE_LENGTH = 25
 
 # The columns that all evidence has. `check_failures` is what a row adds to the failures of its check.
-_SHARED_COLUMNS = {
-    "check_name": "string",
-    "check_model": "string",
-    "check_kind": "string",
-    "check_column": "string",
-    "check_severity": "string",
-    "check_failures": "bigint",
-    "failing_value": "string",
-}
+_ABOUT_CHECK = dict.fromkeys(["check_name", "check_model", "check_kind", "check_column", "check_severity"], "string")
+_SHARED_COLUMNS = {**_ABOUT_CHECK, "check_failures": "bigint", "failing_value": "string"}
 
 # The type under which a failing check is listed, by its kind.
 _TEST_TYPE = first_match(
@@ -43,7 +36,7 @@ _TEST_TYPE = first_match(
 
 
 class FailureStore:
-    """One table of evidence per failing check.
+    """One table of evidence per failing check: its rows, its values or the statistic that is out of bounds.
 
     The checks of a model are written together, each to a folder of its name. That takes one scan of the
     model, and as the model's evidence is replaced as a whole, a check that now passes has no table.
@@ -65,20 +58,14 @@ class FailureStore:
         # One row per declared check.
         results = verdicts.collect()
         observed = {result.check_name: result.observed for result in results if result.failures}
+        failed = [check for check in suite.checks if check.name in observed]
 
-        only_parents = {check.parent for check in suite.checks} - {check.model for check in suite.checks}
-        cleared = set(self._area.tables()) & set(suite.tables) - only_parents
-        failed = defaultdict(list, {model: [] for model in cleared})
-        for check in suite.checks:
-            if check.name in observed:
-                failed[check.model].append(check)
-        run_together(
-            suite.spark,
-            [
-                partial(self._store_findings, model, suite.tables[model], checks, values, observed)
-                for model, checks in failed.items()
-            ],
-        )
+        def replace_evidence(model: str) -> None:
+            checks = [check for check in failed if check.model == model]
+            self._replace(model, checks, _evidence(suite.tables[model], checks, values, observed))
+
+        outdated = {check.model for check in failed} | suite.models.intersection(self._area.tables())
+        run_together(suite.spark, [partial(replace_evidence, model) for model in outdated])
         return local_frame(suite.spark, results, verdicts.schema)
 
     def store_failing_rows(self, model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -102,13 +89,8 @@ class FailureStore:
     def summary(self) -> DataFrame:
         """The `sizes` with a type and a few sample values each; errors and large failures come first."""
         rows = self._all_rows()
-        named = rows.where("failing_value != ''").select("check_name", "failing_value")
-        samples = (
-            top_k_per_group(named, ["check_name"], ["failing_value"], SAMPLES)
-            .groupBy("check_name")
-            .agg(*derive(samples=f"sort_array(collect_list(left(failing_value, {SAMPLE_LENGTH})))"))
-        )
-        listed = _sizes(rows).join(samples, "check_name", "left").selectExpr(
+        sampled = _sizes(rows).join(_samples(rows), "check_name", "left")
+        listed = sampled.selectExpr(
             "check_name",
             "kind",
             "column_name",
@@ -120,35 +102,27 @@ class FailureStore:
         return numbered(listed, [], ["severity", "failed_records DESC", "kind", "column_name", "check_name"])
 
     def _all_rows(self) -> DataFrame:
-        nothing = local_frame(self._area.spark, [], ", ".join(map(" ".join, _SHARED_COLUMNS.items())))
         stored = [self._area.read(model).selectExpr(*_SHARED_COLUMNS) for model in self._area.tables()]
-        return union_all([nothing, *stored])
-
-    def _store_findings(
-        self, model: str, table: DataFrame, failed: Sequence[Check], values: DataFrame, observed: dict[str, float]
-    ) -> None:
-        statistics = [(check.name, 1, None, observed[check.name]) for check in failed if check.kind in TABLE_KINDS]
-        schema = "check_name string, check_failures bigint, failing_value string, tested_value double"
-        parts = [local_frame(table.sparkSession, statistics, schema)]
-        if by_value := [check.name for check in failed if check.kind in VALUE_KINDS]:
-            offending = values.where(one_of("check_name", by_value))
-            parts.append(offending.selectExpr("* EXCEPT (observed)", "bigint(observed) AS check_failures"))
-        if any(check.kind in ROW_KINDS for check in failed):
-            parts.append(_row_evidence(table, failed))
-        self._replace(model, failed, union_all(parts))
+        return union_all([local_frame(self._area.spark, [], ddl(_SHARED_COLUMNS)), *stored])
 
     def _replace(self, model: str, checks: Sequence[Check], evidence: DataFrame) -> DataFrame:
-        def about(kind: str | None, column: str | None, severity: str | None) -> str:
-            fields = {"check_model": model, "check_kind": kind, "check_column": column, "check_severity": severity}
-            return record(**{name: f"string({literal(value)})" for name, value in fields.items()})
-
-        cases = [
-            f"{literal(check.name)}, {about(check.reported_kind, check.subject, check.severity)}" for check in checks
-        ]
-        described = f"map({', '.join(cases)})[check_name]" if cases else about(None, None, None)
+        about = [(check.name, model, check.reported_kind, check.subject, check.severity) for check in checks]
+        described = settings_table(self._area.spark, about, ddl(_ABOUT_CHECK)).join(evidence, "check_name")
         # Rebalancing gives each check files of a good size, however few or many of its rows each task found.
-        rows = evidence.hint("rebalance", "check_name").selectExpr(f"{described} AS _about", "*")
-        return self._area.replace(model, rows.selectExpr("_about.*", "* EXCEPT (_about)"), partition_by=["check_name"])
+        return self._area.replace(model, described.hint("rebalance", "check_name"), partition_by=["check_name"])
+
+
+def _evidence(table: DataFrame, failed: Sequence[Check], values: DataFrame, observed: Mapping[str, float]) -> DataFrame:
+    """What there is to show for the failed checks of one model, given a suite's counted values and observations."""
+    statistics = [(check.name, 1, None, observed[check.name]) for check in failed if check.kind in TABLE_KINDS]
+    schema = "check_name string, check_failures bigint, failing_value string, tested_value double"
+    parts = [local_frame(table.sparkSession, statistics, schema)]
+    if by_value := [check.name for check in failed if check.kind in VALUE_KINDS]:
+        offending = values.where(one_of("check_name", by_value))
+        parts.append(offending.selectExpr("* EXCEPT (observed)", "bigint(observed) AS check_failures"))
+    if any(check.kind in ROW_KINDS for check in failed):
+        parts.append(_row_evidence(table, failed))
+    return union_all(parts)
 
 
 def _row_evidence(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -160,3 +134,10 @@ def _row_evidence(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def _sizes(evidence: DataFrame) -> DataFrame:
     about = derive(kind="check_kind", column_name="check_column", severity="upper(check_severity)")
     return evidence.groupBy("check_name", *about).agg(*derive(failed_records="sum(check_failures)"))
+
+
+def _samples(evidence: DataFrame) -> DataFrame:
+    named = evidence.where("failing_value != ''").select("check_name", "failing_value")
+    lowest = top_k_per_group(named, ["check_name"], ["failing_value"], SAMPLES)
+    shortened = derive(samples=f"sort_array(collect_list(left(failing_value, {SAMPLE_LENGTH})))")
+    return lowest.groupBy("check_name").agg(*shortened)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.checks import audits, distributions
 from trackwarden.checks.evidence import FailureStore
-from trackwarden.checks.rules import run_rules
+from trackwarden.checks.rules import RULES_STORE, run_rules
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.checks.suite import VERDICT_COLUMNS, Suite
 from trackwarden.config import BOUNDS, DEFAULT_RUN, Run
@@ -42,7 +42,7 @@ def staging_check_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 def run_declared_checks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The verdict of every rule that users have entered in `check_rules`."""
     rules = read_table(spark, data_dir, "check_rules")
-    store = FailureStore(Warehouse.temporary(spark), "rules")
+    store = FailureStore(Warehouse.temporary(spark), RULES_STORE)
     return run_rules(rules, read_tables(spark, data_dir, *DELIVERED_TABLES), store, run.run_at).drop("problem")
 
 

@@ -17,6 +17,9 @@ RULE_KINDS = ("not_null", "unique", "between", "length", "accepted_values")
 # Rules are settings that become query expressions. A table with more of them is taken to be a mistake.
 MAX_RULES = 10_000
 
+# The failure store that keeps the evidence of rules apart from that of the standard checks.
+RULES_STORE = "rules"
+
 _NAME_PREFIX = "rule_"
 
 

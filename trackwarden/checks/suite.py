@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from trackwarden.checks import expressions
 from trackwarden.checks.spec import ROW_KINDS, TABLE_KINDS, VALUE_KINDS, Check
 from trackwarden.functions.sql import as_rows, derive, literal, record
-from trackwarden.operators.frames import local_frame, union_all, where_any
+from trackwarden.operators.frames import local_frame, settings_table, union_all, where_any
 
 VERDICT_COLUMNS = ["model", "kind", "column_name", "severity", "failures", "status"]
 
@@ -36,6 +36,12 @@ class Suite:
         self._problems = {check.name: self._problem(check) for check in checks}
         self._runnable = [check for check in checks if not self._problems[check.name]]
 
+    @property
+    def models(self) -> set[str]:
+        """The tables that the suite speaks for: all but those that are there only to be compared with."""
+        only_parents = {check.parent for check in self.checks} - {check.model for check in self.checks}
+        return set(self.tables) - only_parents
+
     def results(self) -> DataFrame:
         """One row per check, passing ones included. A check that cannot run gets status `error`."""
         return self.verdicts(self.scan_observations(), self.counted_values())
@@ -64,13 +70,14 @@ class Suite:
         numbers, uses = {}, []
         for check in checks:
             number = numbers.setdefault(expressions.probe(check, self._schemas), len(numbers))
-            repeats = check.kind in ("unique", "unique_combination")
+            fewest = 2 if check.kind in ("unique", "unique_combination") else 1
             sees_null = check.kind == "unique_combination" or not check.allow_null
-            uses.append((number, check.name, 2 if repeats else 1, sees_null, check.kind == "relationships"))
+            counts_rows = check.kind == "relationships"
+            uses.append((number, check.name, fewest, sees_null, counts_rows))
         schema = "probe int, check_name string, fewest int, sees_null boolean, counts_rows boolean"
         return (
             self._count_probes(numbers)
-            .join(local_frame(self.spark, uses, schema), "probe")
+            .join(settings_table(self.spark, uses, schema), "probe")
             .where("NOT has_parent AND occurrences >= fewest AND (sees_null OR failing_value IS NOT NULL)")
             .selectExpr(
                 "check_name", "failing_value", "occurrences", "double(IF(counts_rows, occurrences, 1)) AS observed"
@@ -88,7 +95,8 @@ class Suite:
             status="""CASE WHEN failures IS NULL THEN 'error' WHEN failures = 0 THEN 'pass'
                 WHEN severity = 'error' THEN 'fail' ELSE 'warn' END""",
         )
-        judged = self._declarations().join(totals, "check_name", "left")
+        # One row per declared check.
+        judged = self._declarations().join(totals.hint("broadcast"), "check_name", "left")
         return judged.select("check_name", "model", "kind", "column_name", "severity", *verdict, "observed", "problem")
 
     def _problem(self, check: Check) -> str | None:
@@ -101,14 +109,13 @@ class Suite:
         return problem
 
     def _declarations(self) -> DataFrame:
-        rows = [
-            (
-                *(check.name, check.model, check.reported_kind, check.subject, check.severity),
-                *(self._problems[check.name], check.kind in TABLE_KINDS, 0.0 if check.kind == "distinct" else None),
-                *(None if end is None else float(end) for end in expressions.passing_range(check)),
-            )
-            for check in self.checks
-        ]
+        rows = []
+        for check in self.checks:
+            identity = (check.name, check.model, check.reported_kind, check.subject, check.severity)
+            # Without any value a distinct count is 0; the other statistics are unknown, which passes.
+            if_unseen = 0.0 if check.kind == "distinct" else None
+            low, high = (None if end is None else float(end) for end in expressions.passing_range(check))
+            rows.append((*identity, self._problems[check.name], check.kind in TABLE_KINDS, if_unseen, low, high))
         schema = """check_name string, model string, kind string, column_name string, severity string,
             problem string, judges_table boolean, if_unseen double, low double, high double"""
         return local_frame(self.spark, rows, schema)

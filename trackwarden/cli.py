@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden import registry
 from trackwarden.checks.evidence import FailureStore
+from trackwarden.checks.rules import RULES_STORE, run_rules
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.config import Run
-from trackwarden.operators.frames import row_counts
+from trackwarden.monitoring.anomalies import file_stream_outliers
+from trackwarden.monitoring.check_log import append_archived_results
+from trackwarden.operators.frames import local_frame, row_counts
 from trackwarden.plans import adhoc, reporting
 from trackwarden.plans.build import GATE_TABLE, Build, gate_passed
 from trackwarden.plans.daily import run_daily
 from trackwarden.plans.dashboard import refresh_dashboard
-from trackwarden.plans.layers import LAYERS
+from trackwarden.plans.layers import LAYERS, read_models
 from trackwarden.plans.monitor import run_monitor
 from trackwarden.plans.refresh import refresh_warehouse
 from trackwarden.plans.reload import run_reload
 from trackwarden.session import build_session
 from trackwarden.sources.deliveries import RAW_TABLE, load_delivery, read_delivery
 from trackwarden.sources.exports import read_export
+from trackwarden.sources.run_results import failed_checks, read_result_files
 from trackwarden.sources.tables import read_lookups, read_parquet
 from trackwarden.storage.warehouse import Warehouse
 from trackwarden.streaming.jobs import STREAMS, open_stream
@@ -63,6 +67,35 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.read(GATE_TABLE)
 
 
+def rules(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the checks that users have entered in a table, and keep their evidence."""
+    warehouse, declared = Warehouse(spark, args.warehouse), read_parquet(spark, args.input, "check_rules")
+    return run_rules(declared, read_models(warehouse), FailureStore(warehouse, RULES_STORE), _run(args).run_at)
+
+
+def outliers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """File the tracks that are streamed far more than their peers in the anomaly log."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return file_stream_outliers(warehouse, warehouse.read("dedup_tracks"), _run(args))
+
+
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the results in archived JSON files to the check history, and list those that did not pass."""
+    files = read_result_files(spark, args.input)
+    append_archived_results(Warehouse(spark, args.warehouse), files)
+    return failed_checks(files)
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the tables that have grown in pieces, and list the folders that are no longer needed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    folders = []
+    for name in warehouse.tables():
+        warehouse.compact(name)
+        folders += [(name, folder) for folder in warehouse.superseded_folders(name)]
+    return local_frame(spark, folders, "table_name string, superseded_folder string")
+
+
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure and check the marts, log the results and list the alerts."""
     return run_monitor(Warehouse(spark, args.warehouse), _run(args), _checks(args))
@@ -140,6 +173,10 @@ def build_parser() -> ArgumentParser:
     refreshing.add_argument("--lookups", metavar="FOLDER", help="reload the two lookups from the CSV files here")
     refreshing.add_argument("--layers", nargs="+", choices=LAYERS, default=list(LAYERS))
     add(check, stored, timed, checked)
+    add(rules, stored, timed).add_argument("input", help="Parquet file or folder with the rules")
+    add(outliers, stored, timed)
+    add(archive, stored).add_argument("input", help="folder of JSON result files")
+    add(compact, stored)
     add(monitor, stored, timed, checked)
     add(reload, stored, timed).add_argument("input", help="Parquet file or folder with the batch")
     streaming = add(stream, stored)

@@ -1,5 +1,10 @@
 """Keys, dates and names read from text."""
 
+import re
+from collections.abc import Sequence
+
+from trackwarden.functions.sql import literal
+
 # Stands in for a null part of a key, so that null and empty text give different keys.
 NULL_MARKER = "_null_"
 
@@ -23,13 +28,14 @@ def month_of(text: str) -> str:
     return rf"IF({text} RLIKE r'^\d\d\d\d-\d\d-\d\d\z', int(substring({text}, 6, 2)), NULL)"
 
 
-def credited_names(credit: str) -> str:
+def credited_names(credit: str, extra_separators: Sequence[str] = ()) -> str:
     """The array of artists in a credit, without outer white space or empty names.
 
-    Semicolons and guest words separate artists. Commas and ampersands do not: they occur in band names.
+    Semicolons and guest words separate artists. Commas and ampersands occur in band names, so they do so only
+    if they are given as `extra_separators`.
     """
-    for separator in GUEST_SEPARATORS:
-        credit = f"regexp_replace({credit}, r'(?i){separator}', ';')"
+    for separator in (*GUEST_SEPARATORS, *map(re.escape, extra_separators)):
+        credit = f"regexp_replace({credit}, {literal(f'(?i){separator}')}, ';')"
     return rf"regexp_extract_all({credit}, r'[^;\s](?:[^;]*[^;\s])?', 0)"
 
 

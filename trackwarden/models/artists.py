@@ -45,9 +45,9 @@ _CAREER_TIERS = {
 }
 
 
-def split_credits(tracks: DataFrame) -> DataFrame:
+def split_credits(tracks: DataFrame, extra_separators: Sequence[str] = ()) -> DataFrame:
     """One row per track and credited name, with its `position` in the credit. Case does not change the id."""
-    names = tracks.selectExpr("*", f"posexplode({credited_names('artists')}) AS (_index, _name)")
+    names = tracks.selectExpr("*", f"posexplode({credited_names('artists', extra_separators)}) AS (_index, _name)")
     credit = derive(
         position="_index + 1",
         artist_name="_name",
@@ -62,11 +62,14 @@ def artist_measures(credits: DataFrame, names: Sequence[str]) -> DataFrame:
     return measure(credits, [ARTIST], names, track_count=Distinct("track_key"))
 
 
-def artist_careers(tracks: DataFrame) -> DataFrame:
-    """Career measures and tiers, one row per spelling. All spellings of an artist share id and measures."""
+def artist_careers(tracks: DataFrame, canonical: bool = False) -> DataFrame:
+    """Career measures and tiers, one row per spelling. All spellings of an artist share id and measures.
+
+    With `canonical` only the most used spelling is kept, so that the id is unique.
+    """
     credits = materialize(split_credits(tracks).select("artist_name", ARTIST, *CAREER_INPUTS))
     careers = artist_measures(credits, _CAREER_MEASURES)
-    spellings = credits.select("artist_name", ARTIST).distinct()
+    spellings = _most_used_spellings(credits) if canonical else credits.select("artist_name", ARTIST).distinct()
     return spellings.join(careers, ARTIST).select(
         *derive(artist_id=f"md5({ARTIST})"), "artist_name", ARTIST, *_CAREER_MEASURES, *derive(**_CAREER_TIERS)
     )
@@ -74,10 +77,7 @@ def artist_careers(tracks: DataFrame) -> DataFrame:
 
 def canonical_names(tracks: DataFrame) -> DataFrame:
     """One row per artist, with the spelling that most credits use."""
-    spellings = split_credits(tracks).groupBy(ARTIST, "artist_name").agg(*derive(uses="count(*)"))
-    totals = {"spelling_count": "count(*)", "credit_count": "sum(uses)"}
-    chosen = keep_first(spellings, [ARTIST], ["uses DESC", "artist_name"], totals)
-    return chosen.select(*derive(artist_id=f"md5({ARTIST})"), ARTIST, "artist_name", *totals)
+    return _most_used_spellings(split_credits(tracks)).select(*derive(artist_id=f"md5({ARTIST})"), "*")
 
 
 def collaboration_groups(tracks: DataFrame) -> DataFrame:
@@ -104,6 +104,12 @@ def collaboration_groups(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _most_used_spellings(credits: DataFrame) -> DataFrame:
+    spellings = credits.groupBy(ARTIST, "artist_name").agg(*derive(uses="count(*)"))
+    totals = {"spelling_count": "count(*)", "credit_count": "sum(uses)"}
+    return keep_first(spellings, [ARTIST], ["uses DESC", "artist_name"], totals).drop("uses")
+
+
 def _collaborator_counts(lineups: DataFrame) -> DataFrame:
     """Count the distinct partners of each artist from distinct line-ups of two or more.
 

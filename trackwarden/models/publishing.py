@@ -1,17 +1,36 @@
-"""Putting a finished mart in the place of the previous one."""
+"""Putting finished marts in the place of the previous ones."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from trackwarden.config import Run
-from trackwarden.storage.warehouse import Warehouse
+from trackwarden.operators.frames import run_together
+from trackwarden.storage.warehouse import Draft, Warehouse
 
 # Marts large enough that queries over them plan better with statistics.
 _ANALYSED = {"fct_tracks"}
 
+type Recipes = Mapping[str, Callable[[], DataFrame]]
+
 
 def publish(warehouse: Warehouse, name: str, mart: DataFrame, run: Run) -> DataFrame:
     """Replace a stored mart, stamped with the run that built it, and return it as stored."""
-    stored = warehouse.replace(name, run.stamp(mart), run.run_id)
-    if name in _ANALYSED:
+    publish_together(warehouse, {name: lambda: mart}, run)
+    return warehouse.read(name)
+
+
+def publish_together(warehouse: Warehouse, marts: Recipes, run: Run) -> None:
+    """Write several marts at the same time, and replace the stored ones in the given order once all are there.
+
+    Readers keep a matching set of old marts for as long as the build takes, and for good if it fails.
+    """
+
+    def draft(name: str) -> Draft:
+        return warehouse.draft(name, run.stamp(marts[name]()), run.run_id)
+
+    for finished in run_together(warehouse.spark, [partial(draft, name) for name in marts]):
+        warehouse.commit(finished)
+    for name in _ANALYSED.intersection(marts):
         warehouse.refresh_statistics(name)
-    return stored

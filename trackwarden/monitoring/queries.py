@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.config import DEFAULT_RUN, STAMP_COLUMNS, Run
 from trackwarden.functions.sql import derive
-from trackwarden.models.dedup import TRACK_COLUMNS
 from trackwarden.models.inputs import unique_tracks
 from trackwarden.models.publishing import publish
 from trackwarden.monitoring import alerts, anomalies, check_log, metric_log, ratios, recording, sla, summary
@@ -128,10 +127,8 @@ def append_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_stream_outliers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Tracks streamed far more than their peers, which are also filed as anomalies."""
-    columns = ["source_id", *TRACK_COLUMNS, "genre", "popularity_tier", "streaming_counts"]
-    outliers = materialize(anomalies.stream_outliers(unique_tracks(spark, data_dir, columns)))
-    anomalies.log_outliers(Warehouse.temporary(spark), outliers, run)
-    return outliers.drop("source_id")
+    tracks = unique_tracks(spark, data_dir, anomalies.OUTLIER_INPUTS)
+    return anomalies.file_stream_outliers(Warehouse.temporary(spark), tracks, run).drop("source_id")
 
 
 def detect_sudden_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Thirteen quality metrics of the track fact in six dimensions, and the scores of those dimensions."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ class Metric(NamedTuple):
 
 
 # The metrics and their thresholds.
-METRICS = [
+METRICS = (
     Metric("Completeness", "track_name_completeness", 0.95),
     Metric("Completeness", "genre_completeness", 0.90),
     Metric("Completeness", "country_completeness", 0.85),
@@ -39,7 +40,7 @@ METRICS = [
     Metric("Validity", "streaming_counts_positive", 1),
     Metric("Validity", "release_year_valid", 0.95, denominator="dated_tracks"),
     Metric("Uniqueness", "track_id_unique", 1),
-]
+)
 
 # What a track must meet to be counted.
 _COUNTED = {
@@ -59,7 +60,9 @@ _COUNTED = {
 }
 
 
-def metric_summary(fact: DataFrame, genres: DataFrame, countries: DataFrame, run_at: datetime) -> DataFrame:
+def metric_summary(
+    fact: DataFrame, genres: DataFrame, countries: DataFrame, run_at: datetime, metrics: Sequence[Metric] = METRICS
+) -> DataFrame:
     """One row per metric, judged on its unrounded value. With nothing to measure, value and verdict are null.
 
     The fact is reduced to one row per genre and country before it meets the two dimensions.
@@ -87,7 +90,7 @@ def metric_summary(fact: DataFrame, genres: DataFrame, countries: DataFrame, run
             "denominator": f"nullif({metric.denominator}, 0)",
             "threshold": f"CAST({metric.threshold} AS DECIMAL(6, 3))",
         }
-        for metric in METRICS
+        for metric in metrics
     ]
     margin = "numerator - threshold * denominator"
     return totals.select(as_rows(quotients)).select(

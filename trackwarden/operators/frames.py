@@ -28,6 +28,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A `local_frame` to join data with. It is always broadcast, as settings do not grow with the data."""
+    return local_frame(spark, rows, schema).hint("broadcast")
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Deal the rows of a small input over all cores. A large one has many splits and is left alone."""
     size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -15,13 +15,13 @@ from trackwarden.functions.arrays import constant_array, points_below
 from trackwarden.functions.numbers import exact_ratio
 from trackwarden.functions.sql import derive, literal
 from trackwarden.operators.frames import local_frame, one_task_per_core
-from trackwarden.operators.joins import join_on
 
 ESTIMATED_STEPS = 512
 
 # Values are added up in blocks of 2^16, and those in blocks of 2^24, of which 64-bit integers have 2^24.
 # No window therefore sees more counts than that, whatever the values are.
 _BLOCK_BITS = (16, 24)
+_HIGHEST = 2**63 - 1
 
 
 def percentile(lower: str, size: str) -> str:
@@ -52,9 +52,9 @@ def estimated_steps(frame: DataFrame, column: str) -> DataFrame:
     )
     ends, filled, others = one_task_per_core(frame).agg(*sketch).first()
     if any(abs(end) >= 2**53 for end in ends):
-        return exact_steps(frame, column)
+        return exact_steps(frame, column).selectExpr("value", "double(percentile) AS percentile")
 
-    lower = [(end, math.ceil(step * filled / ESTIMATED_STEPS)) for step, end in enumerate([*ends, 2**63 - 1])]
+    lower = [(end, math.ceil(step * filled / ESTIMATED_STEPS)) for step, end in enumerate([*ends, _HIGHEST])]
     steps = [(end, min(100.0, 100 * rows / others)) for end, rows in [*lower, (None, filled)]]
     return local_frame(frame.sparkSession, steps, "value bigint, percentile double")
 
@@ -76,8 +76,8 @@ def _with_lower(counts: DataFrame, block_bits: Sequence[int]) -> DataFrame:
         running = "sum(size) OVER (ORDER BY value NULLS LAST)"
         return counts.select("value", *derive(lower=f"{running} - size", total="sum(size) OVER ()"))
 
-    counts = counts.select("*", *derive(block=f"shiftright(value, {block_bits[0]})"))
+    counts = counts.select("*", *derive(block=f"coalesce(shiftright(value, {block_bits[0]}), {_HIGHEST}L)"))
     blocks = counts.groupBy(*derive(value="block")).agg(*derive(size="sum(size)"))
     earlier = _with_lower(blocks, block_bits[1:]).withColumnRenamed("value", "block")
     inside = counts.select("*", *derive(inside="sum(size) OVER (PARTITION BY block ORDER BY value) - size"))
-    return join_on(inside, earlier, ["block"]).select("value", *derive(lower="lower + inside"), "total")
+    return inside.join(earlier, "block").select("value", *derive(lower="lower + inside"), "total")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from trackwarden.checks.evidence import FailureStore
+from trackwarden.checks.rules import RULES_STORE
 from trackwarden.functions.sql import quoted
 from trackwarden.operators.frames import local_frame
-from trackwarden.plans.layers import model_names, read_model
+from trackwarden.plans.layers import model_names, read_models
 from trackwarden.storage.warehouse import Warehouse
 
 FAILURES_VIEW = "failure_summary"
@@ -15,17 +16,20 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
     """The name of everything that `run_sql` offers, and whether it is a table, a view or a check's failures."""
     stored = warehouse.tables()
     models = [(name, "table" if name in stored else "view") for name in [*model_names(warehouse), FAILURES_VIEW]]
-    failures = [(name, "failures") for name in FailureStore(warehouse).tables()]
+    failures = [(name, "failures") for name in _evidence(warehouse)]
     return local_frame(warehouse.spark, [*models, *failures], "table_name string, kind string")
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run Spark SQL over the models, `failure_summary` and the evidence of each failing check.
+    """Run Spark SQL over the models, `failure_summary` and the evidence of each failing check or rule.
 
     All become temporary views of the session. Put the name of a check in backticks.
     """
-    failures = FailureStore(warehouse)
-    models = {name: read_model(warehouse, name) for name in model_names(warehouse)}
-    for name, table in {**models, FAILURES_VIEW: failures.summary(), **failures.tables()}.items():
-        table.createOrReplaceTempView(quoted(name))
+    views = {**read_models(warehouse), FAILURES_VIEW: FailureStore(warehouse).summary(), **_evidence(warehouse)}
+    for name, view in views.items():
+        view.createOrReplaceTempView(quoted(name))
     return warehouse.spark.sql(statement)
+
+
+def _evidence(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return FailureStore(warehouse).tables() | FailureStore(warehouse, RULES_STORE).tables()

@@ -13,7 +13,7 @@ from trackwarden.config import Run
 from trackwarden.models import dimensions, enrichment, facts
 from trackwarden.models.artists import artist_careers
 from trackwarden.models.dedup import deduplicate
-from trackwarden.models.publishing import publish
+from trackwarden.models.publishing import Recipes, publish_together
 from trackwarden.models.staging import STAGED_VIEW, expose_staged, stage
 from trackwarden.monitoring.check_log import quality_gate
 from trackwarden.monitoring.recording import log_check_results
@@ -28,8 +28,6 @@ logger = logging.getLogger(__name__)
 RESULTS_TABLE = "check_results"
 GATE_TABLE = "quality_gate"
 
-type Recipes = Mapping[str, Callable[[], DataFrame]]
-
 
 class Build:
     """One run's work on a warehouse. Each layer reads the stored tables of the layer before.
@@ -77,7 +75,7 @@ class Build:
         )
 
     def star(self) -> None:
-        """Publish the dimensions, and then the facts that refer to them."""
+        """Publish the star schema, the dimensions before the facts that refer to them."""
         tracks = self._read(ENRICHED_VIEW)
         self.publish(
             {
@@ -86,10 +84,6 @@ class Build:
                 "dim_labels": lambda: dimensions.label_dimension(tracks),
                 "dim_countries": lambda: dimensions.country_dimension(tracks, self._read("valid_countries")),
                 "dim_date": lambda: dimensions.date_dimension(self._warehouse.spark, self._run.run_at),
-            }
-        )
-        self.publish(
-            {
                 "fct_tracks": lambda: facts.track_fact(tracks),
                 "fct_streaming_metrics": lambda: facts.segment_fact(tracks),
             }
@@ -125,8 +119,8 @@ class Build:
         return self._read(RESULTS_TABLE)
 
     def publish(self, marts: Recipes) -> None:
-        """Replace independent tables at the same time, each stamped with the run."""
-        self._each(marts, lambda name: publish(self._warehouse, name, marts[name](), self._run))
+        """Replace tables that do not read each other, in the given order and stamped with the run."""
+        publish_together(self._warehouse, {name: marts[name] for name in self._unfinished(marts)}, self._run)
 
     def _store(self, models: Recipes) -> None:
         self._each(models, lambda name: self._warehouse.replace(name, models[name](), self._run.run_id))

@@ -36,6 +36,11 @@ def model_names(warehouse: Warehouse) -> list[str]:
     return sorted([*tables, *(name for name, (_, inputs) in _VIEWS.items() if set(inputs) <= set(tables))])
 
 
+def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Every table and view as it stands now, by its name."""
+    return {name: read_model(warehouse, name) for name in model_names(warehouse)}
+
+
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     """A table or view as it stands now."""
     if name not in _VIEWS:

@@ -53,8 +53,9 @@ def read_delivery(
     lines = _numbered_lines(text, path_below(spark, folder))
     if manifest is None:
         return lines.selectExpr("path AS source_file", "line_no", "line", f"{literal(delivered_at)} AS delivered_at")
-    return lookup(lines, manifest, ["path"], "inner").selectExpr(
-        "source_file", "first_line + line_no - 1 AS line_no", "line", "delivered_at"
+    first_line = "coalesce(first_line, raise_error(path || ' is not in the manifest'))"
+    return lookup(lines, manifest, ["path"]).selectExpr(
+        "source_file", f"{first_line} + line_no - 1 AS line_no", "line", "delivered_at"
     )
 
 

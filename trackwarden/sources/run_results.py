@@ -1,6 +1,6 @@
 """Archived JSON result files of check runs, one document per row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.functions.sql import derive
 
@@ -13,6 +13,12 @@ DOCUMENT_SCHEMA = """STRUCT<
 >"""
 
 
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the `*.json` files under a folder as `file_path`, `stored_at` and `body`."""
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return texts.selectExpr("_metadata.file_path", "_metadata.file_modification_time AS stored_at", "value AS body")
+
+
 def archived_checks(files: DataFrame) -> DataFrame:
     """One row per check in each readable document, with its `position` in the list of results."""
     results = _documents(files).where("readable").selectExpr("* EXCEPT (results)", "posexplode(results)")

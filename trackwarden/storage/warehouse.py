@@ -31,6 +31,13 @@ _MARKER = "_COMMITTED"
 MAX_PENDING_UPSERTS = 16
 
 
+class Draft(NamedTuple):
+    """Files that are completely written but not yet part of their table."""
+
+    folder: str
+    marker: str
+
+
 class _Write(NamedTuple):
     folder: str
     number: int
@@ -97,7 +104,17 @@ class Warehouse:
         self, name: str, frame: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make `frame` the whole content of a table and return it as stored."""
-        return self._scan([self._write(name, frame, "full", label, partition_by=partition_by)], frame.schema)
+        draft = self._write(name, frame, "full", label, partition_by=partition_by)
+        self.commit(draft)
+        return self._scan([draft.folder], frame.schema)
+
+    def draft(self, name: str, frame: DataFrame, label: str | None = None) -> Draft:
+        """Do the slow part of `replace`. The table stays as it is until the draft is committed."""
+        return self._write(name, frame, "full", label)
+
+    def commit(self, draft: Draft) -> None:
+        self._files.write_text(f"{draft.folder}/{_MARKER}", draft.marker)
+        logger.info("wrote %s", draft.folder)
 
     def append(self, name: str, frame: DataFrame, label: str | None = None) -> None:
         """Add rows to a table, unless a write with this label has happened before."""
@@ -105,7 +122,7 @@ class Warehouse:
         if writes and writes[-1].mode == "upsert":
             raise ValueError(f"{name} is kept by key; use upsert")
         if not _has_label(writes, label):
-            self._write(name, frame, "append", label)
+            self.commit(self._write(name, frame, "append", label))
 
     def upsert(
         self,
@@ -125,13 +142,14 @@ class Warehouse:
         changes = frame.select("*", *derive(_removed="false"))
         if removed is not None:
             changes = union_all([changes, removed.select(*keys, *derive(_removed="true"))])
-        self._write(name, changes, "upsert", label, keys=keys)
+        self.commit(self._write(name, changes, "upsert", label, keys=keys))
         if sum(write.mode == "upsert" for write in self._live_writes(name)) > MAX_PENDING_UPSERTS:
             self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many appends or upserts as one copy."""
-        self.replace(name, self.read(name))
+        """Rewrite a table as one copy, if it has grown by appends or upserts."""
+        if len(self._live_writes(name)) > 1:
+            self.replace(name, self.read(name))
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of earlier states. They may be deleted once no query or retry can still need them."""
@@ -173,7 +191,7 @@ class Warehouse:
         label: str | None,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-    ) -> str:
+    ) -> Draft:
         if name in self._sources:
             raise ValueError(f"{name} is a source and cannot be written")
         number = max((write.number for write in self._writes(name)), default=0) + 1
@@ -181,9 +199,7 @@ class Warehouse:
         frame.write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=list(partition_by) or None)
         schema = StructType([field for field in frame.schema.toNullable() if field.name != "_removed"])
         marker = {"label": label, "keys": list(keys), "schema": schema.jsonValue()}
-        self._files.write_text(f"{folder}/{_MARKER}", json.dumps(marker))
-        logger.info("wrote %s", folder)
-        return folder
+        return Draft(folder, json.dumps(marker))
 
     def _read(self, writes: Sequence[_Write]) -> DataFrame:
         marker = json.loads(self._files.read_text(f"{writes[-1].folder}/{_MARKER}"))

@@ -16,7 +16,7 @@ from trackwarden.monitoring.metric_log import SERIES_KEYS, alert_transitions, ra
 from trackwarden.monitoring.ratios import alarm_count, row_ratios
 from trackwarden.storage.scratch import materialized
 from trackwarden.storage.warehouse import Warehouse
-from trackwarden.streaming.sink import into_warehouse
+from trackwarden.streaming.sink import into_keyed_table, into_warehouse
 
 WINDOWS_TABLE = "quality_windows"
 LOAD_SPANS_TABLE = "feed_load_spans"
@@ -27,10 +27,6 @@ TRANSITIONS_TABLE = "alert_transitions"
 
 def quality_windows(reloads: DataFrame, warehouse: Warehouse, length: str = "4 hours") -> DataStreamWriter:
     """Keep the completeness and accuracy of the rows loaded in each time window up to date."""
-
-    def write_batch(changed: DataFrame, label: str) -> None:
-        warehouse.upsert(WINDOWS_TABLE, changed, ["window_start"], label=label)
-
     ratios = row_ratios()
     windows = (
         reloads.groupBy(F.window("loaded_at", length))
@@ -42,7 +38,7 @@ def quality_windows(reloads: DataFrame, warehouse: Warehouse, length: str = "4 h
             f"{alarm_count(list(ratios))} > 0 AS has_alert",
         )
     )
-    return into_warehouse(windows, warehouse, WINDOWS_TABLE, write_batch)
+    return into_keyed_table(windows, warehouse, WINDOWS_TABLE, ["window_start"])
 
 
 def freshness_gaps(reloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -1,6 +1,6 @@
 """Connecting a stream to warehouse tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +23,15 @@ def into_warehouse(
     )
 
 
+def into_keyed_table(aggregate: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataStreamWriter:
+    """A writer that keeps a table equal to a streaming aggregate, by upserting the rows that a batch changed.
+
+    A replayed batch is written again, which changes nothing. It must not be skipped: Spark fails a batch whose
+    aggregation has not run.
+    """
+    return into_warehouse(aggregate, warehouse, table, lambda changed, _: warehouse.upsert(table, changed, keys))
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -13,7 +13,7 @@ from trackwarden.models.dedup import IDENTITY, best_rows
 from trackwarden.models.staging import STAGED_COLUMNS, stage
 from trackwarden.operators.frames import run_together, union_all
 from trackwarden.storage.warehouse import Warehouse
-from trackwarden.streaming.sink import into_warehouse
+from trackwarden.streaming.sink import into_keyed_table, into_warehouse
 
 ACCEPTED_TABLE = "accepted_reloads"
 QUARANTINE_TABLE = "quarantined_reloads"
@@ -56,9 +56,5 @@ def best_tracks(reloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     The state holds one row per track, and a batch writes only the tracks that it touched. There is no
     watermark, because a better row must win however late it comes.
     """
-
-    def write_batch(changed: DataFrame, label: str) -> None:
-        warehouse.upsert(BEST_TRACKS_TABLE, changed, list(IDENTITY), label=label)
-
     best = best_rows(stage(reloads), [*IDENTITY, *STAGED_COLUMNS, "duplicate_count"])
-    return into_warehouse(best, warehouse, BEST_TRACKS_TABLE, write_batch)
+    return into_keyed_table(best, warehouse, BEST_TRACKS_TABLE, list(IDENTITY))
