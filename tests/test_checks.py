@@ -15,6 +15,7 @@ from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.checks.suite import Suite
 from trackwarden.config import DEFAULT_RUN, Bounds
+from trackwarden.errors import BadChecks
 from trackwarden.operators.frames import local_frame
 from trackwarden.sources.tables import table_path
 
@@ -77,7 +78,7 @@ class TestDeclarations:
         ],
     )
     def test_a_mistyped_override_is_refused(self, overrides, complaint):
-        with pytest.raises(ValueError, match=complaint):
+        with pytest.raises(BadChecks, match=complaint):
             catalog_checks(overrides=overrides)
 
 
@@ -133,7 +134,7 @@ class TestVerdicts:
         assert all(values(results.where("status = 'error' AND failures IS NULL"), "problem"))
 
     def test_checks_need_distinct_names(self, tables):
-        with pytest.raises(ValueError, match="distinct names"):
+        with pytest.raises(BadChecks, match="distinct names"):
             Suite([on("unique", "id"), on("unique", "id")], tables, NOW)
 
     def test_all_source_checks_cost_two_scans(self, spark, odd_dir):
@@ -170,6 +171,12 @@ class TestEvidence:
             store.run(Suite(checks, {"child": tables["child"].where(kept)}, NOW))
             assert len(store.tables()) == store.summary().count() == failing
 
+    def test_a_table_may_have_columns_named_like_those_of_the_evidence(self, spark, warehouse):
+        table = local_frame(spark, [("own", 7)], "check_name string, tested_value int")
+        store = FailureStore(warehouse)
+        store.run(Suite([on("between", "tested_value", bounds=Bounds(0, 1), alias="a/b: 100%")], {"child": table}, NOW))
+        assert values(store.tables()["a/b: 100%"], "row_check_name", "tested_value") == [("own", 7)]
+
     def test_checking_a_child_keeps_the_evidence_of_its_parent(self, warehouse, tables):
         store = FailureStore(warehouse)
         store.run(Suite([Check("parent", "not_null", ("key",))], tables, NOW))
@@ -199,7 +206,7 @@ class TestRules:
 
     def test_an_implausible_number_of_rules_is_refused_rather_than_cut(self, spark, warehouse, monkeypatch):
         monkeypatch.setattr(rules, "MAX_RULES", 1)
-        with pytest.raises(ValueError, match="more than 1 rules"):
+        with pytest.raises(BadChecks, match="more than 1 rules"):
             rules.run_rules(self.declared(spark, {}, {}), {}, FailureStore(warehouse), NOW)
 
 

@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, by_key, csv_text, records, stopping_
 from trackwarden import cli
 from trackwarden.checks.evidence import FailureStore
 from trackwarden.config import STAMP_COLUMNS
+from trackwarden.errors import NotBuilt
 from trackwarden.plans.daily import REPORT_TABLE
+from trackwarden.plans.dashboard import refresh_dashboard
 from trackwarden.plans.layers import DIMENSIONS, LAYERS
 from trackwarden.plans.reporting import REPORTS, run_report
 from trackwarden.storage.warehouse import Warehouse
@@ -84,8 +86,8 @@ def test_a_stopped_daily_run_resumes_and_a_closed_gate_keeps_the_old_report(shel
     with stopping_at("fct_tracks"):
         shell("daily", inbox, at=TUESDAY)
     assert warehouse.read("fct_tracks").count() == 121
-    with pytest.raises(RuntimeError, match="different runs"):
-        shell("dashboard")
+    with pytest.raises(NotBuilt, match="different runs"):
+        refresh_dashboard(warehouse)
 
     outcome = shell("daily", inbox, at=TUESDAY)
     assert shell.status == cli.GATE_CLOSED
@@ -95,7 +97,9 @@ def test_a_stopped_daily_run_resumes_and_a_closed_gate_keeps_the_old_report(shel
     assert "tracks_raw.not_null.album_name" not in FailureStore(warehouse).tables()
 
     assert_same_rows(shell("daily", inbox, at=TUESDAY), outcome)
-    assert {len(warehouse.superseded_folders(table)) for table in ("tracks_raw", *DIMENSIONS, "fct_tracks")} == {1}
+    # Only Monday's copy of a finished table is superseded; the fact also has the attempt that was stopped.
+    assert {len(warehouse.superseded_folders(table)) for table in ("tracks_raw", *DIMENSIONS)} == {1}
+    assert len(warehouse.superseded_folders("fct_tracks")) == 2
     assert warehouse.read("check_history").count() == 2 * 140
 
 
@@ -149,7 +153,7 @@ def test_archived_files_join_the_check_history_which_survives_compaction(shell,
     assert values(shell("archive", tmp_path / "archive"), "check_name", "status") == [("t", "FAIL")]
 
     superseded = values(shell("compact"))
-    assert [table for table, _ in superseded] == ["check_history"] * 2
+    assert [table for table, _ in superseded] == ["check_history", "check_history", "unreadable_run_results"]
     history = shell.warehouse.read("check_history")
     assert history.count() == 141
     assert not any(Path(folder).name in path for _, folder in superseded for path in history.inputFiles())
@@ -193,6 +197,20 @@ def test_an_export_is_loaded_by_its_header(spark, tmp_path):
     assert values(Shell(spark, tmp_path)("load", "--by-header", tmp_path / "export")) == [("tracks_raw", 120)]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["daily", "nowhere"], "no CSV file in nowhere/tracks"),
+        (["report", "top_tracks"], "has no table fct_tracks"),
+        (["check"], "none of the tables"),
+        (["sql", "SELECT FROM WHERE ("], "PARSE_SYNTAX_ERROR"),
+    ],
+)
+def test_a_mistake_is_reported_in_one_line(spark, tmp_path, capsys, arguments, complaint):
+    assert cli.main([*arguments, "--warehouse", str(tmp_path)]) == 1
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_a_ready_made_query_prints_its_rows(spark, data_root, capsys):
     assert cli.main(["query", "popularity_tier_distribution", str(data_root / "sf0.001")]) == 0
     assert "Very Low" in capsys.readouterr().out

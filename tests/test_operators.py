@@ -120,7 +120,7 @@ class TestPercentiles:
 
     def test_exact_steps_give_every_row_its_rounded_percentile(self, spark, column):
         rounded = {x: share.quantize(Decimal("0.01"), ROUND_HALF_UP) for x, share in self.expected(column).items()}
-        assert self.computed(spark, column, ranking.exact_steps) == rounded
+        assert self.computed(spark, column, ranking.exact_steps) == {x: float(rounded[x]) for x in rounded}
 
     def test_estimated_steps_are_close_and_never_fall(self, spark, column):
         estimates = self.computed(spark, column, ranking.estimated_steps)

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import by_key, csv_text, frame_of, records, stopping_at, track, values
 from trackwarden.config import DEFAULT_RUN
+from trackwarden.errors import BadInput
 from trackwarden.operators.frames import local_frame
 from trackwarden.sources import deliveries, run_results
 from trackwarden.sources.exports import read_export
@@ -69,7 +70,7 @@ class TestDeliveries:
     @pytest.mark.parametrize("folder", ["", "missing"])
     def test_a_folder_without_csv_files_is_an_error(self, spark, tmp_path, folder):
         (tmp_path / "notes.txt").write_text("no tracks today")
-        with pytest.raises(FileNotFoundError, match="no CSV file"):
+        with pytest.raises(BadInput, match="no CSV file"):
             deliveries.read_delivery(spark, str(tmp_path / folder), NOON)
 
     def test_each_unreadable_line_is_set_aside_with_its_reason(self, spark):
@@ -120,7 +121,7 @@ class TestExports:
 
     def test_a_missing_column_is_named(self, spark, tmp_path):
         (tmp_path / "export.csv").write_text(csv_text([track()], [name for name in SOURCE_COLUMNS if name != "tempo"]))
-        with pytest.raises(ValueError, match="lack the columns tempo"):
+        with pytest.raises(BadInput, match="lack the columns tempo"):
             read_export(spark, str(tmp_path), NOON)
 
     def test_an_unreadable_number_stops_the_load(self, spark, tmp_path):

@@ -5,15 +5,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from trackwarden.checks.rows import failing_rows
 from trackwarden.checks.spec import Check
-from trackwarden.checks.suite import failing_rows
 from trackwarden.config import FRESH_HOURS, STALE_HOURS
 from trackwarden.functions.ladders import first_match
 from trackwarden.functions.numbers import without_nan
 from trackwarden.functions.sql import as_rows, derive, literal, quoted
 from trackwarden.functions.text import feed_of
 from trackwarden.functions.times import more_hours_than, rounded_hours_between
-from trackwarden.operators.frames import settings_table
+from trackwarden.operators.frames import small_table
 
 
 def repeated_keys(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,7 +41,7 @@ def unlisted_values(table: DataFrame, column: str, lookup: DataFrame, key: str)
 def values_out_of_range(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The rows that fail `between` checks, each with its reason and the `min_bound` and `max_bound` missed."""
     ranges = [(check.name, *check.bounds) for check in checks]
-    bounds = settings_table(table.sparkSession, ranges, "check_name string, min_bound double, max_bound double")
+    bounds = small_table(table.sparkSession, ranges, "check_name string, min_bound double, max_bound double")
     return failing_rows(table, checks).join(bounds, "check_name")
 
 

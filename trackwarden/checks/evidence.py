@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from trackwarden.checks.rows import failing_rows
 from trackwarden.checks.spec import ROW_KINDS, TABLE_KINDS, VALUE_KINDS, Check
-from trackwarden.checks.suite import Suite, failing_rows
+from trackwarden.checks.suite import Suite
 from trackwarden.functions.ladders import first_match
 from trackwarden.functions.sql import derive, literal, one_of, quoted
-from trackwarden.operators.frames import local_frame, run_together, settings_table, union_all
+from trackwarden.operators.frames import local_frame, run_together, small_table, union_all
 from trackwarden.operators.selection import numbered, top_k_per_group
 from trackwarden.sources.schemas import ddl
 from trackwarden.storage.scratch import materialize
@@ -44,7 +45,7 @@ class FailureStore:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "catalog"):
-        self._area = warehouse.area(f"failures/{name}")
+        self.area = warehouse.area(f"failures/{name}")
 
     def run(self, suite: Suite) -> DataFrame:
         """Run a suite, replace the evidence of its models and return its results.
@@ -64,7 +65,7 @@ class FailureStore:
             checks = [check for check in failed if check.model == model]
             self._replace(model, checks, _evidence(suite.tables[model], checks, values, observed))
 
-        outdated = {check.model for check in failed} | suite.models.intersection(self._area.tables())
+        outdated = {check.model for check in failed} | suite.models.intersection(self.area.tables())
         run_together(suite.spark, [partial(replace_evidence, model) for model in outdated])
         return local_frame(suite.spark, results, verdicts.schema)
 
@@ -75,11 +76,11 @@ class FailureStore:
 
     def tables(self) -> dict[str, DataFrame]:
         """The evidence that exists, by the name of its check."""
-        models = {model: self._area.read(model) for model in self._area.tables()}
+        models = {model: self.area.read(model) for model in self.area.tables()}
         return {
             name: evidence.where(f"check_name = {literal(name)}")
             for model, evidence in models.items()
-            for name in self._area.partitions(model, "check_name")
+            for name in self.area.partitions(model, "check_name")
         }
 
     def sizes(self) -> DataFrame:
@@ -102,14 +103,14 @@ class FailureStore:
         return numbered(listed, [], ["severity", "failed_records DESC", "kind", "column_name", "check_name"])
 
     def _all_rows(self) -> DataFrame:
-        stored = [self._area.read(model).selectExpr(*_SHARED_COLUMNS) for model in self._area.tables()]
-        return union_all([local_frame(self._area.spark, [], ddl(_SHARED_COLUMNS)), *stored])
+        stored = [self.area.read(model).selectExpr(*_SHARED_COLUMNS) for model in self.area.tables()]
+        return union_all([local_frame(self.area.spark, [], ddl(_SHARED_COLUMNS)), *stored])
 
     def _replace(self, model: str, checks: Sequence[Check], evidence: DataFrame) -> DataFrame:
         about = [(check.name, model, check.reported_kind, check.subject, check.severity) for check in checks]
-        described = settings_table(self._area.spark, about, ddl(_ABOUT_CHECK)).join(evidence, "check_name")
+        described = small_table(self.area.spark, about, ddl(_ABOUT_CHECK)).join(evidence, "check_name")
         # Rebalancing gives each check files of a good size, however few or many of its rows each task found.
-        return self._area.replace(model, described.hint("rebalance", "check_name"), partition_by=["check_name"])
+        return self.area.replace(model, described.hint("rebalance", "check_name"), partition_by="check_name")
 
 
 def _evidence(table: DataFrame, failed: Sequence[Check], values: DataFrame, observed: Mapping[str, float]) -> DataFrame:

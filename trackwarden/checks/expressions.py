@@ -84,7 +84,7 @@ def breaches(check: Check, schema: StructType) -> list[Breach]:
     return found
 
 
-def probe(check: Check, schemas: Schemas) -> Probe:
+def probe_of(check: Check, schemas: Schemas) -> Probe:
     """What to count for a check of a value kind, or for `distinct`."""
     schema = schemas[check.model]
     texts = {column: _text(column, schema) for column in check.columns}

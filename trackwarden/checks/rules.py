@@ -10,6 +10,7 @@ from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check
 from trackwarden.checks.suite import Suite
 from trackwarden.config import Bounds
+from trackwarden.errors import BadChecks
 from trackwarden.functions.sql import derive
 
 RULE_KINDS = ("not_null", "unique", "between", "length", "accepted_values")
@@ -30,7 +31,7 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame], store: FailureS
     """
     declared = rules.take(MAX_RULES + 1)
     if len(declared) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; run them in several sets")
+        raise BadChecks(f"more than {MAX_RULES} rules; run them in several sets")
     results = store.run(Suite([_as_check(rule) for rule in declared], tables, run_at))
     rule_id = derive(rule_id=f"bigint(substring(check_name, {len(_NAME_PREFIX) + 1}))")
     return results.select(*rule_id, "severity", "failures", "status", "problem")

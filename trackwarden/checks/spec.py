@@ -7,6 +7,7 @@ from importlib.resources import files
 from typing import Any
 
 from trackwarden.config import BOUNDS, Bounds
+from trackwarden.errors import BadChecks
 
 # Kinds that judge each row. Their failures are the offending rows.
 ROW_KINDS = {"not_null", "between", "length"}
@@ -59,7 +60,7 @@ class Check:
 
     def __post_init__(self):
         if self.severity not in ("error", "warn"):
-            raise ValueError(f"{self.name}: severity must be 'error' or 'warn', not {self.severity!r}")
+            raise BadChecks(f"{self.name}: severity must be 'error' or 'warn', not {self.severity!r}")
 
     @property
     def reported_kind(self) -> str:
@@ -114,7 +115,7 @@ def _check(model: str, entry: Mapping[str, Any], named_bounds: Mapping[str, Boun
 
 def _refuse_unknown(what: str, names: Iterable[str], known: Iterable[str]) -> None:
     if unknown := set(names) - set(known):
-        raise ValueError(f"unknown {what}: {', '.join(sorted(unknown))}")
+        raise BadChecks(f"unknown {what}: {', '.join(sorted(unknown))}")
 
 
 def _bounds(ends: Mapping[str, Any], base: Bounds = Bounds()) -> Bounds:

@@ -1,8 +1,7 @@
 """Running many checks at the cost of a few.
 
 However many checks a suite has, each model is scanned at most twice for their verdicts: once by a single
-aggregation that serves all row and table checks, and once for the values that have to be counted. The values
-of all models then share one pre-aggregated shuffle, which also finds orphans without a join.
+aggregation that serves all row and table checks, and once for the values that have to be counted.
 """
 
 from collections import Counter, defaultdict
@@ -13,9 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from trackwarden.checks import expressions
-from trackwarden.checks.spec import ROW_KINDS, TABLE_KINDS, VALUE_KINDS, Check
-from trackwarden.functions.sql import as_rows, derive, literal, record
-from trackwarden.operators.frames import local_frame, settings_table, union_all, where_any
+from trackwarden.checks.spec import TABLE_KINDS, Check
+from trackwarden.checks.values import counted_values
+from trackwarden.errors import BadChecks, NotBuilt
+from trackwarden.functions.sql import derive, literal
+from trackwarden.operators.frames import local_frame, union_all
 
 VERDICT_COLUMNS = ["model", "kind", "column_name", "severity", "failures", "status"]
 
@@ -25,9 +26,9 @@ class Suite:
 
     def __init__(self, checks: Sequence[Check], tables: Mapping[str, DataFrame], run_at: datetime):
         if repeated := [name for name, count in Counter(check.name for check in checks).items() if count > 1]:
-            raise ValueError(f"checks need distinct names; give an alias to {', '.join(repeated)}")
+            raise BadChecks(f"checks need distinct names; give an alias to {', '.join(repeated)}")
         if not tables:
-            raise LookupError("none of the tables that the checks name exists")
+            raise NotBuilt("none of the tables that the checks name exists")
         self.checks = list(checks)
         self.tables = tables
         self.spark = next(iter(tables.values())).sparkSession
@@ -51,38 +52,15 @@ class Suite:
         by_model = defaultdict(list)
         for check in self._runnable:
             for model, aggregate in expressions.aggregates(check, self._schemas[check.model], self._run_at):
-                by_model[model].append(f"{literal(check.name)}, double({aggregate})")
-        scans = [
-            self.tables[model].agg(*derive(pairs=f"array({', '.join(f'struct({pair})' for pair in pairs)})"))
-            for model, pairs in by_model.items()
-        ]
-        if not scans:
+                by_model[model].append(f"struct({literal(check.name)}, double({aggregate}))")
+        if not by_model:
             return local_frame(self.spark, [], "check_name string, observed double")
+        scans = [self.tables[model].agg(*derive(pairs=f"array({', '.join(by_model[model])})")) for model in by_model]
         return union_all(scans).selectExpr("inline(pairs) AS (check_name, observed)")
 
     def counted_values(self) -> DataFrame:
-        """Each `failing_value` of a check with its `occurrences` and what it adds to the `observed` number."""
-        checks = [check for check in self._runnable if check.kind in VALUE_KINDS | {"distinct"}]
-        if not checks:
-            schema = "check_name string, failing_value string, occurrences bigint, observed double"
-            return local_frame(self.spark, [], schema)
-
-        numbers, uses = {}, []
-        for check in checks:
-            number = numbers.setdefault(expressions.probe(check, self._schemas), len(numbers))
-            fewest = 2 if check.kind in ("unique", "unique_combination") else 1
-            sees_null = check.kind == "unique_combination" or not check.allow_null
-            counts_rows = check.kind == "relationships"
-            uses.append((number, check.name, fewest, sees_null, counts_rows))
-        schema = "probe int, check_name string, fewest int, sees_null boolean, counts_rows boolean"
-        return (
-            self._count_probes(numbers)
-            .join(settings_table(self.spark, uses, schema), "probe")
-            .where("NOT has_parent AND occurrences >= fewest AND (sees_null OR failing_value IS NOT NULL)")
-            .selectExpr(
-                "check_name", "failing_value", "occurrences", "double(IF(counts_rows, occurrences, 1)) AS observed"
-            )
-        )
+        """The values that the other checks count against, each with its `check_name` and what is `observed`."""
+        return counted_values(self.spark, self._runnable, self.tables)
 
     def verdicts(self, *observations: DataFrame) -> DataFrame:
         """Judge each check by the sum of what was observed for it."""
@@ -119,42 +97,3 @@ class Suite:
         schema = """check_name string, model string, kind string, column_name string, severity string,
             problem string, judges_table boolean, if_unseen double, low double, high double"""
         return local_frame(self.spark, rows, schema)
-
-    def _count_probes(self, numbers: Mapping[expressions.Probe, int]) -> DataFrame:
-        by_model = defaultdict(list)
-        for probe, number in numbers.items():
-            sides = [(probe.model, probe.condition, probe.value, "false")]
-            if probe.parent:
-                sides.append((probe.parent, f"{probe.parent_value} IS NOT NULL", probe.parent_value, "true"))
-            for model, condition, value, is_parent in sides:
-                by_model[model].append(
-                    {"probe": f"IF({condition}, {number}, NULL)", "failing_value": value, "is_parent": is_parent}
-                )
-        values = union_all(self.tables[model].select(as_rows(records)) for model, records in by_model.items())
-        counts = derive(occurrences="count(*)", has_parent="bool_or(is_parent)")
-        return values.where("probe IS NOT NULL").groupBy("probe", "failing_value").agg(*counts)
-
-
-def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Every row of a table once for each way in which it fails one of the row checks, found in one scan.
-
-    The row's own columns are led by `check_name`, `tested_column`, `tested_value` and `failure_reason`.
-    """
-    row_checks = [check for check in checks if check.kind in ROW_KINDS]
-    if not row_checks:
-        raise ValueError("none of the checks judges single rows")
-    schema = table.schema
-    found = [(check, breach) for check in row_checks for breach in expressions.breaches(check, schema)]
-    suspects = where_any(table, [breach.condition for _, breach in found])
-    findings = ", ".join(_finding(check, breach) for check, breach in found)
-    return suspects.selectExpr(f"inline(array_compact(array({findings})))", "*")
-
-
-def _finding(check: Check, breach: expressions.Breach) -> str:
-    evidence = record(
-        check_name=literal(check.name),
-        tested_column=literal(breach.column),
-        tested_value=breach.tested_value,
-        failure_reason=breach.reason,
-    )
-    return f"IF({breach.condition}, {evidence}, NULL)"

@@ -1,11 +1,13 @@
 """Run the warehouse jobs from a shell or a scheduler."""
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden import registry
@@ -13,9 +15,10 @@ from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.rules import RULES_STORE, run_rules
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.config import Run
+from trackwarden.errors import JobError
 from trackwarden.monitoring.anomalies import file_stream_outliers
 from trackwarden.monitoring.check_log import append_archived_results
-from trackwarden.operators.frames import local_frame, row_counts
+from trackwarden.operators.frames import row_counts
 from trackwarden.plans import adhoc, reporting
 from trackwarden.plans.build import GATE_TABLE, Build, gate_passed
 from trackwarden.plans.daily import run_daily
@@ -24,6 +27,7 @@ from trackwarden.plans.layers import LAYERS, read_models
 from trackwarden.plans.monitor import run_monitor
 from trackwarden.plans.refresh import refresh_warehouse
 from trackwarden.plans.reload import run_reload
+from trackwarden.plans.upkeep import compact_warehouse
 from trackwarden.session import build_session
 from trackwarden.sources.deliveries import RAW_TABLE, load_delivery, read_delivery
 from trackwarden.sources.exports import read_export
@@ -88,12 +92,7 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the tables that have grown in pieces, and list the folders that are no longer needed."""
-    warehouse = Warehouse(spark, args.warehouse)
-    folders = []
-    for name in warehouse.tables():
-        warehouse.compact(name)
-        folders += [(name, folder) for folder in warehouse.superseded_folders(name)]
-    return local_frame(spark, folders, "table_name string, superseded_folder string")
+    return compact_warehouse(Warehouse(spark, args.warehouse))
 
 
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,7 +118,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the data of the quality dashboard."""
-    return refresh_dashboard(Warehouse(spark, args.warehouse))
+    return refresh_dashboard(Warehouse(spark, args.warehouse)).orderBy("panel", "item")
 
 
 def failures(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -201,11 +200,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trackwarden").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
 
-    result = args.command(spark, args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    try:
+        result = args.command(spark, args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)
+    except (JobError, AnalysisException) as error:
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        return 1
     is_gated = args.command in (daily, refresh, check)
     return GATE_CLOSED if is_gated and not gate_passed(Warehouse(spark, args.warehouse)) else 0
 

@@ -8,7 +8,7 @@ from trackwarden.functions.sql import literal
 
 def constant_array(values: Sequence, element_type: str) -> str:
     """An array written as one JSON text, which Spark parses once. Thousands of literals would be slow to plan."""
-    return f"from_json({literal(json.dumps(values, default=str))}, 'ARRAY<{element_type}>')"
+    return f"from_json({literal(json.dumps(values))}, 'ARRAY<{element_type}>')"
 
 
 def points_below(value: str, points: Sequence, element_type: str) -> str:

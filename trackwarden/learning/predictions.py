@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trackwarden.config import BOUNDS
 from trackwarden.functions.sql import derive, literal
-from trackwarden.learning.features import with_role, with_sound_features, with_vector
+from trackwarden.learning.features import FEATURES, with_role, with_sound_features, with_vector
 from trackwarden.operators.selection import top_k
 from trackwarden.storage.scratch import materialize
 
@@ -28,9 +28,10 @@ def predict_popularity(tracks: DataFrame) -> DataFrame:
         return tracks.select("*", *derive(predicted_popularity=literal((scale.low + scale.high) / 2)))
 
     model = LinearRegression(labelCol="popularity_score", regParam=0.01, solver="normal").fit(with_vector(train))
-    # The order in which tasks finish moves the last bits of the sums; rounding keeps that out of the result.
-    prediction = f"round(least({scale.high}, greatest({scale.low}, prediction)), 4)"
-    return model.transform(with_vector(tracks)).select(*tracks.columns, *derive(predicted_popularity=prediction))
+    # The order in which tasks finish moves the last bits of the sums; rounding keeps that out of the model.
+    weights = [literal(round(float(weight), 6)) for weight in (model.intercept, *model.coefficients)]
+    estimate = " + ".join(f"{weight} * {name}" for weight, name in zip(weights, ["1", *FEATURES], strict=True))
+    return tracks.select("*", *derive(predicted_popularity=f"least({scale.high}, greatest({scale.low}, {estimate}))"))
 
 
 def predict_genre(tracks: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def with_stored_standing(tracks: DataFrame, standings: DataFrame, steps: DataFra
 
     The tracks are only looked up in those two, neither sorted nor ranked, so the result need not be stored.
     """
-    ranked = derive(streaming_percentile=step_function("streaming_counts", steps))
+    ranked = derive(streaming_percentile=f"CAST({step_function('streaming_counts', steps)} AS DECIMAL(5, 2))")
     return join_on(tracks, standings, _STANDING_KEYS).select("*", *ranked)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from trackwarden.config import Run
 from trackwarden.operators.frames import run_together
+from trackwarden.storage.catalog import refresh_statistics
 from trackwarden.storage.warehouse import Draft, Warehouse
 
 # Marts large enough that queries over them plan better with statistics.
@@ -31,6 +32,6 @@ def publish_together(warehouse: Warehouse, marts: Recipes, run: Run) -> None:
         return warehouse.draft(name, run.stamp(marts[name]()), run.run_id)
 
     for finished in run_together(warehouse.spark, [partial(draft, name) for name in marts]):
-        warehouse.commit(finished)
+        finished.commit()
     for name in _ANALYSED.intersection(marts):
-        warehouse.refresh_statistics(name)
+        refresh_statistics(warehouse, name)

@@ -142,11 +142,9 @@ def merge_detected_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.replace(anomalies.ANOMALY_LOG, read_table(spark, data_dir, "anomaly_log"))
     actions = anomalies.merge_sudden_changes(warehouse, detect_sudden_changes(spark, data_dir))
     merged = warehouse.read(anomalies.ANOMALY_LOG).join(actions, "id", "left")
+    kept = "detected_at anomaly_type table_name column_name record_identifier expected_value actual_value resolved"
     return merged.selectExpr(
-        "IF(action = 'inserted', NULL, id) AS previous_id",
-        *("detected_at", "anomaly_type", "table_name", "column_name", "record_identifier"),
-        *("expected_value", "actual_value", "resolved"),
-        "coalesce(action, 'kept') AS action",
+        "IF(action = 'inserted', NULL, id) AS previous_id", *kept.split(), "coalesce(action, 'kept') AS action"
     )
 
 

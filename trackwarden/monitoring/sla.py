@@ -49,11 +49,11 @@ def compliance(observations: DataFrame) -> DataFrame:
             late_loads="count(DISTINCT IF(minutes_late > 0, actual_completion_time, NULL))",
         )
     )
-    return jobs.join(_longest_breaches(observations), "job_name", "left").selectExpr(
-        *("job_name", "met_count", "missed_count", "unknown_count", "compliance"),
-        "coalesce(longest_breach, 0) AS longest_breach",
-        *("max_hours_stale", "max_deviation_minutes", "late_loads"),
-    )
+    columns = """
+        job_name met_count missed_count unknown_count compliance longest_breach
+        max_hours_stale max_deviation_minutes late_loads
+    """.split()
+    return jobs.join(_longest_breaches(observations), "job_name", "left").fillna(0, ["longest_breach"]).select(columns)
 
 
 def _longest_breaches(observations: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A `local_frame` to join data with. It is always broadcast, as settings do not grow with the data."""
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A `local_frame` that is always broadcast in joins. The number of its rows must not grow with the data."""
     return local_frame(spark, rows, schema).hint("broadcast")
 
 

@@ -4,25 +4,22 @@ A row's percentile is the share of the other rows that have a strictly lower val
 highest. Rounded to two places it has only 10,001 possible results, so it is a step function of the value with
 no more steps than that, however large the table is. The steps are worked out from the one column, and each
 row then looks up its own.
+
+Steps are frames of each `percentile` and the highest `value` that has it. Null has a step of its own.
 """
 
 import math
-from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from trackwarden.functions.arrays import constant_array, points_below
 from trackwarden.functions.numbers import exact_ratio
 from trackwarden.functions.sql import derive, literal
-from trackwarden.operators.frames import local_frame, one_task_per_core
+from trackwarden.operators.frames import local_frame, one_task_per_core, small_table
 
 ESTIMATED_STEPS = 512
 
-# Values are added up in blocks of 2^16, and those in blocks of 2^24, of which 64-bit integers have 2^24.
-# No window therefore sees more counts than that, whatever the values are.
-_BLOCK_BITS = (16, 24)
-_HIGHEST = 2**63 - 1
-
 
 def percentile(lower: str, size: str) -> str:
     """The percentile, to two places, of a row with `lower` rows under it in a group; 0 for a lone row."""
@@ -30,11 +27,30 @@ def percentile(lower: str, size: str) -> str:
 
 
 def exact_steps(frame: DataFrame, column: str) -> DataFrame:
-    """Each `percentile` of an integer column with the highest `value` that has it. Null has a step of its own."""
-    counts = frame.groupBy(*derive(value=f"bigint({column})")).agg(*derive(size="count(*)"))
-    step = derive(percentile=percentile("lower", "total"), missing="value IS NULL")
-    steps = _with_lower(counts, _BLOCK_BITS).groupBy(*step).agg(*derive(value="max(value)"))
-    return steps.select("value", "percentile")
+    """The steps of an integer column of a stored table, rounded to two places.
+
+    The rows under a value are counted from coarse to fine: by its first 16 bits, then by each next 16 among
+    the values that start alike. So no more than 65,536 counts ever meet in one place, whatever the values are.
+    """
+
+    def sizes(dropped_bits: int) -> DataFrame:
+        prefix = derive(prefix=f"shiftright(bigint({column}), {dropped_bits})")
+        return frame.groupBy(*prefix).agg(*derive(size="count(*)"))
+
+    coarsest = dict(sizes(48).collect())
+    total = sum(coarsest.values())
+    prefixes = sorted(coarsest.keys() - {None})
+    *lower, filled = accumulate(map(coarsest.get, prefixes), initial=0)
+
+    ranked = small_table(frame.sparkSession, zip(prefixes, lower, strict=True), "prefix bigint, lower bigint")
+    for dropped_bits in (32, 16, 0):
+        finer = sizes(dropped_bits).selectExpr("*", "shiftright(prefix, 16) AS parent")
+        ranked = finer.join(ranked.withColumnRenamed("prefix", "parent"), "parent", "left").selectExpr(
+            "prefix", "lower + sum(size) OVER (PARTITION BY parent ORDER BY prefix) - size AS lower"
+        )
+    rounded = percentile(f"coalesce(lower, {filled}L)", f"{total}L")
+    steps = ranked.groupBy(*derive(percentile=f"double({rounded})", missing="prefix IS NULL"))
+    return steps.agg(*derive(value="max(prefix)")).select("value", "percentile")
 
 
 def estimated_steps(frame: DataFrame, column: str) -> DataFrame:
@@ -52,32 +68,18 @@ def estimated_steps(frame: DataFrame, column: str) -> DataFrame:
     )
     ends, filled, others = one_task_per_core(frame).agg(*sketch).first()
     if any(abs(end) >= 2**53 for end in ends):
-        return exact_steps(frame, column).selectExpr("value", "double(percentile) AS percentile")
+        return exact_steps(frame, column)
 
-    lower = [(end, math.ceil(step * filled / ESTIMATED_STEPS)) for step, end in enumerate([*ends, _HIGHEST])]
+    lower = [(end, math.ceil(step * filled / ESTIMATED_STEPS)) for step, end in enumerate([*ends, 2**63 - 1])]
     steps = [(end, min(100.0, 100 * rows / others)) for end, rows in [*lower, (None, filled)]]
     return local_frame(frame.sparkSession, steps, "value bigint, percentile double")
 
 
 def step_function(column: str, steps: DataFrame) -> str:
     """The expression that gives each row of the table that the steps were made from its percentile."""
-    data_type = steps.schema["percentile"].dataType.simpleString()
     rows = steps.collect()
     rising = sorted(row for row in rows if row.value is not None)
-    of_null = next((row.percentile for row in rows if row.value is None), 0)
-    percentiles = constant_array([row.percentile for row in rising], data_type)
+    of_null = next((row.percentile for row in rows if row.value is None), None)
+    percentiles = constant_array([row.percentile for row in rising], "DOUBLE")
     step = points_below(column, [row.value for row in rising], "BIGINT")
-    return f"IF({column} IS NULL, CAST({literal(of_null)} AS {data_type}), get({percentiles}, {step}))"
-
-
-def _with_lower(counts: DataFrame, block_bits: Sequence[int]) -> DataFrame:
-    """Turn the `size` of each `value` into the number of `lower` rows and the `total` of all rows."""
-    if not block_bits:
-        running = "sum(size) OVER (ORDER BY value NULLS LAST)"
-        return counts.select("value", *derive(lower=f"{running} - size", total="sum(size) OVER ()"))
-
-    counts = counts.select("*", *derive(block=f"coalesce(shiftright(value, {block_bits[0]}), {_HIGHEST}L)"))
-    blocks = counts.groupBy(*derive(value="block")).agg(*derive(size="sum(size)"))
-    earlier = _with_lower(blocks, block_bits[1:]).withColumnRenamed("value", "block")
-    inside = counts.select("*", *derive(inside="sum(size) OVER (PARTITION BY block ORDER BY value) - size"))
-    return inside.join(earlier, "block").select("value", *derive(lower="lower + inside"), "total")
+    return f"IF({column} IS NULL, {literal(of_null)}, get({percentiles}, {step}))"

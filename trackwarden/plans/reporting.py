@@ -12,50 +12,57 @@ from trackwarden.storage.warehouse import Warehouse
 
 
 class Report(NamedTuple):
-    """A function of frames, and the models to call it with."""
+    """A function of frames, the models to call it with, and the columns by which its rows are read."""
 
     compute: Callable[..., DataFrame]
     models: Sequence[str]
+    order: Sequence[str] = ("position",)
 
 
+_TRACKS, _SEGMENTS, _METRICS = ["fct_tracks"], ["fct_streaming_metrics"], ["dq_metrics_summary"]
+_METRIC_LOG, _CHECK_LOG = ["metric_history"], ["check_history"]
+
 REPORTS = {
     # The catalogue
-    "top_tracks": Report(rankings.top_tracks, ["fct_tracks"]),
-    "sample_tracks": Report(rankings.sample_tracks, ["fct_tracks"]),
-    "popularity_tier_distribution": Report(rankings.popularity_tiers, ["fct_tracks"]),
-    "genre_audio_averages": Report(rankings.most_danceable_genres, ["fct_tracks"]),
-    "label_market_share": Report(rankings.leading_labels, ["fct_tracks"]),
-    "feature_correlations": Report(correlations.feature_correlations, ["fct_tracks"]),
-    "top_streaming_segments": Report(rankings.top_segments, ["fct_streaming_metrics"]),
-    "top_genres_by_streams": Report(rankings.top_genres, ["fct_streaming_metrics"]),
-    "streams_by_year": Report(rollups.streams_by_year, ["fct_streaming_metrics"]),
-    "dimension_listings": Report(rankings.dimension_listings, ["dim_genres", "dim_artists", "dim_countries"]),
+    "top_tracks": Report(rankings.top_tracks, _TRACKS),
+    "sample_tracks": Report(rankings.sample_tracks, _TRACKS),
+    "popularity_tier_distribution": Report(rankings.popularity_tiers, _TRACKS),
+    "genre_audio_averages": Report(rankings.most_danceable_genres, _TRACKS),
+    "label_market_share": Report(rankings.leading_labels, _TRACKS, ["country", "release_year", "position"]),
+    "feature_correlations": Report(correlations.feature_correlations, _TRACKS, ["x", "y"]),
+    "top_streaming_segments": Report(rankings.top_segments, _SEGMENTS),
+    "top_genres_by_streams": Report(rankings.top_genres, _SEGMENTS),
+    "streams_by_year": Report(rollups.streams_by_year, _SEGMENTS, ["release_year"]),
+    "dimension_listings": Report(
+        rankings.dimension_listings, ["dim_genres", "dim_artists", "dim_countries"], ["listing", "position"]
+    ),
     "regional_release_trends": Report(
-        rollups.regional_trends, ["fct_tracks", "dim_date", "dim_countries", "valid_genres"]
+        rollups.regional_trends, [*_TRACKS, "dim_date", "dim_countries", "valid_genres"], rollups.TREND_KEYS
     ),
     # Its quality now
-    "quality_overview": Report(summary.status_listing, ["dq_metrics_summary"]),
-    "dimension_scores": Report(summary.dimension_scores, ["dq_metrics_summary"]),
-    "metric_status_counts": Report(summary.status_counts, ["dq_metrics_summary"]),
-    "delivery_quality_scorecard": Report(ratios.delivery_scorecard, ["tracks_raw"]),
+    "quality_overview": Report(summary.status_listing, _METRICS),
+    "dimension_scores": Report(summary.dimension_scores, _METRICS, ["dimension"]),
+    "metric_status_counts": Report(summary.status_counts, _METRICS, ["total"]),
+    "delivery_quality_scorecard": Report(ratios.delivery_scorecard, ["tracks_raw"], ["source_file"]),
     "reconcile_layer_counts": Report(
-        rollups.reconcile_layers, ["tracks_raw", "stage_tracks", "fct_tracks", "fct_streaming_metrics"]
+        rollups.reconcile_layers, ["tracks_raw", "stage_tracks", *_TRACKS, *_SEGMENTS], ["genre"]
     ),
     # Its quality over time
-    "metric_status_report": Report(metric_log.status_report, ["metric_history"]),
-    "metric_daily_trend": Report(metric_log.daily_trend, ["metric_history"]),
-    "dimension_score_history": Report(metric_log.score_history, ["metric_history"]),
-    "detect_metric_drift": Report(metric_log.drifting_values, ["metric_history"]),
-    "detect_missing_runs": Report(metric_log.missing_runs, ["metric_history"]),
-    "alert_reports_by_run": Report(alerts.reports_by_run, ["metric_history"]),
-    "quality_gate_by_run": Report(check_log.gates_by_run, ["check_history"]),
-    "check_failure_streaks": Report(check_log.failure_streaks, ["check_history"]),
-    "check_reliability": Report(check_log.reliability, ["check_history"]),
-    "sla_compliance": Report(sla.compliance, ["sla_history"]),
-    "anomaly_backlog": Report(anomalies.backlog, ["anomaly_log"]),
+    "metric_status_report": Report(metric_log.status_report, _METRIC_LOG, ["table_name", "position"]),
+    "metric_daily_trend": Report(metric_log.daily_trend, _METRIC_LOG, ["table_name", "metric_name", "run_day"]),
+    "dimension_score_history": Report(metric_log.score_history, _METRIC_LOG, ["run_at", "dimension"]),
+    "detect_metric_drift": Report(metric_log.drifting_values, _METRIC_LOG, ["run_timestamp", "id"]),
+    "detect_missing_runs": Report(metric_log.missing_runs, _METRIC_LOG, ["table_name", "gap_start"]),
+    "alert_reports_by_run": Report(alerts.reports_by_run, _METRIC_LOG, ["run_id"]),
+    "quality_gate_by_run": Report(check_log.gates_by_run, _CHECK_LOG, ["run_id"]),
+    "check_failure_streaks": Report(check_log.failure_streaks, _CHECK_LOG, ["started_at", "test_name"]),
+    "check_reliability": Report(check_log.reliability, _CHECK_LOG, ["pass_rate", "test_name"]),
+    "sla_compliance": Report(sla.compliance, ["sla_history"], ["job_name"]),
+    "anomaly_backlog": Report(anomalies.backlog, ["anomaly_log"], ["anomaly_type", "severity"]),
 }
 
 
 def run_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of one of the `REPORTS`, in reading order."""
     report = REPORTS[name]
-    return report.compute(*(read_model(warehouse, model) for model in report.models))
+    return report.compute(*(read_model(warehouse, model) for model in report.models)).orderBy(*report.order)

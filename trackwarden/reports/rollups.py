@@ -8,6 +8,8 @@ from trackwarden.models.facts import SEGMENT
 from trackwarden.models.measures import measure
 from trackwarden.operators.frames import union_all
 
+TREND_KEYS = ["region", "genre_category", "year", "season"]
+
 
 def roll_up(segments: DataFrame, *keys: str) -> DataFrame:
     """The streams and tracks of the aggregated fact, summed by some of its keys."""
@@ -28,7 +30,7 @@ def regional_trends(fact: DataFrame, dates: DataFrame, countries: DataFrame, val
         .fillna("Unknown", ["region", "genre_category"])
     )
     measures = ["track_count", "hit_count", "total_streams", "avg_popularity"]
-    return measure(tracks, ["region", "genre_category", "year", "season"], measures)
+    return measure(tracks, TREND_KEYS, measures)
 
 
 def reconcile_layers(raw: DataFrame, staged: DataFrame, fact: DataFrame, segments: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet is far smaller than its rows. Allow for that when a table is measured against the broadcast limit.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Sketches are kept per genre, and a catalogue has more genre spellings than the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One warehouse build compiles several hundred classes and uses many of them more than once.

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.config import Run
+from trackwarden.errors import BadInput
 from trackwarden.functions.numbers import finite
 from trackwarden.functions.sql import derive, literal
 from trackwarden.operators.frames import run_together, with_costly
@@ -63,7 +64,7 @@ def require_files(spark: SparkSession, folder: str, pattern: str) -> None:
     """Fail unless some file under a folder has a matching name, so that a lost delivery never empties a table."""
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     if not Files(spark, folder).glob(folder) or listing.load(folder).where("length > 0").isEmpty():
-        raise FileNotFoundError(f"no CSV file in {folder}")
+        raise BadInput(f"no CSV file in {folder}")
 
 
 def path_below(spark: SparkSession, folder: str) -> str:

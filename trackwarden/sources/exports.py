@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackwarden.errors import BadInput
 from trackwarden.functions.sql import derive, literal
 from trackwarden.sources.deliveries import path_below, require_files
 from trackwarden.sources.schemas import SOURCE_COLUMNS, ddl
@@ -22,7 +23,7 @@ def read_export(spark: SparkSession, folder: str, loaded_at: datetime) -> DataFr
     require_files(spark, folder, "*.csv")
     header = {ALIASES.get(title, title): title for title in spark.read.csv(folder, **_CSV_OPTIONS).columns}
     if missing := [name for name in SOURCE_COLUMNS if name not in header]:
-        raise ValueError(f"the CSV files in {folder} lack the columns {', '.join(missing)}")
+        raise BadInput(f"the CSV files in {folder} lack the columns {', '.join(missing)}")
 
     schema = ddl({title: SOURCE_COLUMNS.get(name, "string") for name, title in header.items()})
     rows = spark.read.csv(folder, schema, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)

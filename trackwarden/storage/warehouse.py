@@ -1,32 +1,24 @@
-"""Named Parquet tables whose writes either happen completely or not at all.
+"""Named Parquet tables that a stopped job leaves either old or new, and that a retry never doubles."""
 
-Every write goes to a new folder, `<root>/<table>/<number>-<mode>-<label>-<attempt>/`, and counts only once a
-marker file stands in it. Nothing is overwritten or removed, so a stopped job leaves the old table readable
-and a running query keeps the state that it started with. Each table expects one writer at a time.
-"""
-
-import hashlib
-import json
 import logging
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trackwarden.functions.sql import derive, literal, quoted
+from trackwarden.errors import NotBuilt
+from trackwarden.functions.sql import derive
 from trackwarden.operators.frames import local_frame, union_all
 from trackwarden.operators.joins import join_on
 from trackwarden.operators.selection import keep_first
 from trackwarden.storage.files import PARQUET_OPTIONS, Files
 from trackwarden.storage.scratch import scratch_folder
+from trackwarden.storage.table_folder import MARKER, Mode, TableFolder, Write, digest
 
 logger = logging.getLogger(__name__)
 
-_MARKER = "_COMMITTED"
-
 # Upserts that may pile up on a table before they are folded into one full copy.
 MAX_PENDING_UPSERTS = 16
 
@@ -34,25 +26,17 @@ MAX_PENDING_UPSERTS = 16
 class Draft(NamedTuple):
     """Files that are completely written but not yet part of their table."""
 
-    folder: str
-    marker: str
-
+    table: TableFolder
+    write: Write
+    details: Mapping[str, Any]
 
-class _Write(NamedTuple):
-    folder: str
-    number: int
-    mode: str
-    label: str
-
-    @classmethod
-    def of_marker(cls, marker: str) -> Self:
-        folder = marker.removesuffix(f"/{_MARKER}")
-        number, mode, label, _ = folder.rpartition("/")[2].split("-")
-        return cls(folder, int(number), mode, label)
+    def commit(self) -> None:
+        self.table.commit(self.write, self.details)
+        logger.info("wrote %s", self.write.folder)
 
 
 class Warehouse:
-    """The tables under one root folder.
+    """The tables under one root folder. Each expects one writer at a time.
 
     A write can carry a `label`, such as a run id or a micro-batch number, by which a retry recognises it.
     `sources` are tables that are kept elsewhere; they are read like the others and never written.
@@ -74,55 +58,61 @@ class Warehouse:
         return Warehouse(self.spark, f"{self.root}/{name}")
 
     def tables(self) -> list[str]:
-        stored = {marker.split("/")[-3] for marker in self._files.glob(f"{self.root}/*/*/{_MARKER}")}
+        stored = {marker.split("/")[-3] for marker in self._files.glob(f"{self.root}/*/*/{MARKER}")}
         return sorted({*stored, *self._sources})
 
     def exists(self, name: str) -> bool:
-        return name in self._sources or bool(self._writes(name))
+        return name in self._sources or bool(self._table(name).committed())
 
     def is_current(self, name: str, label: str) -> bool:
         """Whether the latest write to a table carries this label."""
-        return any(write.label == _digest(label) for write in self._writes(name)[-1:])
+        return any(write.label_digest == digest(label) for write in self._table(name).committed()[-1:])
+
+    def location(self, name: str) -> str:
+        """The folder of plain Parquet files that a replaced or compacted table consists of."""
+        first, *later = self._live(name)
+        if later or first.mode == "upsert":
+            raise ValueError(f"{name} is spread over several writes; compact it first")
+        return first.folder
+
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values that a replaced table has in the column by which it is partitioned. No data is read."""
+        return [unquote(folder.rpartition("=")[2]) for folder in self._files.glob(f"{self.location(name)}/{column}=*")]
+
+    def superseded_folders(self, name: str) -> list[str]:
+        """Folders that are no longer part of a table. They may be deleted once no query or retry can need them."""
+        return [write.folder for write in self._table(name).superseded()]
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
-        return self._sources[name] if name in self._sources else self._read(self._live_writes(name))
+        return self._sources[name] if name in self._sources else self._read(name, self._live(name))
 
     def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables that one run wrote. It is an error if a later run has replaced only some of them so far."""
-        writes = {name: self._live_writes(name) for name in names}
-        if len({live[-1].label for live in writes.values()}) > 1:
-            raise RuntimeError(f"{', '.join(names)} come from different runs; finish the build first")
-        return {name: self._read(live) for name, live in writes.items()}
-
-    def partitions(self, name: str, column: str) -> list[str]:
-        """The values that a replaced table has in the column by which it is partitioned. No data is read."""
-        folders = self._files.glob(f"{self._live_writes(name)[0].folder}/{column}=*")
-        return [unquote(folder.rpartition("=")[2]) for folder in folders]
+        writes = {name: self._live(name) for name in names}
+        if len({live[-1].label_digest for live in writes.values()}) > 1:
+            raise NotBuilt(f"{', '.join(names)} come from different runs; finish the build first")
+        return {name: self._read(name, live) for name, live in writes.items()}
 
     def replace(
-        self, name: str, frame: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+        self, name: str, frame: DataFrame, label: str | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Make `frame` the whole content of a table and return it as stored."""
-        draft = self._write(name, frame, "full", label, partition_by=partition_by)
-        self.commit(draft)
-        return self._scan([draft.folder], frame.schema)
+        draft = self.draft(name, frame, label, partition_by)
+        draft.commit()
+        return self._scan([draft.write], frame.schema)
 
-    def draft(self, name: str, frame: DataFrame, label: str | None = None) -> Draft:
+    def draft(self, name: str, frame: DataFrame, label: str | None = None, partition_by: str | None = None) -> Draft:
         """Do the slow part of `replace`. The table stays as it is until the draft is committed."""
-        return self._write(name, frame, "full", label)
-
-    def commit(self, draft: Draft) -> None:
-        self._files.write_text(f"{draft.folder}/{_MARKER}", draft.marker)
-        logger.info("wrote %s", draft.folder)
+        return self._write(name, frame, "full", label, partition_by=partition_by)
 
     def append(self, name: str, frame: DataFrame, label: str | None = None) -> None:
         """Add rows to a table, unless a write with this label has happened before."""
-        writes = self._writes(name)
-        if writes and writes[-1].mode == "upsert":
+        table = self._table(name)
+        if any(write.mode == "upsert" for write in table.live()):
             raise ValueError(f"{name} is kept by key; use upsert")
-        if not _has_label(writes, label):
-            self.commit(self._write(name, frame, "append", label))
+        if not table.has_label(label):
+            self._write(name, frame, "append", label).commit()
 
     def upsert(
         self,
@@ -137,96 +127,65 @@ class Warehouse:
         Keys in `removed` leave the table, except those that `frame` brings back. Only the changes are
         written, so the cost follows their size and not that of the table.
         """
-        if _has_label(self._writes(name), label):
+        if self._table(name).has_label(label):
             return
         changes = frame.select("*", *derive(_removed="false"))
         if removed is not None:
             changes = union_all([changes, removed.select(*keys, *derive(_removed="true"))])
-        self.commit(self._write(name, changes, "upsert", label, keys=keys))
-        if sum(write.mode == "upsert" for write in self._live_writes(name)) > MAX_PENDING_UPSERTS:
+        self._write(name, changes, "upsert", label, keys=keys).commit()
+        if sum(write.mode == "upsert" for write in self._live(name)) > MAX_PENDING_UPSERTS:
             self.compact(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one copy, if it has grown by appends or upserts."""
-        if len(self._live_writes(name)) > 1:
+        first, *later = self._live(name)
+        if later or first.mode == "upsert":
             self.replace(name, self.read(name))
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """Folders of earlier states. They may be deleted once no query or retry can still need them."""
-        live = self._live_writes(name)
-        return [write.folder for write in self._writes(name) if write not in live]
-
-    def refresh_statistics(self, name: str) -> str:
-        """Point a catalog table at a replaced table, analyse it for the optimizer and return its name."""
-        current, *later = self._live_writes(name)
-        if later or current.mode != "full":
-            raise ValueError(f"{name} is spread over several writes; compact it first")
-        database = f"trackwarden_{_digest(self._files.uri(self.root))}"
-        table = f"{database}.{quoted(name)}"
-        home = current.folder.rsplit("/", 2)[0] + "/_catalog"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(home)}")
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(current.folder)}")
-        else:
-            self.spark.catalog.createTable(table, current.folder, "parquet", self.read(name).schema)
-        self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
-        return table
-
-    def _writes(self, name: str) -> list[_Write]:
-        return [_Write.of_marker(marker) for marker in self._files.glob(f"{self.root}/{name}/*/{_MARKER}")]
-
-    def _live_writes(self, name: str) -> list[_Write]:
-        """The latest full copy and everything written after it."""
-        writes = self._writes(name)
-        if not writes:
-            raise LookupError(f"{self.root} has no table {name}")
-        start = max((index for index, write in enumerate(writes) if write.mode == "full"), default=0)
-        return writes[start:]
+    def _table(self, name: str) -> TableFolder:
+        return TableFolder(self._files, f"{self.root}/{name}")
+
+    def _live(self, name: str) -> list[Write]:
+        if writes := self._table(name).live():
+            return writes
+        raise NotBuilt(f"{self.root} has no table {name}")
 
     def _write(
         self,
         name: str,
         frame: DataFrame,
-        mode: str,
+        mode: Mode,
         label: str | None,
         keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ) -> Draft:
         if name in self._sources:
             raise ValueError(f"{name} is a source and cannot be written")
-        number = max((write.number for write in self._writes(name)), default=0) + 1
-        folder = f"{self.root}/{name}/{number:09d}-{mode}-{_digest(label or '')}-{uuid4().hex[:8]}"
-        frame.write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=list(partition_by) or None)
-        schema = StructType([field for field in frame.schema.toNullable() if field.name != "_removed"])
-        marker = {"label": label, "keys": list(keys), "schema": schema.jsonValue()}
-        return Draft(folder, json.dumps(marker))
-
-    def _read(self, writes: Sequence[_Write]) -> DataFrame:
-        marker = json.loads(self._files.read_text(f"{writes[-1].folder}/{_MARKER}"))
-        schema = StructType.fromJson(marker["schema"])
-        rows = self._scan([write.folder for write in writes if write.mode != "upsert"], schema)
-        upserts = [write for write in writes if write.mode == "upsert"]
-        return self._apply_upserts(rows, upserts, marker["keys"]) if upserts else rows
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _apply_upserts(self, rows: DataFrame, upserts: Sequence[_Write], keys: Sequence[str]) -> DataFrame:
-        schema = StructType(list(rows.schema)).add("_removed", "boolean")
-        changes = union_all(
-            self._scan([write.folder], schema).selectExpr("*", f"{write.number} AS _number") for write in upserts
-        )
-        untouched = join_on(rows, changes.select(*keys), keys, "left_anti")
-        latest = changes if len(upserts) == 1 else keep_first(changes, keys, ["_number DESC", "_removed"])
-        return untouched.unionByName(latest.where("NOT _removed").drop("_number", "_removed"))
-
-
-def _digest(text: str) -> str:
-    """A short form of any text that is safe in a folder or database name."""
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
-
-
-def _has_label(writes: Sequence[_Write], label: str | None) -> bool:
-    return bool(label) and _digest(label) in {write.label for write in writes}
+        table = self._table(name)
+        write = table.next_write(mode, label)
+        frame.write.options(**PARQUET_OPTIONS).parquet(write.folder, partitionBy=partition_by)
+        return Draft(table, write, {"label": label, "keys": list(keys), "schema": frame.schema.jsonValue()})
+
+    def _read(self, name: str, writes: Sequence[Write]) -> DataFrame:
+        details = self._table(name).details(writes[-1])
+        schema, keys = StructType.fromJson(details["schema"]), details["keys"]
+        rows = self._scan([write for write in writes if write.mode != "upsert"], schema)
+        upserts = [
+            self._scan([write], schema).selectExpr("*", f"{write.number} AS _number")
+            for write in writes
+            if write.mode == "upsert"
+        ]
+        return _with_upserts(rows, upserts, keys) if upserts else rows
+
+    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
+        if not writes:
+            return local_frame(self.spark, [], schema.toNullable())
+        return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
+
+
+def _with_upserts(rows: DataFrame, upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The rows that no upsert mentions, and the last word on each key that one does."""
+    changes = union_all(upserts)
+    untouched = join_on(rows, changes.select(*keys), keys, "left_anti")
+    latest = changes if len(upserts) == 1 else keep_first(changes, keys, ["_number DESC", "_removed"])
+    return untouched.unionByName(latest.where("NOT _removed").drop("_number")).drop("_removed")

@@ -72,17 +72,24 @@ def metric_alerts(metric_log: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     def write_batch(batch: DataFrame, label: str) -> None:
         warehouse.append(RATIOS_TABLE, batch, label)
         with materialized(batch.groupBy(*SERIES_KEYS).agg(*derive(since="min(run_timestamp)"))) as reopened:
-            earliest = reopened.agg(*derive(micros="coalesce(unix_micros(min(since)), 0)")).collect()[0].micros
-            recent = warehouse.read(RATIOS_TABLE).where(f"run_timestamp >= timestamp_micros({earliest})")
-            values = recent.join(reopened, SERIES_KEYS).where("run_timestamp >= since")
-            stored = warehouse.read(TRANSITIONS_TABLE) if warehouse.exists(TRANSITIONS_TABLE) else recent.limit(0)
-            known = stored.drop("transition").join(reopened, SERIES_KEYS)
-            series = values.unionByName(known.where("run_timestamp < since")).select(*recent.columns)
-            warehouse.upsert(TRANSITIONS_TABLE, alert_transitions(series), ["id"], removed=known, label=label)
+            _redo_transitions(warehouse, reopened, label)
 
     return into_warehouse(ratio_values(metric_log), warehouse, TRANSITIONS_TABLE, write_batch)
 
 
+def _redo_transitions(warehouse: Warehouse, reopened: DataFrame, label: str) -> None:
+    """Work out the transitions of some series again, each `since` a time of its own."""
+    # As a constant, the earliest of those times lets the scan skip older files.
+    earliest = reopened.agg(*derive(micros="coalesce(unix_micros(min(since)), 0)")).first().micros
+    recent = warehouse.read(RATIOS_TABLE).where(f"run_timestamp >= timestamp_micros({earliest})")
+    values = recent.join(reopened, SERIES_KEYS).where("run_timestamp >= since")
+
+    stored = warehouse.read(TRANSITIONS_TABLE) if warehouse.exists(TRANSITIONS_TABLE) else recent.limit(0)
+    known = stored.drop("transition").join(reopened, SERIES_KEYS)
+    series = values.unionByName(known.where("run_timestamp < since")).select(*recent.columns)
+    warehouse.upsert(TRANSITIONS_TABLE, alert_transitions(series), ["id"], removed=known, label=label)
+
+
 def _gaps(spans: DataFrame) -> DataFrame:
     silences = spans.selectExpr(
         "feed", "lag(last_load) OVER (PARTITION BY feed ORDER BY period) AS gap_start", "first_load AS gap_end"
