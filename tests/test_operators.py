@@ -99,9 +99,14 @@ def _long_tail(count: int) -> list[int | None]:
     return [*extremes, *[None] * 50, *[1000] * (count // 2), *(int(2 ** random.uniform(0, 62)) for _ in range(count))]
 
 
+def _far_apart(count: int) -> list[int | None]:
+    """So many distant values that their counts cannot be collected until three quarters of their bits are gone."""
+    return [None, *range(1, 2**20, 997), *(number * 2**33 for number in range(-count // 2, count // 2))]
+
+
 @pytest.mark.parametrize(
     "column",
-    [[], [5], [None, None], [10, 20, None], list(range(100)), list(range(700)), _long_tail(30_000)],
+    [[], [5], [None, None], [10, 20, None], list(range(100)), list(range(700)), _long_tail(30_000), _far_apart(70_000)],
     ids=lambda column: f"{len(column)} rows",
 )
 class TestPercentiles:

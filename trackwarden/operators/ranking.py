@@ -19,6 +19,7 @@ from trackwarden.functions.sql import derive, literal
 from trackwarden.operators.frames import local_frame, one_task_per_core, small_table
 
 ESTIMATED_STEPS = 512
+BITS_PER_LEVEL = 16
 
 
 def percentile(lower: str, size: str) -> str:
@@ -29,22 +30,27 @@ def percentile(lower: str, size: str) -> str:
 def exact_steps(frame: DataFrame, column: str) -> DataFrame:
     """The steps of an integer column of a stored table, rounded to two places.
 
-    The rows under a value are counted from coarse to fine: by its first 16 bits, then by each next 16 among
-    the values that start alike. So no more than 65,536 counts ever meet in one place, whatever the values are.
+    The rows under a value are counted from coarse to fine. Low bits are dropped until at most 65,536 prefixes
+    are left, whose counts are collected; for everyday values 16 bits do. The bits then come back 16 at a time,
+    each among the values that start alike. So no more counts than that ever meet, whatever the values are.
     """
 
     def sizes(dropped_bits: int) -> DataFrame:
         prefix = derive(prefix=f"shiftright(bigint({column}), {dropped_bits})")
         return frame.groupBy(*prefix).agg(*derive(size="count(*)"))
 
-    coarsest = dict(sizes(48).collect())
-    total = sum(coarsest.values())
-    prefixes = sorted(coarsest.keys() - {None})
-    *lower, filled = accumulate(map(coarsest.get, prefixes), initial=0)
+    most_with_null = 2**BITS_PER_LEVEL + 1
+    for coarsest in range(BITS_PER_LEVEL, 64, BITS_PER_LEVEL):
+        counts = dict(sizes(coarsest).take(most_with_null + 1))
+        if len(counts) <= most_with_null:
+            break
+    total = sum(counts.values())
+    prefixes = sorted(counts.keys() - {None})
+    *lower, filled = accumulate(map(counts.get, prefixes), initial=0)
 
     ranked = small_table(frame.sparkSession, zip(prefixes, lower, strict=True), "prefix bigint, lower bigint")
-    for dropped_bits in (32, 16, 0):
-        finer = sizes(dropped_bits).selectExpr("*", "shiftright(prefix, 16) AS parent")
+    for dropped_bits in reversed(range(0, coarsest, BITS_PER_LEVEL)):
+        finer = sizes(dropped_bits).selectExpr("*", f"shiftright(prefix, {BITS_PER_LEVEL}) AS parent")
         ranked = finer.join(ranked.withColumnRenamed("prefix", "parent"), "parent", "left").selectExpr(
             "prefix", "lower + sum(size) OVER (PARTITION BY parent ORDER BY prefix) - size AS lower"
         )
