@@ -191,10 +191,11 @@ def test_each_report_runs_on_the_stored_tables(monday, name):
     assert bool(records(run_report(monday.warehouse, name))) != (name in needs_a_history)
 
 
-def test_an_export_is_loaded_by_its_header(spark, tmp_path):
-    (tmp_path / "export").mkdir()
-    (tmp_path / "export" / "all.csv").write_text(csv_text(CATALOG, sorted(CATALOG[0])))
-    assert values(Shell(spark, tmp_path)("load", "--by-header", tmp_path / "export")) == [("tracks_raw", 120)]
+def test_the_daily_run_takes_an_export_with_its_columns_in_another_order(spark, tmp_path):
+    inbox = deliver(tmp_path, [])
+    (inbox / "tracks" / "feed" / "tracks.csv").write_text(csv_text(CATALOG, sorted(CATALOG[0])))
+    outcome = Shell(spark, tmp_path)("daily", "--by-header", inbox)
+    assert by_key(outcome, "table_name", "row_count", "warned_checks", "gate")["tracks_raw"] == (120, 0, "passed")
 
 
 @pytest.mark.parametrize(

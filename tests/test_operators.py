@@ -72,9 +72,13 @@ class TestFrames:
     def test_an_empty_table_is_counted(self, spark):
         assert values(row_counts({"a": spark.range(2), "b": spark.range(0)})) == [("a", 2), ("b", 0)]
 
-    @pytest.mark.parametrize(("rows", "is_shuffled"), [(10, False), (10**6, True), (10**9, False)])
-    def test_only_an_input_of_middle_size_is_spread(self, spark, rows, is_shuffled):
-        assert ("Exchange" in physical_plan(spread(spark.range(rows)))) == is_shuffled
+    @pytest.mark.parametrize(("rows", "files", "shuffled"), [(20_000, 1, False), (60_000, 1, True), (60_000, 8, False)])
+    def test_only_a_few_files_of_middle_size_are_spread(self, spark, tmp_path, rows, files, shuffled):
+        spark.range(0, rows, 1, files).selectExpr("md5(string(id)) AS key").write.parquet(str(tmp_path / "t"))
+        assert ("Exchange" in physical_plan(spread(spark.read.parquet(str(tmp_path / "t"))))) == shuffled
+
+    def test_a_large_input_is_not_spread(self, spark):
+        assert "Exchange" not in physical_plan(spread(spark.range(10**9)))
 
     def test_a_costly_column_is_not_copied_into_filters(self, spark):
         frame = with_costly(spark.range(5), digest="md5(string(id))").where("digest < 'a' OR digest > 'c'")
@@ -215,5 +219,5 @@ class TestComponents:
         assert by_key(found, "node", "component", "component_size") == expected
 
     def test_a_group_needs_only_one_edge_per_member(self, spark):
-        members = spark.range(1000).selectExpr("'all' AS team", "id")
+        members = spark.range(1000).selectExpr("id div 1000 AS team", "id")
         assert_same_rows(star_edges(members, ["team"], "id"), members.selectExpr("0L AS a", "id AS b"))

@@ -21,7 +21,7 @@ from trackwarden.monitoring.check_log import append_archived_results
 from trackwarden.operators.frames import row_counts
 from trackwarden.plans import adhoc, reporting
 from trackwarden.plans.build import GATE_TABLE, Build, gate_passed
-from trackwarden.plans.daily import run_daily
+from trackwarden.plans.daily import load_tracks, run_daily
 from trackwarden.plans.dashboard import refresh_dashboard
 from trackwarden.plans.layers import LAYERS, read_models
 from trackwarden.plans.monitor import run_monitor
@@ -29,8 +29,7 @@ from trackwarden.plans.refresh import refresh_warehouse
 from trackwarden.plans.reload import run_reload
 from trackwarden.plans.upkeep import compact_warehouse
 from trackwarden.session import build_session
-from trackwarden.sources.deliveries import RAW_TABLE, load_delivery, read_delivery
-from trackwarden.sources.exports import read_export
+from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.sources.run_results import failed_checks, read_result_files
 from trackwarden.sources.tables import read_lookups, read_parquet
 from trackwarden.storage.warehouse import Warehouse
@@ -45,16 +44,12 @@ type Command = Callable[[SparkSession, Namespace], DataFrame]
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a delivery, build the marts, check them and decide the quality gate."""
-    return run_daily(spark, args.input, args.warehouse, _run(args), _checks(args))
+    return run_daily(spark, args.input, args.warehouse, _run(args), _checks(args), by_header=args.by_header)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the raw table with a folder of CSV files."""
-    warehouse, run = Warehouse(spark, args.warehouse), _run(args)
-    if args.by_header:
-        raw = warehouse.replace(RAW_TABLE, read_export(spark, args.input, run.run_at), run.run_id)
-    else:
-        raw = load_delivery(read_delivery(spark, args.input, run.run_at), warehouse, run)
+    raw = load_tracks(Warehouse(spark, args.warehouse), args.input, _run(args), by_header=args.by_header)
     return row_counts({RAW_TABLE: raw})
 
 
@@ -147,13 +142,14 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_parser() -> ArgumentParser:
-    shown, stored, timed, checked = (ArgumentParser(add_help=False) for _ in range(4))
+    shown, stored, timed, checked, loaded = (ArgumentParser(add_help=False) for _ in range(5))
     shown.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     shown.add_argument("--rows", type=int, default=100, help="rows to print otherwise (default: %(default)s)")
     stored.add_argument("--warehouse", metavar="FOLDER", required=True, help="root folder of the warehouse")
     timed.add_argument("--run-at", type=datetime.fromisoformat, help="ISO time of the run, in UTC (default: now)")
     timed.add_argument("--run-id", help="give a retry the id of its first attempt (default: command and run time)")
     checked.add_argument("--checks", metavar="TOML", type=Path, help="file that changes, adds or turns off checks")
+    loaded.add_argument("--by-header", action="store_true", help="find CSV columns by name; stop at a broken row")
 
     parser = ArgumentParser(prog="trackwarden", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -164,10 +160,8 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(daily, stored, timed, checked).add_argument("input", help="folder with tracks/ and lookups/")
-    loading = add(load, stored, timed)
-    loading.add_argument("input", help="folder of CSV files")
-    loading.add_argument("--by-header", action="store_true", help="find columns by name; stop at a broken row")
+    add(daily, stored, timed, checked, loaded).add_argument("input", help="folder with tracks/ and lookups/")
+    add(load, stored, timed, loaded).add_argument("input", help="folder of CSV files")
     refreshing = add(refresh, stored, timed, checked)
     refreshing.add_argument("--lookups", metavar="FOLDER", help="reload the two lookups from the CSV files here")
     refreshing.add_argument("--layers", nargs="+", choices=LAYERS, default=list(LAYERS))

@@ -10,6 +10,7 @@ from trackwarden.sources.tables import read_spread, read_table
 
 
 def staged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged tracks, straight from the scan."""
     return stage(read_table(spark, data_dir, "tracks_raw"))
 
 

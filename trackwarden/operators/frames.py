@@ -34,11 +34,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:
-    """Deal the rows of a small input over all cores. A large one has many splits and is left alone."""
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size not in _SPREAD_SIZES:
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *by)
+    """Deal the rows of a few small files over all cores. Any other input has enough splits and is left alone."""
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = int(estimate / float(spark.conf.get("spark.sql.sources.fileCompressionFactor")))
+    return frame.repartition(cores, *by) if size in _SPREAD_SIZES and 2 * len(frame.inputFiles()) < cores else frame
 
 
 def one_task_per_core(frame: DataFrame) -> DataFrame:

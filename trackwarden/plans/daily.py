@@ -1,6 +1,7 @@
 """The daily job: from delivered CSV files to the star schema, its checks, the gate and the report."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from trackwarden.operators.frames import row_counts
 from trackwarden.plans.build import Build, gate_passed
 from trackwarden.plans.layers import LAYERS, SUMMARY_TABLE
 from trackwarden.sources.deliveries import QUARANTINE_TABLE, RAW_TABLE, load_delivery, read_delivery
+from trackwarden.sources.exports import read_export
 from trackwarden.sources.tables import LOOKUPS, read_lookups
 from trackwarden.storage.warehouse import Warehouse
 
@@ -26,21 +28,20 @@ def run_daily(
     run: Run,
     checks: Sequence[Check] | None = None,
     manifest: DataFrame | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load the files in `<input_folder>/tracks` and `<input_folder>/lookups`, build the marts and check them.
 
     The marts are written whatever the checks say, but the quality report is refreshed only if the gate
     passes. Called again with the same run id, the job picks up at the step where it stopped.
+    `manifest` and `by_header` are those of `load_tracks`.
 
     Returns one row per loaded table and mart: its size, its failed and warned checks, and the gate.
     """
     warehouse = Warehouse(spark, output_folder)
     build = Build(warehouse, run, resume=True)
-
-    def load_tracks() -> None:
-        load_delivery(read_delivery(spark, f"{input_folder}/tracks", run.run_at, manifest), warehouse, run)
-
-    build.step([RAW_TABLE, QUARANTINE_TABLE], load_tracks)
+    loaded = [RAW_TABLE] if by_header else [RAW_TABLE, QUARANTINE_TABLE]
+    build.step(loaded, partial(load_tracks, warehouse, f"{input_folder}/tracks", run, manifest, by_header))
     build.lookups(read_lookups(spark, f"{input_folder}/lookups"))
     build.layers()
     summary = warehouse.read(SUMMARY_TABLE)
@@ -52,6 +53,18 @@ def run_daily(
     return _outcome(warehouse, results).select("*", *derive(gate=literal("passed" if passed else "failed")))
 
 
+def load_tracks(
+    warehouse: Warehouse, folder: str, run: Run, manifest: DataFrame | None = None, by_header: bool = False
+) -> DataFrame:
+    """Replace the raw table with a folder of CSV files and return it.
+
+    The folder is a supplier's delivery, which may come with a `manifest`, or with `by_header` an export.
+    """
+    if by_header:
+        return warehouse.replace(RAW_TABLE, read_export(warehouse.spark, folder, run.run_at), run.run_id)
+    return load_delivery(read_delivery(warehouse.spark, folder, run.run_at, manifest), warehouse, run)
+
+
 def _outcome(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     sizes = row_counts({name: warehouse.read(name) for name in (RAW_TABLE, *LOOKUPS, *LAYERS["marts"])})
     verdicts = results.groupBy(*derive(table_name="model")).agg(

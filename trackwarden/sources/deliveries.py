@@ -89,15 +89,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def load_delivery(lines: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     """Replace the raw table and the quarantine with the contents of a delivery; return the raw table."""
-    jobs = [partial(store_raw, lines, warehouse, run), partial(store_rejected, lines, warehouse, run)]
-    return run_together(warehouse.spark, jobs)[0]
-
-
-def store_raw(lines: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
-    return warehouse.replace(RAW_TABLE, loaded_tracks(lines), run.run_id)
+    store_raw = partial(warehouse.replace, RAW_TABLE, loaded_tracks(lines), run.run_id)
+    raw, _ = run_together(warehouse.spark, [store_raw, partial(store_rejected, lines, warehouse, run)])
+    return raw
 
 
 def store_rejected(lines: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Replace the quarantine with the `rejected_lines` of a delivery and return it."""
     return warehouse.replace(QUARANTINE_TABLE, rejected_lines(lines), run.run_id)
 
 

@@ -19,6 +19,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Read several tables, by their names."""
     return {name: read_table(spark, data_dir, name) for name in names}
 
 

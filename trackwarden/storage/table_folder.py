@@ -25,6 +25,8 @@ def digest(text: str) -> str:
 
 
 class Write(NamedTuple):
+    """One attempt to change a table, as the name of its folder describes it."""
+
     folder: str
     number: int
     mode: Mode
@@ -37,6 +39,8 @@ class Write(NamedTuple):
 
 
 class TableFolder:
+    """All attempts to change one table."""
+
     def __init__(self, files: Files, path: str):
         self._files = files
         self._path = path
