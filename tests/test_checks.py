@@ -133,6 +133,11 @@ class TestVerdicts:
         assert Counter(values(results, "status")) == {"error": len(broken), "pass": 1, "warn": 1, "fail": 1}
         assert all(values(results.where("status = 'error' AND failures IS NULL"), "problem"))
 
+    def test_columns_and_values_may_be_lists_but_not_text(self, tables):
+        assert failures_of(tables, Check("child", "accepted_values", ["code"], values=["x"])) == [1]
+        with pytest.raises(BadChecks, match="list of names"):
+            Check("child", "unique", "code")
+
     def test_checks_need_distinct_names(self, tables):
         with pytest.raises(BadChecks, match="distinct names"):
             Suite([on("unique", "id"), on("unique", "id")], tables, NOW)

@@ -17,7 +17,7 @@ from trackwarden.operators.frames import local_frame, row_counts, run_together,
 from trackwarden.operators.joins import join_on, lookup
 from trackwarden.operators.profiles import Distinct, MostFrequent, profile
 from trackwarden.operators.quantiles import exact_quantiles
-from trackwarden.operators.selection import keep_first, top_k, top_k_per_group
+from trackwarden.operators.selection import keep_first, numbered_throughout, top_k, top_k_per_group
 from trackwarden.operators.series import Series, count_before, following, last_values, previous
 
 
@@ -34,6 +34,15 @@ class TestSelection:
             frame = local_frame(spark, ordered, "key string, score int, name string").coalesce(1)
             assert values(keep_first(frame, ["key"], ["score DESC"]), "name") == ["x"]
 
+    @pytest.mark.parametrize("size", [0, 5000])
+    def test_a_table_that_many_tasks_sort_is_numbered_without_gaps(self, spark, size):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        frame = session.range(size).selectExpr("nullif(id % 3, 0) AS score", "id")
+        in_order = sorted(range(size), key=lambda number: (-(number % 3), number))
+        positions = values(numbered_throughout(frame, ["score DESC", "id"]), "position", "id")
+        assert positions == list(enumerate(in_order, start=1))
+
     def test_text_cannot_be_sorted_descending(self, spark):
         with pytest.raises(TypeError, match="descending"):
             keep_first(local_frame(spark, [], "key int, name string"), ["key"], ["name DESC"])

@@ -40,6 +40,7 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame], store: FailureS
 def _as_check(rule: Row) -> Check:
     return Check(
         model=rule.table_name,
+        # The other kinds need settings that a rule has no columns for, so they are reported as unknown.
         kind=rule.kind if rule.kind in RULE_KINDS else f"of rule: {rule.kind}",
         columns=(rule.column_name,),
         severity="error" if rule.severity == "error" else "warn",

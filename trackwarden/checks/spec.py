@@ -1,7 +1,7 @@
 """What a check is, and how checks are read from TOML."""
 
 import tomllib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from importlib.resources import files
 from typing import Any
@@ -45,10 +45,10 @@ class Check:
 
     model: str
     kind: str
-    columns: tuple[str, ...] = ()
+    columns: Sequence[str] = ()
     severity: str = "warn"
     bounds: Bounds = Bounds()
-    values: tuple[str | float, ...] = ()
+    values: Sequence[str | float] = ()
     quantile: float = 0.5
     parent: str | None = None
     parent_column: str | None = None
@@ -59,6 +59,10 @@ class Check:
     alias: str | None = None
 
     def __post_init__(self):
+        if isinstance(self.columns, str):
+            raise BadChecks(f"the columns of a check are a list of names, not the text {self.columns!r}")
+        for name in ("columns", "values", "reasons"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         if self.severity not in ("error", "warn"):
             raise BadChecks(f"{self.name}: severity must be 'error' or 'warn', not {self.severity!r}")
 
@@ -101,11 +105,8 @@ def catalog_checks(*layers: str, overrides: str = "") -> list[Check]:
 
 
 def _check(model: str, entry: Mapping[str, Any], named_bounds: Mapping[str, Bounds]) -> Check:
-    settings = {
-        key: tuple(value) if isinstance(value, list) else value
-        for key, value in entry.items()
-        if key not in ("column", "bounds", "min", "max", "enabled")
-    }
+    shorthands = ("column", "bounds", "min", "max", "enabled")
+    settings = {key: value for key, value in entry.items() if key not in shorthands}
     _refuse_unknown("settings", settings, (field.name for field in fields(Check)))
     if "column" in entry:
         settings["columns"] = (entry["column"],)

@@ -4,11 +4,15 @@ An order is a list of column names, each optionally followed by ` DESC`. Nulls a
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, TimestampType
 
 from trackwarden.functions.sql import derive, quoted, record
+from trackwarden.operators.frames import small_table
+from trackwarden.storage.scratch import materialize
 
 
 def keep_first(
@@ -61,6 +65,26 @@ def numbered(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return frame.select(*derive(position=f"row_number() OVER ({partition} ORDER BY {sort})"), "*")
 
 
+def numbered_throughout(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Lead each row by its `position` in a whole table of any size, which many tasks sort together.
+
+    The rows of a sorted partition get consecutive ids; the sizes of the partitions before it give the rest.
+    """
+    place = derive(_part="spark_partition_id()", _id="monotonically_increasing_id()")
+    placed = materialize(frame.orderBy(*map(_sort_column, order)).select("*", *place))
+    # One row per shuffle partition.
+    parts = sorted(placed.groupBy("_part").agg(*derive(size="count(*)", last_id="max(_id)")).collect())
+    ends = accumulate(part.size for part in parts)
+    shifts = [(part["_part"], end - part.last_id) for part, end in zip(parts, ends, strict=True)]
+    shifted = placed.join(small_table(frame.sparkSession, shifts, "_part int, _shift bigint"), "_part")
+    return shifted.select(*derive(position="_id + _shift"), *frame.columns)
+
+
+def _sort_column(term: str) -> Column:
+    name = term.removesuffix(" DESC")
+    return F.asc_nulls_last(name) if term == name else F.desc_nulls_last(name)
+
+
 def _reversed(value: str, data_type: DataType) -> str:
     """A number that falls as the value rises."""
     match data_type:

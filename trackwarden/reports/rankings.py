@@ -9,7 +9,7 @@ from trackwarden.models.dedup import TRACK_COLUMNS
 from trackwarden.models.facts import SEGMENT
 from trackwarden.models.measures import FEATURE_SUM, LEVEL_SUM
 from trackwarden.operators.frames import labelled
-from trackwarden.operators.selection import numbered, top_k, top_k_per_group
+from trackwarden.operators.selection import numbered, numbered_throughout, top_k, top_k_per_group
 from trackwarden.reports.rollups import roll_up
 
 LISTING_MEASURES = ["track_count", "avg_popularity", "total_streams"]
@@ -71,9 +71,11 @@ def dimension_listings(genres: DataFrame, artists: DataFrame, countries: DataFra
     listings = {
         "genres": top_k(members(genres, "genre_name"), by_size, count),
         "artists": top_k(streamed, ["total_streams DESC", "member_name"], count),
-        "countries": numbered(members(countries, "country_code"), [], by_size),
+        "countries": numbered_throughout(members(countries, "country_code"), by_size),
     }
-    return labelled("listing", listings)
+    return labelled("listing", listings).selectExpr(
+        "listing", "int(position) AS position", "member_name", *LISTING_MEASURES
+    )
 
 
 def leading_labels(tracks: DataFrame, count: int = 3) -> DataFrame:
