@@ -9,7 +9,7 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, run_plain_sql, stopping_at, track, values, write_parquet
 from trackwarden import plain_sql
 from trackwarden.streaming import quality, tracks
-from trackwarden.streaming.jobs import STREAMS, open_stream
+from trackwarden.streaming.jobs import STREAMS, fit_session, open_stream
 from trackwarden.streaming.sink import catch_up
 
 
@@ -56,6 +56,14 @@ def test_arrival_order_and_restarts_do_not_matter(warehouse, tmp_path, odd_dir,
     assert_same_rows(result.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(("stream", "partitions"), [("quality_windows", "4"), ("best_tracks", "20000")])
+def test_only_a_stream_with_a_large_state_keeps_the_partitions_of_a_large_cluster(spark, stream, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    fit_session(session, stream)
+    assert session.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_late_loads_split_and_then_close_a_gap(warehouse, tmp_path):
     arrivals = Arrivals("freshness_gaps", tmp_path, warehouse)
     for days, gaps in [((1, 5), [(96, "error")]), ((3,), [(48, "warn"), (48, "warn")]), ((2, 4), [])]:

@@ -33,7 +33,7 @@ from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.sources.run_results import failed_checks, read_result_files
 from trackwarden.sources.tables import read_lookups, read_parquet
 from trackwarden.storage.warehouse import Warehouse
-from trackwarden.streaming.jobs import STREAMS, open_stream
+from trackwarden.streaming.jobs import STREAMS, fit_session, open_stream
 from trackwarden.streaming.sink import catch_up
 
 # The exit status of a job that ran to its end and found the quality gate closed. Retrying it will not help.
@@ -102,6 +102,7 @@ def reload(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process the files that arrive in a folder, going on from where the last call stopped."""
+    fit_session(spark, args.name)
     warehouse = Warehouse(spark, args.warehouse)
     writer = open_stream(args.name, args.input, warehouse, args.files_per_batch)
     if args.every:

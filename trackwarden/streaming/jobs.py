@@ -1,5 +1,6 @@
 """The streams by name."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackwarden.sources.tables import read_arrivals
@@ -15,6 +16,15 @@ STREAMS = {
     "metric_alerts": (quality.metric_alerts, "metric_history"),
 }
 
+# These streams keep one row per window, or per feed and day, however many rows arrive.
+_SMALL_STATE_PARTITIONS = {"quality_windows": 4, "freshness_gaps": 16}
+
+
+def fit_session(spark: SparkSession, name: str) -> None:
+    """Suit a session that runs only this stream to it. Spark opens a state store for every shuffle partition."""
+    if name in _SMALL_STATE_PARTITIONS:
+        spark.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS[name])
+
 
 def open_stream(name: str, path: str, warehouse: Warehouse, files_per_batch: int | None = None) -> DataStreamWriter:
     """Connect the files that arrive at `path` to the warehouse through the named stream."""
