@@ -148,8 +148,11 @@ def date_dimension(spark: SparkSession, run_at: datetime) -> DataFrame:
             quarter_name="concat('Q', quarter(start))",
             year_month="date_format(start, 'yyyy-MM')",
             decade=release_period("year"),
-            half_year="concat('H', (month + 5) div 6)",
-            season="array('Winter', 'Spring', 'Summer', 'Fall')[month % 12 div 3]",
+            half_year=first_match({"month <= 6": "H1"}, "H2"),
+            season=first_match(
+                {"month IN (12, 1, 2)": "Winter", "month IN (3, 4, 5)": "Spring", "month IN (6, 7, 8)": "Summer"},
+                "Fall",
+            ),
             is_current_year=f"year = {run_at.year}",
             days_in_month="day(last_day(start))",
         )

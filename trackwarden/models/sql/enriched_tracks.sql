@@ -1,4 +1,4 @@
--- Deduplicated tracks with their labels and standing. A label is picked by the number of bounds reached.
+-- Deduplicated tracks with their labels and standing.
 WITH placed AS (
     SELECT *,
         count(*) OVER peers AS genre_size,
@@ -12,25 +12,51 @@ WITH placed AS (
     WINDOW peers AS (PARTITION BY genre)
 )
 SELECT * EXCLUDE (genre_size, scored, score_total, mean_streams, less_popular, less_streamed, catalog_size),
-    ['Under 100K', '100K+', '1M+', '10M+', '50M+', '100M+', '500M+', 'Billion Club'][
-        1 + len([1 FOR bound IN [1e5, 1e6, 1e7, 5e7, 1e8, 5e8, 1e9] IF streaming_counts >= bound])]
-        AS streaming_tier,
-    ['Pre-2015', '2015-2019', '2020s'][
-        1 + len([1 FOR bound IN [2015, 2020] IF release_year >= bound])] AS release_decade,
-    coalesce(
-        if(instrumentalness > 0.5, 'Instrumental', NULL),
-        if(energy > 0.7 AND danceability > 0.6, 'High Energy Dance', NULL),
-        if(valence > 0.7 AND energy > 0.5, 'Upbeat', NULL),
-        if(valence < 0.3 AND energy < 0.4, 'Melancholic', NULL),
-        if(danceability > 0.7, 'Dance', NULL),
-        if(energy < 0.4, 'Chill', 'Balanced')
-    ) AS audio_profile,
-    ['Very Quiet', 'Quiet', 'Moderate', 'Loud', 'Very Loud'][
-        1 + len([1 FOR bound IN [-20, -12, -8, -5] IF loudness_db >= bound])] AS loudness_category,
-    ['Low Danceability', 'Moderate', 'Danceable', 'Very Danceable'][
-        1 + len([1 FOR bound IN [0.4, 0.6, 0.8] IF danceability >= bound])] AS danceability_category,
-    ['Very Dark', 'Melancholic', 'Neutral', 'Positive', 'Very Positive'][
-        1 + len([1 FOR bound IN [0.2, 0.4, 0.6, 0.8] IF valence >= bound])] AS valence_category,
+    -- The descriptive labels of a track and their bounds.
+    CASE
+        WHEN streaming_counts >= 1000000000 THEN 'Billion Club'
+        WHEN streaming_counts >= 500000000 THEN '500M+'
+        WHEN streaming_counts >= 100000000 THEN '100M+'
+        WHEN streaming_counts >= 50000000 THEN '50M+'
+        WHEN streaming_counts >= 10000000 THEN '10M+'
+        WHEN streaming_counts >= 1000000 THEN '1M+'
+        WHEN streaming_counts >= 100000 THEN '100K+'
+        ELSE 'Under 100K'
+    END AS streaming_tier,
+    CASE
+        WHEN release_year >= 2020 THEN '2020s'
+        WHEN release_year >= 2015 THEN '2015-2019'
+        ELSE 'Pre-2015'
+    END AS release_decade,
+    CASE
+        WHEN instrumentalness > 0.5 THEN 'Instrumental'
+        WHEN energy > 0.7 AND danceability > 0.6 THEN 'High Energy Dance'
+        WHEN valence > 0.7 AND energy > 0.5 THEN 'Upbeat'
+        WHEN valence < 0.3 AND energy < 0.4 THEN 'Melancholic'
+        WHEN danceability > 0.7 THEN 'Dance'
+        WHEN energy < 0.4 THEN 'Chill'
+        ELSE 'Balanced'
+    END AS audio_profile,
+    CASE
+        WHEN loudness_db >= -5 THEN 'Very Loud'
+        WHEN loudness_db >= -8 THEN 'Loud'
+        WHEN loudness_db >= -12 THEN 'Moderate'
+        WHEN loudness_db >= -20 THEN 'Quiet'
+        ELSE 'Very Quiet'
+    END AS loudness_category,
+    CASE
+        WHEN danceability >= 0.8 THEN 'Very Danceable'
+        WHEN danceability >= 0.6 THEN 'Danceable'
+        WHEN danceability >= 0.4 THEN 'Moderate'
+        ELSE 'Low Danceability'
+    END AS danceability_category,
+    CASE
+        WHEN valence >= 0.8 THEN 'Very Positive'
+        WHEN valence >= 0.6 THEN 'Positive'
+        WHEN valence >= 0.4 THEN 'Neutral'
+        WHEN valence >= 0.2 THEN 'Melancholic'
+        ELSE 'Very Dark'
+    END AS valence_category,
     if(genre IS NULL, NULL, genre_size) AS genre_track_count,
     if(genre IS NULL, NULL, score_total / scored) AS genre_avg_popularity,
     if(genre IS NULL, NULL, mean_streams) AS genre_avg_streams,
