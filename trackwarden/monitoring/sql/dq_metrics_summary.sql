@@ -5,7 +5,7 @@ WITH measured AS (
         ('Completeness', 'country_completeness', 0.85, avg((country IS NOT NULL)::INTEGER)),
         ('Accuracy', 'popularity_in_range', 0.999, avg(if(popularity_score BETWEEN 0 AND 100, 1, 0))),
         ('Accuracy', 'audio_features_valid', 0.999,
-            avg(if(len([1 FOR x IN [danceability, energy, valence] IF x BETWEEN 0 AND 1]) = 3, 1, 0))),
+            avg(if(danceability BETWEEN 0 AND 1 AND energy BETWEEN 0 AND 1 AND valence BETWEEN 0 AND 1, 1, 0))),
         ('Accuracy', 'tempo_reasonable', 0.95, avg(if(tempo_bpm BETWEEN 40 AND 250, 1, 0))),
         ('Consistency', 'genre_fk_valid', 0.99, avg(((genre IS NULL) = (genre_sk IS NULL))::INTEGER)),
         ('Consistency', 'country_fk_valid', 0.99, avg(((country IS NULL) = (country_sk IS NULL))::INTEGER)),

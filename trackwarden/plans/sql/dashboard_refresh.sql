@@ -6,8 +6,12 @@ WITH scores AS (
     ('Validity', 0.95, 0.99), ('Uniqueness', 0.99, 1), ('Timeliness', 24, 48)
 )
 SELECT 'score' AS panel, dimension AS item, score::DECIMAL(38, 4) AS value,
-    if(dimension = 'Timeliness', ['green', 'yellow', 'red'], ['red', 'yellow', 'green'])[
-        1 + (score >= first_bound)::INTEGER + (score >= second_bound)::INTEGER] AS status
+    CASE
+        WHEN score IS NULL THEN NULL
+        WHEN score >= second_bound THEN if(dimension = 'Timeliness', 'red', 'green')
+        WHEN score >= first_bound THEN 'yellow'
+        ELSE if(dimension = 'Timeliness', 'green', 'red')
+    END AS status
 FROM scores JOIN bounds USING (dimension)
 UNION ALL SELECT 'metric', metric_name, metric_value, if(passed, 'PASS', 'FAIL') FROM dq_metrics_summary
 UNION ALL SELECT 'segment', position::VARCHAR, total_streams::DECIMAL(38, 4), NULL FROM top_streaming_segments
