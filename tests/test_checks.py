@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import by_key, frame_of, physical_plan, raw_frame, records, track, values
 from trackwarden.checks import queries, rules
+from trackwarden.checks.distributions import estimated_quantiles
 from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.checks.suite import Suite
@@ -243,3 +244,12 @@ class TestSketches:
             assert count == len(column)
             assert (estimate is None) == (count == 0)
             assert not column or min(abs(place - count * percent / 100) for place in places) <= count / 1000 + 1
+
+
+def test_quantile_sketches_keep_the_tasks_of_the_scan_and_merge_across_them(spark):
+    squares = spark.range(0, 300_000, 1, 37).selectExpr("id * id AS x")
+    estimates = estimated_quantiles(squares, ["x"], [0, 1, 50, 99, 100])
+    assert "Coalesce" not in physical_plan(estimates)
+    for _, percent, count, estimate in values(estimates):
+        assert count == 300_000
+        assert estimate**0.5 == pytest.approx(3000 * percent, abs=300)

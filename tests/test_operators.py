@@ -13,7 +13,7 @@ import pytest
 from tests.support import assert_same_rows, by_key, components_of, physical_plan, records, values
 from trackwarden.operators import ranking
 from trackwarden.operators.components import connected_components, star_edges
-from trackwarden.operators.frames import local_frame, row_counts, run_together, side_by_side, spread, with_costly
+from trackwarden.operators.frames import local_frame, row_counts, run_together, side_by_side, with_costly
 from trackwarden.operators.joins import join_on, lookup
 from trackwarden.operators.profiles import Distinct, MostFrequent, profile
 from trackwarden.operators.quantiles import exact_quantiles
@@ -51,7 +51,13 @@ class TestSelection:
         frame = spark.range(100).selectExpr("id % 2 AS key", "id")
         assert "partial_min" in physical_plan(keep_first(frame, ["key"], ["id DESC"]))
         assert "3, Partial" in physical_plan(top_k_per_group(frame, ["key"], ["id"], 3))
-        assert "TakeOrderedAndProject" in physical_plan(top_k(frame, ["id DESC"], 3))
+
+    @pytest.mark.parametrize("k", [3, 5000])
+    def test_each_task_passes_on_only_its_own_top_rows(self, spark, k):
+        best = top_k(spark.range(20_000), ["id DESC"], k)
+        assert f"TakeOrderedAndProject(limit={k}" in physical_plan(best)
+        assert "Exchange SinglePartition" not in physical_plan(best)
+        assert values(best) == [(position, 20_000 - position) for position in range(1, k + 1)]
 
 
 class TestJoins:
@@ -81,14 +87,6 @@ class TestFrames:
     def test_an_empty_table_is_counted(self, spark):
         assert values(row_counts({"a": spark.range(2), "b": spark.range(0)})) == [("a", 2), ("b", 0)]
 
-    @pytest.mark.parametrize(("rows", "files", "shuffled"), [(20_000, 1, False), (60_000, 1, True), (60_000, 8, False)])
-    def test_only_a_few_files_of_middle_size_are_spread(self, spark, tmp_path, rows, files, shuffled):
-        spark.range(0, rows, 1, files).selectExpr("md5(string(id)) AS key").write.parquet(str(tmp_path / "t"))
-        assert ("Exchange" in physical_plan(spread(spark.read.parquet(str(tmp_path / "t"))))) == shuffled
-
-    def test_a_large_input_is_not_spread(self, spark):
-        assert "Exchange" not in physical_plan(spread(spark.range(10**9)))
-
     def test_a_costly_column_is_not_copied_into_filters(self, spark):
         frame = with_costly(spark.range(5), digest="md5(string(id))").where("digest < 'a' OR digest > 'c'")
         assert physical_plan(frame).count("md5(") == 1
@@ -119,7 +117,17 @@ def _far_apart(count: int) -> list[int | None]:
 
 @pytest.mark.parametrize(
     "column",
-    [[], [5], [None, None], [10, 20, None], list(range(100)), list(range(700)), _long_tail(30_000), _far_apart(70_000)],
+    [
+        [],
+        [5],
+        [None, None],
+        [10, 20, None],
+        list(range(100)),
+        list(range(700)),
+        [sign * (2**62 + number) for number in range(2000) for sign in (-1, 1)],
+        _long_tail(30_000),
+        _far_apart(70_000),
+    ],
     ids=lambda column: f"{len(column)} rows",
 )
 class TestPercentiles:

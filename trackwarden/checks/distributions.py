@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from trackwarden.checks.spec import Check
 from trackwarden.functions.numbers import finite
-from trackwarden.functions.sql import as_rows, derive, literal, quoted
-from trackwarden.operators.frames import one_task_per_core, with_null_row
+from trackwarden.functions.sql import as_rows, derive, literal, quoted, record
+from trackwarden.operators.frames import with_null_row
 from trackwarden.operators.joins import join_on
 from trackwarden.operators.quantiles import exact_quantiles
 
@@ -15,8 +15,10 @@ DISTRIBUTION_KINDS = ("mean", "median", "quantile")
 
 # A sketch of 2^14 registers estimates a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
-# An estimated quantile lies within 1/4000 of all positions of the true one.
+# An estimated quantile misses by at most 1/4000 of all positions in the sketch, and half a mark in the merge.
 QUANTILE_ACCURACY = 4000
+MARKS_PER_GROUP = 2000
+SKETCH_GROUPS = 256
 
 
 def statistics_by_genre(raw: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -61,19 +63,34 @@ def estimated_distinct_counts(raw: DataFrame, columns: Sequence[str]) -> DataFra
 
 
 def estimated_quantiles(table: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Estimate quantiles of the finite values of columns in one scan. Each estimate is a value that occurs."""
-    wanted = ", ".join(f"{percent / 100}D" for percent in percents)
+    """Estimate quantiles of the finite values of columns in one scan. Each estimate is a value that occurs.
+
+    Every task of the scan sketches its own rows. The sketches are merged in `SKETCH_GROUPS` groups, each group is
+    reduced to evenly spaced values that stand for equal shares of its rows, and those few values are ranked.
+    """
+    shares = " ".join(str((mark + 0.5) / MARKS_PER_GROUP) for mark in range(MARKS_PER_GROUP))
+    marks = f"CAST(split('{shares}', ' ') AS ARRAY<DOUBLE>)"
     summaries = ", ".join(
-        f"struct({literal(name)}, count({value}), percentile_approx({value}, array({wanted}), {QUANTILE_ACCURACY}))"
+        f"struct({literal(name)}, count({value}), percentile_approx({value}, {marks}, {QUANTILE_ACCURACY}))"
         for name in columns
         for value in [finite(quoted(name))]
     )
-    return (
-        one_task_per_core(table)
+    grouped = with_null_row(table).select("*", *derive(_group=f"spark_partition_id() % {SKETCH_GROUPS}"))
+    column = "PARTITION BY column_name"
+    ranked = (
+        grouped.groupBy("_group")
         .agg(*derive(summaries=f"array({summaries})"))
-        .selectExpr("inline(summaries) AS (column_name, value_count, estimates)")
-        .selectExpr("*", f"posexplode(array({', '.join(map(literal, percents))})) AS (index, quantile_percent)")
-        .selectExpr("column_name", "quantile_percent", "value_count", "estimates[index] AS estimate")
+        .selectExpr("inline(summaries) AS (column_name, weight, marks)")
+        .selectExpr("column_name", "weight", "explode_outer(marks) AS value")
+        .select("*", *derive(reached=f"sum(weight) OVER ({column} ORDER BY value)", total=f"sum(weight) OVER ({column})"))
+    )
+    estimates = [
+        record(quantile_percent=literal(percent), estimate=f"min(IF(reached >= total * {percent / 100}D, value, NULL))")
+        for percent in percents
+    ]
+    summary = derive(value_count=f"max(total) DIV {MARKS_PER_GROUP}", estimates=f"array({', '.join(estimates)})")
+    return ranked.groupBy("column_name").agg(*summary).selectExpr("*", "inline(estimates)").select(
+        "column_name", "quantile_percent", "value_count", "estimate"
     )
 
 

@@ -18,7 +18,7 @@ from trackwarden.models.inputs import staged_tracks
 from trackwarden.operators.frames import labelled
 from trackwarden.operators.selection import top_k
 from trackwarden.sources.schemas import SOURCE_COLUMNS
-from trackwarden.sources.tables import read_spread, read_table, read_tables
+from trackwarden.sources.tables import read_table, read_tables
 from trackwarden.storage.warehouse import Warehouse
 
 DELIVERED_TABLES = ("tracks_raw", "track_reloads")
@@ -154,7 +154,7 @@ def approx_distinct_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantile_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and tails of the raw numeric columns."""
     columns = ["energy", "danceability", "instrumentalness", "tempo", "loudness", "popularity", "stream_count"]
-    raw = read_spread(spark, data_dir, "tracks_raw")
+    raw = read_table(spark, data_dir, "tracks_raw")
     return distributions.estimated_quantiles(raw, columns, [1, 25, 50, 75, 99])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.models.dedup import best_rows
 from trackwarden.models.staging import STAGED_COLUMNS, stage
-from trackwarden.sources.tables import read_spread, read_table
+from trackwarden.sources.tables import read_table
 
 
 def staged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,11 +14,6 @@ def staged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(read_table(spark, data_dir, "tracks_raw"))
 
 
-def spread_staged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged tracks, on all cores even if the raw table is one small file."""
-    return stage(read_spread(spark, data_dir, "tracks_raw"))
-
-
 def unique_tracks(spark: SparkSession, data_dir: str, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
     """The given columns of the deduplicated catalogue."""
-    return best_rows(spread_staged_tracks(spark, data_dir), columns)
+    return best_rows(staged_tracks(spark, data_dir), columns)

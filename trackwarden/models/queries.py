@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackwarden.config import DEFAULT_RUN, STAMP_COLUMNS, Run
 from trackwarden.models import artists, dedup, dimensions, enrichment, facts
 from trackwarden.models.dedup import TRACK_COLUMNS
-from trackwarden.models.inputs import spread_staged_tracks, unique_tracks
+from trackwarden.models.inputs import staged_tracks, unique_tracks
 from trackwarden.models.measures import MEASURED_COLUMNS, measure
 from trackwarden.models.publishing import publish
 from trackwarden.models.staging import expose_staged
@@ -25,12 +25,12 @@ def stage_tracks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def dedup_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most popular row of each track, and how many rows it stands for."""
-    return dedup.deduplicate(spread_staged_tracks(spark, data_dir))
+    return dedup.deduplicate(staged_tracks(spark, data_dir))
 
 
 def link_duplicate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier ids that are one track, through any chain of re-issues and corrected titles."""
-    return dedup.link_source_ids(spread_staged_tracks(spark, data_dir))
+    return dedup.link_source_ids(staged_tracks(spark, data_dir))
 
 
 def classify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

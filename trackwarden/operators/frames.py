@@ -16,10 +16,6 @@ from trackwarden.functions.sql import as_rows, derive, literal, quoted
 MAX_PARALLEL_JOBS = 8
 CONDITIONS_PER_STEP = 6
 
-# A Parquet table of up to 128 MiB can be a single row group, which only one task can read.
-# Under 1 MiB that task is done sooner than a shuffle would be.
-_SPREAD_SIZES = range(2**20, 2**27)
-
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few declared rows. They travel inside the plan, so no Python worker has to start."""
@@ -33,20 +29,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return local_frame(spark, rows, schema).hint("broadcast")
 
 
-def spread(frame: DataFrame, *by: str) -> DataFrame:
-    """Deal the rows of a few small files over all cores. Any other input has enough splits and is left alone."""
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = int(estimate / float(spark.conf.get("spark.sql.sources.fileCompressionFactor")))
-    return frame.repartition(cores, *by) if size in _SPREAD_SIZES and 2 * len(frame.inputFiles()) < cores else frame
-
-
-def one_task_per_core(frame: DataFrame) -> DataFrame:
-    """For sketches of a whole table: one task merges them, so there should be one per core and not one per file."""
-    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
-
-
 def with_costly(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add columns that are computed only once per row.
 

@@ -8,19 +8,23 @@ row then looks up its own.
 Steps are frames of each `percentile` and the highest `value` that has it. Null has a step of its own.
 """
 
-import math
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from trackwarden.functions.arrays import constant_array, points_below
 from trackwarden.functions.numbers import exact_ratio
 from trackwarden.functions.sql import derive, literal
-from trackwarden.operators.frames import local_frame, one_task_per_core, small_table
+from trackwarden.operators.frames import local_frame, small_table, with_costly
 
-ESTIMATED_STEPS = 512
 BITS_PER_LEVEL = 16
 
+# An estimate is at most so many points too low.
+ESTIMATE_ERROR = 0.3
+# 64-bit integers fall into at most 32,258 such cells.
+CELLS_PER_DOUBLING = 256
+
 
 def percentile(lower: str, size: str) -> str:
     """The percentile, to two places, of a row with `lower` rows under it in a group; 0 for a lone row."""
@@ -60,24 +64,31 @@ def exact_steps(frame: DataFrame, column: str) -> DataFrame:
 
 
 def estimated_steps(frame: DataFrame, column: str) -> DataFrame:
-    """Steps that put every row within 0.3 points of its exact percentile, from one scan into a sketch.
+    """Steps that put every row of a stored table within 0.3 points of its exact percentile.
 
-    The sketch guarantees the rank of each quantile to a tenth of a point, and two quantiles are a fifth of a
-    point apart. That also holds at values that very many rows share. It does not hold beyond 2^53, where the
-    sketch's doubles cannot tell integers apart; if quantiles lie there, the exact steps are returned.
+    Values are counted in narrow cells of their logarithm, which for everyday values takes one scan. A cell that
+    still holds different values and more rows than a step may is cut further. Neighbouring cells then join into
+    steps, and every row gets the percentile of the lowest value in its step.
     """
-    quantiles = constant_array([step / ESTIMATED_STEPS for step in range(1, ESTIMATED_STEPS)], "DOUBLE")
-    sketch = derive(
-        ends=f"coalesce(percentile_approx(bigint({column}), {quantiles}, {2 * ESTIMATED_STEPS}), array())",
-        filled=f"count({column})",
-        others="greatest(count(*) - 1, 1)",
-    )
-    ends, filled, others = one_task_per_core(frame).agg(*sketch).first()
-    if any(abs(end) >= 2**53 for end in ends):
-        return exact_steps(frame, column)
-
-    lower = [(end, math.ceil(step * filled / ESTIMATED_STEPS)) for step, end in enumerate([*ends, 2**63 - 1])]
-    steps = [(end, min(100.0, 100 * rows / others)) for end, rows in [*lower, (None, filled)]]
+    values = frame.select(*derive(value=f"bigint({column})"))
+    cells = _cells(values, f"floor(sign(value) * log2(abs(double(value)) + 1) * {CELLS_PER_DOUBLING})")
+    others = max(sum(cell.size for cell in cells) - 1, 1)
+    step_size = others * ESTIMATE_ERROR / 100
+    settled, crowded = [], [cell for cell in cells if cell.low is not None]
+    while True:
+        settled += [cell for cell in crowded if cell.low == cell.high or cell.size <= step_size]
+        crowded = sorted(cell for cell in crowded if cell.low < cell.high and cell.size > step_size)
+        if not crowded:
+            break
+        crowded = _parts(values, crowded)
+
+    highest, lower, counted = {}, 0, 0
+    for cell in sorted(settled):
+        if counted + cell.size - lower > step_size:
+            lower = counted
+        highest[lower] = cell.high
+        counted += cell.size
+    steps = [(value, min(100.0, 100 * rows / others)) for rows, value in [*highest.items(), (counted, None)]]
     return local_frame(frame.sparkSession, steps, "value bigint, percentile double")
 
 
@@ -89,3 +100,17 @@ def step_function(column: str, steps: DataFrame) -> str:
     percentiles = constant_array([row.percentile for row in rising], "DOUBLE")
     step = points_below(column, [row.value for row in rising], "BIGINT")
     return f"IF({column} IS NULL, {literal(of_null)}, get({percentiles}, {step}))"
+
+
+def _cells(values: DataFrame, cell: str) -> list[Row]:
+    counts = values.groupBy(*derive(cell=cell)).agg(*derive(low="min(value)", high="max(value)", size="count(*)"))
+    return counts.drop("cell").collect()
+
+
+def _parts(values: DataFrame, cells: Sequence[Row]) -> list[Row]:
+    """Cut each of some ascending cells into at most 257 parts, by the highest bits in which its values differ."""
+    index = points_below("value", [cell.high for cell in cells], "BIGINT")
+    lows = constant_array([cell.low for cell in cells], "BIGINT")
+    shifts = constant_array([max((cell.high - cell.low).bit_length() - 8, 0) for cell in cells], "INT")
+    inside = with_costly(values, index=index).where(f"value >= get({lows}, index)")
+    return _cells(inside, f"struct(index, shiftright(value, get({shifts}, index)))")

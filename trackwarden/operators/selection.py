@@ -47,7 +47,7 @@ def keep_first(
 
 def top_k(frame: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """The first `k` rows, led by their `position` from 1. Each task passes on only its own first `k`."""
-    return top_k_per_group(frame, [], order, k)
+    return numbered(frame.orderBy(*map(_sort_column, order)).limit(k), [], order)
 
 
 def top_k_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:

@@ -18,7 +18,7 @@ from trackwarden.models.staging import STAGED_VIEW, expose_staged, stage
 from trackwarden.monitoring.check_log import quality_gate
 from trackwarden.monitoring.recording import log_check_results
 from trackwarden.monitoring.summary import metric_summary
-from trackwarden.operators.frames import run_together, spread
+from trackwarden.operators.frames import run_together
 from trackwarden.plans.layers import ENRICHED_VIEW, LAYERS, SUMMARY_TABLE, model_names, read_model
 from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.storage.warehouse import Warehouse
@@ -64,7 +64,7 @@ class Build:
 
     def intermediate(self) -> None:
         """Store the deduplicated tracks once, so that every later table sees the same row of each track."""
-        self._store({"dedup_tracks": lambda: deduplicate(stage(spread(self._read(RAW_TABLE))))})
+        self._store({"dedup_tracks": lambda: deduplicate(stage(self._read(RAW_TABLE)))})
         tracks = self._read("dedup_tracks")
         self._store(
             {

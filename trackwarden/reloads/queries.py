@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from trackwarden.config import DEFAULT_RUN, Run
 from trackwarden.models.inputs import unique_tracks
 from trackwarden.reloads import history, latest, segments, validity
-from trackwarden.sources.tables import read_spread, read_table
+from trackwarden.sources.tables import read_table
 from trackwarden.storage.warehouse import Warehouse
 
 
 def upsert_latest_tracks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The latest row of each source id, and whether the reloads inserted, updated or kept it."""
     warehouse = Warehouse.temporary(spark)
-    latest.store_catalog(warehouse, read_spread(spark, data_dir, "tracks_raw"))
+    latest.store_catalog(warehouse, read_table(spark, data_dir, "tracks_raw"))
     latest.merge_reloads(warehouse, read_table(spark, data_dir, "track_reloads"), run.run_id)
     return latest.read_latest(warehouse).select("track_id", *history.TRACKED_COLUMNS, "loaded_at", "action")
 
@@ -23,7 +23,7 @@ def upsert_latest_tracks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 def snapshot_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every track, with the period in which it was valid."""
     warehouse = Warehouse.temporary(spark)
-    history.store_first_snapshot(warehouse, read_spread(spark, data_dir, "tracks_raw"))
+    history.store_first_snapshot(warehouse, read_table(spark, data_dir, "tracks_raw"))
     history.apply_reloads(warehouse, read_table(spark, data_dir, "track_reloads"))
     return warehouse.read(history.HISTORY_TABLE)
 
@@ -31,8 +31,8 @@ def snapshot_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_streaming_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of the stored aggregate that the reloads add, remove or change."""
     warehouse = Warehouse.temporary(spark)
-    segments.store_segments(warehouse, read_spread(spark, data_dir, "tracks_raw"))
-    return segments.refresh_segments(warehouse, read_spread(spark, data_dir, "track_reloads"))
+    segments.store_segments(warehouse, read_table(spark, data_dir, "tracks_raw"))
+    return segments.refresh_segments(warehouse, read_table(spark, data_dir, "track_reloads"))
 
 
 def reload_fk_validity(spark: SparkSession, data_dir: str) -> DataFrame:

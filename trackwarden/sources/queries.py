@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.config import DEFAULT_RUN, Run
 from trackwarden.sources import deliveries, run_results
-from trackwarden.sources.tables import read_spread
+from trackwarden.sources.tables import read_table
 from trackwarden.storage.warehouse import Warehouse
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The delivered lines that cannot be loaded and why, as stored in the quarantine table."""
-    lines = read_spread(spark, data_dir, "track_csv_lines")
+    lines = read_table(spark, data_dir, "track_csv_lines")
     return deliveries.store_rejected(lines, Warehouse.temporary(spark), run)
 
 
 def infer_delivery_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each delivered file really has, and where they drift from the declared ones."""
-    return deliveries.inferred_schemas(read_spread(spark, data_dir, "track_csv_lines"))
+    return deliveries.inferred_schemas(read_table(spark, data_dir, "track_csv_lines"))
 
 
 def failed_checks_from_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check in the archived result files that did not pass."""
-    return run_results.failed_checks(read_spread(spark, data_dir, "run_results"))
+    return run_results.failed_checks(read_table(spark, data_dir, "run_results"))

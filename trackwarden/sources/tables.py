@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwarden.operators.frames import spread
 from trackwarden.sources.schemas import TABLES, ddl
 
 LOOKUPS = ("valid_countries", "valid_genres")
@@ -23,11 +22,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work on each row, using all cores even if it is one small file."""
-    return spread(read_table(spark, data_dir, name), "_metadata.row_index")
-
-
 def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file, with the schema of a table."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
