@@ -5,15 +5,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from trackwarden.config import BOUNDS
+from trackwarden.functions.arrays import constant_array
 from trackwarden.functions.sql import derive, literal
 from trackwarden.learning.features import FEATURES, with_role, with_sound_features, with_vector
-from trackwarden.operators.selection import top_k
+from trackwarden.operators.frames import small_table
 from trackwarden.storage.scratch import materialize
 
-# The genre model has one class for each of at most this many genres, the most frequent ones. Genre is free
-# text, and a model with a class for every misspelling would grow with the data.
-MAX_GENRE_CLASSES = 1000
-
 
 def predict_popularity(tracks: DataFrame) -> DataFrame:
     """Add `role` and `predicted_popularity` to the tracks with sound features.
@@ -34,19 +31,20 @@ def predict_popularity(tracks: DataFrame) -> DataFrame:
     return tracks.select("*", *derive(predicted_popularity=f"least({scale.high}, greatest({scale.low}, {estimate}))"))
 
 
-def predict_genre(tracks: DataFrame) -> DataFrame:
+def predict_genre(tracks: DataFrame, max_train_rows: int = 200_000) -> DataFrame:
     """Add `role` and `predicted_genre` to the tracks with sound features; null without train rows.
 
-    The model is Gaussian naive Bayes, which needs only the mean and variance of each feature per genre.
+    The model is Gaussian naive Bayes, which needs only the mean and variance of each feature per genre. It is fitted
+    to the `max_train_rows` train rows with the lowest keys. Keys are hashes, so that is a fair sample of all genres.
     """
     tracks = materialize(with_role(with_sound_features(tracks), "genre != ''"))
-    train = tracks.where("role = 'train'")
-    frequent = top_k(train.groupBy("genre").count(), ["count DESC", "genre"], MAX_GENRE_CLASSES).collect()
-    if not frequent:
+    train = tracks.where("role = 'train'").select("track_key", "genre", *FEATURES)
+    sample = materialize(train.orderBy(*train.columns).limit(max_train_rows))
+    genres = sorted(row.genre for row in sample.select("genre").distinct().collect())
+    if not genres:
         return tracks.select("*", *derive(predicted_genre="string(NULL)"))
 
-    genres = f"array({', '.join(literal(row.genre) for row in sorted(frequent))})"
-    examples = train.selectExpr("*", f"array_position({genres}, genre) - 1 AS label").where("label >= 0")
+    examples = sample.join(small_table(tracks.sparkSession, enumerate(genres), "label int, genre string"), "genre")
     model = NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="").fit(with_vector(examples))
-    prediction = derive(predicted_genre=f"{genres}[int(prediction)]")
+    prediction = derive(predicted_genre=f"{constant_array(genres, 'STRING')}[int(prediction)]")
     return model.transform(with_vector(tracks)).select(*tracks.columns, *prediction)
