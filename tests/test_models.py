@@ -129,6 +129,11 @@ class TestArtists:
         counts = artists.collaboration_groups(tracks).groupBy("group_size", "collaborator_count").count()
         assert values(counts) == [(20_001, 2, 1), (20_001, 19_999, 19_998), (20_001, 20_000, 2)]
 
+    def test_two_such_credits_that_overlap_are_counted_without_listing_pairs_either(self, spark):
+        choirs = [(";".join(f"singer {number}" for number in range(start, start + 20_000)),) for start in (0, 5_000)]
+        counts = artists.collaboration_groups(local_frame(spark, choirs, "artists string"))
+        assert values(counts.groupBy("collaborator_count").count()) == [(19_999, 10_000), (24_999, 15_000)]
+
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 class TestLinking:

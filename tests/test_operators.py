@@ -238,3 +238,13 @@ class TestComponents:
     def test_a_group_needs_only_one_edge_per_member(self, spark):
         members = spark.range(1000).selectExpr("id div 1000 AS team", "id")
         assert_same_rows(star_edges(members, ["team"], "id"), members.selectExpr("0L AS a", "id AS b"))
+
+
+def test_the_passes_of_connected_components_leave_no_files_behind(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    chain = connected_components(session.range(30).selectExpr("id AS a", "id + 1 AS b"))
+    assert set(values(chain, "component", "component_size")) == {(0, 31)}
+    # The result reads each node's leader and each leader's component.
+    assert len(list(tmp_path.iterdir())) == 2

@@ -10,8 +10,8 @@ from trackwarden.functions.sql import derive
 from trackwarden.functions.text import credited_names
 from trackwarden.models.measures import measure
 from trackwarden.operators.components import connected_components
-from trackwarden.operators.frames import run_together
-from trackwarden.operators.joins import lookup
+from trackwarden.operators.frames import run_together, union_all
+from trackwarden.operators.joins import join_on, lookup
 from trackwarden.operators.profiles import Distinct
 from trackwarden.operators.selection import keep_first
 from trackwarden.storage.scratch import materialize
@@ -27,6 +27,8 @@ _CAREER_MEASURES = """
     first_release_year last_release_year career_span_years
 """.split()
 
+_TROUPES_PER_COPY = 256
+
 # The tiers of an artist and their bounds.
 _CAREER_TIERS = {
     "artist_tier": first_match(
@@ -113,21 +115,37 @@ def _most_used_spellings(credits: DataFrame) -> DataFrame:
 def _collaborator_counts(lineups: DataFrame) -> DataFrame:
     """Count the distinct partners of each artist from distinct line-ups of two or more.
 
-    An artist's largest line-up counts by its size alone, so a credit of thousands of names is not turned
-    into millions of pairs. Only the partners from its other line-ups are listed, to see which ones are new.
+    Artists who play in exactly the same line-ups have the same partners, so they are counted once, as a troupe.
+    Credits of thousands of names that overlap thus make a few troupes, not millions of pairs.
     """
-    lineups = lineups.select("members", *derive(lineup="unhex(sha2(array_join(members, ';'), 256))"))
-    seats = lineups.selectExpr("lineup", "size(members) AS size", "explode(members) AS node")
-    largest = keep_first(seats, ["node"], ["size DESC", "lineup"])
-    seats = materialize(lookup(seats, largest.selectExpr("node", "lineup AS largest"), ["node"]))
+    seats = lineups.selectExpr("unhex(md5(array_join(members, ';'))) AS lineup", "explode(members) AS node")
+    same_lineups = "struct(bit_xor(xxhash64(1, lineup)) AS high, bit_xor(xxhash64(2, lineup)) AS low)"
+    artists = materialize(seats.groupBy("node").agg(*derive(troupe=same_lineups)))
+    troupes = artists.groupBy("troupe").agg(*derive(node="min(node)", artists="count(*)"))
+    troupe_seats = materialize(lookup(seats, troupes, ["node"], "inner").drop("node"))
+    reached = lookup(artists, _artists_within_reach(troupe_seats), ["troupe"])
+    return reached.select("node", *derive(collaborators="artists - 1"))
+
 
+def _artists_within_reach(seats: DataFrame) -> DataFrame:
+    """For each troupe, the artists in all its line-ups together.
+
+    Its largest line-up counts by its size alone. Only the troupes of its other line-ups are listed, to see which
+    ones are new, and a long list is copied so that many tasks share that work.
+    """
+    lists = derive(partners="collect_list(struct(troupe AS partner, artists))", artists="sum(artists)")
+    lineups = materialize(seats.groupBy("lineup").agg(*lists, *derive(troupes="count(*)")))
+    sized = materialize(join_on(seats.drop("artists"), lineups.drop("partners"), ["lineup"]))
+    largest = materialize(keep_first(sized, ["troupe"], ["troupes DESC", "lineup"]))
+
+    copies = f"ceil(troupes / {_TROUPES_PER_COPY})"
+    others = join_on(sized, largest.selectExpr("troupe", "lineup AS largest"), ["troupe"]).where("lineup != largest")
+    copied = lineups.selectExpr("lineup", "partners", f"explode(sequence(0, {copies} - 1)) AS copy")
     partners = (
-        seats.where("lineup != largest")
-        .join(lineups, "lineup")
-        .selectExpr("node", "largest", "explode(members) AS partner")
+        others.selectExpr("troupe", "largest", "lineup", f"pmod(xxhash64(troupe), {copies}) AS copy")
+        .join(copied.hint("merge"), ["lineup", "copy"])
+        .selectExpr("troupe", "largest", "inline(partners)")
     )
-    known = seats.selectExpr("lineup AS largest", "node AS partner")
-    new = partners.join(known, ["largest", "partner"], "left_anti").select("node", "partner").distinct()
-    counted = seats.where("lineup = largest").selectExpr("node", "size - 1 AS partners")
-    counted = counted.unionByName(new.selectExpr("node", "1 AS partners"))
-    return counted.groupBy("node").agg(*derive(collaborators="sum(partners)"))
+    known = seats.selectExpr("lineup AS largest", "troupe AS partner")
+    new = partners.join(known, ["largest", "partner"], "left_anti").select("troupe", "partner", "artists").distinct()
+    return union_all([largest, new]).groupBy("troupe").agg(*derive(artists="sum(artists)"))

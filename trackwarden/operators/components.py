@@ -1,12 +1,13 @@
 """Connected components of a graph, by repeated contraction."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from trackwarden.functions.sql import as_rows, derive
 from trackwarden.operators.joins import lookup
-from trackwarden.storage.scratch import materialize
+from trackwarden.storage.scratch import materialize, materialized
 
 
 def star_edges(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -22,26 +23,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node takes the name of the neighbour, or itself, that comes first in hash order, and
     edges within one name vanish. That order is unrelated to the shape of the graph, so the graph shrinks by
     a constant factor per pass and even a long chain needs only logarithmically many. Every pass is written
-    to shared storage, which keeps plans short and a lost executor cheap.
+    to shared storage, which keeps plans short and a lost executor cheap, and is removed when it has served.
     """
-    renamings = []
-    edges = _simplified(edges)
-    while True:
-        renamings.append(materialize(_leaders(edges)))
-        edges = _simplified(_renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1]))
-        if edges.isEmpty():
-            break
-
-    leaders = renamings.pop()
-    for earlier in reversed(renamings):
-        leaders = _renamed(earlier, "leader", leaders)
-    leaders = materialize(leaders)
+    with ExitStack() as all_renamings, ExitStack() as latest_edges:
+        renamings = []
+        edges = latest_edges.enter_context(materialized(_simplified(edges)))
+        while not renamings or not edges.isEmpty():
+            renamings.append(all_renamings.enter_context(materialized(_leaders(edges))))
+            renamed = _renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1])
+            with latest_edges.pop_all():
+                edges = latest_edges.enter_context(materialized(_simplified(renamed)))
+
+        leaders = renamings.pop()
+        for earlier in reversed(renamings):
+            leaders = _renamed(earlier, "leader", leaders)
+        leaders = materialize(leaders)
     components = leaders.groupBy("leader").agg(*derive(component="min(node)", component_size="count(*)"))
     return lookup(leaders, components, ["leader"]).drop("leader")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").select(*derive(a="least(a, b)", b="greatest(a, b)")).distinct())
+    return edges.where("a != b").select(*derive(a="least(a, b)", b="greatest(a, b)")).distinct()
 
 
 def _leaders(edges: DataFrame) -> DataFrame:
