@@ -84,3 +84,5 @@ def test_an_alert_is_not_repeated_and_a_late_value_moves_it(warehouse, tmp_path)
         arrivals.add([series | {"id": day, "run_timestamp": datetime(2025, 11, day), "metric_value": value}])
         arrivals.catch_up()
         assert values(warehouse.read(quality.TRANSITIONS_TABLE), "id", "transition") == transitions
+    ever_written = warehouse.spark.read.parquet(f"{warehouse.root}/{quality.TRANSITIONS_TABLE}/00000000[123]-*")
+    assert values(ever_written, "id") == [5, 7]

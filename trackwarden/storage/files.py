@@ -12,13 +12,26 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def glob(self, pattern: str) -> list[str]:
-        """The full paths that match a pattern, sorted."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in matches)
+        """The full paths that match a pattern, sorted. They leave the JVM in one piece, however many they are."""
+        matches = self._system.globStatus(self._path(pattern))
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0"))
+
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
+    def copy(self, path: str, target: "Files", target_path: str) -> None:
+        """Copy a file to a new path, which may be on another file system."""
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path(path), target._system, self._path(target_path), False, False, self._settings)
 
     def uri(self, path: str) -> str:
         """A path in the full, percent-encoded form in which Spark reports the files that it reads."""

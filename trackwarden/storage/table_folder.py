@@ -3,11 +3,14 @@
 Spark's overwrite mode deletes the old files before it writes the new ones, so a stopped job loses the table.
 Here every write goes to a new folder, `<number>-<mode>-<label>-<attempt>`, and counts only once a marker file
 stands in it. Nothing is overwritten or removed, so a running query also keeps the state that it started with.
+A write that stands for several earlier ones ends its name with the number of the first of them.
 """
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Mapping
+from functools import cached_property
 from typing import Any, Literal, NamedTuple, Self
 from uuid import uuid4
 
@@ -25,50 +28,59 @@ def digest(text: str) -> str:
 
 
 class Write(NamedTuple):
-    """One attempt to change a table, as the name of its folder describes it."""
+    """One attempt to change a table, as the name of its folder describes it. It replaces the writes from `since` on."""
 
     folder: str
     number: int
     mode: Mode
     label_digest: str
+    since: int
 
     @classmethod
     def of_folder(cls, folder: str) -> Self:
-        number, mode, label_digest, _ = folder.rpartition("/")[2].split("-")
-        return cls(folder, int(number), mode, label_digest)
+        number, mode, label_digest, _, *since = folder.rpartition("/")[2].split("-")
+        return cls(folder, int(number), mode, label_digest, 0 if mode == "full" else int(since[0] if since else number))
+
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
 
 
 class TableFolder:
-    """All attempts to change one table."""
+    """All attempts to change one table, as a single listing of its folder found them."""
 
     def __init__(self, files: Files, path: str):
         self._files = files
         self._path = path
+        self._attempts = [Write.of_folder(folder) for folder in files.glob(f"{path}/*-*-*-*")]
 
-    def committed(self) -> list[Write]:
-        """Every write that counts, the oldest first."""
-        markers = self._files.glob(f"{self._path}/*/{MARKER}")
-        return [Write.of_folder(marker.removesuffix(f"/{MARKER}")) for marker in markers]
-
+    @cached_property
     def live(self) -> list[Write]:
-        """The writes that make up the table now: the latest full copy and everything after it."""
-        writes = self.committed()
-        start = max((index for index, write in enumerate(writes) if write.mode == "full"), default=0)
-        return writes[start:]
+        """The writes that make up the table, the oldest first.
+
+        A number is given out only when the one before it is committed. So the only append with its number needs no
+        look at its marker if a later write follows, and a long log opens as fast as a short one.
+        """
+        rivals = Counter(write.number for write in self._attempts)
+        found = []
+        for write in reversed(self._attempts):
+            if found and write.number >= found[-1].since:
+                continue
+            if (found and write.mode == "append" and rivals[write.number] == 1) or self._is_committed(write):
+                found.append(write)
+        return found[::-1]
 
     def superseded(self) -> list[Write]:
         """Earlier states and abandoned attempts. A write that may still be running is not among them."""
-        live = self.live()
-        latest = live[-1].number if live else 0
-        attempts = map(Write.of_folder, self._files.glob(f"{self._path}/*-*-*-*"))
-        return [write for write in attempts if write.number <= latest and write not in live]
+        return [write for write in self._attempts if write.number <= self._latest and write not in self.live]
 
     def has_label(self, label: str | None) -> bool:
-        return bool(label and self._files.glob(f"{self._path}/*-{digest(label)}-*/{MARKER}"))
+        wanted = label and digest(label)
+        return any(write.label_digest == wanted and self._is_committed(write) for write in self._attempts)
 
-    def next_write(self, mode: Mode, label: str | None) -> Write:
-        number = max((write.number for write in self.committed()), default=0) + 1
-        return Write.of_folder(f"{self._path}/{number:09d}-{mode}-{digest(label or '')}-{uuid4().hex[:8]}")
+    def next_write(self, mode: Mode, label: str | None, since: int | None = None) -> Write:
+        name = f"{self._latest + 1:09d}-{mode}-{digest(label or '')}-{uuid4().hex[:8]}"
+        return Write.of_folder(f"{self._path}/{name}-{since}" if since else f"{self._path}/{name}")
 
     def commit(self, write: Write, details: Mapping[str, Any]) -> None:
         """Make a write count, unless another job has committed one since it began. This is a guard, not a lock."""
@@ -79,3 +91,10 @@ class TableFolder:
     def details(self, write: Write) -> dict[str, Any]:
         """What a write was committed with."""
         return json.loads(self._files.read_text(f"{write.folder}/{MARKER}"))
+
+    @property
+    def _latest(self) -> int:
+        return self.live[-1].number if self.live else 0
+
+    def _is_committed(self, write: Write) -> bool:
+        return self._files.is_file(f"{write.folder}/{MARKER}")

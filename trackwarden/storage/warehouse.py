@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 
@@ -12,15 +13,14 @@ from trackwarden.errors import NotBuilt
 from trackwarden.functions.sql import derive
 from trackwarden.operators.frames import local_frame, union_all
 from trackwarden.operators.joins import join_on
-from trackwarden.operators.selection import keep_first
 from trackwarden.storage.files import PARQUET_OPTIONS, Files
 from trackwarden.storage.scratch import scratch_folder
 from trackwarden.storage.table_folder import MARKER, Mode, TableFolder, Write, digest
 
 logger = logging.getLogger(__name__)
 
-# Upserts that may pile up on a table before they are folded into one full copy.
-MAX_PENDING_UPSERTS = 16
+# So many pending upserts of like age are folded into one. A changed row is thus copied logarithmically often.
+UPSERTS_PER_FOLD = 4
 
 
 class Draft(NamedTuple):
@@ -30,8 +30,8 @@ class Draft(NamedTuple):
     write: Write
     details: Mapping[str, Any]
 
-    def commit(self) -> None:
-        self.table.commit(self.write, self.details)
+    def commit(self, basis: Mapping[str, str] | None = None) -> None:
+        self.table.commit(self.write, {**self.details, "basis": dict(basis or {})})
         logger.info("wrote %s", self.write.folder)
 
 
@@ -62,11 +62,20 @@ class Warehouse:
         return sorted({*stored, *self._sources})
 
     def exists(self, name: str) -> bool:
-        return name in self._sources or bool(self._table(name).committed())
+        return name in self._sources or bool(self._table(name).live)
 
     def is_current(self, name: str, label: str) -> bool:
         """Whether the latest write to a table carries this label."""
-        return any(write.label_digest == digest(label) for write in self._table(name).committed()[-1:])
+        return any(write.label_digest == digest(label) for write in self._table(name).live[-1:])
+
+    def state(self, name: str) -> str:
+        """A text that changes with every write to a table. It is empty for a source or a missing table."""
+        return "".join(write.name for write in self._table(name).live[-1:])
+
+    def basis(self, name: str) -> dict[str, str]:
+        """The states that a replaced table was computed from, as far as its writer has recorded them."""
+        table = self._table(name)
+        return table.details(table.live[-1]).get("basis", {}) if table.live else {}
 
     def location(self, name: str) -> str:
         """The folder of plain Parquet files that a replaced or compacted table consists of."""
@@ -95,24 +104,30 @@ class Warehouse:
         return {name: self._read(name, live) for name, live in writes.items()}
 
     def replace(
-        self, name: str, frame: DataFrame, label: str | None = None, partition_by: str | None = None
+        self,
+        name: str,
+        frame: DataFrame,
+        label: str | None = None,
+        partition_by: str | None = None,
+        basis: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Make `frame` the whole content of a table and return it as stored."""
         draft = self.draft(name, frame, label, partition_by)
-        draft.commit()
+        draft.commit(basis)
         return self._scan([draft.write], frame.schema)
 
     def draft(self, name: str, frame: DataFrame, label: str | None = None, partition_by: str | None = None) -> Draft:
         """Do the slow part of `replace`. The table stays as it is until the draft is committed."""
-        return self._write(name, frame, "full", label, partition_by=partition_by)
+        table = self._writable(name)
+        return _drafted(table, table.next_write("full", label), frame, partition_by=partition_by)
 
     def append(self, name: str, frame: DataFrame, label: str | None = None) -> None:
         """Add rows to a table, unless a write with this label has happened before."""
-        table = self._table(name)
-        if any(write.mode == "upsert" for write in table.live()):
+        table = self._writable(name)
+        if any(write.mode == "upsert" for write in table.live):
             raise ValueError(f"{name} is kept by key; use upsert")
         if not table.has_label(label):
-            self._write(name, frame, "append", label).commit()
+            _drafted(table, table.next_write("append", label), frame).commit()
 
     def upsert(
         self,
@@ -122,19 +137,21 @@ class Warehouse:
         removed: DataFrame | None = None,
         label: str | None = None,
     ) -> None:
-        """Insert or replace one row per key, unless a write with this label has happened before.
+        """Put the rows of `frame` in place of all rows with their keys, unless this label has been written before.
 
-        Keys in `removed` leave the table, except those that `frame` brings back. Only the changes are
-        written, so the cost follows their size and not that of the table.
+        Keys in `removed` leave the table, except those that `frame` brings back. Only the changes are written,
+        and later folded into each other, so the cost follows their size. Only `compact` rewrites the rest.
         """
-        if self._table(name).has_label(label):
+        table = self._writable(name)
+        if table.has_label(label):
             return
         changes = frame.select("*", *derive(_removed="false"))
         if removed is not None:
             changes = union_all([changes, removed.select(*keys, *derive(_removed="true"))])
-        self._write(name, changes, "upsert", label, keys=keys).commit()
-        if sum(write.mode == "upsert" for write in self._live(name)) > MAX_PENDING_UPSERTS:
-            self.compact(name)
+        _drafted(table, table.next_write("upsert", label), changes, keys).commit()
+        while due := _due_for_folding((table := self._table(name)).live):
+            folded = _overlaid([self._scan([write], changes.schema) for write in due], keys)
+            _drafted(table, table.next_write("upsert", None, due[0].since), folded, keys).commit()
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one copy, if it has grown by appends or upserts."""
@@ -145,37 +162,24 @@ class Warehouse:
     def _table(self, name: str) -> TableFolder:
         return TableFolder(self._files, f"{self.root}/{name}")
 
+    def _writable(self, name: str) -> TableFolder:
+        if name in self._sources:
+            raise ValueError(f"{name} is a source and cannot be written")
+        return self._table(name)
+
     def _live(self, name: str) -> list[Write]:
-        if writes := self._table(name).live():
+        if writes := self._table(name).live:
             return writes
         raise NotBuilt(f"{self.root} has no table {name}")
 
-    def _write(
-        self,
-        name: str,
-        frame: DataFrame,
-        mode: Mode,
-        label: str | None,
-        keys: Sequence[str] = (),
-        partition_by: str | None = None,
-    ) -> Draft:
-        if name in self._sources:
-            raise ValueError(f"{name} is a source and cannot be written")
-        table = self._table(name)
-        write = table.next_write(mode, label)
-        frame.write.options(**PARQUET_OPTIONS).parquet(write.folder, partitionBy=partition_by)
-        return Draft(table, write, {"label": label, "keys": list(keys), "schema": frame.schema.jsonValue()})
-
     def _read(self, name: str, writes: Sequence[Write]) -> DataFrame:
         details = self._table(name).details(writes[-1])
-        schema, keys = StructType.fromJson(details["schema"]), details["keys"]
+        schema = StructType.fromJson(details["schema"])
         rows = self._scan([write for write in writes if write.mode != "upsert"], schema)
-        upserts = [
-            self._scan([write], schema).selectExpr("*", f"{write.number} AS _number")
-            for write in writes
-            if write.mode == "upsert"
-        ]
-        return _with_upserts(rows, upserts, keys) if upserts else rows
+        if upserts := [self._scan([write], schema) for write in writes if write.mode == "upsert"]:
+            changed = _overlaid([rows, _overlaid(upserts, details["keys"])], details["keys"])
+            return changed.where("_removed IS NOT TRUE").drop("_removed")
+        return rows
 
     def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
         if not writes:
@@ -183,9 +187,24 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
 
 
-def _with_upserts(rows: DataFrame, upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The rows that no upsert mentions, and the last word on each key that one does."""
-    changes = union_all(upserts)
-    untouched = join_on(rows, changes.select(*keys), keys, "left_anti")
-    latest = changes if len(upserts) == 1 else keep_first(changes, keys, ["_number DESC", "_removed"])
-    return untouched.unionByName(latest.where("NOT _removed").drop("_number")).drop("_removed")
+def _drafted(
+    table: TableFolder, write: Write, frame: DataFrame, keys: Sequence[str] = (), partition_by: str | None = None
+) -> Draft:
+    frame.write.options(**PARQUET_OPTIONS).parquet(write.folder, partitionBy=partition_by)
+    return Draft(table, write, {"keys": list(keys), "schema": frame.schema.jsonValue()})
+
+
+def _overlaid(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its rows in the last layer that has any."""
+
+    def overlay(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        return join_on(earlier, later.select(*keys), keys, "left_anti").unionByName(later)
+
+    return reduce(overlay, layers)
+
+
+def _due_for_folding(live: Sequence[Write]) -> Sequence[Write]:
+    """The latest upserts, if enough of them stand for equally many writes."""
+    latest = [write for write in live if write.mode == "upsert"][-UPSERTS_PER_FOLD:]
+    spans = [write.number - write.since for write in latest]
+    return latest if len(latest) == UPSERTS_PER_FOLD and spans[0] <= spans[-1] else []

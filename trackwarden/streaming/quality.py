@@ -14,6 +14,7 @@ from trackwarden.functions.text import feed_of
 from trackwarden.functions.times import HOUR, more_hours_than, period_number, rounded_hours_between
 from trackwarden.monitoring.metric_log import SERIES_KEYS, alert_transitions, ratio_values
 from trackwarden.monitoring.ratios import alarm_count, row_ratios
+from trackwarden.operators.selection import keep_first
 from trackwarden.storage.scratch import materialized
 from trackwarden.storage.warehouse import Warehouse
 from trackwarden.streaming.sink import into_keyed_table, into_warehouse
@@ -65,8 +66,8 @@ def freshness_gaps(reloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def metric_alerts(metric_log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a table of the moments at which a logged ratio crossed its limit or recovered.
 
-    A batch reopens each of its series from its earliest row on. The transitions before that point stand in
-    for all older values, so a batch that is on time never looks at a long history.
+    A batch reopens each of its series from its earliest row on. The last transition before that point stands in
+    for all older values, so a batch that is on time neither reads old values nor rewrites old transitions.
     """
 
     def write_batch(batch: DataFrame, label: str) -> None:
@@ -86,8 +87,10 @@ def _redo_transitions(warehouse: Warehouse, reopened: DataFrame, label: str) ->
 
     stored = warehouse.read(TRANSITIONS_TABLE) if warehouse.exists(TRANSITIONS_TABLE) else recent.limit(0)
     known = stored.drop("transition").join(reopened, SERIES_KEYS)
-    series = values.unionByName(known.where("run_timestamp < since")).select(*recent.columns)
-    warehouse.upsert(TRANSITIONS_TABLE, alert_transitions(series), ["id"], removed=known, label=label)
+    standing = keep_first(known.where("run_timestamp < since"), SERIES_KEYS, ["run_timestamp DESC", "id DESC"])
+    redone = alert_transitions(values.unionByName(standing)).where("run_timestamp >= since")
+    withdrawn = known.where("run_timestamp >= since")
+    warehouse.upsert(TRANSITIONS_TABLE, redone.select(*recent.columns, "transition"), ["id"], withdrawn, label)
 
 
 def _gaps(spans: DataFrame) -> DataFrame:
