@@ -210,10 +210,13 @@ class TestRules:
         results = rules.run_rules(self.declared(spark, *limits), raw, FailureStore(warehouse), NOW)
         assert Counter(values(results, "status")) == {"warn": 250, "pass": 50}
 
-    def test_an_implausible_number_of_rules_is_refused_rather_than_cut(self, spark, warehouse, monkeypatch):
-        monkeypatch.setattr(rules, "MAX_RULES", 1)
-        with pytest.raises(BadChecks, match="more than 1 rules"):
-            rules.run_rules(self.declared(spark, {}, {}), {}, FailureStore(warehouse), NOW)
+    def test_rules_of_several_scans_all_get_their_verdict_and_evidence(self, spark, warehouse, monkeypatch):
+        monkeypatch.setattr(rules, "RULES_PER_SCAN", 2)
+        raw, store = {"tracks_raw": raw_frame(spark, track(genre=None))}, FailureStore(warehouse, "rules")
+        for count in (5, 1, 0):
+            results = rules.run_rules(self.declared(spark, *[{}] * count), raw, store, NOW)
+            assert by_key(results, "rule_id", "failures") == dict.fromkeys(range(count), 1)
+            assert values(store.sizes(), "check_name") == sorted(store.tables()) == [f"rule_{n}" for n in range(count)]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])

@@ -1,12 +1,13 @@
 """Keeping what failed, so that someone can look into it."""
 
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from trackwarden.checks.rows import failing_rows
-from trackwarden.checks.spec import ROW_KINDS, TABLE_KINDS, VALUE_KINDS, Check
+from trackwarden.checks.spec import COUNTED_KINDS, ROW_KINDS, TABLE_KINDS, VALUE_KINDS, Check
 from trackwarden.checks.suite import Suite
 from trackwarden.functions.ladders import first_match
 from trackwarden.functions.sql import derive, literal, one_of, quoted
@@ -50,24 +51,20 @@ class FailureStore:
     def run(self, suite: Suite) -> DataFrame:
         """Run a suite, replace the evidence of its models and return its results.
 
-        Only models with a failing row check are read again, and only for those checks.
+        Only models with a failing row check are read again, and only for those checks. A result's `seconds` are
+        those of the scan that it shared with the other checks.
         """
-        scans, values = run_together(
-            suite.spark, [lambda: materialize(suite.scan_observations()), lambda: materialize(suite.counted_values())]
-        )
-        verdicts = suite.verdicts(scans, values)
-        # One row per declared check.
-        results = verdicts.collect()
-        observed = {result.check_name: result.observed for result in results if result.failures}
-        failed = [check for check in suite.checks if check.name in observed]
-
-        def replace_evidence(model: str) -> None:
-            checks = [check for check in failed if check.model == model]
-            self._replace(model, checks, _evidence(suite.tables[model], checks, values, observed))
-
-        outdated = {check.model for check in failed} | suite.models.intersection(self.area.tables())
-        run_together(suite.spark, [partial(replace_evidence, model) for model in outdated])
-        return local_frame(suite.spark, results, verdicts.schema)
+        return self._run(suite, part=0)
+
+    def run_in_parts(self, suites: Iterable[Suite]) -> DataFrame:
+        """Run suites that together are all checks of this store, one after the other, and return all results."""
+        results, models = [], set()
+        for part, suite in enumerate(suites):
+            results.append(materialize(self._run(suite, part)))
+            models |= {_table_name(model, part) for model in suite.models}
+        for outdated in set(self.area.tables()) - models:
+            self.area.replace(outdated, self.area.read(outdated).limit(0), partition_by="check_name")
+        return union_all(results)
 
     def store_failing_rows(self, model: str, table: DataFrame, checks: Sequence[Check]) -> DataFrame:
         """Replace a model's evidence by the rows that fail its row checks, and return it as stored."""
@@ -102,15 +99,47 @@ class FailureStore:
         )
         return numbered(listed, [], ["severity", "failed_records DESC", "kind", "column_name", "check_name"])
 
+    def _run(self, suite: Suite, part: int) -> DataFrame:
+        (scans, scan_seconds), (values, value_seconds) = run_together(
+            suite.spark, [partial(_timed, suite.scan_observations), partial(_timed, suite.counted_values)]
+        )
+        counted = one_of("check_name", [check.name for check in suite.checks if check.kind in COUNTED_KINDS])
+        seconds = f"IF(problem IS NULL, IF({counted}, {literal(value_seconds)}, {literal(scan_seconds)}), NULL)"
+        verdicts = suite.verdicts(scans, values).select("*", *derive(seconds=seconds))
+        # One row per declared check.
+        results = verdicts.collect()
+        observed = {result.check_name: result.observed for result in results if result.failures}
+        failed = [check for check in suite.checks if check.name in observed]
+
+        def replace_evidence(model: str) -> None:
+            checks = [check for check in failed if check.model == model]
+            self._replace(model, checks, _evidence(suite.tables[model], checks, values, observed), part)
+
+        stored = self.area.tables()
+        outdated = {model for model in suite.models if _table_name(model, part) in stored}
+        outdated |= {check.model for check in failed}
+        run_together(suite.spark, [partial(replace_evidence, model) for model in outdated])
+        return local_frame(suite.spark, results, verdicts.schema)
+
     def _all_rows(self) -> DataFrame:
         stored = [self.area.read(model).selectExpr(*_SHARED_COLUMNS) for model in self.area.tables()]
         return union_all([local_frame(self.area.spark, [], ddl(_SHARED_COLUMNS)), *stored])
 
-    def _replace(self, model: str, checks: Sequence[Check], evidence: DataFrame) -> DataFrame:
+    def _replace(self, model: str, checks: Sequence[Check], evidence: DataFrame, part: int = 0) -> DataFrame:
         about = [(check.name, model, check.reported_kind, check.subject, check.severity) for check in checks]
         described = small_table(self.area.spark, about, ddl(_ABOUT_CHECK)).join(evidence, "check_name")
         # Rebalancing gives each check files of a good size, however few or many of its rows each task found.
-        return self.area.replace(model, described.hint("rebalance", "check_name"), partition_by="check_name")
+        balanced = described.hint("rebalance", "check_name")
+        return self.area.replace(_table_name(model, part), balanced, partition_by="check_name")
+
+
+def _table_name(model: str, part: int) -> str:
+    return f"{model}.{part}" if part else model
+
+
+def _timed(observe: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
+    start = time.perf_counter()
+    return materialize(observe()), time.perf_counter() - start
 
 
 def _evidence(table: DataFrame, failed: Sequence[Check], values: DataFrame, observed: Mapping[str, float]) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, Row
 
@@ -10,13 +11,12 @@ from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check
 from trackwarden.checks.suite import Suite
 from trackwarden.config import Bounds
-from trackwarden.errors import BadChecks
 from trackwarden.functions.sql import derive
 
 RULE_KINDS = ("not_null", "unique", "between", "length", "accepted_values")
 
-# Rules are settings that become query expressions. A table with more of them is taken to be a mistake.
-MAX_RULES = 10_000
+# Rules become query expressions. So many of them share one query, and with it one scan of their tables.
+RULES_PER_SCAN = 1000
 
 # The failure store that keeps the evidence of rules apart from that of the standard checks.
 RULES_STORE = "rules"
@@ -29,10 +29,8 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame], store: FailureS
 
     A rule that does not fit its table gets status `error` and says why in `problem`; the others still run.
     """
-    declared = rules.take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise BadChecks(f"more than {MAX_RULES} rules; run them in several sets")
-    results = store.run(Suite([_as_check(rule) for rule in declared], tables, run_at))
+    parts = batched(map(_as_check, rules.toLocalIterator()), RULES_PER_SCAN)
+    results = store.run_in_parts(Suite(checks, tables, run_at) for checks in chain([next(parts, ())], parts))
     rule_id = derive(rule_id=f"bigint(substring(check_name, {len(_NAME_PREFIX) + 1}))")
     return results.select(*rule_id, "severity", "failures", "status", "problem")
 

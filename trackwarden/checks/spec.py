@@ -25,6 +25,8 @@ TABLE_KINDS = {
     "recent",
     "freshness",
 }
+# Kinds for which values have to be counted.
+COUNTED_KINDS = VALUE_KINDS | {"distinct"}
 
 
 @dataclass(frozen=True)

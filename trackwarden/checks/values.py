@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.checks.expressions import Probe, probe_of
-from trackwarden.checks.spec import VALUE_KINDS, Check
+from trackwarden.checks.spec import COUNTED_KINDS, Check
 from trackwarden.functions.sql import as_rows, derive, literal
 from trackwarden.operators.frames import local_frame, small_table, union_all
 
@@ -21,7 +21,7 @@ _READING_SCHEMA = "probe int, check_name string, fewest int, sees_null boolean,
 def counted_values(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each `failing_value` of a check with its `occurrences` and what it adds to the check's `observed` number."""
     schemas = {model: table.schema for model, table in tables.items()}
-    by_check = {check: probe_of(check, schemas) for check in checks if check.kind in VALUE_KINDS | {"distinct"}}
+    by_check = {check: probe_of(check, schemas) for check in checks if check.kind in COUNTED_KINDS}
     if not by_check:
         return local_frame(spark, [], _RESULT_SCHEMA)
 
