@@ -1,20 +1,23 @@
 """Reading delivered files, exports, lookups and result files. The broken lines are made up for the tests."""
 
+import gzip
 import json
 from datetime import datetime
 
 import pytest
 
 from tests.support import by_key, csv_text, frame_of, records, stopping_at, track, values
-from trackwarden.config import DEFAULT_RUN
+from trackwarden.config import DEFAULT_RUN, Run
 from trackwarden.errors import BadInput
 from trackwarden.operators.frames import local_frame
 from trackwarden.sources import deliveries, run_results
-from trackwarden.sources.exports import read_export
+from trackwarden.sources.exports import FAILED_EXPORTS_TABLE, SHORT_NAMES, export_outcomes, load_exports
 from trackwarden.sources.schemas import RAW_COLUMNS, SOURCE_COLUMNS
 from trackwarden.sources.tables import read_lookups
+from trackwarden.storage.warehouse import Warehouse
 
 NOON = datetime(2025, 12, 1, 12)
+AT_NOON = Run("noon", NOON)
 
 
 def line(**fields: str) -> str:
@@ -28,15 +31,32 @@ def delivered(spark, *lines: str):
     return frame_of(spark, "track_csv_lines", rows)
 
 
+def inbox(tmp_path, files: dict[str, str | bytes]) -> str:
+    for name, content in files.items():
+        path = tmp_path / "inbox" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(tmp_path / "inbox")
+
+
+@pytest.fixture
+def small_splits(spark, tmp_path) -> Warehouse:
+    """A warehouse whose session cuts even small files into many splits."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    return Warehouse(session, str(tmp_path / "warehouse"))
+
+
 class TestDeliveries:
-    def test_files_round_trip_into_the_raw_table(self, spark, warehouse, tmp_path):
+    def test_files_round_trip_into_the_raw_table(self, warehouse, tmp_path):
         sent = [track(track_name=' a,"b" \\ ', album_name=None, energy=1e-5, stream_count=2**63 - 1), track(genre="歌")]
         folder = tmp_path / "in box"
         (folder / "feed 1+%").mkdir(parents=True)
         (folder / "feed 1+%" / "a.csv").write_text(csv_text(sent), newline="\r\n")
         (folder / "notes.txt").write_text("not a delivery\nat all")
 
-        raw = deliveries.load_delivery(deliveries.read_delivery(spark, str(folder), NOON), warehouse, DEFAULT_RUN)
+        raw = deliveries.load_delivery(warehouse, str(folder), AT_NOON)
         origin = {"loaded_at": NOON, "source_file": "feed 1+%/a.csv"}
         assert records(raw.sort("line_no")) == [
             {name: row[name] for name in SOURCE_COLUMNS} | origin | {"line_no": number}
@@ -44,34 +64,40 @@ class TestDeliveries:
         ]
         assert warehouse.read(deliveries.QUARANTINE_TABLE).isEmpty()
 
-    def test_lines_are_numbered_although_many_tasks_read_one_file(self, spark, tmp_path):
-        session = spark.newSession()
-        session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-        session.conf.set("spark.sql.files.openCostInBytes", "0")
+    def test_lines_are_numbered_although_many_tasks_read_one_file(self, small_splits, tmp_path):
         sizes = {"long.csv": 2000, "short.csv": 9, "tiny.csv": 1}
-        for name, size in sizes.items():
-            (tmp_path / name).write_text("\n".join(map(str, range(1, size + 1))))
-        lines = values(deliveries.read_delivery(session, str(tmp_path), NOON), "source_file", "line_no", "line")
-        assert lines == [(name, no, str(no)) for name, size in sizes.items() for no in range(1, size + 1)]
-
-    def test_a_manifest_puts_parts_back_into_their_file(self, spark, tmp_path):
-        (tmp_path / "part-1").write_text("a\nb\n")
-        (tmp_path / "part-2").write_text("c\n")
+        folder = inbox(tmp_path, {name: "\n".join(map(str, range(1, size + 1))) for name, size in sizes.items()})
+        deliveries.load_delivery(small_splits, folder, AT_NOON)
+        lines = values(small_splits.read(deliveries.QUARANTINE_TABLE), "source_file", "line_no", "line")
+        assert lines == [(name, no, str(no)) for name, size in sizes.items() for no in range(2, size + 1)]
+
+    def test_a_manifest_puts_parts_back_into_their_file(self, spark, warehouse, tmp_path):
+        folder = inbox(tmp_path, {"part-1": f"header\n{line(track_id='b')}\n", "part-2": f"{line(track_id='c')}\n"})
         parts = [("part-1", "whole.csv", 1, NOON), ("part-2", "whole.csv", 3, NOON)]
         schema = "path string, source_file string, first_line bigint, delivered_at timestamp"
         manifest = local_frame(spark, parts, schema)
-        lines = deliveries.read_delivery(spark, str(tmp_path), DEFAULT_RUN.run_at, manifest)
-        assert values(lines) == [("whole.csv", no, text, NOON) for no, text in enumerate("abc", start=1)]
+        raw = deliveries.load_delivery(warehouse, folder, DEFAULT_RUN, manifest)
+        origins = values(raw, "source_file", "line_no", "track_id", "loaded_at")
+        assert origins == [("whole.csv", 2, "b", NOON), ("whole.csv", 3, "c", NOON)]
 
-        (tmp_path / "stray").write_text("d\n")
         with pytest.raises(Exception, match="stray is not in the manifest"):
-            values(deliveries.read_delivery(spark, str(tmp_path), NOON, manifest))
+            deliveries.load_delivery(warehouse, inbox(tmp_path, {"stray": "d\n"}), AT_NOON, manifest)
+
+    def test_every_csv_file_is_loaded_whatever_its_name(self, warehouse, tmp_path):
+        text = csv_text([track()])
+        files = dict.fromkeys(["a.csv", "C.CSV", "_d.csv", "_feed/x/.e.csv", "_day=1/f.csv"], text)
+        files["b.csv.gz"] = gzip.compress(text.encode())
+        folder = inbox(tmp_path, files | {"_SUCCESS": "", "_temporary/0/unfinished.csv": text})
+        assert values(deliveries.load_delivery(warehouse, folder, AT_NOON), "source_file") == sorted(files)
+
+    def test_a_file_that_cannot_be_unpacked_is_named(self, warehouse, tmp_path):
+        with pytest.raises(BadInput, match=r"cannot unpack b\.csv\.zip"):
+            deliveries.load_delivery(warehouse, inbox(tmp_path, {"a.csv": "header", "b.csv.zip": "PK"}), AT_NOON)
 
-    @pytest.mark.parametrize("folder", ["", "missing"])
-    def test_a_folder_without_csv_files_is_an_error(self, spark, tmp_path, folder):
-        (tmp_path / "notes.txt").write_text("no tracks today")
+    @pytest.mark.parametrize("files", [{}, {"notes.txt": "no tracks today"}, {"empty.csv": ""}])
+    def test_a_folder_without_csv_files_is_an_error(self, warehouse, tmp_path, files):
         with pytest.raises(BadInput, match="no CSV file"):
-            deliveries.read_delivery(spark, str(tmp_path / folder), NOON)
+            deliveries.load_delivery(warehouse, inbox(tmp_path, files), AT_NOON)
 
     def test_each_unreadable_line_is_set_aside_with_its_reason(self, spark):
         broken = {
@@ -93,10 +119,11 @@ class TestDeliveries:
         lines = delivered(spark, line(artist_name='"' + 'a,""' * 200_000 + '"'))
         assert values(deliveries.loaded_tracks(lines), "artist_name") == ['a,"' * 200_000]
 
-    def test_a_stopped_load_leaves_the_old_raw_table(self, spark, warehouse):
-        deliveries.load_delivery(delivered(spark, line(track_id="old")), warehouse, DEFAULT_RUN)
+    @pytest.mark.parametrize("load", [deliveries.load_delivery, load_exports])
+    def test_a_stopped_load_leaves_the_old_raw_table(self, warehouse, tmp_path, load):
+        load(warehouse, inbox(tmp_path, {"a.csv": csv_text([track(track_id="old")])}), DEFAULT_RUN)
         with stopping_at(deliveries.RAW_TABLE):
-            deliveries.load_delivery(delivered(spark, line(track_id="new")), warehouse, DEFAULT_RUN)
+            load(warehouse, inbox(tmp_path, {"a.csv": csv_text([track(track_id="new")])}), DEFAULT_RUN)
         assert values(warehouse.read(deliveries.RAW_TABLE), "track_id") == ["old"]
 
     def test_one_odd_value_decides_the_type_of_a_column(self, spark):
@@ -111,23 +138,52 @@ class TestDeliveries:
 
 
 class TestExports:
-    def test_columns_are_found_by_name(self, spark, tmp_path):
-        sent = track(track_name='a,"b"', loaded_at=NOON, source_file="export.csv")
+    def test_each_file_is_read_by_its_own_header(self, warehouse, tmp_path):
+        sent = track(track_name='a,"b" \\', album_name=None, musical_key=7, loaded_at=NOON)
         header = ["other", "key", "mode", *(name for name in reversed(SOURCE_COLUMNS) if "musical" not in name)]
-        (tmp_path / "export.csv").write_text(csv_text([sent | {"other": "x", "key": 1, "mode": 1}], header))
-        raw = read_export(spark, str(tmp_path), NOON)
+        files = {
+            "_plain.CSV": "﻿\n\r\n" + csv_text([sent]).replace("\n", "\r\n\n"),
+            "short names.csv": csv_text([sent | {"other": "x", "key": 7, "mode": 1}], header).rstrip(),
+        }
+        raw = load_exports(warehouse, inbox(tmp_path, files), AT_NOON, aliases=SHORT_NAMES)
         assert raw.dtypes == list(RAW_COLUMNS.items())
-        assert records(raw) == [{name: sent[name] for name in RAW_COLUMNS}]
-
-    def test_a_missing_column_is_named(self, spark, tmp_path):
-        (tmp_path / "export.csv").write_text(csv_text([track()], [name for name in SOURCE_COLUMNS if name != "tempo"]))
-        with pytest.raises(BadInput, match="lack the columns tempo"):
-            read_export(spark, str(tmp_path), NOON)
-
-    def test_an_unreadable_number_stops_the_load(self, spark, tmp_path):
-        (tmp_path / "export.csv").write_text(csv_text([track(tempo="fast")]))
-        with pytest.raises(Exception, match="MALFORMED_RECORD"):
-            read_export(spark, str(tmp_path), NOON).collect()
+        expected = [{name: sent[name] for name in RAW_COLUMNS} | {"source_file": file} for file in files]
+        assert records(raw.sort("source_file")) == expected
+
+    def test_records_may_span_lines_and_splits(self, small_splits, tmp_path):
+        titles = [f'{number}\n\n"a",\r\n' * (number % 4) + "end" for number in range(100)] + ["x\n" * 4000]
+        folder = inbox(tmp_path, {"long.csv": csv_text(track(track_name=title, label="\n") for title in titles)})
+        assert values(load_exports(small_splits, folder, AT_NOON), "track_name") == sorted(titles)
+
+    def test_a_file_fails_as_a_whole_and_is_named_with_its_first_fault(self, warehouse, tmp_path):
+        header, good = ",".join(SOURCE_COLUMNS), line()
+        quote, stray = "a stray or unclosed quote", line(track_name='stray"quote')
+        faults = {
+            "": ("bad_header", None, "no header"),
+            header.replace("tempo", "Tempo"): ("bad_header", 1, "the header lacks tempo"),
+            f"\n{header},genre": ("bad_header", 2, "the header repeats genre"),
+            f'{header},a"b': ("bad_header", 1, quote),
+            f"{header}\n{good}\n{good},extra\ncut": ("bad_row", 3, "20 fields instead of 19"),
+            f"{header}\n{stray}\n{good}\n{stray}": ("bad_row", 2, quote),
+            f'{header}\n{good}\n"unclosed\n{good}': ("bad_row", 3, quote),
+            f"{header}\n{line(tempo='fast')}": ("bad_row", 2, "an unreadable number in tempo"),
+        }
+        files = {f"{number}.csv": text for number, text in enumerate(faults)}
+        load_exports(warehouse, inbox(tmp_path, files | {"bare.csv": header, "ok.csv": f"{header}\n{good}"}), AT_NOON)
+        failed = by_key(warehouse.read(FAILED_EXPORTS_TABLE), "source_file", "status", "line_no", "problem")
+        assert failed == {name: faults[text] for name, text in files.items()}
+        outcomes = by_key(export_outcomes(warehouse), "source_file", "status", "track_id")
+        assert outcomes == {name: (fault[0], None) for name, fault in failed.items()} | {"ok.csv": ("loaded", "T1")}
+
+    @pytest.mark.parametrize(
+        ("text", "complaint"),
+        [("track_id", "b.csv, line 1: the header lacks track_name"), (csv_text([track(tempo="fast")]), "b.csv, line 2")],
+    )
+    def test_on_request_a_failed_file_stops_the_whole_load(self, warehouse, tmp_path, text, complaint):
+        folder = inbox(tmp_path, {"a.csv": csv_text([track()]), "b.csv": text})
+        with pytest.raises(BadInput, match=complaint):
+            load_exports(warehouse, folder, AT_NOON, stop_on_failure=True)
+        assert warehouse.tables() == []
 
 
 def test_a_lookup_must_have_its_declared_header(spark, tmp_path):
@@ -154,3 +210,15 @@ def test_a_result_file_counts_whole_or_not_at_all(spark):
         ("whole", "one", "second", "UNKNOWN", 0),
     ]
     assert values(run_results.unreadable_files(files), "file_path") == ["cut", "empty", "list", "longer"]
+
+
+def test_a_result_file_is_exactly_one_object_whatever_its_metadata(spark):
+    results = '"results": [{"unique_id": "test.feed.t", "status": "fail"}]'
+    readable = {
+        f'{{"metadata": {{"a": 1, "a": 2, "invocation_id": "one"}}, {results}}}': "one",
+        f'{{"metadata": 5, "seal": [], {results}}}': None,
+    }
+    trailers = [',"x":1', ',"whole":true} junk', ',{"seal":"forged"}]} junk', ",{}"]
+    bodies = [*readable, *(f"{{{results}}}{trailer}" for trailer in trailers)]
+    files = frame_of(spark, "run_results", [{"file_path": body, "body": body} for body in bodies])
+    assert by_key(run_results.failed_checks(files), "file_path", "invocation_id") == readable

@@ -29,7 +29,8 @@ from trackwarden.plans.refresh import refresh_warehouse
 from trackwarden.plans.reload import run_reload
 from trackwarden.plans.upkeep import compact_warehouse
 from trackwarden.session import build_session
-from trackwarden.sources.deliveries import RAW_TABLE
+from trackwarden.sources.deliveries import QUARANTINE_TABLE, RAW_TABLE
+from trackwarden.sources.exports import FAILED_EXPORTS_TABLE
 from trackwarden.sources.run_results import failed_checks, read_result_files
 from trackwarden.sources.tables import read_lookups, read_parquet
 from trackwarden.storage.warehouse import Warehouse
@@ -44,13 +45,15 @@ type Command = Callable[[SparkSession, Namespace], DataFrame]
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a delivery, build the marts, check them and decide the quality gate."""
-    return run_daily(spark, args.input, args.warehouse, _run(args), _checks(args), by_header=args.by_header)
+    return run_daily(spark, args.input, args.warehouse, _run(args), _checks(args), **_loading(args))
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the raw table with a folder of CSV files."""
-    raw = load_tracks(Warehouse(spark, args.warehouse), args.input, _run(args), by_header=args.by_header)
-    return row_counts({RAW_TABLE: raw})
+    warehouse = Warehouse(spark, args.warehouse)
+    raw = load_tracks(warehouse, args.input, _run(args), **_loading(args))
+    set_aside = FAILED_EXPORTS_TABLE if args.by_header else QUARANTINE_TABLE
+    return row_counts({RAW_TABLE: raw, set_aside: warehouse.read(set_aside)})
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -150,7 +153,8 @@ def build_parser() -> ArgumentParser:
     timed.add_argument("--run-at", type=datetime.fromisoformat, help="ISO time of the run, in UTC (default: now)")
     timed.add_argument("--run-id", help="give a retry the id of its first attempt (default: command and run time)")
     checked.add_argument("--checks", metavar="TOML", type=Path, help="file that changes, adds or turns off checks")
-    loaded.add_argument("--by-header", action="store_true", help="find CSV columns by name; stop at a broken row")
+    loaded.add_argument("--by-header", action="store_true", help="find CSV columns by name; leave broken files out")
+    loaded.add_argument("--stop-on-failure", action="store_true", help="with --by-header: a broken file is an error")
 
     parser = ArgumentParser(prog="trackwarden", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -213,5 +217,9 @@ def _run(args: Namespace) -> Run:
     return Run(args.run_id or f"{args.command.__name__}-{run_at.isoformat()}", run_at)
 
 
+def _loading(args: Namespace) -> dict[str, bool]:
+    return {"by_header": args.by_header, "stop_on_failure": args.stop_on_failure}
+
+
 def _checks(args: Namespace) -> list[Check]:
     return catalog_checks(overrides=args.checks.read_text() if args.checks else "")

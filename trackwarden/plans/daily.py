@@ -13,8 +13,8 @@ from trackwarden.monitoring.summary import dimension_scores
 from trackwarden.operators.frames import row_counts
 from trackwarden.plans.build import Build, gate_passed
 from trackwarden.plans.layers import LAYERS, SUMMARY_TABLE
-from trackwarden.sources.deliveries import QUARANTINE_TABLE, RAW_TABLE, load_delivery, read_delivery
-from trackwarden.sources.exports import read_export
+from trackwarden.sources.deliveries import QUARANTINE_TABLE, RAW_TABLE, load_delivery
+from trackwarden.sources.exports import FAILED_EXPORTS_TABLE, SHORT_NAMES, load_exports
 from trackwarden.sources.tables import LOOKUPS, read_lookups
 from trackwarden.storage.warehouse import Warehouse
 
@@ -29,19 +29,20 @@ def run_daily(
     checks: Sequence[Check] | None = None,
     manifest: DataFrame | None = None,
     by_header: bool = False,
+    stop_on_failure: bool = False,
 ) -> DataFrame:
     """Load the files in `<input_folder>/tracks` and `<input_folder>/lookups`, build the marts and check them.
 
     The marts are written whatever the checks say, but the quality report is refreshed only if the gate
     passes. Called again with the same run id, the job picks up at the step where it stopped.
-    `manifest` and `by_header` are those of `load_tracks`.
+    `manifest`, `by_header` and `stop_on_failure` are those of `load_tracks`.
 
     Returns one row per loaded table and mart: its size, its failed and warned checks, and the gate.
     """
     warehouse = Warehouse(spark, output_folder)
     build = Build(warehouse, run, resume=True)
-    loaded = [RAW_TABLE] if by_header else [RAW_TABLE, QUARANTINE_TABLE]
-    build.step(loaded, partial(load_tracks, warehouse, f"{input_folder}/tracks", run, manifest, by_header))
+    load = partial(load_tracks, warehouse, f"{input_folder}/tracks", run, manifest, by_header, stop_on_failure)
+    build.step([RAW_TABLE, FAILED_EXPORTS_TABLE if by_header else QUARANTINE_TABLE], load)
     build.lookups(read_lookups(spark, f"{input_folder}/lookups"))
     build.layers()
     summary = warehouse.read(SUMMARY_TABLE)
@@ -54,15 +55,21 @@ def run_daily(
 
 
 def load_tracks(
-    warehouse: Warehouse, folder: str, run: Run, manifest: DataFrame | None = None, by_header: bool = False
+    warehouse: Warehouse,
+    folder: str,
+    run: Run,
+    manifest: DataFrame | None = None,
+    by_header: bool = False,
+    stop_on_failure: bool = False,
 ) -> DataFrame:
-    """Replace the raw table with a folder of CSV files and return it.
+    """Replace the raw table with a folder of CSV files, which may come with a `manifest`, and return it.
 
-    The folder is a supplier's delivery, which may come with a `manifest`, or with `by_header` an export.
+    The folder is a supplier's delivery, whose broken lines are quarantined. With `by_header` it holds exports, of
+    which a broken one is left out as a whole or, with `stop_on_failure`, stops the load.
     """
     if by_header:
-        return warehouse.replace(RAW_TABLE, read_export(warehouse.spark, folder, run.run_at), run.run_id)
-    return load_delivery(read_delivery(warehouse.spark, folder, run.run_at, manifest), warehouse, run)
+        return load_exports(warehouse, folder, run, manifest, stop_on_failure, SHORT_NAMES)
+    return load_delivery(warehouse, folder, run, manifest)
 
 
 def _outcome(warehouse: Warehouse, results: DataFrame) -> DataFrame:

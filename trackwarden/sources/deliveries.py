@@ -1,97 +1,55 @@
-"""Delivered CSV files: numbering their lines, reading the good ones and setting the others aside.
+"""Delivered CSV files, with one record per line: reading the good lines and setting the others aside."""
 
-Spark's CSV reader guesses its way past stray quotes and cannot tell on which line a record stood. Suppliers
-need both to resend a line, so the files are read as text and split by a strict pattern.
-"""
-
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trackwarden.config import Run
 from trackwarden.errors import BadInput
-from trackwarden.functions.numbers import finite
 from trackwarden.functions.sql import derive, literal
 from trackwarden.operators.frames import run_together, with_costly
 from trackwarden.operators.joins import lookup
+from trackwarden.sources.csv_fields import fields_of, number_in, with_source_columns, without_carriage_return
+from trackwarden.sources.csv_files import CsvFiles, with_line_numbers
 from trackwarden.sources.schemas import SOURCE_COLUMNS
-from trackwarden.storage.files import Files
-from trackwarden.storage.scratch import materialize
+from trackwarden.storage.scratch import materialized
 from trackwarden.storage.warehouse import Warehouse
 
 RAW_TABLE = "tracks_raw"
 QUARANTINE_TABLE = "quarantined_lines"
 
-# A field is wholly quoted, with inner quotes doubled, or free of quotes. The quantifiers are possessive, so
-# a field of any length is matched without backtracking.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_WELL_SHAPED = rf"^{_FIELD}(?:,{_FIELD}){{{len(SOURCE_COLUMNS) - 1}}}\z"
-_FIELD_TEXT = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
-_INTEGER = r"^-?\d++\z"
-_DOUBLE = r"^-?\d++(\.\d++)?([eE][-+]?\d++)?\z"
-
 # Inferred types, from the narrowest to the widest.
 _INFERRED_TYPES = ["empty", "bigint", "double", "string"]
 
-# The text of each source column in the array `fields`, and the type of those that are numbers.
-_FIELDS = {name: f"get(fields, {index})" for index, name in enumerate(SOURCE_COLUMNS)}
-_NUMBERS = {name: kind for name, kind in SOURCE_COLUMNS.items() if kind != "string"}
-
 
-def read_delivery(
-    spark: SparkSession, folder: str, delivered_at: datetime, manifest: DataFrame | None = None
-) -> DataFrame:
-    """Read the `*.csv` files under a folder as `source_file`, `line_no`, `line` and `delivered_at`.
+def load_delivery(warehouse: Warehouse, folder: str, run: Run, manifest: DataFrame | None = None) -> DataFrame:
+    """Replace the raw table and the quarantine with the `CsvFiles` under a folder; return the raw table.
 
-    If the delivery comes with a `manifest`, that names its files instead. For each `path` under the folder
-    it gives the `source_file` that the file is, or is a part of, its `first_line` and its `delivered_at`.
+    Each line is parsed once, into a scratch table that is removed when both tables are written. Rows are loaded at
+    the time of the run. If the delivery comes with a `manifest`, that names its files instead. For each `path`
+    under the folder it gives the `source_file` that the file is, or is a part of, its `first_line` and its
+    `delivered_at`.
     """
-    pattern = "*.csv" if manifest is None else "*"
-    require_files(spark, folder, pattern)
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    lines = _numbered_lines(text, path_below(spark, folder))
-    if manifest is None:
-        return lines.selectExpr("path AS source_file", "line_no", "line", f"{literal(delivered_at)} AS delivered_at")
-    first_line = "coalesce(first_line, raise_error(path || ' is not in the manifest'))"
-    return lookup(lines, manifest, ["path"]).selectExpr(
-        "source_file", f"{first_line} + line_no - 1 AS line_no", "line", "delivered_at"
-    )
-
-
-def require_files(spark: SparkSession, folder: str, pattern: str) -> None:
-    """Fail unless some file under a folder has a matching name, so that a lost delivery never empties a table."""
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    if not Files(spark, folder).glob(folder) or listing.load(folder).where("length > 0").isEmpty():
-        raise BadInput(f"no CSV file in {folder}")
-
-
-def path_below(spark: SparkSession, folder: str) -> str:
-    """The expression for the path, below a folder, of the file that a row was read from."""
-    encoded = f"substring(_metadata.file_path, {len(Files(spark, folder).uri(folder)) + 2})"
-    return f"url_decode(replace({encoded}, '+', '%2B'))"
+    lines = CsvFiles(warehouse.spark, folder, whatever_their_name=manifest is not None).lines()
+    trimmed = lines.selectExpr("* EXCEPT (line)", f"{without_carriage_return('line')} AS line")
+    with materialized(_parsed(trimmed)) as parsed:
+        if parsed.isEmpty():
+            raise BadInput(f"no CSV file in {folder} has any text")
+        rows = _with_origin(with_line_numbers(parsed), run, manifest)
+        tables = {RAW_TABLE: _loaded(rows), QUARANTINE_TABLE: _rejected(rows)}
+        writes = [partial(warehouse.replace, name, table, run.run_id) for name, table in tables.items()]
+        raw, _ = run_together(warehouse.spark, writes)
+    return raw
 
 
 def loaded_tracks(lines: DataFrame) -> DataFrame:
-    """One typed row per line that is well shaped and whose numbers all read. Ranges are not judged."""
-    columns = {name: name if name in _NUMBERS else _text(field) for name, field in _FIELDS.items()}
-    readable = _judged(lines).where("well_shaped AND bad_number IS NULL")
-    return readable.select(*derive(**columns, loaded_at="delivered_at"), "source_file", "line_no")
+    """One typed row per numbered line that is well shaped and whose numbers all read. Ranges are not judged."""
+    return _loaded(_parsed(lines))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, with the reason and, for a bad number, the first such column."""
-    rejected = _judged(lines).where("NOT well_shaped OR bad_number IS NOT NULL")
-    why = derive(reason="IF(well_shaped, 'bad_number', 'bad_shape')", column_name="IF(well_shaped, bad_number, NULL)")
-    return rejected.select("source_file", "line_no", "line", *why)
-
-
-def load_delivery(lines: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
-    """Replace the raw table and the quarantine with the contents of a delivery; return the raw table."""
-    store_raw = partial(warehouse.replace, RAW_TABLE, loaded_tracks(lines), run.run_id)
-    raw, _ = run_together(warehouse.spark, [store_raw, partial(store_rejected, lines, warehouse, run)])
-    return raw
+    """The numbered lines that cannot be loaded, with the reason and, for a bad number, the first such column."""
+    return _rejected(_parsed(lines))
 
 
 def store_rejected(lines: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -105,8 +63,8 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     records = _with_fields(lookup(lines, headers, ["source_file", "line"], "left_anti")).where("well_shaped")
     values = records.selectExpr("source_file", "posexplode(fields) AS (index, text)")
     width = f"""CASE WHEN text = '' THEN 0
-        WHEN {_number("text", "bigint")} IS NOT NULL THEN 1
-        WHEN {_number("text", "double")} IS NOT NULL THEN 2 ELSE 3 END"""
+        WHEN {number_in("text", "bigint")} IS NOT NULL THEN 1
+        WHEN {number_in("text", "double")} IS NOT NULL THEN 2 ELSE 3 END"""
     widest = values.groupBy("source_file", "index").agg(
         *derive(value_count="count_if(text != '')", width=f"max({width})")
     )
@@ -125,53 +83,37 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(text: DataFrame, path: str) -> DataFrame:
-    """Number the lines of each file although many tasks read it, each one its own split.
-
-    Rows of a split carry consecutive ids; the sizes of the splits before it give the rest. The ids depend
-    on how the files were dealt to tasks, so they are written down before anything relies on them.
-    """
-    tagged = materialize(
-        text.select(
-            *derive(
-                path=path,
-                split="_metadata.file_block_start",
-                row_id="monotonically_increasing_id()",
-                line=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
-            )
-        )
-    )
-    splits = tagged.groupBy("path", "split").agg(*derive(size="count(*)", last_id="max(row_id)"))
-    shifts = splits.selectExpr("path", "split", "sum(size) OVER (PARTITION BY path ORDER BY split) - last_id AS shift")
-    return lookup(tagged, shifts, ["path", "split"]).selectExpr("path", "row_id + shift AS line_no", "line")
+def _with_origin(rows: DataFrame, run: Run, manifest: DataFrame | None) -> DataFrame:
+    if manifest is None:
+        return rows.select("*", *derive(source_file="path", delivered_at=literal(run.run_at)))
+    first_line = "coalesce(first_line, raise_error(path || ' is not in the manifest'))"
+    return lookup(rows, manifest, ["path"]).selectExpr("* EXCEPT (line_no)", f"{first_line} + line_no - 1 AS line_no")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add whether a line is `well_shaped` and, if so, the array of its `fields` without their outer quotes."""
-    fields = f"""CASE WHEN NOT contains(line, '"') THEN split(line, ',')
-        WHEN line RLIKE r'{_WELL_SHAPED}' THEN regexp_extract_all(line || ',', r'{_FIELD_TEXT}', 1) END"""
     shape = derive(well_shaped=f"array_size(fields) <=> {len(SOURCE_COLUMNS)}")
-    return with_costly(lines, fields=fields).select("*", *shape)
+    return with_costly(lines, fields=fields_of("line")).select("*", *shape)
 
 
-def _judged(lines: DataFrame) -> DataFrame:
-    """The lines that should hold a record, with their numbers and the first `bad_number` that does not read."""
-    records = _with_fields(lines.where("line_no != 1 AND line != ''"))
-    numbers = {name: _number(_FIELDS[name], kind) for name, kind in _NUMBERS.items()}
-    unreadable = " ".join(f"WHEN {name} IS NULL AND {_FIELDS[name]} != '' THEN '{name}'" for name in numbers)
-    return with_costly(with_costly(records, **numbers), bad_number=f"CASE {unreadable} END")
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Add the source columns, or the `reason` why they cannot be read. Only then is the text of the line kept."""
+    fields = {name: f"get(fields, {index})" for index, name in enumerate(SOURCE_COLUMNS)}
+    return with_source_columns(_with_fields(lines), fields).selectExpr(
+        "* EXCEPT (line, fields, well_shaped, bad_number)",
+        "CASE WHEN NOT well_shaped THEN 'bad_shape' WHEN bad_number IS NOT NULL THEN 'bad_number' END AS reason",
+        "IF(well_shaped, bad_number, NULL) AS column_name",
+        "nvl2(reason, line, NULL) AS line",
+    )
 
 
-def _text(field: str) -> str:
-    """The text of a field with its inner quotes single again; null if it is empty."""
-    return f"""IF({field} = '', NULL, replace({field}, '""', '"'))"""
+def _loaded(parsed: DataFrame) -> DataFrame:
+    readable = parsed.where("line_no != 1 AND reason IS NULL")
+    return readable.select(*SOURCE_COLUMNS, *derive(loaded_at="delivered_at"), "source_file", "line_no")
 
 
-def _number(text: str, kind: str) -> str:
-    """A text as a number; null unless it is plain digits that fit the type."""
-    if kind == "double":
-        return f"IF({text} RLIKE r'{_DOUBLE}', {finite(text)}, NULL)"
-    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {kind}), NULL)"
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where("line_no != 1 AND line != ''").select("source_file", "line_no", "line", "reason", "column_name")
 
 
 def _array(texts: list[str]) -> str:

@@ -1,31 +1,143 @@
-"""Catalogue exports: CSV files that name their columns in a header and may have them in any order.
+"""Catalogue exports: CSV files that name their columns in a header, each file in an order of its own.
 
-Unlike a supplier's delivery, an export is all or nothing: a row that cannot be read stops the load.
+A quoted field may hold line breaks. Spark's reader would give such a file to one task. Here any number of tasks
+read its lines, and only the few lines with an odd number of quotes are compared to see where a record goes on.
+Unlike a supplier's delivery, a file is all or nothing: it fails as a whole at its first unreadable record.
 """
 
-from datetime import datetime
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from trackwarden.config import Run
 from trackwarden.errors import BadInput
 from trackwarden.functions.sql import derive, literal
-from trackwarden.sources.deliveries import path_below, require_files
-from trackwarden.sources.schemas import SOURCE_COLUMNS, ddl
+from trackwarden.operators.frames import local_frame, union_all, with_costly
+from trackwarden.operators.joins import join_on, lookup
+from trackwarden.operators.selection import keep_first
+from trackwarden.sources.csv_fields import fields_of, is_well_quoted, with_source_columns, without_carriage_return
+from trackwarden.sources.csv_files import CsvFiles, with_line_numbers
+from trackwarden.sources.deliveries import RAW_TABLE
+from trackwarden.sources.schemas import SOURCE_COLUMNS
+from trackwarden.storage.scratch import materialize, materialized
+from trackwarden.storage.warehouse import Warehouse
 
-# Shorter names that exports use for source columns.
-ALIASES = {"key": "musical_key", "mode": "musical_mode"}
+FAILED_EXPORTS_TABLE = "failed_exports"
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# Shorter names that some exports use for source columns.
+SHORT_NAMES = {"musical_key": "key", "musical_mode": "mode"}
 
+_BAD_QUOTE = "'a stray or unclosed quote'"
 
-def read_export(spark: SparkSession, folder: str, loaded_at: datetime) -> DataFrame:
-    """Read the `*.csv` files under a folder, which share one header, as raw tracks. Other columns are left out."""
-    require_files(spark, folder, "*.csv")
-    header = {ALIASES.get(title, title): title for title in spark.read.csv(folder, **_CSV_OPTIONS).columns}
-    if missing := [name for name in SOURCE_COLUMNS if name not in header]:
-        raise BadInput(f"the CSV files in {folder} lack the columns {', '.join(missing)}")
 
-    schema = ddl({title: SOURCE_COLUMNS.get(name, "string") for name, title in header.items()})
-    rows = spark.read.csv(folder, schema, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
-    columns = {name: header[name] for name in SOURCE_COLUMNS}
-    return rows.select(*derive(**columns, loaded_at=literal(loaded_at), source_file=path_below(spark, folder)))
+def load_exports(
+    warehouse: Warehouse,
+    folder: str,
+    run: Run,
+    manifest: DataFrame | None = None,
+    stop_on_failure: bool = False,
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace the raw table with the readable `CsvFiles` under a folder, and return it.
+
+    Every other file is named in `failed_exports`, with its `status`, `bad_header` or `bad_row`, and the `line_no` and
+    `problem` of its first fault. With `stop_on_failure` such a file is an error instead, and no table changes.
+    `aliases` gives second names under which a header may list a source column. A `manifest` lists the files instead
+    of their endings, each `path` with the `source_file` that it is known as.
+    """
+    files = CsvFiles(warehouse.spark, folder, whatever_their_name=manifest is not None)
+    listed = local_frame(warehouse.spark, [(path, path) for path in files.paths], "path string, source_file string")
+    if manifest is not None:
+        named = listed.select("path").join(manifest, "path", "left")
+        listed = named.selectExpr("path", "coalesce(source_file, path) AS source_file")
+
+    def refuse(failed: DataFrame) -> None:
+        if stop_on_failure and (first := failed.orderBy("source_file").first()):
+            raise BadInput(f"{first.source_file}, line {first.line_no or 1}: {first.problem}")
+
+    with materialized(files.lines()) as lines:
+        records = _records(with_line_numbers(lines))
+        headers = materialize(_headers(listed, records, aliases or {}))
+        bad_headers = _faults(headers, "bad_header")
+        refuse(bad_headers)
+        with materialized(_parsed(records, headers.where("problem IS NULL"))) as rows:
+            failed = materialize(union_all([bad_headers, _faults(rows, "bad_row")]))
+            refuse(failed)
+            warehouse.replace(FAILED_EXPORTS_TABLE, failed, run.run_id)
+            sound = join_on(rows, failed.select("source_file"), ["source_file"], "left_anti")
+            raw = sound.select(*SOURCE_COLUMNS, *derive(loaded_at=literal(run.run_at)), "source_file")
+            return warehouse.replace(RAW_TABLE, raw, run.run_id)
+
+
+def export_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The rows of the last load with the `status` `loaded`, and one otherwise empty row per failed file."""
+    loaded = warehouse.read(RAW_TABLE).select("*", *derive(status="'loaded'"))
+    return union_all([loaded, warehouse.read(FAILED_EXPORTS_TABLE).select("source_file", "status")])
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each `record` that is not empty, with its `path` and the `line_no` on which it starts."""
+    placed = lookup(lines, _continued_lines(lines), ["path", "line_no"])
+    joined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+    long = placed.where("first_line IS NOT NULL").groupBy("path", "first_line").agg(*derive(line=joined))
+    both = union_all([placed.where("first_line IS NULL"), long.withColumnRenamed("first_line", "line_no")])
+    return both.select("path", "line_no", *derive(record=without_carriage_return("line"))).where("record != ''")
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The lines of the records that span several, each with its record's `first_line`.
+
+    Lines with an odd number of quotes take turns in opening and closing such a record. A pair that cannot do so is
+    left as it is, to be found unreadable; a stray quote therefore never gathers the rest of its file in one task.
+    """
+    odd = lines.where("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
+    in_file = "OVER (PARTITION BY path ORDER BY line_no)"
+    able = derive(opens=is_well_quoted("""line || '"'"""), closes=is_well_quoted("""'"' || trimmed"""))
+    turns = (
+        odd.select("*", *derive(trimmed=without_carriage_return("line")))
+        .select("path", "line_no", *able)
+        .select("*", *derive(turn=f"row_number() {in_file}", next=f"lead(struct(line_no, closes)) {in_file}"))
+    )
+    pairs = turns.where("turn % 2 = 1 AND opens AND next.closes")
+    return pairs.selectExpr("path", "line_no AS first_line", "explode(sequence(line_no, next.line_no)) AS line_no")
+
+
+def _headers(files: DataFrame, records: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """For each file its header's `line_no` and `width`, the `places` of the source columns, or the `problem`."""
+    starts = records.groupBy("path").agg(*derive(line_no="min(line_no)"))
+    first = files.join(lookup(records, starts, ["path", "line_no"], "left_semi"), "path", "left")
+    names = {name: literal(name) for name in SOURCE_COLUMNS}
+    names |= {
+        name: f"IF(array_contains(titles, {names[name]}), {names[name]}, {literal(alias)})"
+        for name, alias in aliases.items()
+    }
+    titled = with_costly(first, titles=fields_of("record"))
+    titled = titled.select("*", *derive(names=f"array({', '.join(names.values())})"))
+    layout = derive(
+        width="array_size(titles)",
+        places="transform(names, name -> int(array_position(titles, name)) - 1)",
+        missing="array_join(array_except(names, titles), ', ')",
+        repeated="array_join(filter(names, name -> size(array_remove(titles, name)) < size(titles) - 1), ', ')",
+    )
+    problem = f"""CASE WHEN record IS NULL THEN 'no header' WHEN titles IS NULL THEN {_BAD_QUOTE}
+        WHEN missing != '' THEN 'the header lacks ' || missing
+        WHEN repeated != '' THEN 'the header repeats ' || repeated END"""
+    described = titled.select("*", *layout)
+    return described.select("path", "source_file", "line_no", "width", "places", *derive(problem=problem))
+
+
+def _parsed(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The source columns of each record under a sound header, or the `problem` that keeps it from being read."""
+    layouts = headers.drop("problem").withColumnRenamed("line_no", "header_line")
+    body = join_on(records, layouts, ["path"], "inner").where("line_no > header_line")
+    fields = {name: f"get(fields, places[{index}])" for index, name in enumerate(SOURCE_COLUMNS)}
+    problem = f"""CASE WHEN fields IS NULL THEN {_BAD_QUOTE}
+        WHEN size(fields) != width THEN size(fields) || ' fields instead of ' || width
+        ELSE 'an unreadable number in ' || bad_number END"""
+    typed = with_source_columns(with_costly(body, fields=fields_of("record")), fields)
+    return typed.select(*SOURCE_COLUMNS, "source_file", "line_no", *derive(problem=problem))
+
+
+def _faults(rows: DataFrame, status: str) -> DataFrame:
+    faults = rows.where("problem IS NOT NULL").select("source_file", "line_no", "problem")
+    return keep_first(faults, ["source_file"], ["line_no"]).select("*", *derive(status=literal(status)))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.functions.sql import derive
 
-# Numbers are declared as variants, so that one value of the wrong type does not spoil its whole document.
-DOCUMENT_SCHEMA = """STRUCT<
-    metadata: VARIANT,
+# Numbers are declared as variants and the metadata as JSON text, so that one value of the wrong type does not
+# spoil its whole document.
+_DOCUMENT_FIELDS = """
+    metadata: STRING,
     results: ARRAY<STRUCT<
         unique_id: STRING, status: STRING, failures: VARIANT, execution_time: VARIANT, message: STRING
     >>
->"""
+"""
 
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,19 +52,21 @@ def failed_checks(files: DataFrame) -> DataFrame:
 
 
 def _documents(files: DataFrame) -> DataFrame:
-    # The parser stops after the first value. Inside an envelope, cut-off and trailing text are errors too.
+    # The parser stops after the first value. So the body is put into a list before a seal, its own hash, which no
+    # body can forge: the list has exactly these two entries only if the body is exactly one value.
     envelope = f"""from_json(
-        concat('{{"document":', body, ',"whole":true}}'),
-        'document {DOCUMENT_SCHEMA}, whole BOOLEAN, broken STRING',
+        concat('{{"entries":[', body, ',{{"seal":"', md5(body), '"}}]}}'),
+        'entries ARRAY<STRUCT<{_DOCUMENT_FIELDS}, seal: STRING>>, broken STRING',
         map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')
     )"""
-    sound = "whole AND broken IS NULL AND array_size(array_compact(results)) = array_size(results)"
+    whole = "broken IS NULL AND array_size(entries) = 2 AND get(entries, 1).seal = md5(body)"
+    sound = f"{whole} AND array_size(array_compact(results)) = array_size(results)"
     # A generator keeps later filters from being pushed below it, where each would parse the body again.
     return files.selectExpr("*", f"inline_outer(array({envelope}))").select(
         *files.columns,
         *derive(
-            invocation_id="try_variant_get(document.metadata, '$.invocation_id', 'string')",
-            results="document.results",
+            invocation_id="from_json(get(entries, 0).metadata, 'invocation_id STRING').invocation_id",
+            results="get(entries, 0).results",
             readable=f"coalesce({sound}, false)",
         ),
     )

@@ -29,7 +29,7 @@ SOURCE_COLUMNS = {
 
 RAW_COLUMNS = {**SOURCE_COLUMNS, "loaded_at": "timestamp", "source_file": "string"}
 
-# Logged row counts are 64 bits wide, as a large catalogue has over 2^31 rows; 32-bit logs widen when read.
+# Logged failures are 64 bits wide, as a large catalogue has over 2^31 rows; 32-bit logs widen when read.
 TABLES = {
     "tracks_raw": RAW_COLUMNS,
     "track_reloads": {**RAW_COLUMNS, "batch_no": "int"},
@@ -39,6 +39,7 @@ TABLES = {
         "line": "string",
         "delivered_at": "timestamp",
     },
+    "track_exports": {"source_file": "string", "body": "string"},
     "valid_countries": {"country_code": "string", "country_name": "string", "region": "string"},
     "valid_genres": {"genre_name": "string", "genre_category": "string"},
     "check_rules": {
@@ -64,7 +65,7 @@ TABLES = {
         "threshold_value": "double",
         "passed": "boolean",
         "error_message": "string",
-        "row_count": "bigint",
+        "row_count": "int",
         "created_at": "timestamp",
     },
     "check_history": {
