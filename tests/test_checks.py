@@ -68,6 +68,15 @@ class TestDeclarations:
         assert "tracks_raw.not_null.label" not in checks
         assert "tracks_raw.unique.track_id" in checks
 
+    def test_one_setting_moves_a_limit_everywhere_and_nothing_else(self):
+        changed = set(catalog_checks(overrides="settings = { max_row_count = 1e12, tempo_min = 30 }"))
+        assert {check.name: check.bounds for check in changed - set(catalog_checks())} == {
+            "stage_tracks.row_count.all": (100, 1e12),
+            "dedup_tracks.row_count.all": (1, 1e12),
+            "stage_tracks.between.tempo_bpm": (30, 250),
+        }
+        assert len(catalog_checks(only_governed=True)) == 12
+
     @pytest.mark.parametrize(
         ("overrides", "complaint"),
         [
@@ -76,6 +85,8 @@ class TestDeclarations:
             ('check."tracks_raw.not_null.genre".severty = "error"', "unknown settings: severty"),
             ('checks."tracks_raw.not_null.genre".enabled = false', "unknown sections: checks"),
             ("bounds.tempi = { max = 1 }", "unknown bounds: tempi"),
+            ("settings.max_rows = 1", "unknown settings: max_rows"),
+            ("settings.max_row_count = 'many'", "settings are numbers"),
         ],
     )
     def test_a_mistyped_override_is_refused(self, overrides, complaint):

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.checks import audits, distributions
 from trackwarden.checks.evidence import FailureStore
+from trackwarden.checks.impact import settings_impact
 from trackwarden.checks.rules import RULES_STORE, run_rules
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.checks.suite import VERDICT_COLUMNS, Suite
 from trackwarden.config import BOUNDS, DEFAULT_RUN, Run
 from trackwarden.functions.sql import derive
-from trackwarden.models.inputs import staged_tracks
+from trackwarden.models.inputs import staged_tracks, unique_tracks
 from trackwarden.operators.frames import labelled
 from trackwarden.operators.selection import top_k
 from trackwarden.sources.schemas import SOURCE_COLUMNS
@@ -26,6 +27,24 @@ DELIVERED_TABLES = ("tracks_raw", "track_reloads")
 # When feeds are graded unless another time is given: at noon before the default run.
 DEFAULT_FRESHNESS_TIME = datetime(2025, 12, 1, 12, tzinfo=UTC)
 
+# Settings for a far larger and older catalogue that is loaded daily.
+PROPOSED_SETTINGS = """
+    [settings]
+    min_row_count = 5_000
+    max_row_count = 10_000_000_000
+    max_freshness_hours = 24
+    release_year_min = 1990
+    release_year_max = 2026
+    tempo_min = 30
+    tempo_max = 260
+    loudness_min = -40
+    loudness_max = 0
+    popularity_min = 1
+    popularity_max = 100
+    normalized_feature_min = -0.001
+    normalized_feature_max = 1.001
+"""
+
 
 def source_check_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The verdicts on the raw tracks: nulls, lengths, ranges, cardinalities and distributions."""
@@ -39,6 +58,15 @@ def staging_check_suite(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     return Suite(catalog_checks("staging"), tables, run.run_at).results().select(*VERDICT_COLUMNS)
 
 
+def check_settings_impact(
+    spark: SparkSession, data_dir: str, proposal: str = PROPOSED_SETTINGS, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Each check that a named setting governs, judged by the default limits and by proposed ones."""
+    # The settings only limit the size of these two models, and the fact has one row per deduplicated track.
+    counted = dict.fromkeys(["dedup_tracks", "fct_tracks"], unique_tracks(spark, data_dir, ["popularity_score"]))
+    return settings_impact({"stage_tracks": staged_tracks(spark, data_dir), **counted}, proposal, run.run_at)
+
+
 def run_declared_checks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The verdict of every rule that users have entered in `check_rules`."""
     rules = read_table(spark, data_dir, "check_rules")

@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields
 from importlib.resources import files
 from typing import Any
 
-from trackwarden.config import BOUNDS, Bounds
+from trackwarden.config import BOUNDS, RANGE_SETTINGS, SETTINGS, Bounds
 from trackwarden.errors import BadChecks
 
 # Kinds that judge each row. Their failures are the offending rows.
@@ -28,6 +28,8 @@ TABLE_KINDS = {
 # Kinds for which values have to be counted.
 COUNTED_KINDS = VALUE_KINDS | {"distinct"}
 
+_ENDS = ("min", "max")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -81,39 +83,63 @@ class Check:
         return self.alias or f"{self.model}.{self.reported_kind}.{self.subject}"
 
 
-def catalog_checks(*layers: str, overrides: str = "") -> list[Check]:
+def catalog_checks(*layers: str, overrides: str = "", only_governed: bool = False) -> list[Check]:
     """The checks of `catalog_checks.toml` for the given layers, or for all of them.
 
-    `overrides` is TOML text. Its `[bounds]` table redefines named ranges, a `[check."<name>"]` table changes
-    one check or turns it off with `enabled = false`, and `[layer.<name>]` tables declare further checks.
+    `overrides` is TOML text. Its `[settings]` table changes limits by name and `[bounds]` redefines named ranges.
+    A `[check."<name>"]` table changes one check or turns it off with `enabled = false`, and `[layer.<name>]` tables
+    declare further checks. With `only_governed`, just the checks that follow a setting are returned.
     """
     declared = tomllib.loads(files(__package__).joinpath("catalog_checks.toml").read_text())
     changes = tomllib.loads(overrides)
-    _refuse_unknown("sections", changes, ("bounds", "check", "layer"))
+    _refuse_unknown("sections", changes, ("settings", "bounds", "check", "layer"))
     _refuse_unknown("bounds", changes.get("bounds", {}), BOUNDS)
     named_bounds = BOUNDS | {name: _bounds(ends) for name, ends in changes.get("bounds", {}).items()}
+    settings = _settings(named_bounds, changes.get("settings", {}))
     changed = changes.get("check", {})
 
     checks, names = [], []
     for layer, models in [*declared["layer"].items(), *changes.get("layer", {}).items()]:
         for model, entries in models.items():
-            for entry in entries:
-                names.append(_check(model, entry, named_bounds).name)
-                entry = entry | changed.get(names[-1], {})
+            for entry in map(_spelled_out, entries):
+                names.append(_check(model, entry, named_bounds, settings).name)
+                entry = entry | _spelled_out(changed.get(names[-1], {}))
+                if only_governed and not any(isinstance(entry.get(end), str) for end in _ENDS):
+                    continue
                 if entry.get("enabled", True) and (not layers or layer in layers):
-                    checks.append(_check(model, entry, named_bounds))
+                    checks.append(_check(model, entry, named_bounds, settings))
     _refuse_unknown("checks", changed, names)
     return checks
 
 
-def _check(model: str, entry: Mapping[str, Any], named_bounds: Mapping[str, Bounds]) -> Check:
-    shorthands = ("column", "bounds", "min", "max", "enabled")
-    settings = {key: value for key, value in entry.items() if key not in shorthands}
-    _refuse_unknown("settings", settings, (field.name for field in fields(Check)))
+def _settings(named_bounds: Mapping[str, Bounds], changes: Mapping[str, Any]) -> dict[str, float | None]:
+    settings = dict(SETTINGS)
+    for name, bounds in RANGE_SETTINGS.items():
+        settings[f"{name}_min"], settings[f"{name}_max"] = named_bounds[bounds]
+    _refuse_unknown("settings", changes, settings)
+    if wrong := [name for name, value in changes.items() if type(value) not in (int, float)]:
+        raise BadChecks(f"settings are numbers, unlike {', '.join(wrong)}")
+    return settings | dict(changes)
+
+
+def _spelled_out(entry: Mapping[str, Any]) -> dict[str, Any]:
+    """An entry with its `limits` replaced by the two settings that they stand for."""
+    ends = {end: f"{entry['limits']}_{end}" for end in _ENDS if "limits" in entry}
+    return ends | {key: value for key, value in entry.items() if key != "limits"}
+
+
+def _check(
+    model: str, entry: Mapping[str, Any], named_bounds: Mapping[str, Bounds], settings: Mapping[str, float | None]
+) -> Check:
+    arguments = {key: value for key, value in entry.items() if key not in ("column", "bounds", "enabled", *_ENDS)}
+    _refuse_unknown("settings", arguments, (field.name for field in fields(Check)))
     if "column" in entry:
-        settings["columns"] = (entry["column"],)
+        arguments["columns"] = (entry["column"],)
+    ends = {end: entry[end] for end in _ENDS if end in entry}
+    _refuse_unknown("settings", [value for value in ends.values() if isinstance(value, str)], settings)
     base = named_bounds[entry["bounds"]] if "bounds" in entry else Bounds()
-    return Check(model, bounds=_bounds(entry, base), **settings)
+    bounds = _bounds({end: settings.get(value, value) for end, value in ends.items()}, base)
+    return Check(model, bounds=bounds, **arguments)
 
 
 def _refuse_unknown(what: str, names: Iterable[str], known: Iterable[str]) -> None:

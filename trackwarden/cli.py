@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden import registry
 from trackwarden.checks.evidence import FailureStore
+from trackwarden.checks.impact import settings_impact
 from trackwarden.checks.rules import RULES_STORE, run_rules
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.config import Run
@@ -69,6 +70,12 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.read(GATE_TABLE)
 
 
+def impact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what proposed settings would do to each check that they govern. Nothing is stored."""
+    models = read_models(Warehouse(spark, args.warehouse))
+    return settings_impact(models, args.proposal.read_text(), _run(args).run_at, _overrides(args))
+
+
 def rules(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the checks that users have entered in a table, and keep their evidence."""
     warehouse, declared = Warehouse(spark, args.warehouse), read_parquet(spark, args.input, "check_rules")
@@ -107,7 +114,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process the files that arrive in a folder, going on from where the last call stopped."""
     fit_session(spark, args.name)
     warehouse = Warehouse(spark, args.warehouse)
-    writer = open_stream(args.name, args.input, warehouse, args.files_per_batch)
+    writer = open_stream(args.name, args.input, warehouse, args.files_per_batch, _checks(args))
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -152,7 +159,7 @@ def build_parser() -> ArgumentParser:
     stored.add_argument("--warehouse", metavar="FOLDER", required=True, help="root folder of the warehouse")
     timed.add_argument("--run-at", type=datetime.fromisoformat, help="ISO time of the run, in UTC (default: now)")
     timed.add_argument("--run-id", help="give a retry the id of its first attempt (default: command and run time)")
-    checked.add_argument("--checks", metavar="TOML", type=Path, help="file that changes, adds or turns off checks")
+    checked.add_argument("--checks", metavar="TOML", type=Path, help="file that changes settings and checks")
     loaded.add_argument("--by-header", action="store_true", help="find CSV columns by name; leave broken files out")
     loaded.add_argument("--stop-on-failure", action="store_true", help="with --by-header: a broken file is an error")
 
@@ -171,13 +178,14 @@ def build_parser() -> ArgumentParser:
     refreshing.add_argument("--lookups", metavar="FOLDER", help="reload the two lookups from the CSV files here")
     refreshing.add_argument("--layers", nargs="+", choices=LAYERS, default=list(LAYERS))
     add(check, stored, timed, checked)
+    add(impact, stored, timed, checked).add_argument("proposal", type=Path, help="TOML file with the new settings")
     add(rules, stored, timed).add_argument("input", help="Parquet file or folder with the rules")
     add(outliers, stored, timed)
     add(archive, stored).add_argument("input", help="folder of JSON result files")
     add(compact, stored)
     add(monitor, stored, timed, checked)
     add(reload, stored, timed).add_argument("input", help="Parquet file or folder with the batch")
-    streaming = add(stream, stored)
+    streaming = add(stream, stored, checked)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("input", help="folder in which Parquet files arrive")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
@@ -222,4 +230,8 @@ def _loading(args: Namespace) -> dict[str, bool]:
 
 
 def _checks(args: Namespace) -> list[Check]:
-    return catalog_checks(overrides=args.checks.read_text() if args.checks else "")
+    return catalog_checks(overrides=_overrides(args))
+
+
+def _overrides(args: Namespace) -> str:
+    return args.checks.read_text() if args.checks else ""

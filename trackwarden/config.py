@@ -64,3 +64,14 @@ BOUNDS = {
 # Hours after the latest load at which data is late, and at which it is too old to trust.
 FRESH_HOURS = 24
 STALE_HOURS = 48
+
+# Limits of the checks that a settings file can change by name, with their defaults.
+SETTINGS = {"min_row_count": 100, "max_row_count": 200_000, "max_freshness_hours": STALE_HOURS}
+# For each of these, the settings `<name>_min` and `<name>_max` default to the ends of a range in `BOUNDS`.
+RANGE_SETTINGS = {
+    "release_year": "release_year",
+    "tempo": "tempo",
+    "loudness": "loudness",
+    "popularity": "popularity",
+    "normalized_feature": "audio_feature",
+}

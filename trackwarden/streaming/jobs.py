@@ -1,8 +1,11 @@
 """The streams by name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from trackwarden.checks.spec import Check
 from trackwarden.sources.tables import read_arrivals
 from trackwarden.storage.warehouse import Warehouse
 from trackwarden.streaming import quality, tracks
@@ -26,7 +29,17 @@ def fit_session(spark: SparkSession, name: str) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS[name])
 
 
-def open_stream(name: str, path: str, warehouse: Warehouse, files_per_batch: int | None = None) -> DataStreamWriter:
-    """Connect the files that arrive at `path` to the warehouse through the named stream."""
+def open_stream(
+    name: str,
+    path: str,
+    warehouse: Warehouse,
+    files_per_batch: int | None = None,
+    checks: Sequence[Check] | None = None,
+) -> DataStreamWriter:
+    """Connect the files that arrive at `path` to the warehouse through the named stream.
+
+    The validated ingest judges rows by `checks`, by default the standard ones.
+    """
     job, table = STREAMS[name]
-    return job(read_arrivals(warehouse.spark, path, table, files_per_batch), warehouse)
+    arrivals = read_arrivals(warehouse.spark, path, table, files_per_batch)
+    return job(arrivals, warehouse, checks) if job is tracks.validated_ingest else job(arrivals, warehouse)

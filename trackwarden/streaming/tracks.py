@@ -1,17 +1,19 @@
 """Streams that take in reloaded tracks: sorting out the invalid ones, and keeping the best row of each."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackwarden.checks.expressions import breaches
-from trackwarden.checks.spec import ROW_KINDS, catalog_checks
+from trackwarden.checks.spec import ROW_KINDS, Check, catalog_checks
 from trackwarden.functions.numbers import exact_total
 from trackwarden.functions.sql import derive, literal
 from trackwarden.models.dedup import IDENTITY, best_rows
 from trackwarden.models.staging import STAGED_COLUMNS, stage
 from trackwarden.operators.frames import run_together, union_all
+from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.storage.warehouse import Warehouse
 from trackwarden.streaming.sink import into_keyed_table, into_warehouse
 
@@ -20,12 +22,15 @@ QUARANTINE_TABLE = "quarantined_reloads"
 BEST_TRACKS_TABLE = "best_tracks"
 
 
-def validated_ingest(reloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def validated_ingest(
+    reloads: DataFrame, warehouse: Warehouse, checks: Sequence[Check] | None = None
+) -> DataStreamWriter:
     """Append each row to the accepted table or, if it fails an error-level source check, to the quarantine.
 
     The `reason` of a quarantined row is the column of the first check that it fails.
     """
-    errors = [check for check in catalog_checks("source") if check.severity == "error" and check.kind in ROW_KINDS]
+    source = [check for check in (catalog_checks() if checks is None else checks) if check.model == RAW_TABLE]
+    errors = [check for check in source if check.severity == "error" and check.kind in ROW_KINDS]
     cases = [
         f"WHEN {breach.condition} THEN {literal(breach.column)}"
         for check in errors
@@ -39,7 +44,7 @@ def validated_ingest(reloads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         }
         run_together(warehouse.spark, [partial(warehouse.append, *part, label) for part in parts.items()])
 
-    judged = reloads.select("*", *derive(reason=f"CASE {' '.join(cases)} END"))
+    judged = reloads.select("*", *derive(reason=f"CASE {' '.join(cases)} END" if cases else "string(NULL)"))
     return into_warehouse(judged, warehouse, "validated_ingest", write_batch)
 
 
