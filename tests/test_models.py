@@ -1,17 +1,18 @@
 """The rules of the models, on a few rows whose results were worked out by hand."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from hashlib import md5
 from itertools import pairwise
-from math import nan
+from math import isclose, nan
+from pathlib import Path
 
 import pytest
 
 from tests.support import by_key, components_of, physical_plan, raw_frame, records, run_plain_sql, track, values
 from trackwarden import plain_sql
-from trackwarden.config import DEFAULT_RUN
+from trackwarden.config import DEFAULT_RUN, Bounds
 from trackwarden.models import artists, dimensions, enrichment, facts, queries
 from trackwarden.models.dedup import best_rows, deduplicate
 from trackwarden.models.inputs import unique_tracks
@@ -177,7 +178,7 @@ class TestStarSchema:
         assert (len(months), starts[0], starts[-1]) == (132, date(2015, 1, 1), date(2025, 12, 1))
         assert [month["days_in_month"] for month in months[:-1]] == [(b - a).days for a, b in pairwise(starts)]
         described = [months[-1][name] for name in ("month_name", "season", "half_year", "is_current_year")]
-        assert described == ["December", "Winter", "H2", True]
+        assert described == ["December ", "Winter", "H2", True]
 
     def test_only_a_month_of_the_calendar_and_a_named_label_have_keys(self, spark):
         dates = ["2015-01-31", "2020", "2020-13-01", "2026-01-01"]
@@ -190,3 +191,38 @@ class TestStarSchema:
         tracks = catalog(spark, {"stream_count": 2**63 - 1}, {"stream_count": 2**63 - 2}, {"country": None})
         segments = facts.segment_fact(enrichment.with_genre_standing(tracks))
         assert values(segments, "track_count", "total_streams", "avg_streams_per_track") == [(2, 2**64 - 3, 2**63 - 1)]
+
+    def test_a_filter_reads_only_the_partitions_of_its_years(self, spark, warehouse):
+        tracks = catalog(spark, *({"release_date": year} for year in ["2018", "2019", "1999", "2030", None]))
+        fact = facts.track_fact(enrichment.classify(enrichment.with_standing(tracks)))
+        stored = publish(warehouse, "fct_tracks", fact, DEFAULT_RUN)
+        assert warehouse.partitions("fct_tracks", facts.YEAR_PARTITION) == ["0", "2018", "2019"]
+        assert values(facts.filter_tracks(stored, years=Bounds(None, 2018)), "release_year") == [1999, 2018]
+        assert facts.filter_tracks(stored, genres=["pop"], countries=["XA"]).count() == 5
+        assert "EqualTo(genre,pop)" in physical_plan(facts.filter_tracks(stored, genres=["pop"]))
+
+        # The files of all other years are ruined on purpose, so that reading one of them would fail.
+        for path in stored.inputFiles():
+            if "=2019" not in path:
+                Path(path.removeprefix("file:")).write_text("ruined")
+        assert values(facts.filter_tracks(stored, years=Bounds(2019, 2025)), "release_year") == [2019]
+
+    @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+    def test_the_audit_of_a_rebuild_equals_a_comparison_of_every_value(self, spark, request, folder):
+        data_dir, key = request.getfixturevalue(folder), ("track_name", "artists", "album_name")
+        of_all_rows = {"dedup_tracks": "SELECT * EXCLUDE (input) FROM best_rows_by_input WHERE input = 'both'"}
+        builds = [run_plain_sql(data_dir, plain_sql.statement("fct_tracks", extra)) for extra in ({}, of_all_rows)]
+        old, new = ({tuple(map(row.get, key)): row for row in build.to_pylist()} for build in builds)
+
+        def outcome(before, after):
+            if before is None or after is None:
+                return "both_null" if before is after else "became_null" if after is None else "became_filled"
+            return "equal" if before == after or (isinstance(before, float) and isclose(before, after)) else "changed"
+
+        expected = []
+        for name in set(builds[0].column_names) - set(key):
+            counts = Counter(outcome(old[track][name], new[track][name]) for track in old.keys() & new.keys())
+            paired = [counts[kind] for kind in ("equal", "changed", "both_null", "became_null", "became_filled")]
+            expected.append((name, *paired, len(new.keys() - old.keys()), len(old.keys() - new.keys())))
+        assert values(queries.audit_fact_changes(spark, data_dir)) == sorted(expected)
+        assert len(expected) == 39

@@ -15,10 +15,13 @@ from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.impact import settings_impact
 from trackwarden.checks.rules import RULES_STORE, run_rules
 from trackwarden.checks.spec import Check, catalog_checks
-from trackwarden.config import Run
+from trackwarden.config import STAMP_COLUMNS, Bounds, Run
 from trackwarden.errors import JobError
+from trackwarden.models.facts import filter_tracks
+from trackwarden.models.publishing import TRACK_FACT
 from trackwarden.monitoring.anomalies import file_stream_outliers
 from trackwarden.monitoring.check_log import append_archived_results
+from trackwarden.operators.comparison import compare_builds
 from trackwarden.operators.frames import row_counts
 from trackwarden.plans import adhoc, reporting
 from trackwarden.plans.build import GATE_TABLE, Build, gate_passed
@@ -137,6 +140,18 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reporting.run_report(Warehouse(spark, args.warehouse), args.name)
 
 
+def tracks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the tracks of the fact that meet any combination of filters."""
+    fact = Warehouse(spark, args.warehouse).read(TRACK_FACT)
+    return filter_tracks(fact, args.genre, args.country, args.tier, args.years and Bounds(*args.years))
+
+
+def compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count, column by column, how a mart of another warehouse differs from this one's."""
+    old, new = (Warehouse(spark, root).read(args.mart).drop(*STAMP_COLUMNS) for root in (args.warehouse, args.other))
+    return compare_builds(old, new, args.key).orderBy("column_name")
+
+
 def tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the tables, views and stored failures."""
     return adhoc.list_tables(Warehouse(spark, args.warehouse))
@@ -193,6 +208,14 @@ def build_parser() -> ArgumentParser:
     add(dashboard, stored)
     add(failures, stored)
     add(report, stored).add_argument("name", choices=reporting.REPORTS, metavar="NAME", help="one of %(choices)s")
+    filtering = add(tracks, stored)
+    for option in ("--genre", "--country", "--tier"):
+        filtering.add_argument(option, nargs="+", help="any of these, compared exactly")
+    filtering.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    comparing = add(compare, stored)
+    comparing.add_argument("mart")
+    comparing.add_argument("other", help="root folder of the warehouse with the new build")
+    comparing.add_argument("--key", nargs="+", required=True, metavar="COLUMN", help="columns that pair the rows")
     add(tables, stored)
     add(sql, stored).add_argument("statement")
     querying = add(query)

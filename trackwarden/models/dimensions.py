@@ -130,8 +130,11 @@ def country_dimension(tracks: DataFrame, valid_countries: DataFrame) -> DataFram
     return countries.join(valid_countries, "country_code", "left").select(*names, *measures, *traits)
 
 
-def date_dimension(spark: SparkSession, run_at: datetime) -> DataFrame:
-    """One row per month of the valid release years. Seasons are those of the northern hemisphere."""
+def date_dimension(spark: SparkSession, run_at: datetime | None) -> DataFrame:
+    """One row per month of the valid release years. The current year is that of `run_at` in UTC.
+
+    Month names are padded to the length of the longest, and seasons are those of the northern hemisphere.
+    """
     first_year, last_year = BOUNDS["release_year"]
     months = spark.range(12 * first_year, 12 * (last_year + 1), numPartitions=1).select(
         *derive(year="int(id div 12)", month="int(id % 12 + 1)", start="make_date(year, month, 1)")
@@ -143,7 +146,7 @@ def date_dimension(spark: SparkSession, run_at: datetime) -> DataFrame:
             year="year",
             month="month",
             quarter="quarter(start)",
-            month_name="date_format(start, 'MMMM')",
+            month_name="rpad(date_format(start, 'MMMM'), 9)",
             month_name_short="date_format(start, 'MMM')",
             quarter_name="concat('Q', quarter(start))",
             year_month="date_format(start, 'yyyy-MM')",
@@ -153,7 +156,7 @@ def date_dimension(spark: SparkSession, run_at: datetime) -> DataFrame:
                 {"month IN (12, 1, 2)": "Winter", "month IN (3, 4, 5)": "Spring", "month IN (6, 7, 8)": "Summer"},
                 "Fall",
             ),
-            is_current_year=f"year = {run_at.year}",
+            is_current_year=f"year = {run_at.utctimetuple().tm_year}" if run_at else "false",
             days_in_month="day(last_day(start))",
         )
     )

@@ -1,14 +1,21 @@
 """The two facts of the star schema: single tracks, and tracks summed by market segment."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from trackwarden.functions.sql import derive
+from trackwarden.config import BOUNDS, Bounds
+from trackwarden.functions.sql import derive, one_of
 from trackwarden.functions.text import surrogate_key
 from trackwarden.models.dimensions import MEMBERS, month_key
 from trackwarden.models.measures import measure
 
 SEGMENT = ["genre", "country", "release_year"]
 
+# The stored track fact has one partition per valid release year, and this one for all other tracks.
+YEAR_PARTITION = "year_partition"
+_OTHER_YEARS = 0
+
 _TRACK_FACT_COLUMNS = """
     track_sk track_key genre_sk country_sk label_sk release_date_sk
     track_name album_name artists genre country record_label
@@ -45,6 +52,34 @@ def track_fact(enriched: DataFrame) -> DataFrame:
     return with_keys(enriched).selectExpr(*_TRACK_FACT_COLUMNS)
 
 
+def laid_out_for_filters(fact: DataFrame) -> DataFrame:
+    """Add the partition of each track, and sort each task's tracks so that a filter can skip most pages of a file."""
+    partition = f"IF({BOUNDS['release_year'].includes('release_year')}, release_year, {_OTHER_YEARS})"
+    placed = fact.select("*", *derive(**{YEAR_PARTITION: partition}))
+    return placed.sortWithinPartitions(YEAR_PARTITION, "genre", "country", "popularity_tier")
+
+
+def filter_tracks(
+    stored_fact: DataFrame,
+    genres: Collection[str] | None = None,
+    countries: Collection[str] | None = None,
+    tiers: Collection[str] | None = None,
+    years: Bounds | None = None,
+) -> DataFrame:
+    """The tracks of the stored fact that meet all given filters. Text is compared exactly, and null never matches.
+
+    Years choose the partitions to read, and the other filters reach the Parquet scan.
+    """
+    lists = {"genre": genres, "country": countries, "popularity_tier": tiers}
+    conditions = [one_of(column, allowed) for column, allowed in lists.items() if allowed is not None]
+    if years is not None:
+        valid = BOUNDS["release_year"]
+        all_valid = None not in years and valid.low <= years.low and years.high <= valid.high
+        others = "false" if all_valid else f"{YEAR_PARTITION} = {_OTHER_YEARS}"
+        conditions += [years.includes("release_year"), f"({years.includes(YEAR_PARTITION)} OR {others})"]
+    return stored_fact.where(" AND ".join(conditions) or "true")
+
+
 def segment_fact(tracks: DataFrame) -> DataFrame:
     """One row per genre, country and release year. Tracks that lack one of the three are left out."""
     return measure(tracks, SEGMENT, _SEGMENT_MEASURES).selectExpr(

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trackwarden.config import Run
+from trackwarden.models.facts import YEAR_PARTITION, laid_out_for_filters
 from trackwarden.operators.frames import run_together
 from trackwarden.storage.catalog import refresh_statistics
 from trackwarden.storage.warehouse import Draft, Warehouse
 
-# Marts large enough that queries over them plan better with statistics.
-_ANALYSED = {"fct_tracks"}
+# The one mart that is large enough to need partitions and statistics.
+TRACK_FACT = "fct_tracks"
 
 type Recipes = Mapping[str, Callable[[], DataFrame]]
 
@@ -22,16 +23,20 @@ def publish(warehouse: Warehouse, name: str, mart: DataFrame, run: Run) -> DataF
     return warehouse.read(name)
 
 
-def publish_together(warehouse: Warehouse, marts: Recipes, run: Run) -> None:
+def publish_together(warehouse: Warehouse, marts: Recipes, run: Run, basis: Mapping[str, str] | None = None) -> None:
     """Write several marts at the same time, and replace the stored ones in the given order once all are there.
 
     Readers keep a matching set of old marts for as long as the build takes, and for good if it fails.
+    `basis` records the states of the tables that the marts were computed from.
     """
 
     def draft(name: str) -> Draft:
-        return warehouse.draft(name, run.stamp(marts[name]()), run.run_id)
+        mart = run.stamp(marts[name]())
+        if name == TRACK_FACT:
+            return warehouse.draft(name, laid_out_for_filters(mart), run.run_id, YEAR_PARTITION)
+        return warehouse.draft(name, mart, run.run_id)
 
     for finished in run_together(warehouse.spark, [partial(draft, name) for name in marts]):
-        finished.commit()
-    for name in _ANALYSED.intersection(marts):
-        refresh_statistics(warehouse, name)
+        finished.commit(basis)
+    if TRACK_FACT in marts:
+        refresh_statistics(warehouse, TRACK_FACT, YEAR_PARTITION)

@@ -4,19 +4,38 @@ Marts are published to a temporary warehouse and read back. `plans.build` builds
 warehouse that lasts.
 """
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwarden.config import DEFAULT_RUN, STAMP_COLUMNS, Run
+from trackwarden.config import DEFAULT_RUN, STAMP_COLUMNS, Bounds, Run
 from trackwarden.models import artists, dedup, dimensions, enrichment, facts
 from trackwarden.models.dedup import TRACK_COLUMNS
 from trackwarden.models.inputs import staged_tracks, unique_tracks
 from trackwarden.models.measures import MEASURED_COLUMNS, measure
-from trackwarden.models.publishing import publish
-from trackwarden.models.staging import expose_staged
+from trackwarden.models.publishing import TRACK_FACT, publish
+from trackwarden.models.staging import expose_staged, stage
+from trackwarden.operators.comparison import compare_builds
+from trackwarden.operators.frames import labelled, run_together, union_all
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
 from trackwarden.storage.warehouse import Warehouse
 
+# Examples of what analysts ask of the track fact, as arguments of `facts.filter_tracks`.
+FILTER_REQUESTS = {
+    "genre": {"genres": ["fogjazz"]},
+    "country": {"countries": ["XD"]},
+    "tier": {"tiers": ["Very Popular"]},
+    "year": {"years": Bounds(2018, 2018)},
+    "combined": {
+        "genres": ["glasspop", "brickrock"],
+        "countries": ["XA", "XB"],
+        "tiers": ["Moderate", "Popular"],
+        "years": Bounds(2020, 2025),
+    },
+}
+
 
 def stage_tracks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every titled raw track, trimmed, typed and keyed; also exposed as the view `stage_tracks`."""
@@ -95,6 +114,13 @@ def dim_countries(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return _published("dim_countries", dimensions.country_dimension(tracks, lookup), run)
 
 
+def dim_date(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The month dimension. Its current year is that of the latest load."""
+    (seconds,) = read_table(spark, data_dir, "tracks_raw").selectExpr("unix_seconds(max(loaded_at))").first()
+    latest_load = None if seconds is None else datetime.fromtimestamp(seconds, UTC)
+    return _published("dim_date", dimensions.date_dimension(spark, latest_load), run)
+
+
 def release_calendar(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The date dimension with the tracks and streams released in each month, so that empty months show."""
     tracks = unique_tracks(spark, data_dir, ["release_year", "release_month", "streaming_counts"])
@@ -106,8 +132,26 @@ def release_calendar(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def fct_tracks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The track fact, with all measures, labels and dimension keys."""
-    enriched = enrichment.classify(enrichment.with_standing(materialize(dedup_tracks(spark, data_dir))))
-    return _published("fct_tracks", facts.track_fact(enriched), run)
+    return _published(TRACK_FACT, _track_fact(staged_tracks(spark, data_dir)), run).drop(facts.YEAR_PARTITION)
+
+
+def filter_track_fact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The tracks that match each of five filter requests, all answered from one stored copy of the fact."""
+    fact = _published(TRACK_FACT, _track_fact(staged_tracks(spark, data_dir)), run)
+    columns = """
+        track_sk track_name artists album_name genre country popularity_tier release_year
+        popularity_score streaming_counts streaming_percentile
+    """.split()
+    answers = {name: facts.filter_tracks(fact, **filters).select(columns) for name, filters in FILTER_REQUESTS.items()}
+    return labelled("request", answers)
+
+
+def audit_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rebuilding the track fact with all reloads would change, column by column."""
+    raw, reloads = (read_table(spark, data_dir, name) for name in ("tracks_raw", "track_reloads"))
+    builds = run_together(spark, [partial(_track_fact, stage(rows)) for rows in (raw, union_all([raw, reloads]))])
+    changes = compare_builds(*builds, ["track_name", "artists", "album_name"])
+    return changes.withColumnsRenamed({"added_rows": "added_tracks", "removed_rows": "removed_tracks"})
 
 
 def fct_streaming_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -115,6 +159,10 @@ def fct_streaming_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     return _published("fct_streaming_metrics", facts.segment_fact(_tracks_in_genre(spark, data_dir)), run)
 
 
+def _track_fact(staged: DataFrame) -> DataFrame:
+    return facts.track_fact(enrichment.classify(enrichment.with_standing(materialize(dedup.deduplicate(staged)))))
+
+
 def _tracks_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.with_genre_standing(materialize(unique_tracks(spark, data_dir, MEASURED_COLUMNS)))
 

@@ -5,7 +5,7 @@ from trackwarden.storage.table_folder import digest
 from trackwarden.storage.warehouse import Warehouse
 
 
-def refresh_statistics(warehouse: Warehouse, name: str) -> str:
+def refresh_statistics(warehouse: Warehouse, name: str, partition_by: str | None = None) -> str:
     """Point a catalog table at the latest copy of a table, analyse it and return its name.
 
     Each warehouse has a database of its own. The tables are external, so dropping one deletes no file.
@@ -15,9 +15,11 @@ def refresh_statistics(warehouse: Warehouse, name: str) -> str:
     database = f"trackwarden_{digest(root)}"
     table = f"{database}.{quoted(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{root}/_catalog')}")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-    else:
-        spark.catalog.createTable(table, location, "parquet", warehouse.read(name).schema)
+    columns = warehouse.read(name).schema.toDDL()
+    partitions = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION {literal(location)}")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
     return table
