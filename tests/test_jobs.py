@@ -138,6 +138,46 @@ def test_an_override_can_turn_a_warning_into_an_error(shell, tmp_path):
     assert values(shell("failures"), "severity", "samples") == [("ERROR", "T1")]
 
 
+def test_a_partial_refresh_leaves_closed_a_gate_that_another_layer_closed(shell, tmp_path):
+    overrides = tmp_path / "checks.toml"
+    overrides.write_text('check."dim_genres.between.track_count".min = 1000')
+    shell("check", "--checks", overrides, at=MONDAY)
+    shell("refresh", "--layers", "staging", "--checks", overrides, at=MONDAY)
+    assert shell.status == cli.GATE_CLOSED
+    assert values(shell.warehouse.read("quality_gate"), "error_count", "total_count") == [(1, 140)]
+
+
+def test_the_dashboard_never_shows_old_passes_beside_new_tracks(shell, tmp_path):
+    inbox = deliver(tmp_path, [row | {"energy": 2.0} for row in CATALOG])
+    for unfinished in ("dq_metrics_summary", "check_results"):
+        with stopping_at(unfinished):
+            shell("daily", inbox, at=TUESDAY)
+        with pytest.raises(NotBuilt, match=f"{unfinished} does not cover the latest .*fct_tracks"):
+            refresh_dashboard(shell.warehouse)
+    shell("daily", inbox, at=TUESDAY)
+    panels = by_key(shell("dashboard").where("panel IN ('score', 'failure')"), "item", "status")
+    assert (panels["Accuracy"], panels["fct_tracks.between.energy"]) == ("red", "ERROR")
+
+
+def test_the_monitor_reports_a_fact_that_it_cannot_read(shell):
+    # The files of the fact are ruined on purpose.
+    for path in shell.warehouse.read("fct_tracks").inputFiles():
+        Path(path.removeprefix("file:")).write_text("ruined")
+    (message,) = values(shell("monitor", at=TUESDAY), "message")
+    assert message.startswith("SLA CHECK FAILED: ")
+    assert values(shell.warehouse.read("monitor_reports"), "status", "sla_message") == [("alert", message)]
+    assert not shell.warehouse.exists("sla_history")
+
+
+def test_an_analyst_can_filter_tracks_weigh_settings_and_compare_builds(shell, monday, tmp_path):
+    assert shell("tracks", "--genre", "pop", "rock", "--tier", "Very Popular", "--years", 2019, 2020).count() == 20
+    (tmp_path / "proposal.toml").write_text("settings.popularity_max = 97")
+    changed = shell("impact", tmp_path / "proposal.toml", at=MONDAY).where("old_status != new_status")
+    assert values(changed, "column_name", "new_failures", "new_status") == [("popularity_score", 2, "fail")]
+    compared = shell("compare", "dim_genres", monday.warehouse.root, "--key", "genre_sk")
+    assert set(values(compared, "equal_count", "changed_count", "added_rows")) == {(1, 0, 0)}
+
+
 def test_the_evidence_of_a_users_rule_can_be_queried(shell, tmp_path):
     rule = {"rule_id": 7, "table_name": "fct_tracks", "column_name": "popularity_score", "kind": "between"}
     write_parquet(tmp_path / "rules.parquet", "check_rules", [rule | {"max_value": 98.0}])
@@ -170,8 +210,23 @@ def test_reloads_are_folded_into_the_latest_rows_the_history_and_the_anomaly_log
     assert by_key(read("refreshed_streaming_metrics"), "genre", "track_count") == {"pop": 121, "rock": 1}
     assert values(shell("report", "anomaly_backlog"), "anomaly_type", "open_count") == [("sudden_change", 1)]
 
-    shell("stream", "validated_ingest", tmp_path / "arrivals")
-    assert read("accepted_reloads").count() == 2
+    assert by_key(shell("report", "top_genres_by_streams"), "genre", "tracks") == {"pop": 121, "rock": 1}
+
+    shell("daily", deliver(tmp_path, CATALOG[:110]), at=TUESDAY)
+    assert by_key(shell("report", "top_genres_by_streams"), "genre", "tracks") == {"pop": 110, "rock": 1}
+    assert shell("dashboard").where("panel = 'segment'").count() == 2
+    assert read("latest_tracks").count() == 111
+
+
+@pytest.mark.parametrize(
+    ("overrides", "accepted"), [("", 2), ('check."tracks_raw.between.tempo".severity = "error"', 1)]
+)
+def test_overridden_checks_reach_the_ingest_stream(spark, tmp_path, overrides, accepted):
+    write_parquet(tmp_path / "arrivals" / "batch.parquet", "track_reloads", [track(), track(tempo=999.0)])
+    (tmp_path / "checks.toml").write_text(overrides)
+    shell = Shell(spark, tmp_path)
+    shell("stream", "validated_ingest", tmp_path / "arrivals", "--checks", tmp_path / "checks.toml")
+    assert shell.warehouse.read("accepted_reloads").count() == accepted
 
 
 def test_an_analyst_can_list_and_join_tables_views_and_failures(shell):
@@ -185,7 +240,7 @@ def test_an_analyst_can_list_and_join_tables_views_and_failures(shell):
     assert values(shell("sql", statement)) == [(122, "Aland")]
 
 
-@pytest.mark.parametrize("name", sorted(set(REPORTS) - {"sla_compliance", "anomaly_backlog"}))
+@pytest.mark.parametrize("name", sorted(set(REPORTS) - {"sla_compliance", "monitor_runs", "anomaly_backlog"}))
 def test_each_report_runs_on_the_stored_tables(monday, name):
     needs_a_history = {"detect_metric_drift", "detect_missing_runs", "alert_reports_by_run"}
     assert bool(records(run_report(monday.warehouse, name))) != (name in needs_a_history)

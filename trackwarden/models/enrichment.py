@@ -17,6 +17,13 @@ HIT_RANK = 0.9
 
 _STANDING_KEYS = ["genre", "popularity_score"]
 
+# Over the number of `tracks` with each genre and score: how many of the genre score lower, and how many it has.
+_RANK_IN_GENRE = {
+    "lower": "sum(tracks) OVER (PARTITION BY genre ORDER BY popularity_score NULLS LAST) - tracks",
+    "size": "sum(tracks) OVER (PARTITION BY genre)",
+}
+_IS_HIT = f"lower >= {HIT_RANK} * greatest(size - 1, 1)"
+
 
 def release_period(year: str) -> str:
     return at_least(year, {2020: "2020s", 2015: "2015-2019"}, "Pre-2015")
@@ -97,6 +104,12 @@ def stream_steps(tracks: DataFrame) -> DataFrame:
     return exact_steps(tracks, "streaming_counts")
 
 
+def hit_scores(counts: DataFrame) -> DataFrame:
+    """The pairs of genre and score that make a hit, given counts of `tracks` that cover each genre completely."""
+    scores = counts.groupBy(*_STANDING_KEYS).agg(*derive(tracks="sum(tracks)"))
+    return scores.select("*", *derive(**_RANK_IN_GENRE)).where(_IS_HIT).select(*_STANDING_KEYS)
+
+
 def genre_standings(tracks: DataFrame) -> DataFrame:
     """For each genre and score: the genre's means, the score's percentile there and whether it makes a hit.
 
@@ -110,8 +123,7 @@ def genre_standings(tracks: DataFrame) -> DataFrame:
     totals = scores.select(
         *_STANDING_KEYS,
         *derive(
-            lower=f"sum(tracks) OVER ({genre} ORDER BY popularity_score NULLS LAST) - tracks",
-            size=f"sum(tracks) OVER ({genre})",
+            **_RANK_IN_GENRE,
             scored=f"sum(IF(popularity_score IS NULL, 0, tracks)) OVER ({genre})",
             score_total=f"CAST(sum({score} * tracks) OVER ({genre}) AS DECIMAL(30, 0))",
             mean_streams=f"try_divide(double(sum(streams) OVER ({genre})), sum(counted) OVER ({genre}))",
@@ -130,6 +142,6 @@ def genre_standings(tracks: DataFrame) -> DataFrame:
             "Below Average",
         ),
         popularity_percentile_in_genre=percentile("lower", "size"),
-        is_genre_hit=f"lower >= {HIT_RANK} * greatest(size - 1, 1)",
+        is_genre_hit=_IS_HIT,
     )
     return totals.select(*_STANDING_KEYS, *standing)

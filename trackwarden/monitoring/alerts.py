@@ -1,13 +1,13 @@
 """Alerts and the reports that list them. Reports are tables; sending them is left to whoever reads those."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.config import Run
 from trackwarden.functions.numbers import finite, percent_text
 from trackwarden.functions.sql import derive, literal
 from trackwarden.monitoring.metric_log import latest_attempts
 from trackwarden.monitoring.ratios import is_alarming, is_duplicate_ratio, is_ratio
-from trackwarden.operators.frames import union_all
+from trackwarden.operators.frames import local_frame, union_all
 
 # The wording of alerts.
 ALL_CLEAR = "All metrics within acceptable thresholds."
@@ -32,8 +32,14 @@ def current_alerts(check_results: DataFrame, sla_status: DataFrame, metrics: Dat
     )
 
 
+def outage_alert(spark: SparkSession, cause: str) -> DataFrame:
+    """The one alert of a monitor run that could not measure the track fact."""
+    causes = local_frame(spark, [(cause,)], "cause string")
+    return _alerts(causes, "sla", "'freshness'", "NULL", "'SLA CHECK FAILED: ' || cause")
+
+
 def monitor_report(alerts: DataFrame, failure_summary: DataFrame, run: Run) -> DataFrame:
-    """The one-row report of a monitor run: its alerts or an all-clear.
+    """The one-row report of a monitor run: its alerts or an all-clear, and the `sla_message` among them.
 
     The alert of a check comes with sample values and the statement that shows all its failures.
     """
@@ -45,7 +51,8 @@ def monitor_report(alerts: DataFrame, failure_summary: DataFrame, run: Run) -> D
         )
     )
     line = r"concat_ws('\n    ', message, samples, statement)"
-    return run.stamp(alerts.join(details, "subject", "left").agg(*derive(**_report("kind, subject", line))))
+    report = derive(**_report("kind, subject", line), sla_message="max(IF(kind = 'sla', message, NULL))")
+    return run.stamp(alerts.join(details, "subject", "left").agg(*report))
 
 
 def reports_by_run(metric_history: DataFrame) -> DataFrame:

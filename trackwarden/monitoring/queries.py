@@ -128,7 +128,7 @@ def append_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_stream_outliers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Tracks streamed far more than their peers, which are also filed as anomalies."""
     tracks = unique_tracks(spark, data_dir, anomalies.OUTLIER_INPUTS)
-    return anomalies.file_stream_outliers(Warehouse.temporary(spark), tracks, run).drop("source_id")
+    return anomalies.file_stream_outliers(Warehouse.temporary(spark), tracks, run)
 
 
 def detect_sudden_changes(spark: SparkSession, data_dir: str) -> DataFrame:

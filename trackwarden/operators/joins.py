@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwarden.functions.sql import quoted
+from trackwarden.functions.sql import one_of, quoted
 from trackwarden.storage.scratch import materialize
 
+MAX_PUSHED_KEYS = 1000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on like-named columns, null matching null. The keys of the result are those of `left`."""
@@ -24,3 +26,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     which adaptive execution splits a hot key over many tasks; it cannot do so next to an aggregation.
     """
     return join_on(rows, materialize(table), keys, how)
+
+
+def with_keys_of(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose keys occur in some other rows.
+
+    Where those have few values of the first key, a text, the values also go to the scan as a filter. Files that
+    are sorted by that key are then read only where they can hold a match.
+    """
+    wanted = materialize(rows.select(*keys).distinct())
+    leading = [value for (value,) in wanted.select(keys[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(leading) <= MAX_PUSHED_KEYS:
+        nulls = f"{quoted(keys[0])} IS NULL" if None in leading else "false"
+        table = table.where(f"{one_of(quoted(keys[0]), set(leading) - {None})} OR {nulls}")
+    return join_on(table, wanted, keys, "left_semi")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check, catalog_checks
 from trackwarden.checks.suite import Suite
-from trackwarden.config import Run
+from trackwarden.config import STAMP_COLUMNS, Run
+from trackwarden.functions.sql import one_of
 from trackwarden.models import dimensions, enrichment, facts
 from trackwarden.models.artists import artist_careers
 from trackwarden.models.dedup import deduplicate
@@ -18,8 +19,9 @@ from trackwarden.models.staging import STAGED_VIEW, expose_staged, stage
 from trackwarden.monitoring.check_log import quality_gate
 from trackwarden.monitoring.recording import log_check_results
 from trackwarden.monitoring.summary import metric_summary
-from trackwarden.operators.frames import run_together
-from trackwarden.plans.layers import ENRICHED_VIEW, LAYERS, SUMMARY_TABLE, model_names, read_model
+from trackwarden.operators.frames import run_together, union_all
+from trackwarden.plans.layers import ENRICHED_VIEW, LAYERS, SUMMARY_TABLE, model_names, model_states, read_model
+from trackwarden.reloads.baseline import follow_catalog, has_reloads
 from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.storage.warehouse import Warehouse
 
@@ -51,7 +53,7 @@ class Build:
         self._each(lookups, lambda name: self._warehouse.replace(name, lookups[name], self._run.run_id))
 
     def layers(self, names: Collection[str] = tuple(LAYERS)) -> None:
-        """Build the named layers, in their natural order."""
+        """Build the named layers, in their natural order. With the marts, earlier reloads are applied again."""
         if unknown := set(names) - set(LAYERS):
             raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
         if "staging" in names:
@@ -61,6 +63,8 @@ class Build:
         if "marts" in names:
             self.star()
             self.summary()
+            if has_reloads(self._warehouse):
+                follow_catalog(self._warehouse)
 
     def intermediate(self) -> None:
         """Store the deduplicated tracks once, so that every later table sees the same row of each track."""
@@ -92,7 +96,8 @@ class Build:
     def summary(self) -> None:
         """Measure the stored track fact and replace the metric summary."""
         measured = ("fct_tracks", "dim_genres", "dim_countries")
-        self.publish({SUMMARY_TABLE: lambda: metric_summary(*map(self._read, measured), self._run.run_at)})
+        basis = model_states(self._warehouse, measured)
+        self.publish({SUMMARY_TABLE: lambda: metric_summary(*map(self._read, measured), self._run.run_at)}, basis)
 
     def suite(self, checks: Sequence[Check]) -> Suite:
         """The checks, bound to the current state of the models that they name."""
@@ -102,25 +107,33 @@ class Build:
             tables[STAGED_VIEW] = self._run.stamp(tables[STAGED_VIEW])
         return Suite(checks, tables, self._run.run_at)
 
-    def check(self, checks: Sequence[Check] | None = None) -> DataFrame:
-        """Run checks, by default all, and return their results as stored.
+    def check(self, checks: Sequence[Check] | None = None, models: Collection[str] | None = None) -> DataFrame:
+        """Run checks, by default all, and return the latest result of each as stored.
 
-        Their evidence is kept and their results are logged. The table `quality_gate` gets the numbers of
-        passed, warned and failed checks and the decision that follows.
+        Their evidence is kept and their results are logged. With `models`, only the checks on those run, and the
+        others keep the results that they had. The table `quality_gate` gets the numbers of passed, warned and
+        failed checks among all of them, and the decision that follows.
         """
         checks = catalog_checks() if checks is None else checks
+        due = [check for check in checks if models is None or check.model in models]
+        waiting = [check for check in checks if models is not None and check.model not in models]
 
         def run_and_record() -> None:
-            results = FailureStore(self._warehouse).run(self.suite(checks))
-            log_check_results(self._warehouse, results, self._run, {check.model for check in checks})
-            self.publish({RESULTS_TABLE: lambda: results, GATE_TABLE: lambda: quality_gate(results)})
-
-        self.step([RESULTS_TABLE, GATE_TABLE], run_and_record)
+            basis = model_states(self._warehouse, {check.model for check in due})
+            results = FailureStore(self._warehouse).run(self.suite(due))
+            log_check_results(self._warehouse, results, self._run, basis)
+            if waiting and self._warehouse.exists(RESULTS_TABLE):
+                earlier = self._read(RESULTS_TABLE).where(one_of("check_name", [check.name for check in waiting]))
+                results = union_all([results, earlier.drop(*STAMP_COLUMNS)])
+                basis = self._warehouse.basis(RESULTS_TABLE) | basis
+            self.publish({GATE_TABLE: lambda: quality_gate(results), RESULTS_TABLE: lambda: results}, basis)
+
+        self.step([GATE_TABLE, RESULTS_TABLE], run_and_record)
         return self._read(RESULTS_TABLE)
 
-    def publish(self, marts: Recipes) -> None:
+    def publish(self, marts: Recipes, basis: Mapping[str, str] | None = None) -> None:
         """Replace tables that do not read each other, in the given order and stamped with the run."""
-        publish_together(self._warehouse, {name: marts[name] for name in self._unfinished(marts)}, self._run)
+        publish_together(self._warehouse, {name: marts[name] for name in self._unfinished(marts)}, self._run, basis)
 
     def _store(self, models: Recipes) -> None:
         self._each(models, lambda name: self._warehouse.replace(name, models[name](), self._run.run_id))
@@ -140,5 +153,5 @@ class Build:
 
 
 def gate_passed(warehouse: Warehouse) -> bool:
-    """Whether the checks that ran last on a warehouse left its quality gate open."""
+    """Whether the latest results of all checks leave the quality gate of a warehouse open."""
     return warehouse.read(GATE_TABLE).first().gate == "passed"

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 
 from trackwarden.checks.evidence import FailureStore
 from trackwarden.config import FRESH_HOURS, STALE_HOURS
+from trackwarden.errors import NotBuilt
 from trackwarden.functions.ladders import at_least
 from trackwarden.functions.sql import derive
+from trackwarden.models.publishing import TRACK_FACT
 from trackwarden.monitoring.summary import TIMELINESS, mean_value
 from trackwarden.operators.frames import labelled, row_counts
-from trackwarden.plans.layers import SUMMARY_TABLE
+from trackwarden.plans.build import RESULTS_TABLE
+from trackwarden.plans.layers import SEGMENTS_VIEW, SUMMARY_TABLE, outdated_basis, read_model
+from trackwarden.reloads.baseline import follows_catalog, has_reloads
 from trackwarden.reports.rankings import top_segments
 from trackwarden.storage.warehouse import Warehouse
 
@@ -28,7 +32,11 @@ _COLOURS = {
 
 
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Replace the data of all panels at once, one row per `panel` and `item`, from one state of the marts."""
+    """Replace the data of all panels at once, one row per `panel` and `item`, from one state of the marts.
+
+    It is an error if the summary, the checks or the reloads have not caught up with the stored marts, because the
+    panels would then show old passes beside new data.
+    """
     marts = warehouse.read_together([*_COUNTED_TABLES, "fct_streaming_metrics"])
     metrics = warehouse.read(SUMMARY_TABLE)
     scores = metrics.groupBy("dimension").agg(*derive(score=mean_value()))
@@ -36,13 +44,23 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     panels = {
         "score": _panel(scores, "dimension", "score", f"CASE WHEN score IS NULL THEN NULL {colours} END"),
         "metric": _panel(metrics, "metric_name", "metric_value", "IF(passed, 'PASS', 'FAIL')"),
-        "segment": _panel(top_segments(marts["fct_streaming_metrics"]), "position", "total_streams"),
+        "segment": _panel(top_segments(read_model(warehouse, SEGMENTS_VIEW)), "position", "total_streams"),
         "row_count": _panel(row_counts({name: marts[name] for name in _COUNTED_TABLES}), "table_name", "row_count"),
         "failure": _panel(FailureStore(warehouse).sizes(), "check_name", "failed_records", "severity"),
     }
+    _require_one_state(warehouse)
     return warehouse.replace(PANELS_TABLE, labelled("panel", panels))
 
 
+def _require_one_state(warehouse: Warehouse) -> None:
+    for table in (SUMMARY_TABLE, RESULTS_TABLE):
+        unmeasured = outdated_basis(warehouse, table) if TRACK_FACT in warehouse.basis(table) else [TRACK_FACT]
+        if unmeasured:
+            raise NotBuilt(f"{table} does not cover the latest {', '.join(unmeasured)}; finish the build first")
+    if has_reloads(warehouse) and not follows_catalog(warehouse):
+        raise NotBuilt("the reloads are not yet applied to the latest daily load; finish the build first")
+
+
 def _panel(rows: DataFrame, item: str, value: str, status: str = "NULL") -> DataFrame:
     return rows.select(
         *derive(item=f"string({item})", value=f"CAST({value} AS DECIMAL(38, 4))", status=f"string({status})")

@@ -1,14 +1,20 @@
 """The layers of the warehouse, the models in each, and reading a model by its name."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from trackwarden.models.enrichment import classify, with_stored_standing
 from trackwarden.models.staging import STAGED_VIEW, stage
+from trackwarden.reloads.baseline import follows_catalog
+from trackwarden.reloads.segments import SEGMENTS_TABLE
 from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.storage.warehouse import Warehouse
 
 ENRICHED_VIEW = "enrich_tracks"
 SUMMARY_TABLE = "dq_metrics_summary"
+# The aggregated fact with all reloads applied. Without reloads it is `fct_streaming_metrics`.
+SEGMENTS_VIEW = "current_streaming_metrics"
 
 DIMENSIONS = ("dim_artists", "dim_genres", "dim_labels", "dim_countries", "dim_date")
 FACTS = ("fct_tracks", "fct_streaming_metrics")
@@ -33,7 +39,8 @@ _VIEWS = {
 def model_names(warehouse: Warehouse) -> list[str]:
     """The tables of a warehouse, and the views whose tables it has."""
     tables = warehouse.tables()
-    return sorted([*tables, *(name for name, (_, inputs) in _VIEWS.items() if set(inputs) <= set(tables))])
+    views = [name for name, (_, inputs) in _VIEWS.items() if set(inputs) <= set(tables)]
+    return sorted([*tables, *views, *([SEGMENTS_VIEW] if "fct_streaming_metrics" in tables else [])])
 
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -43,7 +50,20 @@ def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     """A table or view as it stands now."""
+    if name == SEGMENTS_VIEW:
+        return warehouse.read(SEGMENTS_TABLE if follows_catalog(warehouse) else "fct_streaming_metrics")
     if name not in _VIEWS:
         return warehouse.read(name)
     view, inputs = _VIEWS[name]
     return view(*map(warehouse.read, inputs))
+
+
+def model_states(warehouse: Warehouse, names: Iterable[str]) -> dict[str, str]:
+    """For each model, a text that changes with every write to the tables behind it."""
+    return {name: " ".join(map(warehouse.state, _VIEWS[name][1] if name in _VIEWS else [name])) for name in names}
+
+
+def outdated_basis(warehouse: Warehouse, table: str) -> list[str]:
+    """The models that have changed since a table was computed from them."""
+    basis = warehouse.basis(table)
+    return [name for name, state in model_states(warehouse, basis).items() if state != basis[name]]

@@ -3,16 +3,22 @@
 from collections.abc import Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check
 from trackwarden.config import Run
-from trackwarden.monitoring.alerts import current_alerts, monitor_report
+from trackwarden.errors import NotBuilt
+from trackwarden.functions.ladders import first_match
+from trackwarden.functions.sql import derive
+from trackwarden.models.publishing import TRACK_FACT
+from trackwarden.monitoring.alerts import current_alerts, monitor_report, outage_alert
 from trackwarden.monitoring.ratios import monitor_metrics
 from trackwarden.monitoring.recording import log_metrics, log_sla_status
 from trackwarden.monitoring.sla import sla_status
-from trackwarden.operators.frames import run_together
+from trackwarden.operators.frames import run_together, union_all
 from trackwarden.plans.build import Build
 from trackwarden.storage.scratch import materialize
 from trackwarden.storage.warehouse import Warehouse
@@ -25,23 +31,48 @@ def run_monitor(warehouse: Warehouse, run: Run, checks: Sequence[Check] | None =
     """Measure the stored marts, test their freshness, run the checks and return the alerts that follow.
 
     Measurements and results are appended to their logs, and one report to `monitor_reports`; nothing is
-    sent. The metric summary is refreshed last. A retry with the same run id logs nothing twice.
+    sent. The metric summary is refreshed last. A retry with the same run id logs nothing twice. If the track
+    fact is missing or unreadable, the run reports just that.
     """
+    try:
+        fact = warehouse.read(TRACK_FACT)
+        measurements = [partial(materialize, sla_status(fact, run.run_at)), partial(materialize, monitor_metrics(fact))]
+        freshness, metrics = run_together(warehouse.spark, measurements)
+    except (NotBuilt, PySparkException, Py4JJavaError) as error:
+        return _report(warehouse, outage_alert(warehouse.spark, _cause(error)), run)
+
     build = Build(warehouse, run)
-    fact = warehouse.read("fct_tracks")
+    logs = [partial(log_sla_status, warehouse, freshness, run), partial(log_metrics, warehouse, metrics, run)]
+    results, *_ = run_together(warehouse.spark, [partial(build.check, checks), *logs])
+    alerts = _report(warehouse, current_alerts(results, freshness, metrics), run)
+    build.summary()
+    return alerts
+
 
-    def measure() -> DataFrame:
-        measured = materialize(monitor_metrics(fact))
-        log_metrics(warehouse, measured, run)
-        return measured
+def monitor_history(reports: DataFrame, sla_log: DataFrame, metric_log: DataFrame, check_log: DataFrame) -> DataFrame:
+    """One row per monitor run: its alerts, how fresh it found the data, and how much it logged."""
+    state = first_match({"sla_met": "met", "NOT sla_met": "violated"}, "unmeasured")
+    entries = union_all(
+        [
+            sla_log.select("run_id", "sla_met"),
+            metric_log.where("threshold_value IS NULL").select("run_id", "metric_name"),
+            check_log.select("run_id", "execution_time_seconds"),
+        ]
+    )
+    counts = derive(logged_metrics="count(metric_name)", timed_checks="count(execution_time_seconds)")
+    logged = entries.groupBy("run_id").agg(*derive(sla_met="bool_and(sla_met)"), *counts)
+    runs = reports.join(logged, "run_id", "left").fillna(0, ["logged_metrics", "timed_checks"])
+    return runs.select(
+        "run_at", "issue_count", *derive(sla_state=state), "sla_message", "logged_metrics", "timed_checks"
+    )
 
-    def test_freshness() -> DataFrame:
-        observed = materialize(sla_status(fact, run.run_at))
-        log_sla_status(warehouse, observed, run)
-        return observed
 
-    results, freshness, metrics = run_together(warehouse.spark, [partial(build.check, checks), test_freshness, measure])
-    alerts = warehouse.replace(ALERTS_TABLE, current_alerts(results, freshness, metrics), run.run_id)
+def _report(warehouse: Warehouse, alerts: DataFrame, run: Run) -> DataFrame:
+    alerts = warehouse.replace(ALERTS_TABLE, alerts, run.run_id)
     warehouse.append(REPORTS_TABLE, monitor_report(alerts, FailureStore(warehouse).summary(), run), run.run_id)
-    build.summary()
     return alerts
+
+
+def _cause(error: Exception) -> str:
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0]

@@ -1,18 +1,40 @@
 """The warehouse jobs run once over a folder of input tables, each on a temporary warehouse that it builds."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.checks.spec import catalog_checks
 from trackwarden.checks.suite import VERDICT_COLUMNS
 from trackwarden.config import DEFAULT_RUN, Run
+from trackwarden.functions.sql import literal
+from trackwarden.monitoring.anomalies import file_stream_outliers
+from trackwarden.operators.frames import run_together, union_all
 from trackwarden.plans.adhoc import run_sql
 from trackwarden.plans.build import Build
 from trackwarden.plans.dashboard import refresh_dashboard
 from trackwarden.plans.monitor import run_monitor
 from trackwarden.plans.refresh import refresh_warehouse
+from trackwarden.plans.reload import run_reload
+from trackwarden.plans.reporting import run_report
+from trackwarden.plans.status import catalog_status
+from trackwarden.reloads.baseline import follow_catalog
+from trackwarden.sources.deliveries import RAW_TABLE
 from trackwarden.sources.tables import LOOKUPS, read_tables
 from trackwarden.storage.warehouse import Warehouse
 
+# When the monitor runs: once before the marts exist, and twice afterwards.
+MONITOR_TIMES = (
+    datetime(2025, 11, 30, 20, tzinfo=UTC),
+    datetime(2025, 12, 1, tzinfo=UTC),
+    datetime(2025, 12, 3, tzinfo=UTC),
+)
+
+# Where a month of daily loads and of reloads is cut into two runs each.
+MID_MONTH = datetime(2025, 11, 16, tzinfo=UTC)
+MID_MONTH_BATCH = 15
+
 # A question over the marts and the stored failures: how much of each mart do its failing checks affect?
 EXAMPLE_STATEMENT = """
     WITH marts AS (
@@ -56,6 +78,34 @@ def quality_monitor_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     return run_monitor(_built_warehouse(spark, data_dir, run), run)
 
 
+def monitor_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three monitor runs report and log, of which the first comes before any mart exists."""
+    warehouse = Warehouse.temporary(spark, read_tables(spark, data_dir, RAW_TABLE, *LOOKUPS))
+    during_outage, *afterwards = (Run(f"monitor-{time.isoformat()}", time) for time in MONITOR_TIMES)
+    run_monitor(warehouse, during_outage)
+    Build(warehouse, Run("recovery", afterwards[0].run_at)).layers(["intermediate", "marts"])
+    for run in afterwards:
+        run_monitor(warehouse, run)
+    return run_report(warehouse, "monitor_runs")
+
+
+def warehouse_run_sequence(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The state of one warehouse after each of four runs: a daily load and reloads until mid-month, then the rest."""
+    warehouse = Warehouse.temporary(spark, read_tables(spark, data_dir, *LOOKUPS))
+    raw, reloads = read_tables(spark, data_dir, RAW_TABLE, "track_reloads").values()
+    jobs = [
+        (_load_and_build, raw.where(f"loaded_at < {literal(MID_MONTH)}")),
+        (run_reload, reloads.where(f"batch_no <= {MID_MONTH_BATCH}")),
+        (_load_and_build, raw),
+        (run_reload, reloads.where(f"batch_no > {MID_MONTH_BATCH}")),
+    ]
+    states = []
+    for number, (job, rows) in enumerate(jobs, start=1):
+        job(warehouse, rows, Run(f"{run.run_id}-{number}", run.run_at))
+        states.append(catalog_status(warehouse).selectExpr(f"{number} AS run_no", "*"))
+    return union_all(states)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The data of all panels of the quality dashboard."""
     warehouse = _built_warehouse(spark, data_dir, run)
@@ -72,6 +122,18 @@ def adhoc_warehouse_sql(
     return run_sql(warehouse, statement)
 
 
+def _load_and_build(warehouse: Warehouse, raw: DataFrame, run: Run) -> None:
+    def build_and_search() -> None:
+        build = Build(warehouse, run)
+        build.intermediate()
+        search = partial(file_stream_outliers, warehouse, warehouse.read("dedup_tracks"), run)
+        run_together(warehouse.spark, [build.star, search])
+        build.summary()
+
+    warehouse.replace(RAW_TABLE, raw, run.run_id)
+    run_together(warehouse.spark, [build_and_search, partial(follow_catalog, warehouse)])
+
+
 def _empty_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.temporary(spark, read_tables(spark, data_dir, "tracks_raw", "valid_countries"))
 

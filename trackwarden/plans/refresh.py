@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from trackwarden.checks.spec import Check, catalog_checks
+from trackwarden.checks.spec import Check
 from trackwarden.config import Run
 from trackwarden.functions.numbers import exact_total
 from trackwarden.functions.sql import derive
@@ -25,12 +25,15 @@ def refresh_warehouse(
     layers: Collection[str] = tuple(LAYERS),
     checks: Sequence[Check] | None = None,
 ) -> DataFrame:
-    """Reload the lookups, rebuild the layers, check them and the raw table, and return the sizes of the marts."""
+    """Reload the lookups, rebuild the layers, check them and the raw table, and return the sizes of the marts.
+
+    The checks of the other layers keep their last results, so a partial refresh cannot open a gate that they closed.
+    """
     build = Build(warehouse, run)
     build.lookups(lookups)
     build.layers(layers)
     built = {RAW_TABLE, *(model for layer in layers for model in LAYERS[layer])}
-    build.check([check for check in (catalog_checks() if checks is None else checks) if check.model in built])
+    build.check(checks, built)
     return mart_sizes(warehouse)
 
 

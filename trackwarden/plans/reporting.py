@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trackwarden.monitoring import alerts, anomalies, check_log, metric_log, ratios, sla, summary
-from trackwarden.plans.layers import read_model
+from trackwarden.plans.layers import SEGMENTS_VIEW, read_model
+from trackwarden.plans.monitor import REPORTS_TABLE, monitor_history
 from trackwarden.reports import correlations, rankings, rollups
 from trackwarden.storage.warehouse import Warehouse
 
@@ -19,7 +20,7 @@ class Report(NamedTuple):
     order: Sequence[str] = ("position",)
 
 
-_TRACKS, _SEGMENTS, _METRICS = ["fct_tracks"], ["fct_streaming_metrics"], ["dq_metrics_summary"]
+_TRACKS, _SEGMENTS, _METRICS = ["fct_tracks"], [SEGMENTS_VIEW], ["dq_metrics_summary"]
 _METRIC_LOG, _CHECK_LOG = ["metric_history"], ["check_history"]
 
 REPORTS = {
@@ -45,7 +46,7 @@ REPORTS = {
     "metric_status_counts": Report(summary.status_counts, _METRICS, ["total"]),
     "delivery_quality_scorecard": Report(ratios.delivery_scorecard, ["tracks_raw"], ["source_file"]),
     "reconcile_layer_counts": Report(
-        rollups.reconcile_layers, ["tracks_raw", "stage_tracks", *_TRACKS, *_SEGMENTS], ["genre"]
+        rollups.reconcile_layers, ["tracks_raw", "stage_tracks", *_TRACKS, "fct_streaming_metrics"], ["genre"]
     ),
     # Its quality over time
     "metric_status_report": Report(metric_log.status_report, _METRIC_LOG, ["table_name", "position"]),
@@ -57,6 +58,7 @@ REPORTS = {
     "quality_gate_by_run": Report(check_log.gates_by_run, _CHECK_LOG, ["run_id"]),
     "check_failure_streaks": Report(check_log.failure_streaks, _CHECK_LOG, ["started_at", "test_name"]),
     "check_reliability": Report(check_log.reliability, _CHECK_LOG, ["pass_rate", "test_name"]),
+    "monitor_runs": Report(monitor_history, [REPORTS_TABLE, "sla_history", *_METRIC_LOG, *_CHECK_LOG], ["run_at"]),
     "sla_compliance": Report(sla.compliance, ["sla_history"], ["job_name"]),
     "anomaly_backlog": Report(anomalies.backlog, ["anomaly_log"], ["anomaly_type", "severity"]),
 }
