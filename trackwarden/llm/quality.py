@@ -35,6 +35,10 @@ SIGNALS = (
 # Too short or too repetitive to keep, however the rules vote.
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
+BAD, GOOD, ABSTAIN = range(3)
+
+# By class and vote.
+_IMAGINED_VOTES = np.array([[1.0, 0.1, 1.0], [0.1, 1.0, 1.0]])
 _LINE_CLOSERS = tuple(mark.encode() for mark in ".!?\"')”»。")
 
 
@@ -43,48 +47,68 @@ class Rule:
     """Two SQL conditions on a document. It votes bad if the second holds, else good if the first, else not at all."""
 
     name: str
-    good: str
-    bad: str
+    good: str = "false"
+    bad: str = "false"
 
     @property
     def vote(self) -> Column:
-        return F.expr(f"CASE WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END")
-
+        return F.expr(f"CASE WHEN {self.bad} THEN {BAD} WHEN {self.good} THEN {GOOD} ELSE {ABSTAIN} END")
 
-def _share_rule(name: str, part: str, whole: str, good: str, bad: str) -> Rule:
-    return Rule(name, f"try_divide({part}, {whole}) {good}", f"try_divide({part}, {whole}) {bad}")
 
+_WORD_LENGTH = "try_divide(word_chars, n_words)"
+_SYMBOLS = "try_divide(n_symbols, n_words)"
+_LETTERS = "try_divide(n_letters, word_chars)"
+_CAPITALS = "try_divide(n_capitals, n_letters)"
+_REAL_WORDS = "try_divide(n_words_with_letter, n_words)"
+_VARIETY = "try_divide(n_distinct_words, n_words)"
+_CLOSED_LINES = "try_divide(n_closed_lines, n_lines)"
+_REPEATED_LINES = "try_divide(n_dup_lines, n_lines)"
+_REPEATED_WORDS = "try_divide(n_repeat_words, n_words)"
 
+# Junk comes in many kinds, each faultless in most respects. So one fault is reason to vote bad, but only several
+# virtues together are reason to vote good.
 RULES = (
-    Rule("length", good="n_words >= 50", bad="n_words < 20"),
-    _share_rule("word_length", "word_chars", "n_words", good="BETWEEN 3.5 AND 7", bad="NOT BETWEEN 3 AND 10"),
-    _share_rule("symbols", "n_symbols", "n_words", good="<= 0.02", bad="> 0.1"),
-    _share_rule("letters", "n_letters", "word_chars", good=">= 0.9", bad="< 0.8"),
-    _share_rule("capitals", "n_capitals", "n_letters", good="<= 0.1", bad="> 0.5"),
-    _share_rule("real_words", "n_words_with_letter", "n_words", good=">= 0.95", bad="< 0.7"),
-    _share_rule("vocabulary", "n_distinct_words", "n_words", good=">= 0.5", bad="< 0.1"),
-    _share_rule("closed_lines", "n_closed_lines", "n_lines", good=">= 0.8", bad="< 0.3"),
-    _share_rule("repeated_lines", "n_dup_lines", "n_lines", good="<= 0.1", bad="> 0.3"),
-    _share_rule("repeated_phrases", "n_repeat_words", "n_words", good="<= 0.05", bad="> 0.25"),
+    Rule("sentences", good=f"{_LETTERS} >= 0.9 AND {_CAPITALS} <= 0.2 AND {_CLOSED_LINES} >= 0.7"),
+    Rule("varied_wording", good=f"{_VARIETY} >= 0.2 AND {_REPEATED_WORDS} <= 0.25 AND {_SYMBOLS} <= 0.05"),
+    Rule("too_short", bad="n_words < 20"),
+    Rule("odd_word_length", bad=f"{_WORD_LENGTH} NOT BETWEEN 3 AND 10"),
+    Rule("many_symbols", bad=f"{_SYMBOLS} > 0.1"),
+    Rule("few_letters", bad=f"{_LETTERS} < 0.8"),
+    Rule("shouting", bad=f"{_CAPITALS} > 0.5"),
+    Rule("few_real_words", bad=f"{_REAL_WORDS} < 0.7"),
+    Rule("poor_vocabulary", bad=f"{_VARIETY} < 0.15"),
+    Rule("open_lines", bad=f"{_CLOSED_LINES} < 0.3"),
+    Rule("repeated_lines", bad=f"{_REPEATED_LINES} > 0.3"),
+    Rule("repeated_phrases", bad=f"{_REPEATED_WORDS} > 0.25"),
 )
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule how often its votes are right on good and on bad ones."""
+    """How votes come about. Given a document's class, `BAD` or `GOOD`, the rules vote independently.
+
+    Attributes:
+        class_shares: The share of each class among all documents.
+        vote_chances: By class, rule and vote, the probability of that vote.
+    """
 
     rules: Sequence[Rule]
-    good_share: float
-    accuracy_on_good: Sequence[float]
-    accuracy_on_bad: Sequence[float]
+    class_shares: np.ndarray
+    vote_chances: np.ndarray
+
+    @property
+    def accuracies(self) -> dict[str, float]:
+        """For each rule, the estimated share of its votes that are right."""
+        joint = self.class_shares[:, None, None] * self.vote_chances[:, :, :ABSTAIN]
+        right = (joint[BAD, :, BAD] + joint[GOOD, :, GOOD]) / joint.sum(axis=(0, 2))
+        return {rule.name: accuracy for rule, accuracy in zip(self.rules, right.tolist(), strict=True)}
 
     @property
     def posterior(self) -> Column:
-        """The probability that a document is good. Abstentions say nothing."""
-        log_odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
-        for rule, on_good, on_bad in zip(self.rules, self.accuracy_on_good, self.accuracy_on_bad, strict=True):
-            evidence = F.lit([math.log((1 - on_good) / on_bad), 0.0, math.log(on_good / (1 - on_bad))])
-            log_odds += evidence[rule.vote + 1]
+        """The probability that a document is good."""
+        log_odds = F.lit(math.log(self.class_shares[GOOD] / self.class_shares[BAD]))
+        for rule, evidence in zip(self.rules, np.log(self.vote_chances[GOOD] / self.vote_chances[BAD]), strict=True):
+            log_odds += F.lit(evidence.tolist())[rule.vote]
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -100,26 +124,22 @@ def with_signals(docs: DataFrame) -> DataFrame:
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES, iterations: int = 200) -> LabelModel:
     """Estimate the rules' accuracies from their votes on all rows, without any label.
 
-    Only the count of each distinct pattern of votes leaves the cluster, so at most 3 ** len(rules) rows. Each
-    estimate starts from ten imagined votes of which eight are right; an empty table leaves it at that. No rule is
-    taken to be worse than a coin, which fixes the class that is called good.
+    Only the count of each distinct pattern of votes leaves the cluster, so at most 3 ** len(rules) rows. The search
+    starts from the majority vote, which fixes the class that is called good. A few imagined votes, most of them
+    right, keep every estimate above 0 and are all that an empty table goes by.
     """
-    patterns = signals.groupBy(F.array(*(rule.vote for rule in rules)).alias("votes")).count().collect()
-    patterns.sort()
-    votes = np.array([row.votes for row in patterns]).reshape(-1, len(rules))
+    patterns = sorted(signals.groupBy(F.array(*(rule.vote for rule in rules)).alias("votes")).count().collect())
+    votes = np.eye(3)[np.array([row.votes for row in patterns], int).reshape(-1, len(rules))]
     documents = np.array([row["count"] for row in patterns])
-    says_good, says_bad = votes > 0, votes < 0
 
-    good_share, on_good, on_bad = 0.8, np.full(len(rules), 0.8), np.full(len(rules), 0.8)
+    log_joint = votes[:, :, :ABSTAIN].sum(axis=1)
     for _ in range(iterations):
-        if_good = math.log(good_share) + says_good @ np.log(on_good) + says_bad @ np.log(1 - on_good)
-        if_bad = math.log(1 - good_share) + says_bad @ np.log(on_bad) + says_good @ np.log(1 - on_bad)
-        good = documents * np.exp(if_good - np.logaddexp(if_good, if_bad))
-        bad = documents - good
-        good_share = (good.sum() + 8) / (documents.sum() + 10)
-        on_good = (good @ says_good + 8) / (good @ (says_good | says_bad) + 10)
-        on_bad = np.maximum((bad @ says_bad + 8) / (bad @ (says_good | says_bad) + 10), 1 - on_good)
-    return LabelModel(rules, float(good_share), on_good.tolist(), on_bad.tolist())
+        members = documents[:, None] * np.exp(log_joint - np.logaddexp.reduce(log_joint, axis=1, keepdims=True))
+        class_shares = (members.sum(axis=0) + 1) / (documents.sum() + 2)
+        tallies = np.einsum("pc,prv->crv", members, votes) + _IMAGINED_VOTES[:, None, :]
+        vote_chances = tallies / tallies.sum(axis=2, keepdims=True)
+        log_joint = np.log(class_shares) + np.einsum("prv,crv->pc", votes, np.log(vote_chances))
+    return LabelModel(rules, class_shares, vote_chances)
 
 
 def judge_quality(signals: DataFrame, model: LabelModel, threshold: float = 0.5) -> DataFrame:
