@@ -22,6 +22,9 @@ from trackwarden.operators.frames import local_frame
 _MARKED = re.compile(r"\[(\w+) ([^\]]+)]")
 _MOST_DIGITS = 20
 
+# Forms of address in English, German, French and Spanish. A few examples with some of them teach the tagger all.
+_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora"
+
 
 def _is_ip(match: re.Match) -> bool:
     parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
@@ -158,6 +161,7 @@ def _features(tokens: Tokens) -> list[np.ndarray]:
     make_up = combined(count("@") > 0, count(".") > 0, digits > 0, 2 * digits > ends - starts)
     word = tokens.words()
     word_before = tokens.before(word)
+    after_title = np.isin(word_before, Tokens([_TITLES]).words())
     return as_features(
         shape,
         sized_shape,
@@ -169,4 +173,5 @@ def _features(tokens: Tokens) -> list[np.ndarray]:
         combined(shape, word_before),
         combined(shape, word_before, tokens.before(word_before)),
         combined(shape, tokens.after(word)),
+        combined(shape, after_title, tokens.before(after_title)),
     )
