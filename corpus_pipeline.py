@@ -16,8 +16,8 @@ from trackwarden.sources.tables import table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger trained on the folder's `labels` finds toxic."""
-    return drop_toxic(docs, queries.toxicity_tagger(docs, sf_dir))
+    """Drop the documents that a model trained on the folder's `labels` finds toxic."""
+    return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trackwarden.functions.sql import derive
 from trackwarden.llm import mixing, personal_data, quality, secrets, toxicity, urls
-from trackwarden.llm.crf import Crf
 from trackwarden.llm.near_duplicates import jaccard_join
 from trackwarden.llm.packing import pack_pieces
 from trackwarden.llm.passages import remove_repeated_passages
@@ -80,7 +79,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, and whether its label was held out of training."""
     docs = _read(spark, data_dir, "documents")
-    return toxicity.score_toxicity(docs, toxicity_tagger(docs, data_dir)).select(
+    return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",
         *derive(held_out=HELD_OUT, score="toxicity"),
         (F.col("toxicity") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
@@ -104,10 +103,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(_read(spark, data_dir, "documents"))
 
 
-def toxicity_tagger(docs: DataFrame, data_dir: str) -> Crf:
-    """A tagger trained on those of `docs` that the folder's `labels` cover and that are not held out."""
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on those of `docs` that the folder's `labels` cover and that are not held out."""
     labels = _read(docs.sparkSession, data_dir, "labels").where(f"NOT {HELD_OUT}")
-    return toxicity.train_toxicity_tagger(toxicity.label_toxic_tokens(docs, labels))
+    return toxicity.train_toxicity_model(docs, labels)
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:

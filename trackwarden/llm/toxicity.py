@@ -6,17 +6,19 @@ out which tokens account for those labels.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwarden.functions.sql import derive
 from trackwarden.llm.batches import TEXT, from_text, map_chunks, offsets_of, with_fields
 from trackwarden.llm.crf import Crf, fit_crf
+from trackwarden.llm.logistic import fit_logistic, logistic
 from trackwarden.llm.shuffles import stored
 from trackwarden.llm.spans import SPANS
 from trackwarden.llm.tagging import Tokens, as_features, training_sample
@@ -26,39 +28,55 @@ TOXIC_SCORE = 0.7
 
 # Besides its whole word, a token is known by its first letters, which inflected forms share.
 STEM_LENGTHS = (4, 5, 6)
-# A score rests on so many of the likeliest tokens. All of them would let faint noise add up in long texts.
-SCORED_TOKENS = 3
 
 _MIN_CUE_DOCUMENTS = 3
 _MIN_CUE_SHARE = 0.005
 _MIN_CUE_PRECISION = 0.9
 _EXCERPT_TOKENS = 8
 _ONE_PLAIN_EXCERPT_IN = 16
+_CURVE_PENALTY = 1.0
 
 
-def label_toxic_tokens(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_cues: int = 200_000
-) -> DataFrame:
-    """Excerpts with `text` and toxic `spans`, made from documents and their `labels` (`doc_id`, `toxic` 0 or 1).
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A token tagger, and the logistic curve that turns its marginals into the score of a document.
+
+    The curve weighs a constant, the logarithm of the expected toxic tokens and that of all tokens. Until it is
+    calibrated, one certain token makes a document toxic.
+    """
+
+    tagger: Crf
+    curve: Sequence[float] = (-5.0, 10.0, 0.0)
 
-    A cue is a word or stem that turns up in many different surroundings in toxic documents and hardly ever in
-    clean ones. Counting surroundings keeps the copies of one toxic text from making cues of all its words. Cues
-    in toxic documents are marked; those in clean documents, and some excerpts without any, are counterexamples.
 
-    The first `max_documents` labels in hash order are used, and the `max_cues` most widespread candidates are
-    weighed. Null labels are ignored. A document that is labelled both ways is toxic.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
+    """Learn a calibrated model from documents and their `labels`: `doc_id` and `toxic`, 0 or 1.
+
+    It is fitted to the first `max_documents` labels in hash order. Null labels are ignored, and a document that is
+    labelled both ways is toxic. Unless both labels occur, the model finds nothing toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     chosen = known.agg(*derive(toxic="max(boolean(toxic))")).orderBy(F.xxhash64("doc_id")).limit(max_documents)
     sample = stored(docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id"))
-    excerpts = map_chunks(sample, partial(_excerpts, cues=_cues(sample, max_cues)), f"text string, spans {SPANS}")
+    return _calibrated(train_toxicity_tagger(label_toxic_tokens(sample)), sample)
+
+
+def label_toxic_tokens(labelled: DataFrame, max_cues: int = 200_000) -> DataFrame:
+    """Excerpts with `text` and toxic `spans`, made from documents with `doc_id`, `text` and a boolean `toxic`.
+
+    A cue is a word or stem that turns up in many different surroundings in toxic documents and hardly ever in
+    clean ones. Counting surroundings keeps the copies of one toxic text from making cues of all its words. Cues
+    in toxic documents are marked; those in clean documents, and some excerpts without any, are counterexamples.
+    The `max_cues` most widespread candidates are weighed.
+    """
+    excerpts = map_chunks(labelled, partial(_excerpts, cues=_cues(labelled, max_cues)), f"text string, spans {SPANS}")
     return excerpts.distinct()
 
 
 def train_toxicity_tagger(
     examples: DataFrame, max_rows: int = 30_000, max_characters: int = 1_500_000, penalty: float = 0.1
-) -> Crf:
-    """Learn a tagger from a table of `text` and toxic `spans`.
+) -> ToxicityModel:
+    """Learn an uncalibrated model from a table of `text` and toxic `spans`.
 
     It is fitted to a repeatable sample of at most `max_rows` examples and `max_characters` characters. Examples
     without text and spans with a null in them are left out. Without any span, every score is 0.
@@ -71,37 +89,54 @@ def train_toxicity_tagger(
             labels[tokens.touched_by(text, start, end)] = 1
     if not labels.any():
         bias = _features(Tokens(["any"]))[0]
-        return Crf(bias, np.array([[0, -np.inf], [0, 0]]), np.zeros((2, 2)))
-    return fit_crf(_features(tokens), tokens.chains, labels, 2, penalty, iterations=60)
+        return ToxicityModel(Crf(bias, np.array([[0, -np.inf], [0, 0]]), np.zeros((2, 2))))
+    return ToxicityModel(fit_crf(_features(tokens), tokens.chains, labels, 2, penalty, iterations=60))
 
 
-def score_toxicity(docs: DataFrame, tagger: Crf) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's `toxicity` from 0 to 1 and its `toxic_spans`. Nothing is shuffled.
 
-    The score is the chance that any of the three likeliest tokens is toxic, taking them as independent. A span
-    is a run of tokens that are each more likely toxic than not. Only `text` is read; if it is null or has no
+    A span is a run of tokens that are each more likely toxic than not. Only `text` is read; if it is null or has no
     token, the score is 0. Each row is judged alone, so repeated rows stay and an empty table stays empty. Other
     columns pass through, but for those with the two new names, which are replaced.
     """
-    result_type = f"toxicity double, toxic_spans {SPANS}"
-    return with_fields(docs, from_text(partial(_scores_and_spans, tagger=tagger), result_type))
+    return with_fields(docs, _verdict(model))
 
 
-def drop_toxic(docs: DataFrame, tagger: Crf, threshold: float = TOXIC_SCORE) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
     """The rows that `score_toxicity` scores below `threshold`, with all their columns unchanged."""
-    verdict = from_text(partial(_scores_and_spans, tagger=tagger), f"toxicity double, toxic_spans {SPANS}")
-    return docs.where(verdict.toxicity < threshold)
+    return docs.where(_verdict(model).toxicity < threshold)
+
+
+def _verdict(model: ToxicityModel) -> Column:
+    def judge(texts: list[str]) -> list[tuple]:
+        tokens, toxic = _marginals(texts, model.tagger)
+        evidence = _evidence(tokens, toxic)
+        scores = np.where(evidence[:, 1] > 0, logistic(evidence @ model.curve), 0)
+        inside = toxic > 0.5
+        firsts = np.flatnonzero(inside & (tokens.before(inside) == 0))
+        lasts = np.flatnonzero(inside & (tokens.after(inside) == 0))
+        return list(zip(scores, tokens.spans(["toxic"] * len(firsts), firsts, lasts), strict=True))
 
+    return from_text(judge, f"toxicity double, toxic_spans {SPANS}")
 
-def _scores_and_spans(texts: Sequence[str], tagger: Crf) -> list[tuple]:
+
+def _marginals(texts: Sequence[str], tagger: Crf) -> tuple[Tokens, np.ndarray]:
     tokens = Tokens(texts)
-    toxic = tagger.marginals(_features(tokens), tokens.chains)[:, 1].clip(0, 1)
-    by_text = np.split(toxic, offsets_of(tokens.counts)[1:-1])
-    scores = [1 - math.prod(1 - np.sort(chances)[-SCORED_TOKENS:]) for chances in by_text]
-    inside = toxic > 0.5
-    firsts = np.flatnonzero(inside & (tokens.before(inside) == 0))
-    lasts = np.flatnonzero(inside & (tokens.after(inside) == 0))
-    return list(zip(scores, tokens.spans(["toxic"] * len(firsts), firsts, lasts), strict=True))
+    return tokens, tagger.marginals(_features(tokens), tokens.chains)[:, 1]
+
+
+def _evidence(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
+    """What the curve reads of each text. Squaring the marginals keeps faint noise from adding up in a long text."""
+    expected = np.bincount(tokens.text_index, toxic**2, len(tokens.counts))
+    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(tokens.counts)])
+
+
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    evidence = from_text(lambda texts: _evidence(*_marginals(texts, model.tagger)).tolist(), "array<double>")
+    rows = sorted(sample.select(evidence, "toxic").collect())
+    inputs, toxic = np.array([row[0] for row in rows]).reshape(-1, 3), np.array([row.toxic for row in rows])
+    return ToxicityModel(model.tagger, fit_logistic(inputs, toxic, np.ones(len(rows)), _CURVE_PENALTY, model.curve))
 
 
 def _features(tokens: Tokens) -> list[np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trackwarden.functions.sql import derive
 from trackwarden.llm.batches import from_text, map_chunks, offsets_of, ranges, with_fields
-from trackwarden.llm.lbfgs import minimize
+from trackwarden.llm.logistic import fit_logistic
 from trackwarden.llm.shuffles import stored
 
 # The longest context, in bytes of UTF-8. A context, the next byte and a length mark fit into one 64-bit number.
@@ -171,12 +171,5 @@ def _count_model(addresses: DataFrame, max_grams: int) -> MarkovModel:
 def _logistic_curve(scores: np.ndarray, accepted: np.ndarray, rejected: np.ndarray) -> list[float]:
     """Slope and intercept. Platt's softened targets keep them finite where the scores separate the classes."""
     targets = rejected * (rejected.sum() + 1) / (rejected.sum() + 2) + accepted / (accepted.sum() + 2)
-    inputs, totals = np.column_stack([scores, np.ones_like(scores)]), accepted + rejected
-
-    def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = inputs @ curve
-        normaliser = np.logaddexp(0, log_odds)
-        gradient = inputs.T @ (totals * np.exp(log_odds - normaliser) - targets)
-        return totals @ normaliser - targets @ log_odds + 1e-3 * (curve @ curve) / 2, gradient + 1e-3 * curve
-
-    return minimize(objective, 2, iterations=100).tolist()
+    inputs = np.column_stack([scores, np.ones_like(scores)])
+    return fit_logistic(inputs, targets, accepted + rejected, penalty=1e-3, prior=(0, 0))
