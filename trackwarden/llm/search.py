@@ -33,7 +33,8 @@ def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """
     embedding = F.col("embedding").cast("array<double>")
     is_usable = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return vectors.where(is_usable).select("vec_id", F.transform(embedding, lambda x: F.floor(x * scale)).alias("vector"))
+    vector = F.transform(embedding, lambda x: F.floor(x * scale))
+    return vectors.where(is_usable).select("vec_id", vector.alias("vector"))
 
 
 def top_inner_products(
@@ -133,10 +134,12 @@ def _survivors(queries: _Vertical, stock: _Vertical, alive: np.ndarray, k: int)
     return query, candidate, (score.clip(*_LONG_RANGE) if exact_type is object else score).astype(np.int64)
 
 
-def _score_of_leaders(left: np.ndarray, right: np.ndarray, partial_scores: np.ndarray, alive: np.ndarray, k: int):
+def _score_of_leaders(left: np.ndarray, right: np.ndarray, so_far: np.ndarray, alive: np.ndarray, k: int) -> np.ndarray:
     """For each query, the lowest full score among the `k` candidates that lead so far."""
     if alive.shape[1] < k:
-        return -np.inf
-    leaders = np.argpartition(np.where(alive, partial_scores, -np.inf), -k, axis=1)[:, -k:]
+        return np.full(len(alive), -np.inf)
+    leaders = np.argpartition(np.where(alive, so_far, -np.inf), -k, axis=1)[:, -k:]
     full = (left[..., None] * right[:, :, leaders]).sum(axis=(0, 1)).astype(np.float64)
-    return np.where(np.take_along_axis(alive, leaders, axis=1), full, -np.inf).min(axis=1)
+    # Scores beyond the 64-bit range tie at its ends.
+    counts = np.take_along_axis(alive, leaders, axis=1) & (full > _LONG_RANGE[0])
+    return np.where(counts, np.minimum(full, _LONG_RANGE[1]), -np.inf).min(axis=1)

@@ -34,7 +34,7 @@ _MIN_CUE_SHARE = 0.005
 _MIN_CUE_PRECISION = 0.9
 _EXCERPT_TOKENS = 8
 _ONE_PLAIN_EXCERPT_IN = 16
-_CURVE_PENALTY = 1.0
+_CURVE_PENALTY = 0.3
 
 
 @dataclass(frozen=True)
