@@ -23,7 +23,7 @@ class Files:
         if not matches:
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        return sorted(getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0"))
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
