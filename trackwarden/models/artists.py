@@ -30,7 +30,7 @@ _CAREER_MEASURES = """
 _TROUPES_PER_COPY = 256
 
 # The tiers of an artist and their bounds.
-_CAREER_TIERS = {
+CAREER_TIERS = {
     "artist_tier": first_match(
         {
             "track_count >= 50 AND avg_popularity >= 60": "Top Tier",
@@ -73,7 +73,7 @@ def artist_careers(tracks: DataFrame, canonical: bool = False) -> DataFrame:
     careers = artist_measures(credits, _CAREER_MEASURES)
     spellings = _most_used_spellings(credits) if canonical else credits.select("artist_name", ARTIST).distinct()
     return spellings.join(careers, ARTIST).select(
-        *derive(artist_id=f"md5({ARTIST})"), "artist_name", ARTIST, *_CAREER_MEASURES, *derive(**_CAREER_TIERS)
+        *derive(artist_id=f"md5({ARTIST})"), "artist_name", ARTIST, *_CAREER_MEASURES, *derive(**CAREER_TIERS)
     )
 
 

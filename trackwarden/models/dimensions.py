@@ -16,6 +16,62 @@ from trackwarden.models.measures import measure
 # The member of each text dimension that a track belongs to; null if it belongs to none.
 MEMBERS = {"genre": "genre", "country": "country", "label": "nullif(record_label, '')"}
 
+# The labels that describe the members of each dimension, and their bounds.
+ARTIST_TRAITS = {
+    "activity_status": at_least("last_release_year", {2023: "Active", 2020: "Recent", 2015: "Inactive"}, "Legacy"),
+    "consistency_level": below(
+        "bigint(max_popularity) - min_popularity",
+        {20: "Very Consistent", 40: "Consistent", 60: "Variable"},
+        "Highly Variable",
+    ),
+    "versatility_level": at_least("genre_count", {5: "Very Versatile", 3: "Versatile", 2: "Moderate"}, "Focused"),
+    "geographic_reach": at_least("country_count", {10: "Global", 5: "International", 2: "Regional"}, "Local"),
+}
+GENRE_TRAITS = {
+    "genre_profile": first_match(
+        {
+            "avg_energy > 0.7 AND avg_danceability > 0.6": "High Energy Dance",
+            "avg_instrumentalness > 0.5": "Instrumental",
+            "avg_valence < 0.3 AND avg_energy < 0.4": "Melancholic",
+            "avg_danceability > 0.7": "Dance-Focused",
+            "avg_energy < 0.4": "Chill/Ambient",
+        },
+        "Balanced",
+    ),
+    "genre_size_tier": at_least(
+        "track_count", {5000: "Major Genre", 1000: "Established Genre", 100: "Niche Genre"}, "Micro Genre"
+    ),
+}
+LABEL_TRAITS = {
+    "label_tier": first_match(
+        {
+            "track_count >= 1000 AND avg_popularity >= 50": "Major Label",
+            "track_count >= 100 AND avg_popularity >= 40": "Mid-Size Label",
+            "track_count >= 10": "Indie Label",
+        },
+        "Micro Label",
+    ),
+    "success_classification": at_least(
+        "hit_rate", {0.2: "High Success", 0.1: "Moderate Success", 0.05: "Average Success"}, "Developing"
+    ),
+    "portfolio_diversity": at_least("genre_count", {10: "Highly Diverse", 5: "Diverse", 2: "Moderate"}, "Focused"),
+}
+COUNTRY_TRAITS = {
+    "market_tier": at_least(
+        "track_count",
+        {5000: "Major Market", 1000: "Established Market", 100: "Growing Market"},
+        "Emerging Market",
+    ),
+    "music_mood_profile": first_match(
+        {
+            "avg_energy > 0.65 AND avg_danceability > 0.6": "High Energy",
+            "avg_valence > 0.6": "Upbeat",
+            "avg_valence < 0.4": "Melancholic",
+        },
+        "Balanced",
+    ),
+}
+
 
 def month_key(year: str, month: str) -> str:
     """The MD5 of a month's first day as `YYYY-MM-DD`; null for a month that the calendar lacks."""
@@ -25,23 +81,7 @@ def month_key(year: str, month: str) -> str:
 
 def artist_dimension(careers: DataFrame) -> DataFrame:
     """One row per artist spelling, with its activity, consistency, versatility and reach."""
-    traits = derive(
-        activity_status=at_least(
-            "last_release_year", {2023: "Active", 2020: "Recent", 2015: "Inactive"}, "Legacy"
-        ),
-        consistency_level=below(
-            "bigint(max_popularity) - min_popularity",
-            {20: "Very Consistent", 40: "Consistent", 60: "Variable"},
-            "Highly Variable",
-        ),
-        versatility_level=at_least(
-            "genre_count", {5: "Very Versatile", 3: "Versatile", 2: "Moderate"}, "Focused"
-        ),
-        geographic_reach=at_least(
-            "country_count", {10: "Global", 5: "International", 2: "Regional"}, "Local"
-        ),
-    )
-    return careers.withColumnRenamed("artist_id", "artist_sk").select("*", *traits)
+    return careers.withColumnRenamed("artist_id", "artist_sk").select("*", *derive(**ARTIST_TRAITS))
 
 
 def genre_dimension(tracks: DataFrame) -> DataFrame:
@@ -52,23 +92,8 @@ def genre_dimension(tracks: DataFrame) -> DataFrame:
         avg_tempo avg_loudness avg_mood_score pct_high_energy pct_danceable pct_positive_mood hit_rate
         dominant_decade years_active
     """.split()
-    traits = derive(
-        genre_profile=first_match(
-            {
-                "avg_energy > 0.7 AND avg_danceability > 0.6": "High Energy Dance",
-                "avg_instrumentalness > 0.5": "Instrumental",
-                "avg_valence < 0.3 AND avg_energy < 0.4": "Melancholic",
-                "avg_danceability > 0.7": "Dance-Focused",
-                "avg_energy < 0.4": "Chill/Ambient",
-            },
-            "Balanced",
-        ),
-        genre_size_tier=at_least(
-            "track_count", {5000: "Major Genre", 1000: "Established Genre", 100: "Niche Genre"}, "Micro Genre"
-        ),
-    )
     genres = measure(tracks, ["genre"], measures).withColumnRenamed("genre", "genre_name")
-    return genres.select(*derive(genre_sk="md5(genre_name)"), "*", *traits)
+    return genres.select(*derive(genre_sk="md5(genre_name)"), "*", *derive(**GENRE_TRAITS))
 
 
 def label_dimension(tracks: DataFrame) -> DataFrame:
@@ -78,24 +103,8 @@ def label_dimension(tracks: DataFrame) -> DataFrame:
         total_streams avg_streams_per_track max_streams_single_track hit_rate top_tier_rate
         avg_danceability avg_energy avg_valence primary_genre first_release_year last_release_year
     """.split()
-    traits = derive(
-        label_tier=first_match(
-            {
-                "track_count >= 1000 AND avg_popularity >= 50": "Major Label",
-                "track_count >= 100 AND avg_popularity >= 40": "Mid-Size Label",
-                "track_count >= 10": "Indie Label",
-            },
-            "Micro Label",
-        ),
-        success_classification=at_least(
-            "hit_rate", {0.2: "High Success", 0.1: "Moderate Success", 0.05: "Average Success"}, "Developing"
-        ),
-        portfolio_diversity=at_least(
-            "genre_count", {10: "Highly Diverse", 5: "Diverse", 2: "Moderate"}, "Focused"
-        ),
-    )
     labels = measure(tracks.select("*", *derive(label_name=MEMBERS["label"])), ["label_name"], measures)
-    return labels.select(*derive(label_sk="md5(label_name)"), "*", *traits)
+    return labels.select(*derive(label_sk="md5(label_name)"), "*", *derive(**LABEL_TRAITS))
 
 
 def country_dimension(tracks: DataFrame, valid_countries: DataFrame) -> DataFrame:
@@ -111,23 +120,9 @@ def country_dimension(tracks: DataFrame, valid_countries: DataFrame) -> DataFram
         country_name="coalesce(country_name, country_code)",
         region="region",
     )
-    traits = derive(
-        market_tier=at_least(
-            "track_count",
-            {5000: "Major Market", 1000: "Established Market", 100: "Growing Market"},
-            "Emerging Market",
-        ),
-        music_mood_profile=first_match(
-            {
-                "avg_energy > 0.65 AND avg_danceability > 0.6": "High Energy",
-                "avg_valence > 0.6": "Upbeat",
-                "avg_valence < 0.4": "Melancholic",
-            },
-            "Balanced",
-        ),
-    )
     countries = measure(tracks, ["country"], measures).withColumnRenamed("country", "country_code")
-    return countries.join(valid_countries, "country_code", "left").select(*names, *measures, *traits)
+    named = countries.join(valid_countries, "country_code", "left")
+    return named.select(*names, *measures, *derive(**COUNTRY_TRAITS))
 
 
 def date_dimension(spark: SparkSession, run_at: datetime | None) -> DataFrame:
