@@ -110,7 +110,8 @@ class TestMetricLog:
         ]
 
     def test_timeliness_scores_the_share_of_its_limit_that_is_left(self, run):
-        rows = [("Accuracy", "a", 0.5, 0.9, False), ("Accuracy", "b", inf, 0.9, True), ("Accuracy", "c", 0.0, None, True)]
+        rows = [("Accuracy", "a", 0.5, 0.9, False), ("Accuracy", "b", inf, 0.9, True)]
+        rows += [("Accuracy", "without_threshold", 0.0, None, True)]
         rows += [("Timeliness", "age", 99.0, 48.0, False), ("Timeliness", "age", 12.0, 48.0, True)]
         log = logged(self.METRIC, "dimension metric_name metric_value threshold_value passed", *rows)
         scores = run(monitoring.dimension_score_history, metric_history=log)
@@ -118,7 +119,8 @@ class TestMetricLog:
         assert values(scores, "dimension", "avg_score", "tests_passed", "total_tests") == expected
 
     def test_the_status_report_shows_the_latest_measurement_and_each_dimension_once(self, run):
-        rows = [("A", "y", day(2), False), ("A", "y", day(1), True), ("A", "x", day(1), True), ("B", "x", day(1), False)]
+        rows = [("A", "y", day(2), False), ("A", "y", day(1), True)]
+        rows += [("A", "x", day(1), True), ("B", "x", day(1), False)]
         log = logged(self.METRIC | {"threshold_value": 1.0}, "dimension metric_name run_timestamp passed", *rows)
         report = run(monitoring.metric_status_report, metric_history=log)
         assert values(report, "position", "dimension_label", "metric_name", "status", "failed_first_position") == [
@@ -133,7 +135,8 @@ class TestCheckLog:
         rows = [("m", "pass", 1.0), ("n", "fail", 2.0), ("m", "skipped", 50.0), ("m", "warn", 11.0)]
         rows += [("m", "error", nan), (None, "pass", None)]
         log = logged({"test_name": "t"}, "model_name status execution_time_seconds", *rows)
-        assert values(run(monitoring.check_reliability, check_history=log)) == [("t", 5, 2, 0.4, 1, 2, pytest.approx(10.1))]
+        reliability = run(monitoring.check_reliability, check_history=log)
+        assert values(reliability) == [("t", 5, 2, 0.4, 1, 2, pytest.approx(10.1))]
 
     def test_only_the_latest_result_counts_and_the_name_decides_type_and_severity(self, run):
         rows = [("m", "mended", 5), ("m", "mended", 0), ("m", "unknown", None), (None, "homeless", 1)]

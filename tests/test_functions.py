@@ -97,7 +97,7 @@ def test_only_two_date_forms_are_read(evaluate):
         ("A & B, C (feat. D)", ["A & B, C (feat. D)"]),
         (" A ;;\tA\n; ", ["A", "A"]),
         ("A ft feat B", ["A ft", "B"]),
-        (" ", [" "]),
+        ("\u00a0", ["\u00a0"]),
     ],
 )
 def test_credits_split_at_semicolons_and_guest_words(evaluate, credit, names):

@@ -47,7 +47,11 @@ def around_bounds(scale: list, step) -> dict:
             + [1e9, "Billion Club"],
         ),
         ("release_decade", "release_year", ["Pre-2015", 2015, "2015-2019", 2020, "2020s"]),
-        ("loudness_category", "loudness_db", ["Very Quiet", -20, "Quiet", -12, "Moderate", -8, "Loud", -5, "Very Loud"]),
+        (
+            "loudness_category",
+            "loudness_db",
+            ["Very Quiet", -20, "Quiet", -12, "Moderate", -8, "Loud", -5, "Very Loud"],
+        ),
         (
             "danceability_category",
             "danceability",
@@ -58,7 +62,11 @@ def around_bounds(scale: list, step) -> dict:
             "valence",
             ["Very Dark", 0.2, "Melancholic", 0.4, "Neutral", 0.6, "Positive", 0.8, "Very Positive"],
         ),
-        ("artist_streaming_tier", "total_streams", ["Under 1M", 1e6, "1M+", 1e7, "10M+", 1e8, "100M+", 1e9, "Billion+"]),
+        (
+            "artist_streaming_tier",
+            "total_streams",
+            ["Under 1M", 1e6, "1M+", 1e7, "10M+", 1e8, "100M+", 1e9, "Billion+"],
+        ),
         ("activity_status", "last_release_year", ["Legacy", 2015, "Inactive", 2020, "Recent", 2023, "Active"]),
         ("versatility_level", "genre_count", ["Focused", 2, "Moderate", 3, "Versatile", 5, "Very Versatile"]),
         ("geographic_reach", "country_count", ["Local", 2, "Regional", 5, "International", 10, "Global"]),

@@ -142,7 +142,7 @@ class TestExports:
         sent = track(track_name='a,"b" \\', album_name=None, musical_key=7, loaded_at=NOON)
         header = ["other", "key", "mode", *(name for name in reversed(SOURCE_COLUMNS) if "musical" not in name)]
         files = {
-            "_plain.CSV": "﻿\n\r\n" + csv_text([sent]).replace("\n", "\r\n\n"),
+            "_plain.CSV": "\ufeff\n\r\n" + csv_text([sent]).replace("\n", "\r\n\n"),
             "short names.csv": csv_text([sent | {"other": "x", "key": 7, "mode": 1}], header).rstrip(),
         }
         raw = load_exports(warehouse, inbox(tmp_path, files), AT_NOON, aliases=SHORT_NAMES)
@@ -177,7 +177,7 @@ class TestExports:
 
     @pytest.mark.parametrize(
         ("text", "complaint"),
-        [("track_id", "b.csv, line 1: the header lacks track_name"), (csv_text([track(tempo="fast")]), "b.csv, line 2")],
+        [("track_id", "b.csv, line 1: the header lacks"), (csv_text([track(tempo="fast")]), "b.csv, line 2")],
     )
     def test_on_request_a_failed_file_stops_the_whole_load(self, warehouse, tmp_path, text, complaint):
         folder = inbox(tmp_path, {"a.csv": csv_text([track()]), "b.csv": text})

@@ -77,21 +77,21 @@ def estimated_quantiles(table: DataFrame, columns: Sequence[str], percents: Sequ
     )
     grouped = with_null_row(table).select("*", *derive(_group=f"spark_partition_id() % {SKETCH_GROUPS}"))
     column = "PARTITION BY column_name"
+    weights = derive(reached=f"sum(weight) OVER ({column} ORDER BY value)", total=f"sum(weight) OVER ({column})")
     ranked = (
         grouped.groupBy("_group")
         .agg(*derive(summaries=f"array({summaries})"))
         .selectExpr("inline(summaries) AS (column_name, weight, marks)")
         .selectExpr("column_name", "weight", "explode_outer(marks) AS value")
-        .select("*", *derive(reached=f"sum(weight) OVER ({column} ORDER BY value)", total=f"sum(weight) OVER ({column})"))
+        .select("*", *weights)
     )
     estimates = [
         record(quantile_percent=literal(percent), estimate=f"min(IF(reached >= total * {percent / 100}D, value, NULL))")
         for percent in percents
     ]
     summary = derive(value_count=f"max(total) DIV {MARKS_PER_GROUP}", estimates=f"array({', '.join(estimates)})")
-    return ranked.groupBy("column_name").agg(*summary).selectExpr("*", "inline(estimates)").select(
-        "column_name", "quantile_percent", "value_count", "estimate"
-    )
+    listed = ranked.groupBy("column_name").agg(*summary).selectExpr("*", "inline(estimates)")
+    return listed.select("column_name", "quantile_percent", "value_count", "estimate")
 
 
 def _statistic_name(check: Check) -> str:
