@@ -65,7 +65,8 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names."""
     name = unused_name(frame, "_record")
     extended = frame.withColumn(name, record)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def unused_name(frame: DataFrame, wanted: str) -> str:

@@ -122,7 +122,8 @@ class _Candidates:
             "fingerprint", *derive(class_id="coalesce(component, node)", n_links="coalesce(links, 0) + copies - 1")
         )
         documents = self._documents.join(stored(nodes.where("n_links > 0 OR class_id != node")), "fingerprint", "left")
-        return documents.select("doc_id", *derive(class_id="coalesce(class_id, doc_id)", n_links="coalesce(n_links, 0)"))
+        unless_alone = derive(class_id="coalesce(class_id, doc_id)", n_links="coalesce(n_links, 0)")
+        return documents.select("doc_id", *unless_alone)
 
     def _members(self, core_similarity: float) -> DataFrame:
         """Each node with its pivot, and whether it is in that pivot's core."""

@@ -7,6 +7,7 @@ data, such as a local phone number, a mistyped card number or a name after a tit
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from importlib.resources import files
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.llm.batches import from_text
 from trackwarden.llm.crf import Crf, fit_crf
-from trackwarden.llm.spans import SPANS, PatternRule, Span, in_text_order, with_additions
+from trackwarden.llm.spans import SPANS, PatternRule, Span, in_text_order, redact, with_additions
 from trackwarden.llm.tagging import Tokens, as_features, training_sample
 from trackwarden.llm.words import StretchHasher, combined
 from trackwarden.operators.frames import local_frame
@@ -102,14 +103,12 @@ def find_personal_data(docs: DataFrame, tagger: PersonalDataTagger) -> DataFrame
     such as `likely_phone`. A null or empty text has no spans. Each row is judged alone, so repeated rows stay and an
     empty table stays empty. Other columns pass through, but for one named `spans`, which is replaced.
     """
+    return docs.withColumn("spans", from_text(partial(_find, tagger=tagger), SPANS))
 
-    def find(texts: list[str]) -> list[list[Span]]:
-        return [
-            with_additions(_pattern_spans(text), [(f"likely_{kind}", start, end) for kind, start, end in tagged])
-            for text, tagged in zip(texts, tagger.spans(texts), strict=True)
-        ]
 
-    return docs.withColumn("spans", from_text(find, SPANS))
+def redact_personal_data(docs: DataFrame, tagger: PersonalDataTagger) -> DataFrame:
+    """All rows, with each span of `find_personal_data` replaced by its kind as `spans.redact` describes."""
+    return redact(docs, partial(_find, tagger=tagger))
 
 
 def marked_examples(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
@@ -132,6 +131,13 @@ def _unmarked(line: str) -> tuple[str, list[Span]]:
     return text + line[done:], spans
 
 
+def _find(texts: Sequence[str], tagger: PersonalDataTagger) -> list[list[Span]]:
+    return [
+        with_additions(_pattern_spans(text), [(f"likely_{kind}", start, end) for kind, start, end in tagged])
+        for text, tagged in zip(texts, tagger.spans(texts), strict=True)
+    ]
+
+
 def _pattern_spans(text: str) -> list[Span]:
     if not _NEEDED_BY_PATTERNS.search(text):
         return []

@@ -9,11 +9,10 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from trackwarden.llm.batches import from_text, unused_name
-from trackwarden.llm.spans import SPANS, PatternRule, Span, in_text_order, masked
+from trackwarden.llm.batches import from_text
+from trackwarden.llm.spans import SPANS, PatternRule, Span, in_text_order, redact
 from trackwarden.llm.trigrams import Query, TrigramIndex, trigram_query
 
 _ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -51,29 +50,14 @@ def scan_secrets(docs: DataFrame, rules: Sequence[PatternRule] = RULES) -> DataF
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[PatternRule] = RULES) -> DataFrame:
-    """All rows, with each span of `scan_secrets` in their `text` replaced by its kind, as in `[ASSIGN]`.
-
-    A text without secrets stays exactly as it is, also if it is null. Where a text changes, so does its `n_chars`
-    if there is such a column. Other columns are unchanged.
-    """
-    name = unused_name(docs, "_redacted")
-    changes = {"text": F.coalesce(name, "text")}
-    if "n_chars" in docs.columns:
-        changes["n_chars"] = F.coalesce(F.length(name).cast(docs.schema["n_chars"].dataType), "n_chars")
-    return docs.withColumn(name, _redacted_or_null(_with_queries(rules))).withColumns(changes).drop(name)
+    """All rows, with each span of `scan_secrets` replaced by its kind as `spans.redact` describes."""
+    return redact(docs, partial(_find, rules=_with_queries(rules)))
 
 
 def _with_queries(rules: Sequence[PatternRule]) -> list[tuple[PatternRule, Query]]:
     return [(rule, trigram_query(rule.pattern)) for rule in rules]
 
 
-def _redacted_or_null(rules: Sequence[tuple[PatternRule, Query]]) -> Column:
-    def redact(texts: list[str]) -> list[str | None]:
-        return [masked(text, spans) if spans else None for text, spans in zip(texts, _find(texts, rules), strict=True)]
-
-    return from_text(redact, "string")
-
-
 def _find(texts: Sequence[str], rules: Sequence[tuple[PatternRule, Query]]) -> list[list[Span]]:
     index = TrigramIndex(texts, {trigram for _, query in rules for trigram in query.trigrams()})
     found = [[] for _ in texts]

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from itertools import accumulate
 from operator import itemgetter
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackwarden.llm.batches import from_text, unused_name
+
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 Span = tuple[str, int, int]
@@ -43,14 +45,21 @@ def with_additions(spans: Sequence[Span], additions: Iterable[Span]) -> list[Spa
     return in_text_order([*spans, *clear])
 
 
-def masked(text: str, spans: Iterable[Span]) -> str:
-    """Replace spans in text order by their kind, as in `[EMAIL]`. Overlapping ones are named after the first."""
-    parts, done = [], 0
-    for kind, start, end in spans:
-        if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
-        done = max(done, end)
-    return "".join([*parts, text[done:]])
+def redact(docs: DataFrame, find: Callable[[list[str]], list[list[Span]]]) -> DataFrame:
+    """Replace the spans that a function finds in each `text`, in text order, by their kind, as in `[EMAIL]`.
+
+    Overlapping spans give one placeholder, named after the first. A text without spans stays exactly as it is, also
+    if it is null. Where a text changes, so does its `n_chars` if there is such a column. All else is unchanged.
+    """
+
+    def changed_texts(texts: list[str]) -> list[str | None]:
+        return [_masked(text, spans) if spans else None for text, spans in zip(texts, find(texts), strict=True)]
+
+    name = unused_name(docs, "_redacted")
+    changes = {"text": F.coalesce(name, "text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length(name).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumn(name, from_text(changed_texts, "string")).withColumns(changes).drop(name)
 
 
 def listed(spans: Column | str) -> Column:
@@ -60,3 +69,12 @@ def listed(spans: Column | str) -> Column:
 
 def of_kinds(spans: Column | str, *kinds: str) -> Column:
     return F.filter(spans, lambda span: span.kind.isin(*kinds))
+
+
+def _masked(text: str, spans: Iterable[Span]) -> str:
+    parts, done = [], 0
+    for kind, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])

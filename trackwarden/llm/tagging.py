@@ -34,7 +34,8 @@ class Tokens:
 
     def words(self, length: int | None = None) -> np.ndarray:
         """A hash of each token in lower case, or of its first `length` characters."""
-        return self._lower_case(self.starts, self.ends if length is None else np.minimum(self.starts + length, self.ends))
+        ends = self.ends if length is None else np.minimum(self.starts + length, self.ends)
+        return self._lower_case(self.starts, ends)
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """For each token the value of the one before it, or 0 at the start of a line."""

@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -21,7 +22,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The more text is read at once, the more of its words repeat and are encoded only once.
 _SHARED_BYTES = 2**24
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_CUT_BEFORE = " \n.,"
+_NEVER_CUT = re.compile(r"[\w<>|\[\]/]+", re.ASCII)
 
 
 def tokenize_pieces(
@@ -97,7 +98,7 @@ class WordEncoder(TextEncoder):
         splitter = definition.get("pre_tokenizer") or {}
         is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         crosses_cuts = any(
-            token["lstrip"] or token["rstrip"] or not token["content"].isascii() or set(token["content"]) & set(_CUT_BEFORE)
+            token["lstrip"] or token["rstrip"] or not _NEVER_CUT.fullmatch(token["content"])
             for token in definition.get("added_tokens", [])
         )
         return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or crosses_cuts)
@@ -126,7 +127,7 @@ class WordEncoder(TextEncoder):
 
 
 def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts: Sequence[bytes] = texts.cast(pa.large_binary()).to_pylist()
+    parts = texts.cast(pa.large_binary()).to_pylist()
     return np.frombuffer(b"".join(parts), np.uint8), offsets_of([len(part) for part in parts])
 
 

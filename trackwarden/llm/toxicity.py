@@ -52,12 +52,13 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
     """Learn a calibrated model from documents and their `labels`: `doc_id` and `toxic`, 0 or 1.
 
-    It is fitted to the first `max_documents` labels in hash order. Null labels are ignored, and a document that is
-    labelled both ways is toxic. Unless both labels occur, the model finds nothing toxic.
+    It is fitted to the first `max_documents` labels in hash order. Null labels are ignored, a repeated document
+    counts once, and one that is labelled both ways is toxic. Unless both labels occur, the model finds nothing toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     chosen = known.agg(*derive(toxic="max(boolean(toxic))")).orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    sample = stored(docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id"))
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
+    sample = stored(texts.groupBy("doc_id", "toxic").agg(*derive(text="max(text)")))
     return _calibrated(train_toxicity_tagger(label_toxic_tokens(sample)), sample)
 
 
