@@ -82,7 +82,7 @@ def test_redaction_masks_what_patterns_and_tagger_find(spark, tagger):
 
 def test_clean_texts_are_left_alone(spark, tagger):
     texts = [prose(1, 2000), prose(2).upper(), "Part 7 came out in 2021 as version 4.2.1 and cost 12.50 euros."]
-    assert found_in(spark, tagger, *texts) == [[], [], []]
+    assert found_in(spark, tagger, *texts, "Is " * 1000) == [[], [], [], []]
 
 
 def test_a_new_kind_is_learned_from_a_few_examples(spark):

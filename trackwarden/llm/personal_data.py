@@ -59,10 +59,15 @@ _NEEDED_BY_PATTERNS = re.compile("[0-9@]")
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
-    """A trained tagger. Label 0 is outside any span; kind number k opens with label 2k+1 and goes on with 2k+2."""
+    """A trained tagger. Label 0 is outside any span; kind number k opens with label 2k+1 and goes on with 2k+2.
+
+    A chain has no notion of length, so a faint liking for some word adds up where a line repeats it hundreds of
+    times. Spans over `max_span_tokens`, twice the longest that was learned, are such runs and are not reported.
+    """
 
     kinds: Sequence[str]
     crf: Crf
+    max_span_tokens: int
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of the likeliest labelling of each text."""
@@ -72,6 +77,8 @@ class PersonalDataTagger:
         goes_on = (labels > 0) & (labels % 2 == 0) & (kind == (tokens.before(labels) - 1) // 2)
         firsts = np.flatnonzero((labels > 0) & ~goes_on)
         lasts = np.flatnonzero((labels > 0) & ~np.roll(goes_on, -1))
+        plausible = lasts - firsts < self.max_span_tokens
+        firsts, lasts = firsts[plausible], lasts[plausible]
         found = tokens.spans([self.kinds[number] for number in kind[firsts]], firsts, lasts)
         return [[_with_opening_mark(text, span) for span in spans] for text, spans in zip(texts, found, strict=True)]
 
@@ -87,13 +94,15 @@ def train_personal_data_tagger(
     texts, marked = training_sample(examples, max_rows, max_characters)
     kinds = sorted({kind for spans in marked for kind, _, _ in spans})
     tokens = Tokens(texts, across_marks=True)
-    labels = np.zeros(len(tokens.starts), np.int64)
+    labels, longest = np.zeros(len(tokens.starts), np.int64), 0
     for text, spans in enumerate(marked):
         for kind, start, end in spans:
             inside = labels[tokens.touched_by(text, start, end)]
             inside[:1] = 2 * kinds.index(kind) + 1
             inside[1:] = 2 * kinds.index(kind) + 2
-    return PersonalDataTagger(kinds, fit_crf(_features(tokens), tokens.chains, labels, 2 * len(kinds) + 1, penalty))
+            longest = max(longest, len(inside))
+    crf = fit_crf(_features(tokens), tokens.chains, labels, 2 * len(kinds) + 1, penalty)
+    return PersonalDataTagger(kinds, crf, 2 * longest)
 
 
 def find_personal_data(docs: DataFrame, tagger: PersonalDataTagger) -> DataFrame:
