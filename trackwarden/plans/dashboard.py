@@ -54,8 +54,9 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def _require_one_state(warehouse: Warehouse) -> None:
     for table in (SUMMARY_TABLE, RESULTS_TABLE):
-        unmeasured = outdated_basis(warehouse, table) if TRACK_FACT in warehouse.basis(table) else [TRACK_FACT]
-        if unmeasured:
+        changed = outdated_basis(warehouse, table) if TRACK_FACT in warehouse.basis(table) else [TRACK_FACT]
+        # The monitor measures the same marts again after it has checked them.
+        if unmeasured := [name for name in changed if name != SUMMARY_TABLE]:
             raise NotBuilt(f"{table} does not cover the latest {', '.join(unmeasured)}; finish the build first")
     if has_reloads(warehouse) and not follows_catalog(warehouse):
         raise NotBuilt("the reloads are not yet applied to the latest daily load; finish the build first")
