@@ -116,6 +116,7 @@ def test_the_monitor_logs_each_run_once_and_alerts_on_stale_data(shell):
     sizes = {"metric_history": 13 + 10, "sla_history": 1, "check_history": 2 * 140, "monitor_reports": 1}
     assert {log: shell.warehouse.read(log).count() for log in sizes} == sizes
     assert values(shell("report", "sla_compliance"), "missed_count") == [1]
+    assert values(shell("report", "quality_gate_by_run", "--since", TUESDAY.date()), "total_count") == [140]
     panels = shell("dashboard").where("panel IN ('score', 'failure') AND status != 'green'")
     assert by_key(panels, "item", "status") == {"Timeliness": "yellow", "tracks_raw.not_null.album_name": "WARN"}
 

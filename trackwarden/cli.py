@@ -4,7 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -137,7 +137,7 @@ def failures(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a standard report on the stored marts or logs."""
-    return reporting.run_report(Warehouse(spark, args.warehouse), args.name)
+    return reporting.run_report(Warehouse(spark, args.warehouse), args.name, args.since)
 
 
 def tracks(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -207,7 +207,9 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int, metavar="COUNT")
     add(dashboard, stored)
     add(failures, stored)
-    add(report, stored).add_argument("name", choices=reporting.REPORTS, metavar="NAME", help="one of %(choices)s")
+    reading = add(report, stored)
+    reading.add_argument("name", choices=reporting.REPORTS, metavar="NAME", help="one of %(choices)s")
+    reading.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="read the logs only from this day on")
     filtering = add(tracks, stored)
     for option in ("--genre", "--country", "--tier"):
         filtering.add_argument(option, nargs="+", help="any of these, compared exactly")

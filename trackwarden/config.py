@@ -1,7 +1,7 @@
 """The identity of a run and the value ranges that the whole warehouse agrees on."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,11 @@ class Run:
     run_id: str
     run_at: datetime
 
+    @property
+    def day(self) -> date:
+        """The day of the run in UTC."""
+        return date(*self.run_at.utctimetuple()[:3])
+
     def stamp(self, frame: DataFrame) -> DataFrame:
         """Add the `run_id` and `run_at` columns."""
         return frame.select("*", *derive(run_id=literal(self.run_id), run_at=literal(self.run_at)))

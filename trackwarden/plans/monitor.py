@@ -69,7 +69,8 @@ def monitor_history(reports: DataFrame, sla_log: DataFrame, metric_log: DataFram
 
 def _report(warehouse: Warehouse, alerts: DataFrame, run: Run) -> DataFrame:
     alerts = warehouse.replace(ALERTS_TABLE, alerts, run.run_id)
-    warehouse.append(REPORTS_TABLE, monitor_report(alerts, FailureStore(warehouse).summary(), run), run.run_id)
+    report = monitor_report(alerts, FailureStore(warehouse).summary(), run)
+    warehouse.append(REPORTS_TABLE, report, run.run_id, run.day)
     return alerts
 
 

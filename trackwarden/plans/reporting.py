@@ -1,6 +1,7 @@
 """The standard reports on a built warehouse, by name. Each reads only stored marts and logs."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from trackwarden.monitoring import alerts, anomalies, check_log, metric_log, rat
 from trackwarden.plans.layers import SEGMENTS_VIEW, read_model
 from trackwarden.plans.monitor import REPORTS_TABLE, monitor_history
 from trackwarden.reports import correlations, rankings, rollups
+from trackwarden.storage.logs import RUN_LOGS, read_recent
 from trackwarden.storage.warehouse import Warehouse
 
 
@@ -64,7 +66,13 @@ REPORTS = {
 }
 
 
-def run_report(warehouse: Warehouse, name: str) -> DataFrame:
-    """The rows of one of the `REPORTS`, in reading order."""
+def run_report(warehouse: Warehouse, name: str, from_day: date | None = None) -> DataFrame:
+    """The rows of one of the `REPORTS`, in reading order. With `from_day`, it sees only what was logged since."""
+
+    def read(model: str) -> DataFrame:
+        if from_day and model in RUN_LOGS:
+            return read_recent(warehouse, model, from_day)
+        return read_model(warehouse, model)
+
     report = REPORTS[name]
-    return report.compute(*(read_model(warehouse, model) for model in report.models)).orderBy(*report.order)
+    return report.compute(*map(read, report.models)).orderBy(*report.order)

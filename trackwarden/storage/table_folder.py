@@ -3,13 +3,15 @@
 Spark's overwrite mode deletes the old files before it writes the new ones, so a stopped job loses the table.
 Here every write goes to a new folder, `<number>-<mode>-<label>-<attempt>`, and counts only once a marker file
 stands in it. Nothing is overwritten or removed, so a running query also keeps the state that it started with.
-A write that stands for several earlier ones ends its name with the number of the first of them.
+An upsert that stands for several earlier ones ends its name with the number of the first of them. An append may
+end its name with the last day that its rows are about, so that readers of later days need not open it.
 """
 
 import hashlib
 import json
 from collections import Counter
 from collections.abc import Mapping
+from datetime import date
 from functools import cached_property
 from typing import Any, Literal, NamedTuple, Self
 from uuid import uuid4
@@ -35,11 +37,18 @@ class Write(NamedTuple):
     mode: Mode
     label_digest: str
     since: int
+    last_day: date = date.max
 
     @classmethod
     def of_folder(cls, folder: str) -> Self:
-        number, mode, label_digest, _, *since = folder.rpartition("/")[2].split("-")
-        return cls(folder, int(number), mode, label_digest, 0 if mode == "full" else int(since[0] if since else number))
+        number, mode, label_digest, _, *ending = folder.rpartition("/")[2].split("-")
+        write = cls(folder, int(number), mode, label_digest, since=0 if mode == "full" else int(number))
+        match mode, ending:
+            case "upsert", [first]:
+                return write._replace(since=int(first))
+            case "append", [day]:
+                return write._replace(last_day=date.fromisoformat(day))
+        return write
 
     @property
     def name(self) -> str:
@@ -78,9 +87,11 @@ class TableFolder:
         wanted = label and digest(label)
         return any(write.label_digest == wanted and self._is_committed(write) for write in self._attempts)
 
-    def next_write(self, mode: Mode, label: str | None, since: int | None = None) -> Write:
+    def next_write(self, mode: Mode, label: str | None, ending: int | date | None = None) -> Write:
         name = f"{self._latest + 1:09d}-{mode}-{digest(label or '')}-{uuid4().hex[:8]}"
-        return Write.of_folder(f"{self._path}/{name}-{since}" if since else f"{self._path}/{name}")
+        if ending:
+            name += "-" + str(ending).replace("-", "")
+        return Write.of_folder(f"{self._path}/{name}")
 
     def commit(self, write: Write, details: Mapping[str, Any]) -> None:
         """Make a write count, unless another job has committed one since it began. This is a guard, not a lock."""

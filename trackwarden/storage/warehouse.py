@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
@@ -92,9 +93,12 @@ class Warehouse:
         """Folders that are no longer part of a table. They may be deleted once no query or retry can need them."""
         return [write.folder for write in self._table(name).superseded()]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned frame."""
-        return self._sources[name] if name in self._sources else self._read(name, self._live(name))
+    def read(self, name: str, from_day: date = date.min) -> DataFrame:
+        """The table as it stands now. Later writes do not change the returned frame.
+
+        Appends whose `last_day` is before `from_day` are left out unopened. Older rows of other writes remain.
+        """
+        return self._sources[name] if name in self._sources else self._read(name, self._live(name), from_day)
 
     def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables that one run wrote. It is an error if a later run has replaced only some of them so far."""
@@ -121,13 +125,13 @@ class Warehouse:
         table = self._writable(name)
         return _drafted(table, table.next_write("full", label), frame, partition_by=partition_by)
 
-    def append(self, name: str, frame: DataFrame, label: str | None = None) -> None:
-        """Add rows to a table, unless a write with this label has happened before."""
+    def append(self, name: str, frame: DataFrame, label: str | None = None, last_day: date | None = None) -> None:
+        """Add rows, none of them later than `last_day`, unless a write with this label has happened before."""
         table = self._writable(name)
         if any(write.mode == "upsert" for write in table.live):
             raise ValueError(f"{name} is kept by key; use upsert")
         if not table.has_label(label):
-            _drafted(table, table.next_write("append", label), frame).commit()
+            _drafted(table, table.next_write("append", label, last_day), frame).commit()
 
     def upsert(
         self,
@@ -172,10 +176,10 @@ class Warehouse:
             return writes
         raise NotBuilt(f"{self.root} has no table {name}")
 
-    def _read(self, name: str, writes: Sequence[Write]) -> DataFrame:
+    def _read(self, name: str, writes: Sequence[Write], from_day: date = date.min) -> DataFrame:
         details = self._table(name).details(writes[-1])
         schema = StructType.fromJson(details["schema"])
-        rows = self._scan([write for write in writes if write.mode != "upsert"], schema)
+        rows = self._scan([write for write in writes if write.mode != "upsert" and write.last_day >= from_day], schema)
         if upserts := [self._scan([write], schema) for write in writes if write.mode == "upsert"]:
             changed = _overlaid([rows, _overlaid(upserts, details["keys"])], details["keys"])
             return changed.where("_removed IS NOT TRUE").drop("_removed")

@@ -4,6 +4,8 @@ None of them has a watermark. A late row must correct its result however late it
 small: one row per window, or per feed and day.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from trackwarden.config import FRESH_HOURS, STALE_HOURS
 from trackwarden.functions.sql import derive
 from trackwarden.functions.text import feed_of
-from trackwarden.functions.times import HOUR, more_hours_than, period_number, rounded_hours_between
+from trackwarden.functions.times import DAY, HOUR, more_hours_than, period_number, rounded_hours_between
 from trackwarden.monitoring.metric_log import SERIES_KEYS, alert_transitions, ratio_values
 from trackwarden.monitoring.ratios import alarm_count, row_ratios
 from trackwarden.operators.selection import keep_first
@@ -71,18 +73,18 @@ def metric_alerts(metric_log: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     """
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        warehouse.append(RATIOS_TABLE, batch, label)
-        with materialized(batch.groupBy(*SERIES_KEYS).agg(*derive(since="min(run_timestamp)"))) as reopened:
-            _redo_transitions(warehouse, reopened, label)
+        periods = derive(since="min(run_timestamp)", until="max(run_timestamp)")
+        with materialized(batch.groupBy(*SERIES_KEYS).agg(*periods)) as reopened:
+            days = reopened.selectExpr(period_number("min(since)", DAY), period_number("max(until)", DAY)).first()
+            first_day, last_day = (date(1970, 1, 1) + timedelta(day or 0) for day in days)
+            warehouse.append(RATIOS_TABLE, batch, label, last_day)
+            _redo_transitions(warehouse, warehouse.read(RATIOS_TABLE, first_day), reopened.drop("until"), label)
 
     return into_warehouse(ratio_values(metric_log), warehouse, TRANSITIONS_TABLE, write_batch)
 
 
-def _redo_transitions(warehouse: Warehouse, reopened: DataFrame, label: str) -> None:
-    """Work out the transitions of some series again, each `since` a time of its own."""
-    # As a constant, the earliest of those times lets the scan skip older files.
-    earliest = reopened.agg(*derive(micros="coalesce(unix_micros(min(since)), 0)")).first().micros
-    recent = warehouse.read(RATIOS_TABLE).where(f"run_timestamp >= timestamp_micros({earliest})")
+def _redo_transitions(warehouse: Warehouse, recent: DataFrame, reopened: DataFrame, label: str) -> None:
+    """Work out the transitions of some series again from their recent values, each `since` a time of its own."""
     values = recent.join(reopened, SERIES_KEYS).where("run_timestamp >= since")
 
     stored = warehouse.read(TRANSITIONS_TABLE) if warehouse.exists(TRANSITIONS_TABLE) else recent.limit(0)
