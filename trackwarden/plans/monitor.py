@@ -75,5 +75,7 @@ def _report(warehouse: Warehouse, alerts: DataFrame, run: Run) -> DataFrame:
 
 
 def _cause(error: Exception) -> str:
+    if isinstance(error, NotBuilt):
+        return f"{TRACK_FACT} has not been built"
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return text.strip().partition("\n")[0]
