@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import docs_of, prose, rows_of, with_clutter
 from tests.support import by_key, records, values
-from trackwarden.llm import queries
+from trackwarden.llm import queries, tokenizing
 from trackwarden.llm.packing import assemble_sequences, best_fit, pack_pieces
 from trackwarden.llm.tokenizing import DEFAULT_VOCABULARY, WordEncoder, tokenize_pieces
 from trackwarden.operators.frames import local_frame
@@ -61,7 +61,8 @@ def assert_gapless(rows, capacity):
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=5))
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    whole, last = encoder.encode([pa.array(texts), pa.array(texts)[-1:]])
+    assert [ids.tolist() for ids in [*whole, *last]] == [*expected, expected[-1]]
 
 
 @given(st.integers(1, 40).flatmap(lambda most: st.tuples(st.just(most), st.lists(st.integers(1, most)))))
@@ -75,7 +76,9 @@ def test_each_piece_goes_where_the_least_room_is_left(case):
         rooms[sequence] -= length
 
 
-def test_documents_come_back_out_of_their_sequences(spark, tokenizer):
+def test_documents_come_back_out_of_their_sequences(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(tokenizing, "_SHARED_BYTES", 2000)
     texts = [None, "", " a" * 63, " a" * 64, " a" * 127, prose(1, 30_000)]
     texts += [prose(seed, seed) for seed in range(2, 60)]
     pieces = tokenize_pieces(with_clutter(docs_of(spark, texts), "piece", "ids"), 64)

@@ -6,18 +6,35 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 # Working arrays take some tens of bytes per character, so this keeps a Python worker small.
 CHUNK_BYTES = 2**19
+# Spark's default of 64 MiB is held several times over on both sides, all of it outside the executor's heap.
+ARROW_BATCH_BYTES = 2**21
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The `text` column as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD.
 TEXT = "coalesce(make_valid_utf8(text), '')"
 
 
+def use_small_arrow_batches() -> None:
+    """Make the active session hand text to Python in small batches, unless its user has chosen a size."""
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A column function that runs a repeatable function of Arrow arrays."""
+    use_small_arrow_batches()
+    # The mark only keeps Spark from running the function a second time for a later filter.
+    return F.arrow_udf(function, result_type).asNondeterministic()
+
+
 def chunks(sizes: Sequence[int], limit: int) -> list[slice]:
     """Cut a list of items into runs of about `limit` in total size. An item is never cut, however large."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
@@ -43,8 +60,7 @@ def from_text(function: Callable[[list[str]], Sequence], result_type: str, text:
         parts = [function(texts[rows].to_pylist()) for rows in chunks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)]
         return pa.concat_arrays([pa.array(part, arrow_type) for part in parts or [[]]])
 
-    # The result is repeatable. The mark only keeps Spark from running the function again for a later filter.
-    return F.arrow_udf(over_texts, result_type).asNondeterministic()(F.expr(text))
+    return arrow_function(over_texts, result_type)(F.expr(text))
 
 
 def map_chunks(
@@ -58,6 +74,7 @@ def map_chunks(
             for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
                 yield pa.RecordBatch.from_pydict(function(batch[rows]), arrow_schema)
 
+    use_small_arrow_batches()
     return frame.mapInArrow(over_chunks, schema)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trackwarden.functions.sql import derive, quoted
-from trackwarden.llm.batches import from_text
+from trackwarden.llm.batches import arrow_function, from_text
 from trackwarden.llm.minhash import Banding, choose_banding, gram_sets
 from trackwarden.llm.shuffles import salted_join, stored, versioned_texts
 from trackwarden.operators.components import connected_components
@@ -129,7 +129,7 @@ class _Candidates:
         """Each node with its pivot, and whether it is in that pivot's core."""
         pivots = self._sets.select(*derive(pivot="node", pivot_grams="grams"))
         paired = salted_join(self._sets, pivots, ["pivot"], spread_by="node")
-        in_core = F.arrow_udf(_similarities, "double")("grams", "pivot_grams") >= core_similarity
+        in_core = arrow_function(_similarities, "double")("grams", "pivot_grams") >= core_similarity
         return stored(paired.select("node", "pivot", "copies", "n_grams", in_core.alias("in_core")))
 
     def _links_in_tiles(self, placed: DataFrame) -> DataFrame:

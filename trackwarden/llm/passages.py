@@ -25,7 +25,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from trackwarden.functions.sql import derive
-from trackwarden.llm.batches import TEXT, chunks, map_chunks, offsets_of, ranges, unused_name, with_fields
+from trackwarden.llm.batches import (
+    TEXT,
+    arrow_function,
+    chunks,
+    map_chunks,
+    offsets_of,
+    ranges,
+    unused_name,
+    with_fields,
+)
 from trackwarden.llm.shuffles import VERSION, salted_join, stored, versioned_texts
 from trackwarden.llm.words import Words, word_bounds
 
@@ -60,7 +69,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         parts = (_clean_shard(*(column[rows].to_pylist() for column in (ids, texts, passages))) for rows in shards)
         return pa.concat_arrays([pa.array([], result_type), *(pa.array(part, result_type) for part in parts)])
 
-    clean = F.arrow_udf(over_shards, _RESULT).asNondeterministic()
+    clean = arrow_function(over_shards, _RESULT)
     return with_fields(routed, clean(F.expr("bigint(doc_id)"), F.expr(f"binary({TEXT})"), own.passages)).drop(name)
 
 

@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -15,12 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 from tokenizers import Tokenizer
 
-from trackwarden.llm.batches import CHUNK_BYTES, TEXT, chunks, offsets_of, ranges
+from trackwarden.llm.batches import CHUNK_BYTES, TEXT, chunks, offsets_of, ranges, use_small_arrow_batches
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The more text is read at once, the more of its words repeat and are encoded only once.
 _SHARED_BYTES = 2**24
+_WORDS_PER_CALL = 256
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _NEVER_CUT = re.compile(r"[\w<>|\[\]/]+", re.ASCII)
 
@@ -44,17 +45,30 @@ def tokenize_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
-        for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            encoded = chain.from_iterable(encode(batch["text"][rows]) for rows in chunks(sizes, _SHARED_BYTES))
-            for rows in chunks(sizes, CHUNK_BYTES):
-                documents = [(doc_id, np.append(next(encoded), end_id)) for doc_id in batch["doc_id"][rows].to_pylist()]
+        for group in _groups_of_chunks(batches):
+            for chunk, encoded in zip(group, encode([chunk["text"] for chunk in group]), strict=True):
+                documents = zip(chunk["doc_id"].to_pylist(), (np.append(ids, end_id) for ids in encoded), strict=True)
                 pieces = [piece for doc_id, ids in documents for piece in _pieces(doc_id, ids, max_length)]
                 yield pa.record_batch(list(zip(*pieces, strict=True)), schema)
+            group.clear()
 
+    use_small_arrow_batches()
     return docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").mapInArrow(cut, _PIECES)
 
 
+def _groups_of_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group, size = [], 0
+    for batch in batches:
+        for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+            group.append(batch[rows])
+            size += group[-1].nbytes
+            if size >= _SHARED_BYTES:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 def _pieces(doc_id: int | None, ids: np.ndarray, max_length: int) -> Iterator[tuple]:
     start = 0
     for piece, end in enumerate(range((len(ids) - 1) % max_length + 1, len(ids) + 1, max_length)):
@@ -72,9 +86,10 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for text in texts:
-            yield np.array(self._ids(text.as_py()), np.uint32)
+    def encode(self, text_chunks: Sequence[pa.Array]) -> Iterator[list[np.ndarray]]:
+        """For each chunk in turn, the ids of each of its texts."""
+        for texts in text_chunks:
+            yield [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -90,7 +105,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     @staticmethod
@@ -103,32 +118,45 @@ class WordEncoder(TextEncoder):
         )
         return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or crosses_cuts)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        stream, text_offsets = _end_to_end(texts)
-        is_cut = _cuts(stream)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(stream))
-        words = words.dictionary_encode()
+    def encode(self, text_chunks: Sequence[pa.Array]) -> Iterator[list[np.ndarray]]:
+        words, first_words = zip(*map(_as_words, text_chunks), strict=True)
+        sizes = [len(own) for own in words]
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        pa.default_memory_pool().release_unused()
         ids, id_offsets = self._encode_distinct(words.dictionary)
-        for own in np.split(words.indices.to_numpy(), np.searchsorted(cuts, text_offsets)[1:-1]):
-            starts = id_offsets[own]
-            yield ids[ranges(starts, id_offsets[own + 1] - starts)]
+        for own, firsts in zip(np.split(words.indices.to_numpy(), np.cumsum(sizes)[:-1]), first_words, strict=True):
+            lengths = id_offsets[own + 1] - id_offsets[own]
+            yield np.split(ids[ranges(id_offsets[own], lengths)], offsets_of(lengths)[firsts[1:]])
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and where those of each word start."""
         stream, offsets = _end_to_end(words)
         is_break = ~_cuts(stream)[offsets]
-        is_break[::256] = True
-        breaks = offsets[is_break]
-        strings = pa.LargeStringArray.from_buffers(len(breaks) - 1, pa.py_buffer(breaks), pa.py_buffer(stream))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, strings.to_pylist())), np.uint32)
+        is_break[::_WORDS_PER_CALL] = True
+        strings = (string.as_py() for string in _cut_at(stream, offsets[is_break]))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, strings)), np.uint32)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
+def _as_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Some texts cut wherever that is safe, and the number of each text's first part."""
+    stream, offsets = _end_to_end(texts)
+    is_cut = _cuts(stream)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut_at(stream, cuts), np.searchsorted(cuts, offsets[:-1])
+
+
 def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = texts.cast(pa.large_binary()).to_pylist()
-    return np.frombuffer(b"".join(parts), np.uint8), offsets_of([len(part) for part in parts])
+    """The bytes of some texts as Arrow holds them, and where each text starts and the last one ends."""
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _cut_at(stream: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(stream))
 
 
 def _cuts(stream: np.ndarray) -> np.ndarray:
