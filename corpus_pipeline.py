@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns of `documents`.
+the last return the columns of `documents`, with any extra ones unchanged whatever their names. Every stage reads
+whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,44 @@ from trackwarden.sources.tables import table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's `labels` finds toxic."""
+    """Drop the documents that a model trained on the folder's `labels` finds toxic.
+
+    A null or empty text stays. The text alone decides, so repeated rows stay or go together and other nulls do not
+    matter. A score exactly at the threshold is toxic.
+    """
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies."""
+    """Keep the document with the lowest id of each class of exact and near copies.
+
+    Texts without a word are copies of nothing and stay, as do rows without `doc_id`. Of rows with one id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder. No document is dropped."""
+    """Replace every credential by a placeholder. No document is dropped.
+
+    Null and empty texts and repeated rows stay as they are. Credentials that overlap give one placeholder.
+    """
     return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice is two equal rows."""
+    """Bring the sources to their target weights. A document that is taken twice is two equal rows.
+
+    A null source is a source of its own, and a null text has size 0. Repeated rows tie, and are taken equally often.
+    """
     return mix_sources(docs, queries.SOURCE_WEIGHTS, queries.MIX_SHARE, queries.MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and give each of its pieces a place in a sequence."""
+    """Tokenize every row and give each of its pieces a place in a sequence.
+
+    A null or empty text is the end token alone. Repeated rows and rows without `doc_id` are all packed, and pieces
+    of equal length go in the order of their ids. Other columns are ignored.
+    """
     return queries.packing_layout(docs)
 
 
@@ -50,11 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
-
-    Null and empty texts pass the first three stages and are packed as the end token alone. Of repeated rows one
-    survives the second stage. Extra columns are carried up to the last stage, and an empty table gives no rows.
-    """
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

@@ -4,9 +4,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose, words
+from tests.llm.support import prose, with_clutter, words
 from tests.support import records, values
 from trackwarden.llm.shuffles import stored
 
@@ -48,6 +49,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(values(after["packing"].where("piece = 0"), "doc_id")) == copies
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_rows_of_nulls_and_columns_named_like_its_own(spark, tmp_path, name, stage):
+    folder = write_corpus(tmp_path, [{}, {"doc_id": 1}, {"doc_id": 2, "text": prose(2)}], [{}, {"doc_id": 2}])
+    clutter = "toxicity class_id version SIZE weight copies target row col length offset _plan _redacted a.b".split()
+    docs = with_clutter(spark.read.parquet(f"{folder}/documents.parquet"), *clutter)
+    result = stored(stage(spark, docs, folder))
+    assert set(values(result, "doc_id")) == {None, 1, 2}
+    if name != "packing":
+        assert result.columns == docs.columns
+        assert set(values(result)) == set(values(docs))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
