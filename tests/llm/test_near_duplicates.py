@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import docs_of, rows_of, with_clutter, words
 from tests.support import by_key, components_of, values
-from trackwarden.llm import queries
+from trackwarden.llm import near_duplicates, queries
 from trackwarden.llm.minhash import Banding, choose_banding, gram_sets
 from trackwarden.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_join
 
@@ -41,9 +41,43 @@ def test_classes_and_links_equal_brute_force(spark, corpus, similarity):
     assert by_key(joined, "doc_id", "class_id", "n_links") == brute_force(corpus)
 
 
-def test_the_lowest_id_of_each_class_stays(spark, corpus):
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(nodes_per_block=4)])
+def test_the_lowest_id_of_each_class_stays(spark, corpus, similarity):
     expected = sorted({class_id for class_id, _ in brute_force(corpus).values()})
-    assert values(drop_near_duplicates(rows_of(spark, corpus.items())), "doc_id") == expected
+    assert values(drop_near_duplicates(rows_of(spark, corpus.items()), similarity), "doc_id") == expected
+
+
+@pytest.fixture
+def sets_in_tiles(spark, monkeypatch):
+    """Counts the sets that are sent to tiles."""
+    counter, compare = spark.sparkContext.accumulator(0), near_duplicates._compare_tile
+
+    def counted(tile, threshold):
+        counter.add(len(tile))
+        return compare(tile, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_compare_tile", counted)
+    return counter
+
+
+def test_a_crowd_of_edited_copies_is_linked_without_comparing_its_pairs(spark, sets_in_tiles):
+    base = words(6, 160)
+    texts = {at: " ".join([*base[: at % 160], f"edit{at}", *base[at % 160 + 1 :]]) for at in range(20, 320)}
+    joined = jaccard_join(rows_of(spark, texts.items()), Similarity(nodes_per_block=16))
+    assert by_key(joined, "doc_id", "class_id", "n_links") == brute_force(texts)
+    assert sets_in_tiles.value < 4 * len(texts)
+
+
+def test_boilerplate_causes_few_comparisons_and_hides_no_link(spark, sets_in_tiles):
+    boilerplate = words(7, 164)
+    texts = [boilerplate + words(seed, 45) for seed in range(1000, 1300)]
+    # With 40 words of its own a text is exactly 0.8 similar to the bare boilerplate, and with 41 just under.
+    texts += [boilerplate, boilerplate + words(8, 40), boilerplate + words(9, 41), [*texts[150], "more"]]
+    texts = dict(enumerate(map(" ".join, texts)))
+    joined = jaccard_join(rows_of(spark, texts.items()), Similarity(nodes_per_block=4))
+    assert by_key(joined, "doc_id", "class_id", "n_links") == brute_force(texts)
+    assert values(joined.where("n_links > 0"), "doc_id") == [150, 300, 301, 303]
+    assert 0 < sets_in_tiles.value < 8 * len(texts)
 
 
 def test_very_long_texts_odd_rows_and_clashing_columns(spark):

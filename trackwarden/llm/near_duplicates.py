@@ -4,10 +4,13 @@ Documents that share a band hash are candidates, and full n-gram sets decide whe
 lists pairs, because one bucket may hold a third of the corpus:
 
 - Documents with equal sets collapse into one node, which counts its copies.
-- Each node is compared with a pivot, the lowest node of its largest bucket. Nodes close enough to their pivot form
-  its core. Jaccard distance is a metric, so they are linked to each other without being compared.
-- The nodes of each pivot are cut into blocks of bounded size. Two blocks that share a bucket make a tile: one task
-  that compares their nodes by a matrix product, and returns a count of links and one edge per node.
+- Nodes are grouped by their pivot, a node that their largest bucket elects, and compared with the group's centre:
+  the pivot's set, or the consensus of a crowd. Those close enough to it form the core. Jaccard distance is a metric,
+  so they are linked to each other without being compared. The core and the rest of a group are its two circles.
+- Boilerplate gathers wide circles of unrelated nodes. A node there is set aside if so many of its n-grams are held
+  by no candidate that it cannot reach the threshold with any.
+- Each circle is cut into blocks of bounded size. Two blocks that share a bucket make a tile: one task that compares
+  their nodes by a matrix product, and returns a count of links and one edge per node.
 """
 
 from collections.abc import Sequence
@@ -25,8 +28,13 @@ from trackwarden.llm.batches import arrow_function, from_text
 from trackwarden.llm.minhash import Banding, choose_banding, gram_sets
 from trackwarden.llm.shuffles import salted_join, stored, versioned_texts
 from trackwarden.operators.components import connected_components
+from trackwarden.operators.selection import top_k_per_group
 
 _MATRIX_CELLS = 2**22
+# So many nodes of a crowd vote on its centre. Any centre gives the same links; a good one saves comparisons.
+_VOTERS = 9
+# Counting the holders of a set's n-grams costs about as much as sending the set to this many tiles.
+_WIDE_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
     left out. Rows with one `doc_id` are one document, for which the text with the lowest hash stands. Other columns
     are ignored, and an empty table gives no rows.
     """
-    return _Candidates(docs, similarity).classes(core_similarity=(1 + similarity.threshold) / 2)
+    candidates = _Candidates(docs, similarity)
+    return candidates.classes(candidates.consensus_centres(), core_similarity=(1 + similarity.threshold) / 2)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
@@ -69,7 +78,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     The classes are those of `jaccard_join`. Links need not be counted here, so all that are linked to one pivot
     are settled at once, and a large group of near copies takes linear time. Rows without `doc_id` all stay.
     """
-    classes = _Candidates(docs, similarity).classes(core_similarity=similarity.threshold)
+    candidates = _Candidates(docs, similarity)
+    classes = candidates.classes(candidates.pivot_centres(), core_similarity=similarity.threshold)
     losers = stored(classes.where("doc_id != class_id").select("doc_id"))
     winners = docs.where("doc_id IS NOT NULL").join(losers, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return winners.select(*map(quoted, docs.columns)).union(docs.where("doc_id IS NULL"))
@@ -80,6 +90,8 @@ class _Candidates:
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self._similarity = similarity
+        weight = f"greatest(n_grams / {similarity.grams_per_block}, 1 / {similarity.nodes_per_block})"
+        self._blocks = f"int(least(ceil(sum({weight})), count(*)))"
         texts = versioned_texts(docs)
         sign = partial(_signatures, n=similarity.n, banding=similarity.banding)
         signature = from_text(sign, "fingerprint binary, n_grams bigint, buckets array<bigint>", "string(text)")
@@ -98,22 +110,33 @@ class _Candidates:
         shared = entries.groupBy("bucket").agg(*derive(size="count(*)", lowest="min(node)")).where("size > 1")
         self._entries = stored(entries.join(stored(shared), "bucket"))
 
-        pivots = self._entries.groupBy("node").agg(*derive(pivot="min(struct(-size, lowest)).lowest"))
-        wanted = self._nodes.join(pivots, "node").select("node", "version", "pivot", "copies", "n_grams")
+        wanted = self._nodes.join(self._pivots(), "node").select("node", "version", "pivot", "copies", "n_grams")
         fetched = wanted.join(texts.toDF("node", "version", "text"), ["node", "version"])
         grams = from_text(lambda some: [s.tobytes() for s in gram_sets(some, similarity.n)], "binary", "string(text)")
         self._sets = stored(fetched.dropDuplicates(["node", "version"]).withColumn("grams", grams).drop("text"))
 
-    def classes(self, core_similarity: float) -> DataFrame:
+    def pivot_centres(self) -> DataFrame:
+        """The set of each `pivot` as the `centre` of its group."""
+        return self._sets.select(*derive(pivot="node", centre="grams"))
+
+    def consensus_centres(self) -> DataFrame:
+        """As `pivot_centres`, but a group of several blocks gets the n-grams that most of its voters hold.
+
+        Edited copies lie twice as far from each other as from the text they were made of, which the vote recovers.
+        """
+        crowds = self._sets.groupBy("pivot").agg(*derive(blocks=self._blocks)).where("blocks > 1")
+        drawn = self._sets.join(stored(crowds), "pivot").select("pivot", "node", *derive(draw="xxhash64(node)"))
+        voters = stored(top_k_per_group(drawn, ["pivot"], ["draw"], _VOTERS))
+        ballots = self._sets.join(voters, "node", "left_semi").groupBy("pivot").agg(*derive(sets="collect_list(grams)"))
+        agreed = ballots.select("pivot", arrow_function(_majorities, "binary")("sets").alias("centre"))
+        return self.pivot_centres().join(voters, "pivot", "left_anti").union(stored(agreed))
+
+    def classes(self, centres: DataFrame, core_similarity: float) -> DataFrame:
         """Each document's class and links. The links are exact if all members of a core are linked to each other."""
-        members = self._members(core_similarity)
-        weight = f"greatest(n_grams / {self._similarity.grams_per_block}, 1 / {self._similarity.nodes_per_block})"
-        circles = members.groupBy("pivot", "in_core").agg(
-            *derive(blocks=f"int(least(ceil(sum({weight})), count(*)))", documents="sum(copies)")
-        )
-        placed = members.join(stored(circles), ["pivot", "in_core"])
+        members = self._without_loners(self._members(centres, core_similarity))
+        placed = members.join(stored(self._circles(members)), ["pivot", "in_core"])
         placed = stored(placed.select("*", *derive(circle="struct(pivot, in_core, blocks)")))
-        in_cores = placed.where("in_core").select("node", *derive(partner="pivot", links="documents - copies"))
+        in_cores = placed.where("in_core").select("node", *derive(partner="lowest", links="documents - copies"))
         links = stored(in_cores.unionByName(self._links_in_tiles(placed)))
 
         components = connected_components(links.select(*derive(a="node", b="partner")))
@@ -125,13 +148,46 @@ class _Candidates:
         unless_alone = derive(class_id="coalesce(class_id, doc_id)", n_links="coalesce(n_links, 0)")
         return documents.select("doc_id", *unless_alone)
 
-    def _members(self, core_similarity: float) -> DataFrame:
-        """Each node with its pivot, and whether it is in that pivot's core."""
-        pivots = self._sets.select(*derive(pivot="node", pivot_grams="grams"))
-        paired = salted_join(self._sets, pivots, ["pivot"], spread_by="node")
-        in_core = arrow_function(_similarities, "double")("grams", "pivot_grams") >= core_similarity
+    def _pivots(self) -> DataFrame:
+        """Each node votes for the lowest node of its largest bucket, and takes the one with most votes in that bucket.
+
+        A crowd fills a bucket in every band, and each lacks some of its nodes. The election keeps it in one group.
+        """
+        largest = self._entries.groupBy("node").agg(*derive(largest="min(struct(-size, lowest AS pivot, bucket))"))
+        choices = stored(largest.select("node", "largest.pivot", "largest.bucket"))
+        votes = self._entries.join(choices.drop("bucket"), "node").groupBy("bucket", "pivot").count()
+        elected = votes.groupBy("bucket").agg(*derive(pivot="min(struct(-count, pivot)).pivot"))
+        return choices.drop("pivot").join(stored(elected), "bucket")
+
+    def _members(self, centres: DataFrame, core_similarity: float) -> DataFrame:
+        """Each node with its pivot, and whether it is in the core of that group."""
+        paired = salted_join(self._sets, centres, ["pivot"], spread_by="node")
+        in_core = arrow_function(_similarities, "double")("grams", "centre") >= core_similarity
         return stored(paired.select("node", "pivot", "copies", "n_grams", in_core.alias("in_core")))
 
+    def _circles(self, members: DataFrame) -> DataFrame:
+        totals = derive(blocks=self._blocks, documents="sum(copies)", lowest="min(node)")
+        return members.groupBy("pivot", "in_core").agg(*totals)
+
+    def _without_loners(self, members: DataFrame) -> DataFrame:
+        """Leave out the nodes of wide circles that can have no link.
+
+        The similarity of a set to another is at most the share of its n-grams that are not its alone. Holders are
+        counted among all nodes that have a bucket in common with a wide circle, so no candidate is overlooked.
+        """
+        wide = stored(self._circles(members).where(f"NOT in_core AND blocks > {_WIDE_BLOCKS}"))
+        if wide.isEmpty():
+            return members
+        suspects = stored(members.join(wide, ["pivot", "in_core"], "left_semi"))
+        buckets = stored(self._entries.join(suspects, "node", "left_semi").select("bucket").distinct())
+        nearby = stored(self._entries.join(buckets, "bucket", "left_semi").select("node").distinct())
+        gram = F.explode(arrow_function(_as_lists, "array<bigint>")("grams")).alias("gram")
+        grams = self._sets.join(nearby, "node", "left_semi").select("node", gram)
+        holders = grams.groupBy("gram").agg(*derive(node="min(node)", holders="count(*)"))
+        alone = holders.where("holders = 1").groupBy("node").agg(*derive(alone="count(*)"))
+        loners = suspects.join(alone, "node").where(F.expr("(n_grams - alone) / n_grams") < self._similarity.threshold)
+        return stored(members.join(loners, "node", "left_anti"))
+
     def _links_in_tiles(self, placed: DataFrame) -> DataFrame:
         """Send each node's set to the blocks of every circle that it shares a bucket with, but not its own core."""
         entries = stored(self._entries.select("node", "bucket").join(placed.select("node", "circle"), "node"))
@@ -164,6 +220,18 @@ def _sets_in(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(grams.as_buffer(), np.uint64) for grams in column]
 
 
+def _as_lists(column: pa.Array) -> pa.Array:
+    return pa.array([grams.view(np.int64) for grams in _sets_in(column)], pa.list_(pa.int64()))
+
+
+def _majorities(ballots: pa.Array) -> pa.Array:
+    def majority(sets: Sequence[np.ndarray]) -> bytes:
+        grams, votes = np.unique(np.concatenate(sets), return_counts=True)
+        return grams[2 * votes > len(sets)].tobytes()
+
+    return pa.array([majority(_sets_in(sets.values)) for sets in ballots], pa.binary())
+
+
 def _similarities(left: pa.Array, right: pa.Array) -> pa.Array:
     def jaccard(a: np.ndarray, b: np.ndarray) -> float:
         shared = len(np.intersect1d(a, b, assume_unique=True))
