@@ -95,6 +95,17 @@ class TestEnrichment:
             "3": (0, False, "Unknown", None),
         }
 
+    def test_scores_from_all_over_the_integer_range_are_ranked_in_bands(self, spark):
+        scores = [-(2**31), -65_537, -1, 0, 0, 65_535, 65_536, 65_536, 65_537, 2**31 - 1, None]
+        rows = [(genre, score, 10) for genre in ("Pop", None) for score in scores]
+        tracks = local_frame(spark, rows, "genre string, popularity_score int, streaming_counts bigint")
+        standings = enrichment.genre_standings(tracks)
+        for genre in ("genre = 'Pop'", "genre IS NULL"):
+            ranks = by_key(standings.where(genre), "popularity_score", "popularity_percentile_in_genre", "is_genre_hit")
+            assert ranks == {score: (10 * scores.index(score), scores.index(score) >= 9) for score in scores}
+        means = values(standings, "genre", "genre_track_count", "genre_avg_popularity", "genre_avg_streams")
+        assert set(means) == {("Pop", 11, sum(scores[:-1]) / 10, 10), (None, None, None, None)}
+
     def test_the_fact_is_built_without_shuffling_the_tracks_again(self, spark):
         tracks = catalog(spark, {"stream_count": 5}, {"stream_count": 5}, {"stream_count": 9}, {"stream_count": None})
         fact = facts.track_fact(enrichment.classify(enrichment.with_standing(tracks)))

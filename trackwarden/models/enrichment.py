@@ -9,19 +9,13 @@ from trackwarden.functions.numbers import exact_total
 from trackwarden.functions.sql import derive
 from trackwarden.operators.frames import run_together
 from trackwarden.operators.joins import join_on, lookup
-from trackwarden.operators.ranking import estimated_steps, exact_steps, percentile, step_function
+from trackwarden.operators.ranking import BITS_PER_LEVEL, estimated_steps, exact_steps, percentile, step_function
 from trackwarden.storage.scratch import materialize
 
 # A track is a hit from this rank within its genre.
 HIT_RANK = 0.9
 
 _STANDING_KEYS = ["genre", "popularity_score"]
-
-# Over the number of `tracks` with each genre and score: how many of the genre score lower, and how many it has.
-_RANK_IN_GENRE = {
-    "lower": "sum(tracks) OVER (PARTITION BY genre ORDER BY popularity_score NULLS LAST) - tracks",
-    "size": "sum(tracks) OVER (PARTITION BY genre)",
-}
 _IS_HIT = f"lower >= {HIT_RANK} * greatest(size - 1, 1)"
 
 
@@ -107,32 +101,31 @@ def stream_steps(tracks: DataFrame) -> DataFrame:
 def hit_scores(counts: DataFrame) -> DataFrame:
     """The pairs of genre and score that make a hit, given counts of `tracks` that cover each genre completely."""
     scores = counts.groupBy(*_STANDING_KEYS).agg(*derive(tracks="sum(tracks)"))
-    return scores.select("*", *derive(**_RANK_IN_GENRE)).where(_IS_HIT).select(*_STANDING_KEYS)
+    return _ranked_in_genre(scores).where(_IS_HIT).select(*_STANDING_KEYS)
 
 
 def genre_standings(tracks: DataFrame) -> DataFrame:
     """For each genre and score: the genre's means, the score's percentile there and whether it makes a hit.
 
-    All tracks with genre and score in common stand alike, and scores are few, so a large genre costs nothing.
+    All tracks with genre and score in common stand alike, so only their counts are ranked.
     """
     scores = tracks.groupBy(*_STANDING_KEYS).agg(
         *derive(tracks="count(*)", counted="count(streaming_counts)", streams=exact_total("streaming_counts"))
     )
     score = "CAST(popularity_score AS DECIMAL(10, 0))"
-    genre = "PARTITION BY genre"
-    totals = scores.select(
-        *_STANDING_KEYS,
-        *derive(
-            **_RANK_IN_GENRE,
-            scored=f"sum(IF(popularity_score IS NULL, 0, tracks)) OVER ({genre})",
-            score_total=f"CAST(sum({score} * tracks) OVER ({genre}) AS DECIMAL(30, 0))",
-            mean_streams=f"try_divide(double(sum(streams) OVER ({genre})), sum(counted) OVER ({genre}))",
-        ),
+    totals = _ranked_in_genre(
+        scores,
+        scored="IF(popularity_score IS NULL, 0, tracks)",
+        score_total=f"{score} * tracks",
+        streamed="counted",
+        stream_total="streams",
     )
+    # Leave digits free, so that the fractions of the total below are not rounded.
+    totals = totals.withColumn("score_total", totals.score_total.cast("decimal(30, 0)"))
     standing = derive(
         genre_track_count="IF(genre IS NULL, NULL, size)",
         genre_avg_popularity="IF(genre IS NULL, NULL, try_divide(double(score_total), scored))",
-        genre_avg_streams="IF(genre IS NULL, NULL, mean_streams)",
+        genre_avg_streams="IF(genre IS NULL, NULL, try_divide(double(stream_total), streamed))",
         relative_popularity=first_match(
             {
                 "genre IS NULL OR scored = 0": "Unknown",
@@ -145,3 +138,22 @@ def genre_standings(tracks: DataFrame) -> DataFrame:
         is_genre_hit=_IS_HIT,
     )
     return totals.select(*_STANDING_KEYS, *standing)
+
+
+def _ranked_in_genre(scores: DataFrame, **summed: str) -> DataFrame:
+    """Add to the `tracks` per genre and score how many score `lower`, the genre's `size`, and further sums over it.
+
+    A dirty score can be any 32-bit number. Scores are therefore ranked within bands of equal high bits, and the
+    bands within their genre, so that no window holds more than 65,537 rows.
+    """
+    summed = {"size": "tracks", **summed}
+    banded = materialize(scores).select("*", *derive(band=f"shiftright(popularity_score, {BITS_PER_LEVEL})"))
+    sums = banded.groupBy("genre", "band").agg(*derive(**{f"_{name}": f"sum({summed[name]})" for name in summed}))
+    bands = sums.select(
+        "genre",
+        "band",
+        *derive(before="sum(_size) OVER (PARTITION BY genre ORDER BY band NULLS LAST) - _size"),
+        *derive(**{name: f"sum(_{name}) OVER (PARTITION BY genre)" for name in summed}),
+    )
+    lower = "before + sum(tracks) OVER (PARTITION BY genre, band ORDER BY popularity_score) - tracks"
+    return join_on(banded, bands, ["genre", "band"]).select("*", *derive(lower=lower))
