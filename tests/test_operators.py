@@ -66,8 +66,9 @@ class TestJoins:
         right = local_frame(spark, [(None, 1), ("a", 2)], "key string, found int")
         assert by_key(join_on(left, right, ["key"]), "key", "found") == {None: 1, "a": 2, "b": None}
 
-    def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(self, spark):
+    def test_a_lookup_too_large_to_broadcast_splits_its_hot_key_in_any_session(self, spark):
         session = spark.newSession()
+        session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
         session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
         session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -76,6 +77,9 @@ class TestJoins:
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(records(joined)) == 60_000
         assert "skew=true" in physical_plan(joined)
+        regrouped = joined.groupBy("key").agg({"load": "max", "count": "sum"})
+        assert len(records(regrouped)) == 40_001
+        assert "skew=true" in physical_plan(regrouped)
 
 
 class TestFrames:

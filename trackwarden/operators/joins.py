@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwarden.functions.sql import one_of, quoted
@@ -10,6 +10,14 @@ from trackwarden.storage.scratch import materialize
 
 MAX_PUSHED_KEYS = 1000
 
+_ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Make a session split a hot join key even where the next step groups by it, unless its user has chosen."""
+    if spark.conf.get(_ALWAYS_SPLIT, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT, "true")
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on like-named columns, null matching null. The keys of the result are those of `left`."""
@@ -25,6 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     the rows are not shuffled at all. Over it, both sides are plain shuffles, which is the only shape in
     which adaptive execution splits a hot key over many tasks; it cannot do so next to an aggregation.
     """
+    split_hot_keys(rows.sparkSession)
     return join_on(rows, materialize(table), keys, how)
 
 
