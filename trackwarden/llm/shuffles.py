@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwarden.llm.batches import TEXT
+from trackwarden.operators.joins import split_hot_keys
 from trackwarden.storage.scratch import materialize
 
 SALTS = 256
@@ -22,6 +23,7 @@ def stored(frame: DataFrame) -> DataFrame:
     A join with a stored frame is either a broadcast of a measured size or two plain shuffles, in which
     adaptive execution splits a hot key over many tasks.
     """
+    split_hot_keys(frame.sparkSession)
     settings = frame.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
