@@ -2,13 +2,16 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.storage.files import PARQUET_OPTIONS, TemporaryFolder
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -20,12 +23,15 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back from Parquet files that last as long as the application.
+    """Compute a frame once and read it back from Parquet files that last as long as the application or the `draft`.
 
     Later passes read only the columns that they need, and Spark knows the true size of the result: it
     broadcasts it in a join only if that size is under `spark.sql.autoBroadcastJoinThreshold`.
     """
-    return _written(frame, scratch_folder(frame.sparkSession))
+    folder = scratch_folder(frame.sparkSession)
+    if removals := _removals.get():
+        removals.callback(folder.remove)
+    return _written(frame, folder)
 
 
 @contextmanager
@@ -38,6 +44,19 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def draft(build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """The frame that a function builds, readable for the length of a block.
+
+    All that the function materializes on its own thread is removed when the block ends, also after a failure. What
+    was materialized before it, or in the block itself, stays.
+    """
+    with ExitStack() as removals:
+        context = copy_context()
+        context.run(_removals.set, removals)
+        yield context.run(build)
+
+
 def _written(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/rows"
     frame.write.options(**PARQUET_OPTIONS).parquet(path)
