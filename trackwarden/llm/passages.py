@@ -35,7 +35,7 @@ from trackwarden.llm.batches import (
     unused_name,
     with_fields,
 )
-from trackwarden.llm.shuffles import VERSION, salted_join, stored, versioned_texts
+from trackwarden.llm.shuffles import VERSION, salted_join, stored, stores_result, versioned_texts
 from trackwarden.llm.words import Words, word_bounds
 
 WINDOW = 50
@@ -73,6 +73,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     return with_fields(routed, clean(F.expr("bigint(doc_id)"), F.expr(f"binary({TEXT})"), own.passages)).drop(name)
 
 
+@stores_result
 def recurring_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document that repeats earlier ones, the `passages` it seems to repeat: their `owner` and `text`."""
     texts = versioned_texts(docs)
@@ -93,7 +94,7 @@ def recurring_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     cut = salted_join(places, owners, ["owner", "owner_version"], spread_by="doc_id")
     passage = "struct(owner, substring(text, begin + 1, end - begin) AS text)"
     cut = cut.select("doc_id", "version", *derive(passage=passage))
-    return stored(cut.groupBy("doc_id", "version").agg(*derive(passages="collect_set(passage)")))
+    return cut.groupBy("doc_id", "version").agg(*derive(passages="collect_set(passage)"))
 
 
 def _with_first_occurrence(runs: DataFrame) -> DataFrame:

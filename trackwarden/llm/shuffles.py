@@ -1,13 +1,14 @@
 """Cutting lineage between the steps of an operator, and joining on keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwarden.llm.batches import TEXT
 from trackwarden.operators.joins import split_hot_keys
-from trackwarden.storage.scratch import materialize
+from trackwarden.storage.scratch import draft, materialize
 
 SALTS = 256
 
@@ -33,6 +34,17 @@ def stored(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def stores_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function return its frame `stored`, and remove the tables that it stored on the way there."""
+
+    @wraps(steps)
+    def run(*args, **kwargs) -> DataFrame:
+        with draft(partial(steps, *args, **kwargs)) as result:
+            return stored(result)
+
+    return run
+
+
 def versioned_texts(docs: DataFrame) -> DataFrame:
     """The `doc_id`, `version` and `text`, as UTF-8 bytes, of the documents that have an id."""
     columns = ["bigint(doc_id) AS doc_id", f"{VERSION} AS version", f"binary({TEXT}) AS text"]
