@@ -6,12 +6,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import docs_of, rows_of, with_clutter, words
 from tests.support import by_key, components_of, values
 from trackwarden.llm import near_duplicates, queries
 from trackwarden.llm.minhash import Banding, choose_banding, gram_sets
 from trackwarden.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_join
+from trackwarden.llm.shuffles import VERSION
+from trackwarden.operators.frames import local_frame
 
 
 def brute_force(texts):
@@ -90,6 +93,20 @@ def test_very_long_texts_odd_rows_and_clashing_columns(spark):
     assert values(kept, "doc_id", "class_id") == [(doc_id, "class_id") for doc_id in (1, 3, None, None)]
 
 
+def test_a_repeated_id_keeps_the_text_that_was_compared_whatever_the_order_of_its_rows(spark):
+    some = docs_of(spark, [" ".join(words(seed, 30)) for seed in (10, 11)])
+    compared, other = (row.text for row in some.orderBy(F.expr(VERSION)).collect())
+    rows = [(1, other, "a"), (2, other, "a"), (2, compared, "b"), (2, compared, "c")]
+
+    def kept_of(in_order):
+        docs = local_frame(spark, in_order, "doc_id bigint, text string, row string")
+        return values(drop_near_duplicates(docs.withColumn("tags", F.expr("map(1, 2)"))), "doc_id", "text", "row")
+
+    kept = kept_of(rows)
+    assert [row[:2] for row in kept] == [(1, other), (2, compared)]
+    assert kept_of(rows[::-1]) == kept
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(docs_of(spark, [])).isEmpty()
 

@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from trackwarden.functions.sql import derive, quoted
 from trackwarden.llm.batches import arrow_function, from_text
 from trackwarden.llm.minhash import Banding, choose_banding, gram_sets
-from trackwarden.llm.shuffles import salted_join, stored, versioned_texts
+from trackwarden.llm.shuffles import VERSION, salted_join, stored, stores_result, versioned_texts
 from trackwarden.operators.components import connected_components
 from trackwarden.operators.selection import top_k_per_group
 
@@ -61,6 +61,7 @@ class Similarity:
 NEAR_COPIES = Similarity()
 
 
+@stores_result
 def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """For each `doc_id`, its `n_links` to other documents, and its `class_id`: the lowest id that links lead to.
 
@@ -69,20 +70,32 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
     are ignored, and an empty table gives no rows.
     """
     candidates = _Candidates(docs, similarity)
-    return candidates.classes(candidates.consensus_centres(), core_similarity=(1 + similarity.threshold) / 2)
+    classes = candidates.classes(candidates.consensus_centres(), core_similarity=(1 + similarity.threshold) / 2)
+    return classes.drop("n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """Keep one row, with all its columns unchanged, of the document with the lowest id in each class.
 
     The classes are those of `jaccard_join`. Links need not be counted here, so all that are linked to one pivot
-    are settled at once, and a large group of near copies takes linear time. Rows without `doc_id` all stay.
+    are settled at once, and a large group of near copies takes linear time. Rows without `doc_id` all stay. Of rows
+    with one `doc_id`, that with the compared text stays, and the hash of the whole row breaks a tie.
     """
+    columns = [quoted(name) for name in docs.columns]
+    surplus = _ids_with_surplus_rows(docs, similarity)
+    untouched = docs.join(surplus, "doc_id", "left_anti").select(*columns)
+    repeated = docs.join(stored(surplus.where("keeps_one")), "doc_id", "left_semi")
+    rows = repeated.select("doc_id", *derive(version=VERSION), F.struct(*columns).alias("row"))
+    chosen = rows.groupBy("doc_id").agg(*derive(row="min_by(row, struct(version, xxhash64(string(row))))"))
+    return untouched.union(chosen.select("row.*"))
+
+
+@stores_result
+def _ids_with_surplus_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `doc_id` that loses rows, and whether it `keeps_one` because it is the lowest of its class."""
     candidates = _Candidates(docs, similarity)
     classes = candidates.classes(candidates.pivot_centres(), core_similarity=similarity.threshold)
-    losers = stored(classes.where("doc_id != class_id").select("doc_id"))
-    winners = docs.where("doc_id IS NOT NULL").join(losers, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return winners.select(*map(quoted, docs.columns)).union(docs.where("doc_id IS NULL"))
+    return classes.where("doc_id != class_id OR n_rows > 1").select("doc_id", *derive(keeps_one="doc_id = class_id"))
 
 
 class _Candidates:
@@ -96,8 +109,10 @@ class _Candidates:
         sign = partial(_signatures, n=similarity.n, banding=similarity.banding)
         signature = from_text(sign, "fingerprint binary, n_grams bigint, buckets array<bigint>", "string(text)")
         signed = texts.select("doc_id", "version", signature.alias("signature"))
-        first = signed.groupBy("doc_id").agg(*derive(version="min(version)", signature="min_by(signature, version)"))
-        self._documents = stored(first.select("doc_id", "version", "signature.*"))
+        first = signed.groupBy("doc_id").agg(
+            *derive(n_rows="count(*)", version="min(version)", signature="min_by(signature, version)")
+        )
+        self._documents = stored(first.select("doc_id", "n_rows", "version", "signature.*"))
 
         equal_sets = self._documents.where("n_grams > 0").groupBy("fingerprint", "n_grams")
         self._nodes = stored(
@@ -132,7 +147,7 @@ class _Candidates:
         return self.pivot_centres().join(voters, "pivot", "left_anti").union(stored(agreed))
 
     def classes(self, centres: DataFrame, core_similarity: float) -> DataFrame:
-        """Each document's class and links. The links are exact if all members of a core are linked to each other."""
+        """Each document's class, links and rows. The links are exact if a core's members are all linked."""
         members = self._without_loners(self._members(centres, core_similarity))
         placed = members.join(stored(self._circles(members)), ["pivot", "in_core"])
         placed = stored(placed.select("*", *derive(circle="struct(pivot, in_core, blocks)")))
@@ -146,7 +161,7 @@ class _Candidates:
         )
         documents = self._documents.join(stored(nodes.where("n_links > 0 OR class_id != node")), "fingerprint", "left")
         unless_alone = derive(class_id="coalesce(class_id, doc_id)", n_links="coalesce(n_links, 0)")
-        return documents.select("doc_id", *unless_alone)
+        return documents.select("doc_id", *unless_alone, "n_rows")
 
     def _pivots(self) -> DataFrame:
         """Each node votes for the lowest node of its largest bucket, and takes the one with most votes in that bucket.
