@@ -5,16 +5,22 @@ the last return the columns of `documents`, with any extra ones unchanged whatev
 whole texts of any length, and gives no rows for an empty table.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwarden.llm import queries
 from trackwarden.llm.mixing import mix_sources
 from trackwarden.llm.near_duplicates import drop_near_duplicates
+from trackwarden.llm.packing import assemble_sequences, pack_pieces
 from trackwarden.llm.secrets import redact_secrets
-from trackwarden.llm.shuffles import stored
+from trackwarden.llm.shuffles import stores_result
+from trackwarden.llm.tokenizing import tokenize_pieces
 from trackwarden.llm.toxicity import drop_toxic
 from trackwarden.sources.tables import table_path
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's `labels` finds toxic.
@@ -68,8 +74,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
+
+    Once a stage's result is written, its working tables and the result before it are removed. The shared folder so
+    never holds the results of more than two stages.
+    """
+    return _result_of(spark, STAGES, sf_dir)
+
+
+@stores_result
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As `run`, but one row per sequence with its token `ids`, which is what a trainer reads.
+
+    The ids go through the packing shuffles, so this takes several times the disk of the layout alone.
+    """
+    pieces = tokenize_pieces(_result_of(spark, STAGES[:-1], sf_dir), queries.SEQUENCE_LENGTH)
+    return assemble_sequences(pack_pieces(pieces, queries.SEQUENCE_LENGTH))
+
+
+@stores_result
+def _result_of(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = stages
+    docs = _result_of(spark, earlier, sf_dir) if earlier else spark.read.parquet(table_path(sf_dir, "documents"))
+    return last(spark, docs, sf_dir)

@@ -1,15 +1,20 @@
 """The five stages together. The insult and the password are made up for the tests."""
 
+import os
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import prose, with_clutter, words
 from tests.support import records, values
 from trackwarden.llm.shuffles import stored
+from trackwarden.llm.tokenizing import DEFAULT_VOCABULARY
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64(), "spans": pa.string()}
@@ -61,6 +66,23 @@ def test_a_stage_takes_rows_of_nulls_and_columns_named_like_its_own(spark, tmp_p
         assert set(values(result)) == set(values(docs))
 
 
+def test_training_sequences_decode_to_the_cleaned_texts_and_are_the_only_table_left(spark, tmp_path):
+    texts = [prose(0), prose(0), f"{prose(2)} password=made-up-1", prose(3)]
+    folder = write_corpus(tmp_path, [{"doc_id": at, "text": text} for at, text in enumerate(texts)], [])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("trackwarden-*"))
+    sequences = corpus_pipeline.training_sequences(spark, folder)
+    assert len(set(shared.glob("trackwarden-*")) - before) == 1
+
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
+    decoded = set()
+    for sequence in sequences.collect():
+        parts = np.split(np.frombuffer(sequence.ids, "<u4"), [piece.offset for piece in sequence.pieces[1:]])
+        for piece, ids in zip(sequence.pieces, parts, strict=True):
+            decoded.add((piece.doc_id, tokenizer.decode(ids[:-1].tolist())))
+    assert decoded == {(0, prose(0)), (2, f"{prose(2)} [ASSIGN]"), (3, prose(3))}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
