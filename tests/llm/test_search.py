@@ -1,6 +1,7 @@
 """Exact top-k search, against scoring every pair."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,8 @@ def test_the_search_equals_brute_force(spark, name):
 
 def test_the_bounds_drop_most_candidates_and_none_of_the_best():
     vectors = np.array(VECTORS["fading"])
-    sides = [search._Vertical(pa.chunked_array([part.tolist()]), blocks=5) for part in (vectors[:20], vectors)]
+    padded = search._padded(pa.chunked_array([vectors.tolist()]), blocks=5)
+    sides = [search._Vertical(part) for part in (padded[:20], padded)]
     query, candidate, score = search._survivors(*sides, np.ones((20, 700), bool), k=5)
     assert len(query) < 0.03 * 20 * 700
     assert score.tolist() == (vectors[query] * vectors[candidate]).sum(axis=1).tolist()
@@ -51,6 +53,19 @@ def test_the_bounds_drop_most_candidates_and_none_of_the_best():
         assert set(np.argsort(-scores)[:5]) <= set(candidate[query == at])
 
 
+def test_the_bounds_prune_as_early_where_the_heavy_dimensions_come_last(monkeypatch):
+    def full_products(vectors):
+        leaders = Mock(wraps=search._score_of_leaders)
+        tile = pa.table({"vec_id": range(len(vectors)), "vector": vectors})
+        with monkeypatch.context() as patch:
+            patch.setattr(search, "_score_of_leaders", leaders)
+            return search._search_tile(tile[:20], tile, k=5), leaders.call_count
+
+    hits, products = full_products([vector[::-1] for vector in VECTORS["fading"]])
+    assert (hits, products) == full_products(VECTORS["fading"])
+    assert products == 1
+
+
 def test_components_are_floored_and_unusable_vectors_left_out(spark):
     rows = [(0, [0.5, -0.001]), (1, None), (2, [1.0, None]), (3, [math.nan]), (4, [-math.inf]), (5, [])]
     vectors = with_clutter(local_frame(spark, rows, "vec_id bigint, embedding array<float>"), "vector")

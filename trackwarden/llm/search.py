@@ -3,7 +3,8 @@
 Queries and candidates are cut into blocks, and each pair of blocks is one task. There the candidates lie
 dimension by dimension, and scores grow one block of dimensions at a time. By Cauchy-Schwarz, the dimensions still
 to come can add at most the product of the two remaining norms. A candidate that cannot reach a query's k-th best
-score even so is dropped, and the survivors are compacted before the next block.
+score even so is dropped, and the survivors are compacted before the next block. Each task reads the dimensions that
+carry most mass first, so that the bounds tighten early.
 """
 
 import math
@@ -80,27 +81,40 @@ def _every_block(blocks: int) -> Column:
 class _Vertical:
     """Vectors as one row per dimension, with the norm that each has left from every block of dimensions on."""
 
-    def __init__(self, vectors: pa.ChunkedArray, blocks: int):
-        vectors = vectors.combine_chunks()
-        padded = np.zeros((len(vectors), blocks * DIMENSIONS_PER_BLOCK), np.int64)
-        padded[np.arange(padded.shape[1]) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-        self.blocks = np.ascontiguousarray(padded.T).reshape(blocks, DIMENSIONS_PER_BLOCK, -1)
+    def __init__(self, padded: np.ndarray):
+        self.blocks = np.ascontiguousarray(padded.T).reshape(-1, DIMENSIONS_PER_BLOCK, len(padded))
         mass = np.square(self.blocks, dtype=np.float64).sum(axis=1)
         self.remaining = np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1])
 
 
+def _padded(vectors: pa.ChunkedArray, blocks: int) -> np.ndarray:
+    """One row per vector, filled up with zeros to so many blocks of dimensions."""
+    vectors = vectors.combine_chunks()
+    padded = np.zeros((len(vectors), blocks * DIMENSIONS_PER_BLOCK), np.int64)
+    padded[np.arange(padded.shape[1]) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return padded
+
+
+def _heaviest_first(queries: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides with their dimensions in the order of the mean square that each adds to a score."""
+    mass = np.square(queries, dtype=np.float64).sum(axis=0) * np.square(candidates, dtype=np.float64).sum(axis=0)
+    order = np.argsort(-mass, kind="stable")
+    return queries[:, order], candidates[:, order]
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(candidates):
         return _HITS.empty_table()
     longest = max(side["vector"].combine_chunks().value_lengths().to_numpy().max() for side in (queries, candidates))
     blocks = max(1, math.ceil(longest / DIMENSIONS_PER_BLOCK))
-    stock, stock_ids = _Vertical(candidates["vector"], blocks), candidates["vec_id"].to_numpy()
+    asked, offered = _heaviest_first(_padded(queries["vector"], blocks), _padded(candidates["vector"], blocks))
+    query_ids, stock_ids, stock = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy(), _Vertical(offered)
 
     hits = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries.slice(start, _QUERIES_AT_ONCE)
-        ids = some["vec_id"].to_numpy()
-        query, candidate, score = _survivors(_Vertical(some["vector"], blocks), stock, ids[:, None] != stock_ids, k)
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        ids = query_ids[some]
+        query, candidate, score = _survivors(_Vertical(asked[some]), stock, ids[:, None] != stock_ids, k)
         order = np.lexsort((stock_ids[candidate], ~score, query))
         best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
         hits.append(pa.record_batch([ids[query[best]], stock_ids[candidate[best]], score[best]], _HITS))
