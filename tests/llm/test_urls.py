@@ -1,12 +1,14 @@
 """URL rules and the language models behind them. All addresses are made up for the tests."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import pytest
 
 from tests.llm.support import with_clutter, words
-from tests.support import records, values
+from tests.support import by_key, records, values
 from trackwarden.llm import queries, urls
 from trackwarden.llm.urls import UrlRule, filter_urls, train_url_model, with_rule
 from trackwarden.operators.frames import local_frame
@@ -50,9 +52,10 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark):
     assert {url: tuple(rest) for url, *rest in ruled} == expected
 
 
-def test_likelihoods_follow_witten_bell_interpolation(model):
+@pytest.mark.parametrize("side", ["accepted", "rejected"])
+def test_likelihoods_follow_witten_bell_interpolation(spark, model, side):
     counts = Counter()
-    for gram, count in zip(model.accepted.grams.tolist(), model.accepted.counts, strict=True):
+    for gram, count in values(model.grams.where(f"{side}_n > 0"), "gram", f"{side}_n"):
         counts[gram.to_bytes(8).lstrip(b"\0")[1:]] = count
 
     def probability(context, byte):
@@ -62,14 +65,49 @@ def test_likelihoods_follow_witten_bell_interpolation(model):
             return shorter
         return (counts[context + byte] + len(followers) * shorter) / (sum(followers) + len(followers))
 
-    texts = ["bade.example.org/artiçle", ""]
+    texts = ["bade.example.org/artiçle", "", "ba" * 20]
     expected = []
     for text in texts:
         padded = b"\xff" * urls.ORDER + text.encode() + b"\xff"
         places = range(urls.ORDER, len(padded))
         chances = [probability(padded[at - urls.ORDER : at], padded[at : at + 1]) for at in places]
         expected.append(sum(map(math.log, chances)) / len(chances))
-    assert model.accepted.log_likelihood_per_character(texts) == pytest.approx(expected)
+    found = by_key(model.log_likelihoods(local_frame(spark, zip(texts), "text string")), "text", side)
+    assert [found[text] for text in texts] == pytest.approx(expected)
+
+
+def test_the_rarest_sequences_of_a_large_model_count(spark):
+    def grams_by_place(text):
+        padded = b"\xff" * urls.ORDER + text.encode() + b"\xff"
+        places = range(urls.ORDER, len(padded))
+        return [[padded[at - order : at + 1] for order in range(urls.ORDER + 1)] for at in places]
+
+    def likelihoods(addresses, texts):
+        known = pages_of(spark, addresses).selectExpr("substr(url, 8) AS text").where("pmod(xxhash64(text), 5) != 0")
+        counts = Counter(gram for text in values(known, "text") for grams in grams_by_place(text) for gram in grams)
+        totals, followers = Counter(gram[:-1] for gram in counts.elements()), Counter(gram[:-1] for gram in counts)
+
+        def log_chance(grams):
+            chance = 1 / 256
+            for gram in grams:
+                if escape := followers[gram[:-1]]:
+                    chance = (counts[gram] + escape * chance) / (totals[gram[:-1]] + escape)
+            return math.log(chance)
+
+        return len(counts), [sum(map(log_chance, grams_by_place(text))) / (len(text.encode()) + 1) for text in texts]
+
+    draw = random.Random(0)
+    allowed = [f"http://a.example/{''.join(draw.choices(string.ascii_letters, k=500))}" for _ in range(500)]
+    blocked = lures(5, 50)
+    asked = [*allowed[:10], *blocked[:5]]
+    texts = [url.removeprefix("http://") for url in asked]
+    (size, accepted), (_, rejected) = likelihoods(allowed, texts), likelihoods(blocked, texts)
+    assert size > 600_000
+
+    large = train_url_model(labelled(spark, allowed, blocked))
+    log_odds = [(bad - good) * large.slope + large.intercept for good, bad in zip(accepted, rejected, strict=True)]
+    found = by_key(filter_urls(pages_of(spark, asked), [], large), "url", "block_probability")
+    assert [found[url] for url in asked] == pytest.approx([1 / (1 + math.exp(-x)) for x in log_odds], rel=1e-9)
 
 
 def test_unseen_urls_are_told_apart_and_a_rule_overrides_the_model(spark, model):
@@ -80,8 +118,9 @@ def test_unseen_urls_are_told_apart_and_a_rule_overrides_the_model(spark, model)
 
 def test_labels_that_urls_do_not_explain_are_calibrated_to_their_share(spark):
     addresses = [f"http://example.org/{at * 7919 % 100_003}" for at in range(4000)]
-    noise = train_url_model(labelled(spark, addresses[:3000], addresses[3000:]), max_grams=300)
-    assert len(noise.accepted.grams) == 300
+    # In the order of their making, an address's digits would tell on which side of the split it falls.
+    random.Random(0).shuffle(addresses)
+    noise = train_url_model(labelled(spark, addresses[:3000], addresses[3000:]))
     unseen = pages_of(spark, [f"http://example.org/{at * 104_729 % 99_991}" for at in range(100, 200)])
     assert values(filter_urls(unseen, [], noise), "block_probability") == pytest.approx([0.25] * 100, abs=0.15)
 

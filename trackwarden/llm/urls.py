@@ -5,24 +5,22 @@ difference of its log-likelihoods per character, which a logistic curve turns in
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwarden.functions.sql import derive
-from trackwarden.llm.batches import from_text, map_chunks, offsets_of, ranges, with_fields
+from trackwarden.llm.batches import map_chunks, offsets_of, ranges, unused_name, with_fields
 from trackwarden.llm.logistic import fit_logistic
-from trackwarden.llm.shuffles import stored
+from trackwarden.llm.shuffles import stored, stores_result
 
 # The longest context, in bytes of UTF-8. A context, the next byte and a length mark fit into one 64-bit number.
 ORDER = 5
 
-_SIDES = ("NOT rejected", "rejected")
+_SIDES = {"accepted": "NOT rejected", "rejected": "rejected"}
 _CALIBRATION_FOLDS = 5
 _SCORE_STEPS = 100
 _BOUNDARY = b"\xff"
@@ -42,48 +40,58 @@ class UrlRule:
 
 
 @dataclass(frozen=True)
-class MarkovModel:
-    """Counts of bytes after their contexts of every length, smoothed by Witten-Bell interpolation.
+class UrlModel:
+    """Both language models as stored tables, and the logistic curve from their score to the probability of rejection.
 
-    A context that was never seen, or was pruned, leaves the prediction to the longest shorter one.
+    `grams` has each byte with its context of every length, counted as `accepted_n` and `rejected_n`. `contexts` has
+    each side's `total` of these counts and its number of different `followers`, for Witten-Bell interpolation. A
+    context that was never seen leaves the prediction to the longest shorter one.
     """
 
-    grams: np.ndarray
-    counts: np.ndarray
-
-    def log_likelihood_per_character(self, texts: Sequence[str]) -> np.ndarray:
-        """The mean log-probability of each text's bytes and of its end."""
-        grams_by_order, lengths = _grams(texts)
-        counts, contexts = self._tables
-        probability = 1 / 256
-        for grams in grams_by_order:
-            total, followers = contexts.reindex(grams >> 8, fill_value=0).to_numpy().T
-            escape = np.maximum(followers, 1)
-            probability = (counts.reindex(grams, fill_value=0).to_numpy() + escape * probability) / (total + escape)
-        return np.add.reduceat(np.log(probability), offsets_of(lengths)[:-1]) / lengths
-
-    @cached_property
-    def _tables(self) -> tuple[pd.Series, pd.DataFrame]:
-        counts = pd.Series(self.counts, self.grams)
-        return counts, counts.groupby(self.grams >> 8).agg(["sum", "size"])
-
-
-@dataclass(frozen=True)
-class UrlModel:
-    """Both language models, and the logistic curve from their score to the probability of rejection."""
-
-    accepted: MarkovModel
-    rejected: MarkovModel
+    grams: DataFrame
+    contexts: DataFrame
     slope: float = 1.0
     intercept: float = 0.0
 
-    def score(self, address: str) -> Column:
-        """How much likelier each character of a host and path is under the model of rejected URLs, as a logarithm."""
+    def with_score(self, rows: DataFrame, address: str, name: str) -> DataFrame:
+        """Add how much likelier each character of a host and path is under the rejected model, as a logarithm."""
+        likelihoods = self.log_likelihoods(rows.select(*derive(text=address)))
+        key, score = unused_name(rows, "_address"), unused_name(rows, "_score")
+        scores = likelihoods.selectExpr(f"text AS {key}", f"rejected - accepted AS {score}")
+        return rows.join(scores, F.expr(address) == F.col(key), "left").withColumn(name, F.col(score)).drop(key, score)
+
+    @stores_result
+    def log_likelihoods(self, addresses: DataFrame) -> DataFrame:
+        """Each distinct `text` with the mean log-probability of its bytes and its end, as `accepted` and `rejected`."""
+        # A number stands for the text, which would otherwise be copied once for each of its bytes.
+        numbered = stored(addresses.select("text").distinct().withColumn("address", F.monotonically_increasing_id()))
+        uses = map_chunks(numbered, _longest_grams, "address bigint, longest bigint, n bigint")
+        logs = stored(self._log_probabilities(uses.select("longest").distinct()))
+        # Decimals add up to the same sum in any order.
+        means = {side: f"double(sum(n * CAST({side} AS decimal(17, 14)))) / sum(n)" for side in _SIDES}
+        by_address = uses.join(logs, "longest", "left").groupBy("address").agg(*derive(**means))
+        return numbered.join(stored(by_address), "address").drop("address")
+
+    def _log_probabilities(self, wanted: DataFrame) -> DataFrame:
+        """For each `longest` gram, both log-probabilities of its last byte. The shorter grams are its endings."""
+        mark = "shiftleft(1L, 8 * (depth + 1))"
+        endings = (
+            wanted.select("longest", F.explode(F.lit(list(range(ORDER + 1)))).alias("depth"))
+            .withColumn("gram", F.expr(f"longest % {mark} + {mark}"))
+            .join(self.grams, "gram", "left")
+            .withColumn("context", F.shiftright("gram", 8))
+            .join(self.contexts, "context", "left")
+            .fillna(0)
+        )
+        counts = ", ".join(f"{side}_n, {side}_total, {side}_followers" for side in _SIDES)
+        gathered = endings.groupBy("longest").agg(*derive(levels=f"sort_array(collect_list(struct(depth, {counts})))"))
 
-        def difference(texts: list[str]) -> np.ndarray:
-            return self.rejected.log_likelihood_per_character(texts) - self.accepted.log_likelihood_per_character(texts)
+        def interpolated(side: str) -> str:
+            escape = f"greatest(level.{side}_followers, 1)"
+            step = f"(level.{side}_n + {escape} * shorter) / (level.{side}_total + {escape})"
+            return f"ln(aggregate(levels, 1D / 256, (shorter, level) -> {step})) AS {side}"
 
-        return from_text(difference, "double", address)
+        return gathered.selectExpr("longest", *map(interpolated, _SIDES))
 
 
 def with_rule(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -104,36 +112,38 @@ def with_rule(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return with_fields(located, F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>")))
 
 
-def train_url_model(labelled: DataFrame, max_grams: int = 500_000) -> UrlModel:
+def train_url_model(labelled: DataFrame) -> UrlModel:
     """Count both models from a table of `url` and `verdict`, `allow` or `block`. Other verdicts are ignored.
 
     Every labelled row is used: a fifth of the addresses is held out to fit the logistic curve by Platt's method, and
-    the others are counted. Each model keeps its `max_grams` most frequent sequences, so it has long contexts only
-    where the data supports them. Without any labelled URL, the model blocks nothing.
+    the others are counted. Every count is kept, however rare its sequence, in tables in the shared checkpoint
+    folder. Without any labelled URL, the model blocks nothing.
     """
     addresses = stored(
         _with_host_and_path(labelled.select("url", "verdict").where("verdict IN ('allow', 'block')"))
         .select(*derive(text="host || path", rejected="verdict = 'block'"))
         .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     )
-    model = UrlModel(*(_count_model(addresses.where(f"NOT held_out AND {side}"), max_grams) for side in _SIDES))
-    step = F.round(model.score("text") * _SCORE_STEPS).alias("step")
+    model = _count_model(addresses.where("NOT held_out"))
+    scored = model.with_score(addresses.where("held_out"), "text", "score")
     # One row per hundredth of a score, whose range the smoothing bounds.
-    steps = addresses.where("held_out").select(step, "rejected").groupBy("step")
-    tallies = sorted(steps.agg(*(F.count_if(F.expr(side)) for side in _SIDES)).collect())
+    steps = scored.groupBy(F.round(F.col("score") * _SCORE_STEPS).alias("step"))
+    tallies = sorted(steps.agg(*(F.count_if(F.expr(side)) for side in _SIDES.values())).collect())
     steps, accepted, rejected = np.array(tallies, float).reshape(-1, 3).T
-    return UrlModel(model.accepted, model.rejected, *_logistic_curve(steps / _SCORE_STEPS, accepted, rejected))
+    slope, intercept = _logistic_curve(steps / _SCORE_STEPS, accepted, rejected)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
-    """Add the columns of `with_rule` and the model's `block_probability`. Nothing is shuffled.
+    """Add the columns of `with_rule` and the model's `block_probability`, which is joined on by host and path.
 
     Where no rule fits, the `verdict` is `block` if that probability exceeds `threshold`, else `allow`. A URL without
     host and path is scored as the empty address. Each row is judged alone, so repeated rows stay and an empty table
     stays empty. Other columns pass through, but for those with the five new names, which are replaced.
     """
-    log_odds = model.score("host || path") * model.slope + model.intercept
-    scored = with_rule(pages, rules).withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
+    scored = model.with_score(with_rule(pages, rules), "host || path", "block_probability")
+    log_odds = F.col("block_probability") * model.slope + model.intercept
+    scored = scored.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
@@ -158,14 +168,29 @@ def _grams(texts: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return grams_by_order, lengths
 
 
-def _count_model(addresses: DataFrame, max_grams: int) -> MarkovModel:
-    def count(batch: pa.RecordBatch) -> dict:
-        grams, counts = np.unique(_grams(batch["text"].to_pylist())[0], return_counts=True)
-        return {"gram": grams, "n": counts}
+def _longest_grams(batch: pa.RecordBatch) -> dict:
+    """How often each address holds each gram of the highest order."""
+    grams_by_order, lengths = _grams(batch["text"].to_pylist())
+    uses = pa.table({"address": np.repeat(batch["address"].to_numpy(), lengths), "longest": grams_by_order[-1]})
+    counted = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
+    counted = counted.rename_columns({"count_all": "n"})
+    return {name: counted[name].to_numpy() for name in counted.column_names}
+
 
-    counted = map_chunks(addresses.select("text"), count, "gram bigint, n bigint").groupBy("gram")
-    frequent = counted.agg(*derive(n="sum(n)")).orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    return MarkovModel(frequent["gram"].to_numpy(), frequent["n"].to_numpy())
+def _count_model(addresses: DataFrame) -> UrlModel:
+    def count(batch: pa.RecordBatch) -> dict:
+        grams_by_order, lengths = _grams(batch["text"].to_pylist())
+        grams, rejected = np.stack(grams_by_order), np.repeat(batch["rejected"].to_pylist(), lengths)
+        distinct, n = np.unique(grams, return_counts=True)
+        rejected_n = np.bincount(np.searchsorted(distinct, grams[:, rejected].ravel()), minlength=len(distinct))
+        return {"gram": distinct, "accepted_n": n - rejected_n, "rejected_n": rejected_n}
+
+    counted = map_chunks(addresses.select("text", "rejected"), count, "gram long, accepted_n long, rejected_n long")
+    grams = stored(counted.groupBy("gram").agg(*derive(accepted_n="sum(accepted_n)", rejected_n="sum(rejected_n)")))
+    totals = {f"{side}_total": f"sum({side}_n)" for side in _SIDES}
+    followers = {f"{side}_followers": f"count_if({side}_n > 0)" for side in _SIDES}
+    contexts = grams.groupBy(F.shiftright("gram", 8).alias("context")).agg(*derive(**totals, **followers))
+    return UrlModel(grams, stored(contexts))
 
 
 def _logistic_curve(scores: np.ndarray, accepted: np.ndarray, rejected: np.ndarray) -> list[float]:
