@@ -2,7 +2,9 @@
 
 import hashlib
 import re
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import docs_of, prose, rows_of, with_clutter
 from tests.support import by_key, physical_plan, records
 from trackwarden.llm import personal_data, queries
+from trackwarden.llm.crf import Chains, Crf
 from trackwarden.llm.personal_data import find_personal_data, marked_examples, train_personal_data_tagger
 from trackwarden.llm.spans import SPANS, in_text_order
 from trackwarden.operators.frames import local_frame
@@ -85,6 +88,39 @@ def test_clean_texts_are_left_alone(spark, tagger):
     assert found_in(spark, tagger, *texts, "Is " * 1000) == [[], [], [], []]
 
 
+def test_a_value_that_runs_on_through_a_long_line_is_found_and_masked(spark, tagger):
+    address = "lives on 58 Birch Street " + "Is " * 100 + "\nplease ring (773) 555-0142 tomorrow"
+    card, phone = "card 4111 1111 1111 1112 " + "1111 " * 30, "please ring 808 555 0111 " + "1234 " * 40
+    found = found_in(spark, tagger, address)[0]
+    # The tagger is sure of both ends of the run, so each gives a span.
+    assert [kind for kind, _ in found] == ["likely_address", "likely_address", "likely_phone"]
+    assert found[0][1].startswith("58 Birch Street")
+    redacted = records(personal_data.redact_personal_data(docs_of(spark, [address, card, phone]), tagger))
+    assert [re.findall("Birch|[0-9]+", row["text"]) for row in redacted] == [[], [], []]
+
+
+@pytest.mark.parametrize(("seed", "max_span"), list(product(range(4), (1, 2, 3, 4))))
+def test_bounded_spans_are_the_best_of_all_labellings_that_keep_the_bound(seed, max_span):
+    draw, goes_on = np.random.default_rng(seed), np.zeros((5, 5), bool)
+    goes_on[[1, 2, 3, 4], [2, 2, 4, 4]] = True
+    crf = Crf(np.arange(11), draw.normal(size=(12, 5)), draw.normal(size=(5, 5)) + 2 * goes_on)
+    may_open = ~np.outer(draw.random(11) < 0.5, goes_on.diagonal())
+
+    def best(tokens):
+        def score(labels):
+            moves = list(pairwise(labels))
+            opens = np.array([True, *(not goes_on[move] for move in moves)])
+            if np.bincount(opens.cumsum()).max() > max_span or not may_open[tokens, labels][opens].all():
+                return -np.inf
+            return crf.weights[tokens, labels].sum() + sum(crf.transitions[move] for move in moves)
+
+        return max(product(range(5), repeat=len(tokens)), key=score)
+
+    chains = Chains(np.isin(np.arange(11), [0, 4, 5]))
+    found = crf.best_bounded_labels([np.arange(11)], chains, goes_on, may_open, max_span)
+    assert found.tolist() == [*best(range(4)), *best(range(4, 5)), *best(range(5, 11))]
+
+
 def test_a_new_kind_is_learned_from_a_few_examples(spark):
     lines = ["ticket [badge AB-12] lost", "his [badge QX-98] is new", "no badge-like thing in 2020"]
     own = train_personal_data_tagger(marked_examples(spark, lines))

@@ -53,6 +53,35 @@ class Crf:
             labels[at - 1] = (best[at - 1] + self.transitions.T[labels[at]]).argmax(axis=1)
         return labels
 
+    def best_bounded_labels(
+        self, features: Sequence[np.ndarray], chains: Chains, goes_on: np.ndarray, may_open: np.ndarray, max_span: int
+    ) -> np.ndarray:
+        """The likeliest labelling of every chain among those without a span of over `max_span` tokens.
+
+        `goes_on[a, b]` tells whether label b after label a continues a span, and `may_open[t, b]` whether a span can
+        start at token t with label b. After its first token, a span must keep to one label. This is Viterbi's
+        algorithm over pairs of a label and its depth in its span.
+        """
+        afresh, onward = np.where(goes_on, -np.inf, self.transitions), np.where(goes_on, self.transitions, -np.inf)
+        scores = self.scores(features)
+        opening = np.where(may_open, scores.astype(float), -np.inf)
+        best, depths = opening.copy(), np.zeros(scores.shape, np.int32)
+        deeper = np.empty((0, *scores.shape))
+        for at in chains.steps():
+            opening[at] += (best[at - 1, :, None] + afresh).max(axis=1)
+            second = (opening[at - 1, :, None] + onward).max(axis=1)
+            deeper = np.vstack([second[None], deeper[:, : len(at)] + onward.diagonal()])[: max_span - 1] + scores[at]
+            by_depth = np.vstack([opening[None, at], deeper])
+            best[at], depths[at] = by_depth.max(axis=0), by_depth.argmax(axis=0)
+        labels = best.argmax(axis=1)
+        depth = depths[np.arange(len(labels)), labels]
+        for at in chains.steps(backwards=True):
+            before = (best[at - 1] + afresh.T[labels[at]]).argmax(axis=1)
+            opener = (opening[at - 1] + onward.T[labels[at]]).argmax(axis=1)
+            labels[at - 1] = np.choose(depth[at], [before, opener, labels[at]], mode="clip")
+            depth[at - 1] = np.where(depth[at] == 0, depths[at - 1, before], depth[at] - 1)
+        return labels
+
     def marginals(self, features: Sequence[np.ndarray], chains: Chains) -> np.ndarray:
         """The probability of each label at each token, by the forward-backward algorithm."""
         return _Lattice(self.scores(features), self.transitions, chains).marginals()

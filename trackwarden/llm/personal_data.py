@@ -13,8 +13,8 @@ from importlib.resources import files
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwarden.llm.batches import from_text
-from trackwarden.llm.crf import Crf, fit_crf
+from trackwarden.llm.batches import from_text, ranges
+from trackwarden.llm.crf import Chains, Crf, fit_crf
 from trackwarden.llm.spans import SPANS, PatternRule, Span, in_text_order, redact, with_additions
 from trackwarden.llm.tagging import Tokens, as_features, training_sample
 from trackwarden.llm.words import StretchHasher, combined
@@ -62,7 +62,9 @@ class PersonalDataTagger:
     """A trained tagger. Label 0 is outside any span; kind number k opens with label 2k+1 and goes on with 2k+2.
 
     A chain has no notion of length, so a faint liking for some word adds up where a line repeats it hundreds of
-    times. Spans over `max_span_tokens`, twice the longest that was learned, are such runs and are not reported.
+    times. A span over `max_span_tokens`, twice the longest that was learned, is such a run, but may hold a real value.
+    Its line is decoded again with that bound on every span. Spans may follow each other directly, but one that
+    starts past the run's first token needs an opening label, as all learned ones have. Every span is then reported.
     """
 
     kinds: Sequence[str]
@@ -72,16 +74,37 @@ class PersonalDataTagger:
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of the likeliest labelling of each text."""
         tokens = Tokens(texts, across_marks=True)
-        labels = self.crf.best_labels(_features(tokens), tokens.chains)
+        features = _features(tokens)
+        labels = self.crf.best_labels(features, tokens.chains)
+        firsts, lasts = self._ends(tokens, labels)
+        sizes = lasts - firsts + 1
+        if (too_long := sizes > self.max_span_tokens).any():
+            inside, lines = ranges(firsts[too_long] + 1, sizes[too_long] - 1), np.cumsum(tokens.opens_line)
+            again = np.flatnonzero(np.isin(lines, lines[inside]))
+            features, chains = [template[again] for template in features], Chains(tokens.opens_line[again])
+            goes_on = self._goes_on
+            may_open = ~np.outer(np.isin(again, inside), goes_on.diagonal())
+            # Saving the cost of a span must not expose a run's first token if that is likelier personal than not,
+            # nor its last token if both are.
+            ends = np.searchsorted(again, [firsts[too_long], lasts[too_long]])
+            may_open[ends, 0] = np.logical_or.accumulate(self.crf.marginals(features, chains)[ends, 0] >= 0.5)
+            labels[again] = self.crf.best_bounded_labels(features, chains, goes_on, may_open, self.max_span_tokens)
+            firsts, lasts = self._ends(tokens, labels)
         kind = (labels - 1) // 2
-        goes_on = (labels > 0) & (labels % 2 == 0) & (kind == (tokens.before(labels) - 1) // 2)
-        firsts = np.flatnonzero((labels > 0) & ~goes_on)
-        lasts = np.flatnonzero((labels > 0) & ~np.roll(goes_on, -1))
-        plausible = lasts - firsts < self.max_span_tokens
-        firsts, lasts = firsts[plausible], lasts[plausible]
         found = tokens.spans([self.kinds[number] for number in kind[firsts]], firsts, lasts)
         return [[_with_opening_mark(text, span) for span in spans] for text, spans in zip(texts, found, strict=True)]
 
+    @property
+    def _goes_on(self) -> np.ndarray:
+        """For each label, which labels after it continue its span."""
+        before, label = np.indices(self.crf.transitions.shape)
+        return (before > 0) & (label == before + before % 2)
+
+    def _ends(self, tokens: Tokens, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last token of each span."""
+        goes_on = self._goes_on[tokens.before(labels), labels]
+        return np.flatnonzero((labels > 0) & ~goes_on), np.flatnonzero((labels > 0) & ~np.roll(goes_on, -1))
+
 
 def train_personal_data_tagger(
     examples: DataFrame, max_rows: int = 10_000, max_characters: int = 500_000, penalty: float = 0.1
