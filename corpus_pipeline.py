@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trackwarden.llm import queries
 from trackwarden.llm.mixing import mix_sources
 from trackwarden.llm.near_duplicates import drop_near_duplicates
-from trackwarden.llm.packing import assemble_sequences, pack_pieces
+from trackwarden.llm.packing import assemble_sequences
 from trackwarden.llm.secrets import redact_secrets
 from trackwarden.llm.shuffles import stores_result
-from trackwarden.llm.tokenizing import tokenize_pieces
 from trackwarden.llm.toxicity import drop_toxic
 from trackwarden.sources.tables import table_path
 
@@ -56,12 +55,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and give each of its pieces a place in a sequence.
+    """Tokenize every row and give each of its pieces, with its token `ids`, a place in a sequence.
 
     A null or empty text is the end token alone. Repeated rows and rows without `doc_id` are all packed, and pieces
     of equal length go in the order of their ids. Other columns are ignored.
     """
-    return queries.packing_layout(docs)
+    return queries.packed_tokens(docs)
 
 
 STAGES = [
@@ -84,12 +83,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @stores_result
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """As `run`, but one row per sequence with its token `ids`, which is what a trainer reads.
-
-    The ids go through the packing shuffles, so this takes several times the disk of the layout alone.
-    """
-    pieces = tokenize_pieces(_result_of(spark, STAGES[:-1], sf_dir), queries.SEQUENCE_LENGTH)
-    return assemble_sequences(pack_pieces(pieces, queries.SEQUENCE_LENGTH))
+    """As `run`, but one row per sequence with its token `ids`, which is what a trainer reads."""
+    return assemble_sequences(run(spark, sf_dir))
 
 
 @stores_result

@@ -11,10 +11,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import prose, with_clutter, words
+from tests.llm.support import prose, rows_of, with_clutter, words
 from tests.support import records, values
 from trackwarden.llm.shuffles import stored
-from trackwarden.llm.tokenizing import DEFAULT_VOCABULARY
+from trackwarden.llm.tokenizing import DEFAULT_VOCABULARY, tokenize_pieces
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64(), "spans": pa.string()}
@@ -83,7 +83,16 @@ def test_training_sequences_decode_to_the_cleaned_texts_and_are_the_only_table_l
     assert decoded == {(0, prose(0)), (2, f"{prose(2)} [ASSIGN]"), (3, prose(3))}
 
 
+def test_the_last_stage_keeps_the_tokens_of_repeated_rows_and_of_rows_without_id(spark, tmp_path):
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, ""), (2, prose(4, 3000))]
+    packed = stored(corpus_pipeline.pack(spark, rows_of(spark, rows), str(tmp_path)))
+    pieces = tokenize_pieces(rows_of(spark, rows))
+    columns = ["doc_id", "piece", "start", "length", "hex(ids) AS ids"]
+    assert values(packed.selectExpr(*columns)) == values(pieces.selectExpr(*columns))
+    assert packed.where("crc32(ids) != ids_crc32").isEmpty()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert packed.isEmpty()

@@ -115,6 +115,17 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """As `packing_layout`, and with the token `ids` of each piece, from which the sequences can be assembled.
+
+    The ids are joined on once the pieces are placed, so that no task has to hold those of a whole shard.
+    """
+    marks = {"ids_crc32": F.crc32("ids"), "number": F.monotonically_increasing_id()}
+    pieces = stored(tokenize_pieces(docs, SEQUENCE_LENGTH).withColumns(marks))
+    layout = pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
+    return layout.join(pieces.select("number", "ids"), "number").drop("number")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
