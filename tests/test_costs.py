@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import track, values, write_tables
+from tests.support import by_key, track, values, write_tables
 from trackwarden.models.dedup import deduplicate
 from trackwarden.models.staging import stage
+from trackwarden.monitoring.ratios import monitor_metrics
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
 from trackwarden.storage.warehouse import Warehouse
@@ -84,3 +85,10 @@ def test_a_table_is_read_without_shuffling_the_rows_that_no_upsert_touches(sessi
 def test_tables_are_stored_densely(warehouse, raw):
     files = [pq.read_metadata(Path.from_uri(path)) for path in warehouse.replace("t", raw).inputFiles()]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_monitor_counts_distinct_keys_without_shuffling_them(session, raw):
+    metrics, cost = with_cost(session, lambda: monitor_metrics(stage(raw)))
+    measured = by_key(metrics, "metric_name", "metric_value")
+    assert (measured["total_records"], measured["unique_records"]) == (TRACKS + 1, TRACKS)
+    assert cost < 20

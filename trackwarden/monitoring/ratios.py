@@ -6,6 +6,7 @@ from trackwarden.config import BOUNDS
 from trackwarden.functions.numbers import exact_ratio, share
 from trackwarden.functions.sql import as_rows, derive, literal
 from trackwarden.operators.frames import side_by_side
+from trackwarden.operators.profiles import repeat_counts
 
 # A ratio is logged as passed from the first value and alerts below the second.
 PASSING_RATIO = 0.95
@@ -48,8 +49,8 @@ def monitor_metrics(fact: DataFrame) -> DataFrame:
     """The ten metrics that the monitor logs about the track fact; none if it is empty."""
     ratios = row_ratios("popularity_score")
     totals = side_by_side(
-        fact.agg(*derive(tracks="count(*)", **ratios)), fact.agg(*derive(keys="count(DISTINCT track_key)"))
-    )
+        fact.agg(*derive(tracks="count(*)", keyed="count(track_key)", **ratios)), repeat_counts(fact, [], "track_key")
+    ).selectExpr("*", "keyed - repeats AS keys")
     metrics = [
         ("Completeness", "total_rows", "tracks"),
         ("Uniqueness", "total_records", "tracks"),
