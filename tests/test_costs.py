@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import by_key, track, values, write_tables
 from trackwarden.models.dedup import deduplicate
+from trackwarden.models.queries import audit_fact_changes
 from trackwarden.models.staging import stage
 from trackwarden.monitoring.ratios import monitor_metrics
 from trackwarden.sources.tables import read_table
@@ -92,3 +93,10 @@ def test_the_monitor_counts_distinct_keys_without_shuffling_them(session, raw):
     measured = by_key(metrics, "metric_name", "metric_value")
     assert (measured["total_records"], measured["unique_records"]) == (TRACKS + 1, TRACKS)
     assert cost < 20
+
+
+def test_two_builds_are_paired_before_they_get_their_keys_and_labels(session, catalog_dir):
+    changes, cost = with_cost(session, lambda: audit_fact_changes(session, catalog_dir))
+    counts = by_key(changes, "column_name", "equal_count", "changed_count")
+    assert counts["streaming_counts"] == (TRACKS - RELOADED, RELOADED)
+    assert cost < 300

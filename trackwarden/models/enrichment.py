@@ -67,10 +67,13 @@ def classify(tracks: DataFrame) -> DataFrame:
     return tracks.select("*", *derive(**LABELS))
 
 
-def with_standing(tracks: DataFrame) -> DataFrame:
-    """Add the genre standing and the exact `streaming_percentile` to stored, deduplicated tracks."""
+def with_standing(tracks: DataFrame, placed: DataFrame | None = None) -> DataFrame:
+    """Add the genre standing and the exact `streaming_percentile` to stored, deduplicated tracks.
+
+    `placed` are the same tracks in the partitions that the result is to have.
+    """
     jobs = [partial(materialize, genre_standings(tracks)), partial(materialize, stream_steps(tracks))]
-    return with_stored_standing(tracks, *run_together(tracks.sparkSession, jobs))
+    return with_stored_standing(tracks if placed is None else placed, *run_together(tracks.sparkSession, jobs))
 
 
 def with_stored_standing(tracks: DataFrame, standings: DataFrame, steps: DataFrame) -> DataFrame:

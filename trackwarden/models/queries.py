@@ -4,6 +4,7 @@ Marts are published to a temporary warehouse and read back. `plans.build` builds
 warehouse that lasts.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,7 +17,7 @@ from trackwarden.models.inputs import staged_tracks, unique_tracks
 from trackwarden.models.measures import MEASURED_COLUMNS, measure
 from trackwarden.models.publishing import TRACK_FACT, publish
 from trackwarden.models.staging import expose_staged, stage
-from trackwarden.operators.comparison import compare_builds
+from trackwarden.operators.comparison import compare_builds, placed_for_comparison
 from trackwarden.operators.frames import labelled, run_together, union_all
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
@@ -149,8 +150,9 @@ def filter_track_fact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 def audit_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rebuilding the track fact with all reloads would change, column by column."""
     raw, reloads = (read_table(spark, data_dir, name) for name in ("tracks_raw", "track_reloads"))
-    builds = run_together(spark, [partial(_track_fact, stage(rows)) for rows in (raw, union_all([raw, reloads]))])
-    changes = compare_builds(*builds, ["track_name", "artists", "album_name"])
+    keys = ["track_name", "artists", "album_name"]
+    builds = run_together(spark, [partial(_track_fact, stage(rows), keys) for rows in (raw, union_all([raw, reloads]))])
+    changes = compare_builds(*builds, keys)
     return changes.withColumnsRenamed({"added_rows": "added_tracks", "removed_rows": "removed_tracks"})
 
 
@@ -159,8 +161,10 @@ def fct_streaming_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     return _published("fct_streaming_metrics", facts.segment_fact(_tracks_in_genre(spark, data_dir)), run)
 
 
-def _track_fact(staged: DataFrame) -> DataFrame:
-    return facts.track_fact(enrichment.classify(enrichment.with_standing(materialize(dedup.deduplicate(staged)))))
+def _track_fact(staged: DataFrame, compared_by: Sequence[str] = ()) -> DataFrame:
+    tracks = materialize(dedup.deduplicate(staged), dense=True)
+    placed = placed_for_comparison(tracks, compared_by) if compared_by else tracks
+    return facts.track_fact(enrichment.classify(enrichment.with_standing(tracks, placed)))
 
 
 def _tracks_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:

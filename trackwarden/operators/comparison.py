@@ -1,14 +1,14 @@
 """Comparing two builds of a table row by row and column by column."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from trackwarden.functions.ladders import first_match
-from trackwarden.functions.sql import as_rows, derive, literal, quoted
+from trackwarden.functions.sql import as_rows, derive, literal, quoted, record
 from trackwarden.operators.frames import with_null_row
-from trackwarden.operators.joins import join_on
 
 # What can become of a value, and of a row without a partner, each with the letter that stands for it.
 _OUTCOMES = {
@@ -32,9 +32,10 @@ def compare_builds(old: DataFrame, new: DataFrame, keys: Sequence[str], toleranc
     columns = [field for field in old.schema if field.name in new.columns and field.name not in keys]
     values = ", ".join(quoted(field.name) for field in columns)
     sides = {"_old": old, "_new": new}
-    left, right = (build.selectExpr(*map(quoted, keys), f"struct({values}) AS {side}") for side, build in sides.items())
+    pairing = _pairing(dict(old.selectExpr(*map(quoted, keys)).union(new.selectExpr(*map(quoted, keys))).dtypes))
+    left, right = (build.select(*derive(**pairing, **{side: f"struct({values})"})) for side, build in sides.items())
     pattern = f"concat({', '.join(_outcome(field.name, field.dataType, tolerance) for field in columns)})"
-    patterns = join_on(left, right, keys, "full").groupBy(*derive(pattern=pattern)).agg(*derive(pairs="count(*)"))
+    patterns = left.join(right, list(pairing), "full").groupBy(*derive(pattern=pattern)).agg(*derive(pairs="count(*)"))
 
     by_column = [
         {"column_name": literal(field.name), "outcome": f"substring(pattern, {place}, 1)"}
@@ -44,6 +45,18 @@ def compare_builds(old: DataFrame, new: DataFrame, keys: Sequence[str], toleranc
     return with_null_row(patterns).select("pairs", as_rows(by_column)).groupBy("column_name").agg(*derive(**counts))
 
 
+def placed_for_comparison(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows to where `compare_builds` pairs them, so that columns added afterwards are never shuffled."""
+    pairing = _pairing(dict(rows.selectExpr(*map(quoted, keys)).dtypes))
+    return rows.repartition(*map(F.expr, pairing.values()))
+
+
+def _pairing(key_types: Mapping[str, str]) -> dict[str, str]:
+    """What partners have in common. Inside a struct null equals null, and a leading hash makes sorting cheap."""
+    key = record(**{name: f"CAST({quoted(name)} AS {key_type})" for name, key_type in key_types.items()})
+    return {"_hash": f"xxhash64({key})", "_key": key}
+
+
 def _outcome(name: str, data_type: DataType, tolerance: float) -> str:
     old, new = f"_old.{quoted(name)}", f"_new.{quoted(name)}"
     equal = f"{old} = {new}"
