@@ -14,6 +14,7 @@ from trackwarden.models.dedup import deduplicate
 from trackwarden.models.queries import audit_fact_changes
 from trackwarden.models.staging import stage
 from trackwarden.monitoring.ratios import monitor_metrics
+from trackwarden.reloads.segments import SEGMENTS_TABLE, refresh_segments, store_segments
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
 from trackwarden.storage.warehouse import Warehouse
@@ -100,3 +101,14 @@ def test_two_builds_are_paired_before_they_get_their_keys_and_labels(session, ca
     counts = by_key(changes, "column_name", "equal_count", "changed_count")
     assert counts["streaming_counts"] == (TRACKS - RELOADED, RELOADED)
     assert cost < 300
+
+
+def test_the_aggregate_is_refreshed_without_shuffling_the_other_tracks(session, warehouse, raw, reloads):
+    def job():
+        store_segments(warehouse, raw)
+        refresh_segments(warehouse, reloads)
+        return warehouse.read(SEGMENTS_TABLE)
+
+    segments, cost = with_cost(session, job)
+    assert values(segments, "track_count", "total_streams") == [(TRACKS, 1000 * (TRACKS + RELOADED))]
+    assert cost < 100
