@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import by_key, track, values, write_tables
+from trackwarden.config import DEFAULT_RUN
 from trackwarden.models.dedup import deduplicate
+from trackwarden.models.facts import with_keys
 from trackwarden.models.queries import audit_fact_changes
 from trackwarden.models.staging import stage
 from trackwarden.monitoring.ratios import monitor_metrics
+from trackwarden.monitoring.summary import metric_summary
 from trackwarden.reloads.segments import SEGMENTS_TABLE, refresh_segments, store_segments
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
@@ -112,3 +115,11 @@ def test_the_aggregate_is_refreshed_without_shuffling_the_other_tracks(session,
     segments, cost = with_cost(session, job)
     assert values(segments, "track_count", "total_streams") == [(TRACKS, 1000 * (TRACKS + RELOADED))]
     assert cost < 100
+
+
+def test_the_summary_finds_a_repeated_key_without_shuffling_all_keys(session, raw):
+    fact = with_keys(stage(raw))
+    members = materialize(fact.limit(1))
+    summary, cost = with_cost(session, lambda: metric_summary(fact, members, members, DEFAULT_RUN.run_at))
+    assert by_key(summary, "metric_name", "metric_value", "passed")["track_id_unique"] == (1, False)
+    assert cost < 20

@@ -11,6 +11,7 @@ from trackwarden.functions.numbers import exact_mean, exact_ratio
 from trackwarden.functions.sql import as_rows, derive, literal, one_of
 from trackwarden.functions.times import HOUR, micros_between
 from trackwarden.operators.frames import side_by_side
+from trackwarden.operators.profiles import repeat_counts
 
 # The one dimension in which a lower value is better.
 TIMELINESS = "Timeliness"
@@ -45,6 +46,7 @@ METRICS = (
 # What a track must meet to be counted.
 _COUNTED = {
     "tracks": "true",
+    "keyed_tracks": "track_key IS NOT NULL",
     "dated_tracks": "release_year IS NOT NULL",
     "track_name_completeness": "track_name IS NOT NULL",
     "genre_completeness": "genre IS NOT NULL",
@@ -80,7 +82,8 @@ def metric_summary(
         country_fk_valid="sum(IF(country_sk IS NULL OR known_country, tracks, 0))",
         data_freshness_hours=micros_between("max(latest)", literal(run_at)),
     )
-    totals = side_by_side(markets.agg(*sums), fact.agg(*derive(track_id_unique="count(DISTINCT track_key)")))
+    totals = side_by_side(markets.agg(*sums), repeat_counts(fact, [], "track_key"))
+    totals = totals.selectExpr("*", "keyed_tracks - repeats AS track_id_unique")
 
     quotients = [
         {
