@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import by_key, track, values, write_tables
+from trackwarden.checks.spec import Check
+from trackwarden.checks.values import counted_values
 from trackwarden.config import DEFAULT_RUN
 from trackwarden.models.dedup import deduplicate
 from trackwarden.models.facts import with_keys
@@ -123,3 +125,10 @@ def test_the_summary_finds_a_repeated_key_without_shuffling_all_keys(session, ra
     summary, cost = with_cost(session, lambda: metric_summary(fact, members, members, DEFAULT_RUN.run_at))
     assert by_key(summary, "metric_name", "metric_value", "passed")["track_id_unique"] == (1, False)
     assert cost < 20
+
+
+def test_a_uniqueness_check_shuffles_only_the_values_that_may_repeat(session, raw):
+    checks = [Check("tracks", "unique", ["track_name"])]
+    repeated, cost = with_cost(session, lambda: counted_values(session, checks, {"tracks": raw}))
+    assert values(repeated, "failing_value", "occurrences") == [(raw.first().track_name, 2)]
+    assert cost < 20

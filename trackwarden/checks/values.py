@@ -2,10 +2,11 @@
 
 The values of all such checks, on all models, are turned into text and share one pre-aggregated shuffle. A
 parent's keys go into the same shuffle, so orphans are found without a join and a hot key costs nothing.
+Values that only have to be unique are screened first, so that just those that may repeat take part.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,11 @@ from trackwarden.checks.expressions import Probe, probe_of
 from trackwarden.checks.spec import COUNTED_KINDS, Check
 from trackwarden.functions.sql import as_rows, derive, literal
 from trackwarden.operators.frames import local_frame, small_table, union_all
+from trackwarden.operators.screening import screen_repeats
 
 _RESULT_SCHEMA = "check_name string, failing_value string, occurrences bigint, observed double"
 _READING_SCHEMA = "probe int, check_name string, fewest int, sees_null boolean, counts_rows boolean"
+_UNIQUE_KINDS = ("unique", "unique_combination")
 
 
 def counted_values(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,9 +30,10 @@ def counted_values(spark: SparkSession, checks: Sequence[Check], tables: Mapping
 
     probes = list(dict.fromkeys(by_check.values()))
     readings = [_reading(check, probes.index(probe)) for check, probe in by_check.items()]
+    in_full = {probe for check, probe in by_check.items() if check.kind not in _UNIQUE_KINDS}
     observed = "double(IF(counts_rows, occurrences, 1)) AS observed"
     return (
-        _counts(probes, tables)
+        _counts(probes, in_full, tables)
         .join(small_table(spark, readings, _READING_SCHEMA), "probe")
         .where("NOT has_parent AND occurrences >= fewest AND (sees_null OR failing_value IS NOT NULL)")
         .selectExpr("check_name", "failing_value", "occurrences", observed)
@@ -38,23 +42,36 @@ def counted_values(spark: SparkSession, checks: Sequence[Check], tables: Mapping
 
 def _reading(check: Check, probe_number: int) -> tuple:
     """How a check reads the counts of its probe."""
-    fewest = 2 if check.kind in ("unique", "unique_combination") else 1
+    fewest = 2 if check.kind in _UNIQUE_KINDS else 1
     sees_null = check.kind == "unique_combination" or not check.allow_null
     counts_rows = check.kind == "relationships"
     return probe_number, check.name, fewest, sees_null, counts_rows
 
 
-def _counts(probes: Sequence[Probe], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How often each probe meets each value, and whether the parent has it. Every model is scanned once."""
+def _counts(probes: Sequence[Probe], in_full: Collection[Probe], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each probe meets each value, and whether the parent has it.
+
+    Probes that are not counted `in_full` may leave out values that they meet only once.
+    """
+    parts = []
+    if counted := {number: probe for number, probe in enumerate(probes) if probe in in_full}:
+        parts.append(_sightings(counted, tables))
+    if screened := {number: probe for number, probe in enumerate(probes) if probe not in in_full}:
+        parts.append(screen_repeats(_sightings(screened, tables), ["probe", "failing_value"]).candidates)
+    counts = derive(occurrences="count(*)", has_parent="bool_or(is_parent)")
+    return union_all(parts).groupBy("probe", "failing_value").agg(*counts)
+
+
+def _sightings(probes: Mapping[int, Probe], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each value that the numbered probes meet in a model or its parent. Every model is scanned once."""
 
     def sighting(number: int, condition: str, value: str, is_parent: bool = False) -> dict[str, str]:
         return {"probe": f"IF({condition}, {number}, NULL)", "failing_value": value, "is_parent": literal(is_parent)}
 
     by_model = defaultdict(list)
-    for number, probe in enumerate(probes):
+    for number, probe in probes.items():
         by_model[probe.model].append(sighting(number, probe.condition, probe.value))
         if key := probe.parent_value:
             by_model[probe.parent].append(sighting(number, f"{key} IS NOT NULL", key, is_parent=True))
     values = union_all(tables[model].select(as_rows(sightings)) for model, sightings in by_model.items())
-    counts = derive(occurrences="count(*)", has_parent="bool_or(is_parent)")
-    return values.where("probe IS NOT NULL").groupBy("probe", "failing_value").agg(*counts)
+    return values.where("probe IS NOT NULL")
