@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import by_key, track, values, write_tables
+from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check
 from trackwarden.checks.values import counted_values
-from trackwarden.config import DEFAULT_RUN
+from trackwarden.config import DEFAULT_RUN, Bounds
 from trackwarden.models.dedup import deduplicate
 from trackwarden.models.facts import with_keys
 from trackwarden.models.queries import audit_fact_changes
@@ -132,3 +133,10 @@ def test_a_uniqueness_check_shuffles_only_the_values_that_may_repeat(session, ra
     repeated, cost = with_cost(session, lambda: counted_values(session, checks, {"tracks": raw}))
     assert values(repeated, "failing_value", "occurrences") == [(raw.first().track_name, 2)]
     assert cost < 20
+
+
+def test_failing_rows_are_stored_without_a_shuffle(session, warehouse, raw):
+    checks = [Check("tracks", "between", ["popularity"], bounds=Bounds(0, 10))]
+    evidence, cost = with_cost(session, lambda: FailureStore(warehouse).store_failing_rows("tracks", raw, checks))
+    assert evidence.count() == TRACKS + 1
+    assert cost < 1

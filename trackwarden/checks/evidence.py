@@ -128,9 +128,8 @@ class FailureStore:
     def _replace(self, model: str, checks: Sequence[Check], evidence: DataFrame, part: int = 0) -> DataFrame:
         about = [(check.name, model, check.reported_kind, check.subject, check.severity) for check in checks]
         described = small_table(self.area.spark, about, ddl(_ABOUT_CHECK)).join(evidence, "check_name")
-        # Rebalancing gives each check files of a good size, however few or many of its rows each task found.
-        balanced = described.hint("rebalance", "check_name")
-        return self.area.replace(_table_name(model, part), balanced, partition_by="check_name")
+        # Each task writes the rows that it found. Shuffling them would cost three times the size of their files.
+        return self.area.replace(_table_name(model, part), described, partition_by="check_name")
 
 
 def _table_name(model: str, part: int) -> str:
