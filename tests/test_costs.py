@@ -14,6 +14,7 @@ from trackwarden.checks.evidence import FailureStore
 from trackwarden.checks.spec import Check
 from trackwarden.checks.values import counted_values
 from trackwarden.config import DEFAULT_RUN, Bounds
+from trackwarden.models.artists import artist_measures, split_credits
 from trackwarden.models.dedup import deduplicate
 from trackwarden.models.facts import with_keys
 from trackwarden.models.queries import audit_fact_changes
@@ -140,3 +141,9 @@ def test_failing_rows_are_stored_without_a_shuffle(session, warehouse, raw):
     evidence, cost = with_cost(session, lambda: FailureStore(warehouse).store_failing_rows("tracks", raw, checks))
     assert evidence.count() == TRACKS + 1
     assert cost < 1
+
+
+def test_the_tracks_of_an_artist_are_counted_without_shuffling_their_keys(session, raw):
+    careers, cost = with_cost(session, lambda: artist_measures(split_credits(stage(raw)), ["track_count"]))
+    assert values(careers) == [("ann", TRACKS)]
+    assert cost < 20

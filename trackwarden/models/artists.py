@@ -12,7 +12,7 @@ from trackwarden.models.measures import measure
 from trackwarden.operators.components import connected_components
 from trackwarden.operators.frames import run_together, union_all
 from trackwarden.operators.joins import join_on, lookup
-from trackwarden.operators.profiles import Distinct
+from trackwarden.operators.profiles import repeat_counts
 from trackwarden.operators.selection import keep_first
 from trackwarden.storage.scratch import materialize
 
@@ -61,7 +61,9 @@ def split_credits(tracks: DataFrame, extra_separators: Sequence[str] = ()) -> Da
 
 def artist_measures(credits: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named measures per artist. Named twice on a track, an artist has it once but weighs it twice."""
-    return measure(credits, [ARTIST], names, track_count=Distinct("track_key"))
+    measured = measure(credits, [ARTIST], names, track_count="count(track_key)")
+    columns = ["track_count - coalesce(repeats, 0) AS track_count" if name == "track_count" else name for name in names]
+    return measured.join(repeat_counts(credits, [ARTIST], "track_key"), ARTIST, "left").selectExpr(ARTIST, *columns)
 
 
 def artist_careers(tracks: DataFrame, canonical: bool = False) -> DataFrame:
@@ -69,7 +71,7 @@ def artist_careers(tracks: DataFrame, canonical: bool = False) -> DataFrame:
 
     With `canonical` only the most used spelling is kept, so that the id is unique.
     """
-    credits = materialize(split_credits(tracks).select("artist_name", ARTIST, *CAREER_INPUTS))
+    credits = materialize(split_credits(tracks).select("artist_name", ARTIST, *CAREER_INPUTS), dense=True)
     careers = artist_measures(credits, _CAREER_MEASURES)
     spellings = _most_used_spellings(credits) if canonical else credits.select("artist_name", ARTIST).distinct()
     return spellings.join(careers, ARTIST).select(
