@@ -21,6 +21,7 @@ from trackwarden.models.queries import audit_fact_changes
 from trackwarden.models.staging import stage
 from trackwarden.monitoring.ratios import monitor_metrics
 from trackwarden.monitoring.summary import metric_summary
+from trackwarden.reloads.history import HISTORY_TABLE, apply_reloads, store_first_snapshot
 from trackwarden.reloads.segments import SEGMENTS_TABLE, refresh_segments, store_segments
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
@@ -147,3 +148,15 @@ def test_the_tracks_of_an_artist_are_counted_without_shuffling_their_keys(sessio
     careers, cost = with_cost(session, lambda: artist_measures(split_credits(stage(raw)), ["track_count"]))
     assert values(careers) == [("ann", TRACKS)]
     assert cost < 20
+
+
+def test_the_history_shuffles_only_tracks_that_were_seen_again(session, warehouse, raw, reloads):
+    def job():
+        store_first_snapshot(warehouse, raw)
+        apply_reloads(warehouse, reloads)
+        return warehouse.read(HISTORY_TABLE)
+
+    versions, cost = with_cost(session, job)
+    expected = [(1, False, RELOADED), (1, True, TRACKS - RELOADED), (2, True, RELOADED)]
+    assert values(versions.groupBy("version", "is_current").count()) == expected
+    assert cost < 70
