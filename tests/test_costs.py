@@ -22,6 +22,7 @@ from trackwarden.models.staging import stage
 from trackwarden.monitoring.ratios import monitor_metrics
 from trackwarden.monitoring.summary import metric_summary
 from trackwarden.reloads.history import HISTORY_TABLE, apply_reloads, store_first_snapshot
+from trackwarden.reloads.latest import merge_reloads, read_latest, store_catalog
 from trackwarden.reloads.segments import SEGMENTS_TABLE, refresh_segments, store_segments
 from trackwarden.sources.tables import read_table
 from trackwarden.storage.scratch import materialize
@@ -160,3 +161,14 @@ def test_the_history_shuffles_only_tracks_that_were_seen_again(session, warehous
     expected = [(1, False, RELOADED), (1, True, TRACKS - RELOADED), (2, True, RELOADED)]
     assert values(versions.groupBy("version", "is_current").count()) == expected
     assert cost < 70
+
+
+def test_the_latest_rows_shuffle_only_ids_that_were_sent_again(session, warehouse, raw, reloads):
+    def job():
+        store_catalog(warehouse, raw)
+        merge_reloads(warehouse, reloads, "batch")
+        return read_latest(warehouse)
+
+    latest, cost = with_cost(session, job)
+    assert values(latest.groupBy("action").count()) == [("kept", TRACKS - RELOADED), ("updated", RELOADED)]
+    assert cost < 60
