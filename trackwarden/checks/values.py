@@ -14,7 +14,8 @@ from trackwarden.checks.expressions import Probe, probe_of
 from trackwarden.checks.spec import COUNTED_KINDS, Check
 from trackwarden.functions.sql import derive, literal
 from trackwarden.operators.frames import local_frame, small_table, union_all
-from trackwarden.operators.screening import screen_repeats
+from trackwarden.operators.screening import screen_against
+from trackwarden.storage.scratch import materialize
 
 _RESULT_SCHEMA = "check_name string, failing_value string, occurrences bigint, observed double"
 _READING_SCHEMA = "probe int, check_name string, fewest int, sees_null boolean, counts_rows boolean"
@@ -57,11 +58,29 @@ def _counts(probes: Sequence[Probe], in_full: Collection[Probe], tables: Mapping
     if counted := {number: probe for number, probe in enumerate(probes) if probe in in_full}:
         parts.append(_sightings(counted, tables))
     if screened := {number: probe for number, probe in enumerate(probes) if probe not in in_full}:
-        parts.append(screen_repeats(_sightings(screened, tables), ["probe", "failing_value"]).candidates)
+        parts.append(_possible_repeats(screened, tables))
     counts = derive(occurrences="count(*)", has_parent="bool_or(is_parent)")
     return union_all(parts).groupBy("probe", "failing_value").agg(*counts)
 
 
+def _possible_repeats(probes: Mapping[int, Probe], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The sightings of values that a probe may meet more than once.
+
+    Only a fingerprint of each value is counted, whose low bits name the probe. A probe without a repeated
+    fingerprint has no repeated value either, so its column is not read again.
+    """
+    bits = max(probes).bit_length()
+    fingerprint = derive(fingerprint=f"shiftleft(xxhash64(failing_value), {bits}) | probe")
+    sightings = _sightings(probes, tables)
+    repeated = materialize(sightings.groupBy(*fingerprint).count().where("count > 1").drop("count"))
+    # At most one row per declared check.
+    numbers = sorted(number for (number,) in repeated.selectExpr(f"fingerprint & {2**bits - 1}").distinct().collect())
+    if not numbers:
+        return sightings.limit(0)
+    suspects = _sightings({number: probes[number] for number in numbers}, tables).select("*", *fingerprint)
+    return screen_against(suspects, repeated, ["fingerprint"]).candidates.drop("fingerprint")
+
+
 def _sightings(probes: Mapping[int, Probe], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each value that the numbered probes meet in a model or its parent. Every model is scanned once."""
 

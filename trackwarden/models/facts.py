@@ -8,6 +8,7 @@ from trackwarden.config import BOUNDS, Bounds
 from trackwarden.functions.sql import derive, one_of
 from trackwarden.functions.text import surrogate_key
 from trackwarden.models.dimensions import MEMBERS, month_key
+from trackwarden.models.enrichment import LABELS, classify
 from trackwarden.models.measures import measure
 
 SEGMENT = ["genre", "country", "release_year"]
@@ -15,6 +16,7 @@ SEGMENT = ["genre", "country", "release_year"]
 # The stored track fact has one partition per valid release year, and this one for all other tracks.
 YEAR_PARTITION = "year_partition"
 _OTHER_YEARS = 0
+_SORTED_BY = ("genre", "country", "popularity_tier")
 
 _TRACK_FACT_COLUMNS = """
     track_sk track_key genre_sk country_sk label_sk release_date_sk
@@ -52,11 +54,18 @@ def track_fact(enriched: DataFrame) -> DataFrame:
     return with_keys(enriched).selectExpr(*_TRACK_FACT_COLUMNS)
 
 
+def laid_out_track_fact(enriched: DataFrame) -> DataFrame:
+    """The `track_fact`, laid out for filters. The tracks are sorted before their keys and labels widen them."""
+    placed = laid_out_for_filters(enriched.drop(*LABELS))
+    return with_keys(classify(placed)).selectExpr(*_TRACK_FACT_COLUMNS, YEAR_PARTITION)
+
+
 def laid_out_for_filters(fact: DataFrame) -> DataFrame:
     """Add the partition of each track, and sort each task's tracks so that a filter can skip most pages of a file."""
     partition = f"IF({BOUNDS['release_year'].includes('release_year')}, release_year, {_OTHER_YEARS})"
-    placed = fact.select("*", *derive(**{YEAR_PARTITION: partition}))
-    return placed.sortWithinPartitions(YEAR_PARTITION, "genre", "country", "popularity_tier")
+    # Comparing rows is faster if the compared values lie next to each other.
+    placed = fact.selectExpr(f"{partition} AS {YEAR_PARTITION}", *_SORTED_BY, f"* EXCEPT ({', '.join(_SORTED_BY)})")
+    return placed.sortWithinPartitions(YEAR_PARTITION, *_SORTED_BY).select(*fact.columns, YEAR_PARTITION)
 
 
 def filter_tracks(

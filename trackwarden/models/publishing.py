@@ -29,14 +29,22 @@ def publish_together(warehouse: Warehouse, marts: Recipes, run: Run, basis: Mapp
     Readers keep a matching set of old marts for as long as the build takes, and for good if it fails.
     `basis` records the states of the tables that the marts were computed from.
     """
+    # The fact has the longest tasks. A head start shortens the time for which its last ones run alone.
+    fact = _partitioned(run.stamp(marts[TRACK_FACT]())) if TRACK_FACT in marts else None
 
     def draft(name: str) -> Draft:
-        mart = run.stamp(marts[name]())
         if name == TRACK_FACT:
-            return warehouse.draft(name, laid_out_for_filters(mart), run.run_id, YEAR_PARTITION)
-        return warehouse.draft(name, mart, run.run_id)
+            return warehouse.draft(name, fact, run.run_id, YEAR_PARTITION)
+        return warehouse.draft(name, run.stamp(marts[name]()), run.run_id)
 
     for finished in run_together(warehouse.spark, [partial(draft, name) for name in marts]):
         finished.commit(basis)
     if TRACK_FACT in marts:
         refresh_statistics(warehouse, TRACK_FACT, YEAR_PARTITION)
+
+
+def _partitioned(fact: DataFrame) -> DataFrame:
+    """The track fact with its partition as the last column. One that is already laid out is not sorted again."""
+    if YEAR_PARTITION in fact.columns:
+        return fact.selectExpr(f"* EXCEPT ({YEAR_PARTITION})", YEAR_PARTITION)
+    return laid_out_for_filters(fact)

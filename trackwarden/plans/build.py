@@ -88,7 +88,7 @@ class Build:
                 "dim_labels": lambda: dimensions.label_dimension(tracks),
                 "dim_countries": lambda: dimensions.country_dimension(tracks, self._read("valid_countries")),
                 "dim_date": lambda: dimensions.date_dimension(self._warehouse.spark, self._run.run_at),
-                "fct_tracks": lambda: facts.track_fact(tracks),
+                "fct_tracks": lambda: facts.laid_out_track_fact(tracks),
                 "fct_streaming_metrics": lambda: facts.segment_fact(tracks),
             }
         )
@@ -126,15 +126,37 @@ class Build:
                 earlier = self._read(RESULTS_TABLE).where(one_of("check_name", [check.name for check in waiting]))
                 results = union_all([results, earlier.drop(*STAMP_COLUMNS)])
                 basis = self._warehouse.basis(RESULTS_TABLE) | basis
-            self.publish({GATE_TABLE: lambda: quality_gate(results), RESULTS_TABLE: lambda: results}, basis)
+            self._publish_results(results, basis)
 
         self.step([GATE_TABLE, RESULTS_TABLE], run_and_record)
         return self._read(RESULTS_TABLE)
 
+    def checked_layers(self, names: Collection[str] = tuple(LAYERS)) -> DataFrame:
+        """Build the named layers, run all checks afresh and return their results as stored.
+
+        The checks of the raw and the staged tracks read nothing that is built, so they use the cores that the build
+        leaves idle. Their evidence is replaced even if the build fails. Results and gate wait for all checks.
+        """
+        checks, store = catalog_checks(), FailureStore(self._warehouse)
+        early = [check for check in checks if check.model in (RAW_TABLE, STAGED_VIEW)]
+        late = [check for check in checks if check not in early]
+        basis = model_states(self._warehouse, {check.model for check in early})
+        jobs = [partial(self.layers, names), partial(store.run, self.suite(early))]
+        _, early_results = run_together(self._warehouse.spark, jobs)
+        basis |= model_states(self._warehouse, {check.model for check in late})
+        results = union_all([early_results, store.run(self.suite(late))])
+        log_check_results(self._warehouse, results, self._run, basis)
+        self._publish_results(results, basis)
+        return self._read(RESULTS_TABLE)
+
     def publish(self, marts: Recipes, basis: Mapping[str, str] | None = None) -> None:
         """Replace tables that do not read each other, in the given order and stamped with the run."""
         publish_together(self._warehouse, {name: marts[name] for name in self._unfinished(marts)}, self._run, basis)
 
+    def _publish_results(self, results: DataFrame, basis: Mapping[str, str]) -> None:
+        self._resuming = False
+        self.publish({GATE_TABLE: lambda: quality_gate(results), RESULTS_TABLE: lambda: results}, basis)
+
     def _store(self, models: Recipes) -> None:
         self._each(models, lambda name: self._warehouse.replace(name, models[name](), self._run.run_id))
 

@@ -7,7 +7,13 @@ from pyspark.sql import SparkSession
 # Keys and titles hardly repeat. A small dictionary gives up on them early, which saves a third of a write.
 PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(64 * 1024)}
 # Zstandard halves hex keys, which Snappy cannot shorten. Small row groups let readers share the denser files evenly.
-DENSE_PARQUET_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
+DENSE_PARQUET_OPTIONS = {
+    **PARQUET_OPTIONS,
+    "compression": "zstd",
+    # Higher levels search hex keys for repeats that they do not have.
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 * 1024 * 1024),
+}
 
 
 class Files:
